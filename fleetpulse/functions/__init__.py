@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text."""
+"""Scalar building blocks: functions from columns to a column, all evaluated in the JVM."""

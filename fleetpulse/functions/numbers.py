@@ -1,26 +1,41 @@
 """Strict number parsing and safe division."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def strict_long(text: str) -> str:
+from fleetpulse.functions.columns import ColumnOrName, Operand, as_column
+
+
+def strict_long(text: ColumnOrName) -> Column:
     """The number in a text of optional sign and ASCII digits that fits 64 bits, else null."""
-    return rf"CASE WHEN {text} RLIKE r'\A[+-]?[0-9]+\z' THEN try_cast({text} AS bigint) END"
+    text = as_column(text)
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+
+
+def plain_decimal(text: ColumnOrName) -> Column:
+    """The number in a text such as ``-3.5``; null for ``NaN``, ``1e2``, `` 2`` and the like."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
 
 
-def is_decimal(text: str) -> str:
-    """Whether a text is a plain decimal such as ``-3.5``; ``NaN``, ``1e2`` and `` 2`` are not."""
-    return rf"{text} RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z'"
+def floor_div(value: Operand, divisor: Operand) -> Column:
+    """The whole quotient by a positive divisor, towards minus infinity."""
+    value, divisor = as_column(value), as_column(divisor)
+    return F.call_function("div", value, divisor) - (value % divisor < 0).cast("int")
 
 
-def ratio(part: str, whole: str) -> str:
-    """The true quotient; null if the divisor is null or 0."""
-    return f"try_divide({part}, {whole})"
+def ceil_div(value: Operand, divisor: Operand) -> Column:
+    """The whole quotient by a positive divisor, towards plus infinity."""
+    value, divisor = as_column(value), as_column(divisor)
+    return F.call_function("div", value, divisor) + (value % divisor > 0).cast("int")
 
 
-def whole_ratio(part: str, whole: str) -> str:
+def whole_ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The quotient without its fraction, as a double; null if the divisor is null or 0."""
-    return f"double({part} div nullif({whole}, 0))"
+    return F.call_function("div", part, F.nullif(whole, F.lit(0))).cast("double")
 
 
-def clipped(value: str, limit: float) -> str:
+def clipped(value: Column, limit: float) -> Column:
     """The value held between ``-limit`` and ``limit``; 0 for null and NaN."""
-    return f"greatest(least(nanvl(coalesce({value}, 0D), 0D), {limit}D), {-limit}D)"
+    known = F.nanvl(F.coalesce(value, F.lit(0.0)), F.lit(0.0))
+    return F.greatest(F.least(known, F.lit(limit)), F.lit(-limit))

@@ -4,6 +4,11 @@ Device clocks can report any 64-bit number, so times stay BIGINT throughout and
 neither overflow nor depend on the session's time zone.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fleetpulse.functions.columns import ColumnOrName, as_column
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -17,39 +22,26 @@ LONG_MAX = 2**63 - 1
 CLOCK_TEXT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def floor_div(value: str, divisor: int) -> str:
-    """The whole quotient, towards minus infinity also for negative values."""
-    return f"(({value}) div {divisor} - if(({value}) % {divisor} < 0, 1, 0))"
-
-
-def ceil_div(value: str, divisor: int) -> str:
-    """The whole quotient, towards plus infinity."""
-    return f"(({value}) div {divisor} + if(({value}) % {divisor} > 0, 1, 0))"
-
-
-def floor_to(value: str, step: int) -> str:
-    """The greatest multiple of ``step`` at or below ``value``; null if that is beyond 64 bits."""
-    return f"try_subtract({value}, pmod({value}, {step}))"
+def floor_to(time: ColumnOrName, step_ms: int) -> Column:
+    """The greatest multiple of the step at or below a time; null if that is beyond 64 bits."""
+    return F.try_subtract(time, F.pmod(time, F.lit(step_ms)))
 
 
-def shifted(value: str, delta: int) -> str:
-    """``value + delta`` for a non-null value, held within 64 bits."""
-    return f"coalesce(try_add({value}, {delta}L), {LONG_MAX if delta > 0 else LONG_MIN}L)"
+def shifted(time: ColumnOrName, delta_ms: int) -> Column:
+    """A non-null time moved by ``delta_ms``, but not beyond 64 bits."""
+    if delta_ms >= 0:
+        return F.least(time, F.lit(LONG_MAX - delta_ms)) + delta_ms
+    return F.greatest(time, F.lit(LONG_MIN - delta_ms)) + delta_ms
 
 
-def difference(left: str, right: str) -> str:
-    """``left - right``, held within 64 bits; null if either is null."""
-    return (
-        f"coalesce(try_subtract({left}, {right}), "
-        f"CASE WHEN {left} > {right} THEN {LONG_MAX}L WHEN {left} < {right} THEN {LONG_MIN}L END)"
-    )
+def difference(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """``later - earlier``, held within 64 bits; null if either is null."""
+    later, earlier = as_column(later), as_column(earlier)
+    limit = F.when(later > earlier, LONG_MAX).when(later < earlier, LONG_MIN)
+    return F.coalesce(F.try_subtract(later, earlier), limit)
 
 
-def clock_text_to_ms(text: str) -> str:
+def clock_text_to_ms(text: ColumnOrName) -> Column:
     """Epoch milliseconds of a UTC ``yyyy-MM-dd HH:mm:ss`` text; null for any other text."""
-    fields = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
-    numbers = ", ".join(f"try_cast(substr({text}, {at}, {width}) AS int)" for at, width in fields)
-    return (
-        rf"CASE WHEN {text} RLIKE r'\A{CLOCK_TEXT}\z' "
-        f"THEN unix_millis(try_make_timestamp({numbers}, 'UTC')) END"
-    )
+    moment = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
+    return F.when(as_column(text).rlike(rf"\A{CLOCK_TEXT}\z"), F.unix_millis(moment))

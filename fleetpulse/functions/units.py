@@ -1,6 +1,9 @@
 """Readings brought to a common unit, so that devices can be compared."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def in_common_unit(value: str, unit: str) -> str:
+
+def in_common_unit(value: Column, unit: Column) -> Column:
     """Degrees Celsius for a Fahrenheit reading; any other reading unchanged."""
-    return f"if({unit} = '°F', ({value} - 32) / 1.8D, {value})"
+    return F.when(unit == "°F", (value - 32) / 1.8).otherwise(value)

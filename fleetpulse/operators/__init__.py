@@ -1 +1 @@
-"""Reusable DataFrame operators that stay exact and parallel when one key holds most of the rows."""
+"""Reusable DataFrame operators that stay exact and parallel when one key holds most rows."""

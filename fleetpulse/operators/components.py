@@ -8,47 +8,49 @@ an aggregate and an equi-join, so no node's neighbours are gathered in one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import ColumnOrName
 from fleetpulse.runtime import materialize
 
-_BOTH_WAYS = "inline(array(struct(node, peer), struct(peer AS node, node AS peer)))"
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another ``peer`` with its ``component``.
 
     A component is named by its smallest node.
     """
-    downward = edges.where("node != peer").selectExpr(
-        "greatest(node, peer) AS node", "least(node, peer) AS peer"
-    )
-    links = materialize(downward.distinct())
+    proper = edges.where("node != peer")
+    links = materialize(_edges(proper, F.greatest("node", "peer"), F.least("node", "peer")))
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    return links.selectExpr("explode(array(node, peer)) AS node", "peer AS component").distinct()
-
-
-def _with_smallest_peer(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.expr("min(peer) AS smallest")), "node")
+    ends = F.explode(F.array("node", "peer"))
+    return links.select(ends, "peer").toDF("node", "component").distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Reconnect each node's greater neighbours to the smallest node around it."""
-    around = _with_smallest_peer(links.selectExpr(_BOTH_WAYS)).where("peer > node")
-    return around.selectExpr("peer", "least(node, smallest)").toDF("node", "peer").distinct()
+    around = _with_smallest_peer(_both_ways(links)).where("peer > node")
+    return _edges(around, "peer", F.least("node", "smallest"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Reconnect each node and its smaller neighbours to the smallest of them."""
-    around = _with_smallest_peer(links)
-    moved = around.selectExpr("if(peer = smallest, node, peer)", "smallest")
-    return moved.toDF("node", "peer").distinct()
+    moving = F.when(F.col("peer") == F.col("smallest"), F.col("node")).otherwise(F.col("peer"))
+    return _edges(_with_smallest_peer(links), moving, "smallest")
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
-    degrees = (
-        links.selectExpr(_BOTH_WAYS)
-        .groupBy("node")
-        .agg(F.expr("count(*) AS edges"), F.expr("min(peer) AS smallest"))
-    )
+    nodes = _both_ways(links).groupBy("node")
+    degrees = nodes.agg(F.count("*").alias("edges"), F.min("peer").alias("smallest"))
     return degrees.where("smallest < node AND edges > 1").isEmpty()
+
+
+def _edges(rows: DataFrame, node: ColumnOrName, peer: ColumnOrName) -> DataFrame:
+    return rows.select(node, peer).toDF("node", "peer").distinct()
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("peer", "node"))
+
+
+def _with_smallest_peer(links: DataFrame) -> DataFrame:
+    return links.join(links.groupBy("node").agg(F.min("peer").alias("smallest")), "node")

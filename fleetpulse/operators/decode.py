@@ -4,36 +4,63 @@ Both decoders keep every input row and column, and add the message fields and a
 In a rejected row the reason is set and the fields are null. They work on streams too.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import strict_long
-from fleetpulse.schemas import JSON_KEYS, MESSAGE_FIELDS, MESSAGE_TEXT_FIELDS
+from fleetpulse.schemas import JSON_KEYS, MESSAGE_FIELDS
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-# A JSON number after a key. A quote that follows a word character can only close a string.
-_BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+# How most devices write: the six keys in order, no spacing, and no escape or comma in a value.
+_PLAIN_VALUE = rf'(?:"[^",\\\x00-\x1f]*+"|{_NUMBER})'
+_PLAIN_PAYLOAD = r"\A\{" + ",".join(f'"{key}":{_PLAIN_VALUE}' for key in JSON_KEYS) + r"\}\z"
+
+# A number after a key. A quote that follows a word character can only close a string.
+_BARE_NUMBER = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
 _END_KEY = "end_of_payload"
-_PARSED = f"array<struct<{', '.join(f'{key} string' for key in (*JSON_KEYS, _END_KEY))}>>"
+_FRAME = f"array<struct<{', '.join(f'{key} string' for key in (*JSON_KEYS, _END_KEY))}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+class BadRecordError(ValueError):
+    """A record could not be decoded in a run that tolerates none."""
+
+
 def decode_json(records: DataFrame) -> DataFrame:
     """Decode the ``payload`` column; reasons are ``bad_json``, ``bad_time`` and ``no_device``.
 
-    Spark's parser respells numbers and ignores whatever follows the first value. So numbers are
-    quoted beforehand, and the payload is parsed as the first of two array elements: it was one
-    whole object exactly if the second element comes out as the end mark.
+    A payload in the plain layout is just cut at its commas, which halves the cost of decoding a
+    topic. Any other goes through the JSON parser. Either way, a bare number keeps its spelling.
+    """
+    payload, pairs = F.col("payload"), F.col("pairs")
+    unquoted = F.replace(F.btrim(payload, F.lit("{}")), F.lit('"'))
+    parsed = records.withColumn(
+        "pairs", F.when(payload.rlike(_PLAIN_PAYLOAD), F.split(unquoted, ","))
+    ).withColumn("frame", _parsed_in_frame(F.when(pairs.isNull(), payload)))
+
+    message, end_mark = F.get("frame", 0), F.get("frame", 1)[_END_KEY]
+    one_object = message.isNotNull() & end_mark.isNotNull() & (F.size("frame") == 2)
+    fields = [
+        F.coalesce(F.substr(pairs[index], F.lit(len(f"{key}:") + 1)), message[key])
+        for index, key in enumerate(JSON_KEYS)
+    ]
+    malformed = F.when(pairs.isNull() & ~one_object, "bad_json")
+    return _with_message(parsed, records.columns, fields, malformed)
+
+
+def _parsed_in_frame(payload: Column) -> Column:
+    """The payload parsed as the first of two array elements, the second being an end mark.
+
+    Spark's parser ignores whatever follows the first value, so only the end mark coming out in
+    its place proves that the payload was one whole object. The parser also respells numbers,
+    which are therefore quoted beforehand.
     """
-    quoted = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
     framed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_KEY}":""}}]'))
-    parsed = records.withColumn("parsed", F.from_json(framed, _PARSED, _STRICT_JSON))
-    *texts, time = (f"get(parsed, 0).{key}" for key in JSON_KEYS)
-    reason = f"""CASE
-        WHEN get(parsed, 0) IS NULL OR get(parsed, 1).{_END_KEY} IS NULL OR size(parsed) > 2
-            THEN 'bad_json'
-        WHEN parsed_time IS NULL THEN 'bad_time'
-        WHEN {texts[0]} IS NULL THEN 'no_device' END"""
-    return _with_fields(parsed, texts, time, reason)
+    return F.from_json(framed, _FRAME, _STRICT_JSON)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -42,12 +69,26 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     The format knows no quoting and no trimming, and fields after the sixth are ignored.
     """
     width = len(MESSAGE_FIELDS)
-    parsed = lines.withColumn("parsed", F.expr(f"split(line, ',', {width + 1})"))
-    *texts, time = (f"get(parsed, {index})" for index in range(width))
-    reason = f"""CASE
-        WHEN {time} IS NULL THEN 'too_few_fields'
-        WHEN parsed_time IS NULL THEN 'bad_time' END"""
-    return _with_fields(parsed, texts, time, reason)
+    parsed = lines.withColumn("parts", F.split("line", ",", width + 1))
+    fields = [F.get("parts", index) for index in range(width)]
+    malformed = F.when(fields[-1].isNull(), "too_few_fields")
+    return _with_message(parsed, lines.columns, fields, malformed)
+
+
+def _with_message(
+    parsed: DataFrame, keep: Sequence[str], fields: Sequence[Column], malformed: Column
+) -> DataFrame:
+    """The columns to keep, the message made of six texts, and the reason to reject it."""
+    *texts, time = fields
+    reason = F.coalesce(
+        malformed, F.when(F.isnull("time"), "bad_time").when(texts[0].isNull(), "no_device")
+    )
+    judged = parsed.withColumn("time", strict_long(time)).withColumn("reject_reason", reason)
+    usable = F.isnull("reject_reason")
+    values = zip(MESSAGE_FIELDS, (*texts, F.col("time")), strict=True)
+    message = F.struct(*(F.when(usable, v).alias(name) for name, v in values), "reject_reason")
+    # Filters do not pass a generator, so a filter on a field cannot repeat the parsing.
+    return judged.select(*keep, F.inline(F.array(message)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -60,8 +101,9 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reject_reason IS NOT NULL").drop(*MESSAGE_FIELDS)
 
 
-class BadRecordError(ValueError):
-    """A record could not be decoded in a run that tolerates none."""
+def without_usable_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the ``payload`` of rejects only, so that decoded records are cheap to store."""
+    return decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
 
 
 def require_all_accepted(decoded: DataFrame) -> None:
@@ -69,15 +111,3 @@ def require_all_accepted(decoded: DataFrame) -> None:
     culprit = rejected(decoded).drop("payload", "line").first()
     if culprit is not None:
         raise BadRecordError(f"unusable record: {culprit.asDict()}")
-
-
-def _with_fields(parsed: DataFrame, texts: list[str], time: str, reason: str) -> DataFrame:
-    """Replace the ``parsed`` column by the message fields and the reject reason."""
-    judged = parsed.withColumn("parsed_time", F.expr(strict_long(time))).withColumn(
-        "reason", F.expr(reason)
-    )
-    values = {**dict(zip(MESSAGE_TEXT_FIELDS, texts)), "t": "parsed_time"}
-    fields = ", ".join(f"if(reason IS NULL, {values[name]}, NULL) AS {name}" for name in values)
-    # Filters do not pass a generator, so a filter on a field cannot repeat the parsing.
-    decoded = judged.selectExpr("*", f"inline(array(struct({fields}, reason AS reject_reason)))")
-    return decoded.drop("parsed", "parsed_time", "reason")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import is_decimal
+from fleetpulse.functions.numbers import plain_decimal
 from fleetpulse.settings import DEFAULTS, Settings
 
 
@@ -39,10 +39,10 @@ def faults(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def readings(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The sensor messages whose value is a plain decimal, with that number as ``value``."""
-    numeric = attributable(messages).where(~is_heartbeat(settings)).where(is_decimal("v"))
-    return numeric.withColumn("value", F.expr("try_cast(v AS double)"))
+    sensors = attributable(messages).where(~is_heartbeat(settings))
+    return sensors.withColumn("value", plain_decimal("v")).where("value IS NOT NULL")
 
 
 def instants(flagged: DataFrame) -> DataFrame:
     """One row per ``dev_id`` and ``t``, ``failed`` if any of its messages is."""
-    return flagged.groupBy("dev_id", "t").agg(F.expr("bool_or(failed) AS failed"))
+    return flagged.groupBy("dev_id", "t").agg(F.bool_or("failed").alias("failed"))

@@ -2,33 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.runtime import broadcast_if_small
+
 
 def place_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows across tasks and add each row's ``part`` and ``position``.
+    """Sort rows across tasks by a unique order, and add each row's ``part`` and ``position``.
 
     Positions are unique, follow the order, and are consecutive within a part. Spark draws the
-    borders of the parts anew in every run, so store the result before reading it twice.
+    borders of the parts anew for every action, so store or cache the result to read it twice.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.selectExpr(
-        "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS position"
+    return ordered.withColumns(
+        {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     )
 
 
-def number_by_position(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key 1, 2, 3 and so on by ``part`` and ``position``.
+def part_offsets(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``part``, the ``offset`` that makes the key's positions count 1, 2, 3 and on."""
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("part"))
+    return placed.groupBy(*keys, "part").agg((rows_so_far - F.max("position")).alias("offset"))
 
-    Only one row per key and part is sorted; the rows themselves just add their part's offset.
-    """
-    parts = placed.groupBy(*keys, "part").agg(
-        F.expr("count(*) AS part_rows"), F.expr("max(position) AS last_position")
-    )
-    rows_so_far = f"sum(part_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY part)"
-    offsets = parts.selectExpr(*keys, "part", f"{rows_so_far} - last_position AS part_offset")
-    numbered = placed.join(offsets, [*keys, "part"]).withColumn(
-        name, F.expr("position + part_offset")
+
+def with_numbers(
+    placed: DataFrame, offsets: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each key by their :func:`part_offsets`, which are read twice."""
+    return (
+        placed.join(broadcast_if_small(offsets), [*keys, "part"])
+        .withColumn(name, F.col("position") + F.col("offset"))
+        .drop("part", "position", "offset")
     )
-    return numbered.drop("part", "position", "part_offset")

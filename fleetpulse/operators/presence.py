@@ -1,51 +1,41 @@
 """Exact distinct-device counts over sliding windows, by bit masks.
 
 Copying each heartbeat into each of its windows and de-duplicating shuffles one row per device and
-window. Here 60 consecutive windows form a block, and a device's presence in a block is one BIGINT
+window. Here 60 consecutive windows form a *block*, and a device's presence in a block is one BIGINT
 with a bit per window. A heartbeat sets a run of bits, ``bit_or`` merges heartbeats before and
 after the shuffle, and however much a device sends it ends as one row per block.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import LONG_MAX, LONG_MIN, floor_div
+from fleetpulse.functions.bits import explode_positions, single_bit
+from fleetpulse.functions.columns import ColumnOrName, Operand, as_column
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import LONG_MAX, LONG_MIN
 from fleetpulse.settings import Windows
 
 BLOCK_WINDOWS = 60
 
 
-@dataclass(frozen=True)
-class Mark:
-    """Which windows a row marks: those numbered ``first`` to ``last``, if ``when`` holds."""
-
-    when: str = "true"
-    first: str = "first_window"
-    last: str = "last_window"
-
-
-ON_AND_FAULTY = {"open": Mark(), "fail": Mark("failed")}
-
-
 def window_spans(rows: DataFrame, windows: Windows) -> DataFrame:
     """Add ``first_window`` and ``last_window``, the numbers of the windows that hold ``t``.
 
     A time within one window of the 64-bit limits is left out, as its windows have no bounds.
     """
-    margin = windows.size_ms
-    return rows.where(f"t BETWEEN {LONG_MIN + margin}L AND {LONG_MAX - margin}L").selectExpr(
-        "*", f"{windows.first('t')} AS first_window", f"{windows.last('t')} AS last_window"
+    has_windows = F.col("t").between(LONG_MIN + windows.size_ms, LONG_MAX - windows.size_ms)
+    return rows.where(has_windows).withColumns(
+        {"first_window": windows.first("t"), "last_window": windows.last("t")}
     )
 
 
 def each_window(rows: DataFrame, windows: Windows) -> DataFrame:
     """Repeat each row for every ``window_no`` that holds its ``t``."""
-    return window_spans(rows, windows).withColumn(
-        "window_no", F.expr("explode(sequence(first_window, last_window))")
-    )
+    numbers = F.sequence("first_window", "last_window")
+    return window_spans(rows, windows).withColumn("window_no", F.explode(numbers))
 
 
 def windows_holding(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -53,65 +43,92 @@ def windows_holding(rows: DataFrame, windows: Windows) -> DataFrame:
     return each_window(rows, windows).select("window_no").distinct()
 
 
-def window_bits(first: str, last: str) -> str:
-    """The mask of the windows ``first`` to ``last`` within the row's ``block``."""
-    low = f"greatest({first} - block * {BLOCK_WINDOWS}, 0)"
-    high = f"least({last} - block * {BLOCK_WINDOWS}, {BLOCK_WINDOWS - 1})"
-    return f"if({low} <= {high}, shiftleft(2L, int({high})) - shiftleft(1L, int({low})), 0L)"
+def bits_from(window_no: Operand) -> Column:
+    """The mask of a window and all later ones, within the row's ``block``."""
+    offset = as_column(window_no) - F.col("block") * BLOCK_WINDOWS
+    inside = F.least(F.greatest(offset, F.lit(0)), F.lit(BLOCK_WINDOWS))
+    return 2**BLOCK_WINDOWS - single_bit(inside)
 
 
-def mark_windows(
-    spans: DataFrame, marks: Mapping[str, Mark], keys: Sequence[str] = ("dev_id",)
-) -> DataFrame:
-    """One row per input row and ``block`` of its span, with a mask column for each mark."""
-    first, last = (floor_div(end, BLOCK_WINDOWS) for end in ("first_window", "last_window"))
-    masks = (
-        f"if({mark.when}, {window_bits(mark.first, mark.last)}, 0L) AS {name}"
-        for name, mark in marks.items()
-    )
-    by_block = spans.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
-    return by_block.selectExpr(*keys, "block", *masks)
+def bits_between(first: Operand, stop: Operand) -> Column:
+    """The mask of the windows from ``first`` up to, but without, a ``stop`` at or after it."""
+    return bits_from(first) - bits_from(stop)
 
 
-def merge_masks(
-    masks: DataFrame, names: Iterable[str], keys: Sequence[str] = ("dev_id",)
-) -> DataFrame:
-    """Unite the masks of each key and block."""
-    return masks.groupBy(*keys, "block").agg(*(F.expr(f"bit_or({n}) AS {n}") for n in names))
+def without(mask: ColumnOrName, others: ColumnOrName) -> Column:
+    """The windows of one mask that are not in another."""
+    return as_column(mask).bitwiseAND(F.bitwise_not(others))
 
 
-def window_masks(
-    spans: DataFrame, marks: Mapping[str, Mark], keys: Sequence[str] = ("dev_id",)
+def in_blocks(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every ``block`` that its span touches, with the span's ``bits`` there."""
+    first, last = F.col("first_window"), F.col("last_window")
+    blocks = F.sequence(floor_div(first, BLOCK_WINDOWS), floor_div(last, BLOCK_WINDOWS))
+    by_block = spans.withColumn("block", F.explode(blocks))
+    return by_block.withColumn("bits", bits_between(first, last + 1))
+
+
+def on_and_faulty() -> dict[str, Column]:
+    """What a heartbeat marks: its windows as ``open``, and for a fault also as ``fail``."""
+    bits = F.col("bits")
+    return {"open": bits, "fail": F.when(F.col("failed"), bits)}
+
+
+def merge_masks(
+    rows: DataFrame, masks: Mapping[str, ColumnOrName], keys: Sequence[str] = ("dev_id",)
 ) -> DataFrame:
-    """One row per key and ``block``, with the mask of the windows that each mark has hit."""
-    return merge_masks(mark_windows(spans, marks, keys), marks, keys)
+    """One row per key and ``block`` with the union of each mask; a null mask is empty."""
+    unions = (F.coalesce(F.bit_or(mask), F.lit(0)).alias(name) for name, mask in masks.items())
+    return rows.groupBy(*keys, "block").agg(*unions)
 
 
 def device_presence(heartbeats: DataFrame, windows: Windows) -> DataFrame:
     """Per device and block, the masks ``open`` (a heartbeat) and ``fail`` (a fault)."""
-    return window_masks(window_spans(heartbeats, windows), ON_AND_FAULTY)
+    return merge_masks(in_blocks(window_spans(heartbeats, windows)), on_and_faulty())
+
+
+def presence_with_previous(heartbeats: DataFrame, windows: Windows) -> DataFrame:
+    """Like :func:`device_presence`, with ``was_open`` and ``was_fail`` for the window before.
+
+    Each heartbeat also marks its windows moved on by one, which puts a device's previous state
+    beside its present one without a self-join or a sort.
+    """
+    first, last = F.col("first_window"), F.col("last_window")
+    extended = in_blocks(window_spans(heartbeats, windows).withColumn("last_window", last + 1))
+    now, before = bits_between(first, last), bits_between(first + 1, last + 1)
+    masks = {
+        "open": now,
+        "fail": F.when(F.col("failed"), now),
+        "was_open": before,
+        "was_fail": F.when(F.col("failed"), before),
+    }
+    return merge_masks(extended, masks)
 
 
 def unpack_masks(masks: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``window_no`` set in any of the named masks, which become 0 or 1."""
     names = list(names)
-    bits = masks.withColumn("bit", F.expr(f"explode(sequence(0, {BLOCK_WINDOWS - 1}))"))
-    return bits.where(f"getbit({' | '.join(names)}, bit) = 1").selectExpr(
-        *keep,
-        f"block * {BLOCK_WINDOWS} + bit AS window_no",
-        *(f"getbit({name}, bit) AS {name}" for name in names),
+    union = reduce(lambda left, right: left.bitwiseOR(right), map(F.col, names))
+    return (
+        masks.withColumn("bit", explode_positions(BLOCK_WINDOWS))
+        .where(F.getbit(union, "bit") == 1)
+        .select(
+            *keep,
+            (F.col("block") * BLOCK_WINDOWS + F.col("bit")).alias("window_no"),
+            *(F.getbit(name, "bit").alias(name) for name in names),
+        )
     )
 
 
 def count_per_window(
-    masks: DataFrame, counts: Mapping[str, str], by: Sequence[str] = ()
+    masks: DataFrame, counts: Mapping[str, ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``window_no``, how many rows have it set in each of the given mask expressions."""
-    chosen = masks.selectExpr(*by, "block", *(f"{mask} AS {name}" for name, mask in counts.items()))
+    """Per ``window_no``, how many rows have it set in each of the given masks."""
+    chosen = masks.select(*by, "block", *(as_column(m).alias(name) for name, m in counts.items()))
     return (
-        unpack_masks(chosen, counts, by)
+        unpack_masks(chosen, counts, keep=by)
         .groupBy(*by, "window_no")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

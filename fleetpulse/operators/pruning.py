@@ -5,35 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse import runtime
-from fleetpulse.functions.times import DAY_MS, LONG_MIN, floor_div
-from fleetpulse.settings import TimeRange
+from fleetpulse.functions.columns import ColumnOrName, all_of, any_of
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import DAY_MS, LONG_MIN
+from fleetpulse.runtime import broadcast_if_small, fits_broadcast
+from fleetpulse.settings import TimeRange, Windows
 
-# With more separate periods than this, a scan filter costs more than it saves.
-MAX_SCAN_PERIODS = 64
+# A scan filter has at most this many periods; days this many apart share one.
+SCAN_PERIODS = 64
 
 
-def covered_periods(rows: DataFrame, first_ms: str, last_ms: str) -> list[TimeRange] | None:
-    """For each day, the time that the rows starting on it span; None if the days are too many."""
-    days = rows.groupBy(F.expr(floor_div(first_ms, DAY_MS))).agg(
-        F.expr(f"min({first_ms}) AS first_ms"), F.expr(f"max({last_ms}) AS last_ms")
+def covered_periods(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> list[TimeRange]:
+    """A few periods that together cover the time from ``first`` to ``last`` of every row."""
+    slots = rows.groupBy(F.pmod(floor_div(first, DAY_MS), F.lit(SCAN_PERIODS))).agg(
+        F.min(first).alias("first_ms"), F.max(last).alias("last_ms")
     )
-    found = days.take(MAX_SCAN_PERIODS + 1)
-    if len(found) > MAX_SCAN_PERIODS:
-        return None
-    return [TimeRange(day.first_ms, day.last_ms + 1) for day in found]
+    return [TimeRange(slot.first_ms, slot.last_ms + 1) for slot in slots.collect()]
 
 
 def sent_during(messages: DataFrame, periods: Sequence[TimeRange]) -> DataFrame:
-    """The messages with ``t`` in one of the periods.
+    """The messages with ``t`` in one of the periods, by a filter that reaches the scan.
 
     Where messages are laid out by ``day_start``, the folders of other days are not opened.
     """
     if "day_start" in messages.columns:
         days = (TimeRange(max(p.start_ms - DAY_MS + 1, LONG_MIN), p.end_ms) for p in periods)
-        wanted = ["day_start IS NULL", *(day.holds("day_start") for day in days)]
-        messages = messages.where(" OR ".join(wanted))
-    return messages.where(" OR ".join(period.holds("t") for period in periods) or "false")
+        on_those_days = any_of(day.holds("day_start") for day in days)
+        messages = messages.where(F.isnull("day_start") | on_those_days)
+    return messages.where(any_of(period.holds("t") for period in periods))
+
+
+def falling_in(messages: DataFrame, affected: DataFrame, windows: Windows) -> DataFrame:
+    """The messages whose ``t`` lies in a slide that one of the ``affected`` windows covers.
+
+    Only the periods around those windows are read, so the work follows the size of a repair and
+    not that of the archive. ``affected`` has distinct ``window_no`` values and is read twice.
+    """
+    periods = covered_periods(affected, windows.start(), windows.end() - 1)
+    covered = F.sequence("window_no", F.col("window_no") + (windows.overlap - 1))
+    slides = affected.select(F.explode(covered).alias("slide"))
+    most_windows = sum(period.end_ms - period.start_ms for period in periods) // windows.slide_ms
+    return sent_during(messages, periods).join(
+        broadcast_if_small(slides, size_bytes=16 * windows.overlap * most_windows),
+        F.col("slide") == windows.last("t"),
+        "left_semi",
+    )
 
 
 def not_yet_in(
@@ -44,10 +60,10 @@ def not_yet_in(
     If the candidates are few, their hashes are broadcast so that only the known rows that may
     match are shuffled. The keys themselves always decide.
     """
-    known = known.selectExpr(*(f"{key} AS known_{key}" for key in keys))
-    if candidate_count <= runtime.MAX_BROADCAST_ROWS:
-        hashes = candidates.selectExpr(f"xxhash64({', '.join(keys)}) AS key_hash")
-        may_match = F.expr(f"xxhash64({', '.join(known.columns)}) = key_hash")
+    known = known.select(*keys).toDF(*(f"known_{key}" for key in keys))
+    hashes = candidates.select(F.xxhash64(*keys).alias("key_hash"))
+    if fits_broadcast(hashes, size_bytes=16 * candidate_count):
+        may_match = F.xxhash64(*known.columns) == F.col("key_hash")
         known = known.join(F.broadcast(hashes), may_match, "left_semi")
-    same = F.expr(" AND ".join(f"{key} <=> known_{key}" for key in keys))
+    same = all_of(F.equal_null(key, f"known_{key}") for key in keys)
     return candidates.join(known.distinct(), same, "left_anti")

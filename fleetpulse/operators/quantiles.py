@@ -2,43 +2,70 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values that agree in all but this many low bits share a bucket.
-BUCKET_BITS = 12
+from fleetpulse.functions.columns import any_of
+from fleetpulse.functions.numbers import ceil_div
+from fleetpulse.runtime import broadcast_if_small, materialize
 
 
-def histogram(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key and whole-number ``value`` its ``occurrences``; a null value has none."""
-    return (
-        rows.selectExpr(key, f"{value} AS value")
-        .groupBy(key, "value")
-        .agg(F.expr("count(value) AS occurrences"))
-    )
-
+def exact_quantiles(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    percents: Mapping[str, int],
+    counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per key, its ``total`` of values and those at the positions ``ceil(total * percent / 100)``.
 
-def exact_quantiles(counted: DataFrame, key: str, percents: Mapping[str, int]) -> DataFrame:
-    """From a histogram, the values at positions ``ceil(n * percent / 100)`` of each key.
+    A first pass counts the values in buckets and finds the bucket in which each position falls.
+    The second pass orders the distinct values of those buckets alone. Buckets go by the square
+    root of the value, so that a key has neither many of them nor many distinct values in one.
 
-    Bucket totals show in which bucket a position falls, and only those buckets are sorted.
-    A key without non-null values gets no row.
+    Args:
+        rows: The input, with non-null keys. It is read twice.
+        key: The column to group by.
+        value: A column of whole numbers. Nulls are not counted.
+        percents: The quantiles to return, by name; 100 gives the maximum.
+        counts: Conditions whose rows are counted per key on the way, by name.
     """
-    bucketed = counted.withColumn(
-        "bucket", F.expr(f"coalesce(shiftright(value, {BUCKET_BITS}), 0)")
+    counts = counts or {}
+    size = F.col(value).cast("double")
+    bucketed = rows.withColumn("bucket", (F.signum(size) * F.sqrt(F.abs(size))).cast("bigint"))
+    positions = {name: ceil_div(F.col("total") * share, 100) for name, share in percents.items()}
+
+    holds_a_position = any_of(
+        position.between(F.col("before") + 1, F.col("before") + F.col("size"))
+        for position in positions.values()
     )
-    positions = {name: f"(total * {percent} + 99) div 100" for name, percent in percents.items()}
-    in_bucket = "sum(occurrences)"
-    buckets = bucketed.groupBy(key, "bucket").agg(
-        F.expr(f"{in_bucket} AS size"),
-        F.expr(f"sum({in_bucket}) OVER (PARTITION BY {key} ORDER BY bucket) AS through"),
-        F.expr(f"sum({in_bucket}) OVER (PARTITION BY {key}) AS total"),
+    wanted = materialize(
+        _bucket_totals(bucketed, key, value, counts).where(holds_a_position | (F.col("total") == 0))
     )
-    wanted = buckets.where(
-        " OR ".join(f"{at} BETWEEN through - size + 1 AND through" for at in positions.values())
+    bucket = [key, "bucket"]
+    ascending = Window.partitionBy(*bucket).orderBy(value)
+    ranked = (
+        bucketed.join(broadcast_if_small(wanted.select(*bucket)), bucket, "left_semi")
+        .groupBy(*bucket, value)
+        .agg(F.sum(F.count("*")).over(ascending).alias("in_bucket"))
     )
-    reached = f"through - size + {in_bucket} OVER (PARTITION BY {key}, bucket ORDER BY value)"
-    ranked = bucketed.join(wanted, [key, "bucket"]).withColumn("reached", F.expr(reached))
-    return ranked.groupBy(key).agg(
-        *(F.expr(f"min(value) FILTER (WHERE reached >= {at}) AS {n}") for n, at in positions.items())
+    reached = F.col("before") + F.col("in_bucket")
+    quantiles = (
+        F.min(F.when(reached >= position, F.col(value))).alias(name)
+        for name, position in positions.items()
+    )
+    return wanted.join(ranked, bucket, "left").groupBy(key, "total", *counts).agg(*quantiles)
+
+
+def _bucket_totals(
+    bucketed: DataFrame, key: str, value: str, counts: Mapping[str, Column]
+) -> DataFrame:
+    """Per bucket its ``size``, the values ``before`` it, and its key's ``total`` and counts."""
+    whole_key = Window.partitionBy(key)
+    size = F.count(value)
+    return bucketed.groupBy(key, "bucket").agg(
+        size.alias("size"),
+        (F.sum(size).over(whole_key.orderBy("bucket")) - size).alias("before"),
+        F.sum(size).over(whole_key).alias("total"),
+        *(F.sum(F.count_if(met)).over(whole_key).alias(name) for name, met in counts.items()),
     )

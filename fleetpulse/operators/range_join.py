@@ -1,50 +1,47 @@
 """Joins on a range of time, planned as equi-joins on time bins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import difference, floor_div, shifted
-from fleetpulse.runtime import broadcast_if_small
+from fleetpulse.functions.bits import highest_bit
+from fleetpulse.functions.columns import ColumnOrName
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import difference, shifted
+from fleetpulse.runtime import broadcast_if_small, total_bytes
 
-# Bins are 2**bits ms wide: about a minute at least, and 64 times wider from level to level.
-FINEST_BIN_BITS = 16
-BITS_PER_LEVEL = 6
+# Bins are a power of two wide, and 16 times wider from one level to the next.
+BITS_PER_LEVEL = 4
 
 
 def range_join(points: DataFrame, at: str, ranges: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each point with every range for which ``start <= at < end``.
 
-    Each range is filed under the bins it covers, at the finest level where these number about 64
-    or fewer, and each point looks up its own bin at every level in use. A pair meets in exactly
+    Each range is filed under the bins it covers, at the widest level whose bins are no longer
+    than itself, and each point looks up its own bin at every level in use. A pair meets in exactly
     one bin, and a range of fifty years costs no more than a range of an hour.
 
-    ``ranges`` must have fixed-width columns. It is measured first, to find the levels and to
-    decide whether it is small enough to broadcast.
+    ``ranges`` is measured first, to find the levels and to decide on a broadcast.
     """
-    levels = range(FINEST_BIN_BITS, 63, BITS_PER_LEVEL)
-    choices = " ".join(
-        f"WHEN {difference(end, start)} <= {1 << (bits + BITS_PER_LEVEL)}L THEN {bits}"
-        for bits in levels[:-1]
-    )
-    bins = f"sequence(shiftright({start}, bin_bits), shiftright({end} - 1, bin_bits))"
+    length_bits = highest_bit(difference(end, start))
     filed = (
-        ranges.where(f"{start} < {end}")
-        .withColumn("bin_bits", F.expr(f"CASE {choices} ELSE {levels[-1]} END"))
-        .withColumn("bin", F.expr(f"explode({bins})"))
-    )
-    in_use, filed_rows = filed.selectExpr("collect_set(bin_bits)", "count(*)").first()
-    lookups = ", ".join(
-        f"struct({bits} AS bin_bits, shiftright({at}, {bits}) AS bin)"
-        for bits in sorted(in_use) or levels[:1]
+        ranges.where(F.col(start) < F.col(end))
+        .withColumn("level", length_bits - length_bits % BITS_PER_LEVEL)
+        .withColumn("bin", F.explode(F.sequence(_bin(start), _bin(F.col(end) - 1))))
     )
+    levels, size_bytes = filed.select(F.collect_set("level"), total_bytes(filed)).first()
     return (
-        points.selectExpr("*", f"inline(array({lookups}))")
-        .join(broadcast_if_small(filed, filed_rows), ["bin_bits", "bin"])
-        .where(f"{at} >= {start} AND {at} < {end}")
-        .drop("bin_bits", "bin")
+        points.withColumn("level", F.explode(F.lit(sorted(levels) or [0])))
+        .withColumn("bin", _bin(at))
+        .join(broadcast_if_small(filed, size_bytes), ["level", "bin"])
+        .where((F.col(at) >= F.col(start)) & (F.col(at) < F.col(end)))
+        .drop("level", "bin")
     )
 
 
+def _bin(time: ColumnOrName) -> Column:
+    return F.call_function("shiftright", time, "level")
+
+
 def interval_join(
     left: DataFrame, left_time: str, right: DataFrame, right_time: str, key: str, reach_ms: int
 ) -> DataFrame:
@@ -54,10 +51,11 @@ def interval_join(
     only with rows close to it in time.
     """
     width = max(2 * reach_ms, 1)
-    first, last = (floor_div(shifted(left_time, reach), width) for reach in (-reach_ms, reach_ms))
+    earliest, latest = shifted(left_time, -reach_ms), shifted(left_time, reach_ms)
+    bins = F.sequence(floor_div(earliest, width), floor_div(latest, width))
     return (
-        left.withColumn("bin", F.expr(f"explode(sequence({first}, {last}))"))
-        .join(right.withColumn("bin", F.expr(floor_div(right_time, width))), [key, "bin"])
-        .where(f"abs({left_time} - {right_time}) <= {reach_ms}")
+        left.withColumn("bin", F.explode(bins))
+        .join(right.withColumn("bin", floor_div(right_time, width)), [key, "bin"])
+        .where(F.col(right_time).between(earliest, latest))
         .drop("bin")
     )

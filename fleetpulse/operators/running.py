@@ -1,43 +1,47 @@
 """Running totals that never sort a whole key, or a whole table, in one task."""
 
-from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import floor_div
-
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from fleetpulse.functions.columns import ColumnOrName
+from fleetpulse.functions.numbers import floor_div
 
 # The bucket width for tables with one row per window: a week of one-minute slides.
 WINDOWS_PER_BUCKET = 10_080
 
 
 class Total(NamedTuple):
-    """An aggregate whose partial results can be aggregated again by the same function."""
+    """An aggregate of a column whose partial results can be aggregated again in the same way.
+
+    ``combine`` unites two partial results, either of which may stand for no rows.
+    """
+
+    column: str
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, Column], Column]
+
 
-    function: Literal["sum", "min", "max", "hll_union_agg"]
-    value: str
+def sum_of(column: str) -> Total:
+    """The sum; 0 over no rows."""
+    return Total(column, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
-    def sql(self) -> str:
-        """The aggregate over input rows."""
-        return f"{self.function}({self.value})"
 
-    def combine(self, left: str, right: str) -> str:
-        """The total of two partial results, either of which may be null."""
-        return {
-            "sum": f"coalesce({left}, 0) + coalesce({right}, 0)",
-            "min": f"least({left}, {right})",
-            "max": f"greatest({left}, {right})",
-            "hll_union_agg": f"coalesce(hll_union({left}, {right}), {left}, {right})",
-        }[self.function]
+def min_of(column: str) -> Total:
+    """The minimum; null over no rows."""
+    return Total(column, F.min, F.least)
 
 
-def over(keys: Sequence[str], order: str, frame: str = "") -> str:
-    """The ``OVER`` clause for the given partition keys, ordering and frame."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {order} {frame})"
+def max_of(column: str) -> Total:
+    """The maximum; null over no rows."""
+    return Total(column, F.max, F.greatest)
+
+
+def earlier_rows(ordered: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_running_totals(
@@ -60,25 +64,29 @@ def with_running_totals(
         rows: The input, with non-null keys and order. It is read twice.
         order: The column that orders the rows of a key.
         bucket_width: How many consecutive order values share a bucket.
-        totals: The columns to add. Over no rows a sum is 0 and any other total null.
+        totals: The columns to add.
         keys: Totals start anew for each value of these columns.
         inclusive: Whether a total includes the row itself and the rows tied with it.
             If not, ``order`` must be unique within a key.
         descending: Run from the greatest order value down.
     """
-    direction = "DESC" if descending else "ASC"
-    bucket_keys = [*keys, "bucket"]
-    bucketed = rows.withColumn("bucket", F.expr(floor_div(order, bucket_width)))
-
-    across = over(keys, f"bucket {direction}", EARLIER_ROWS)
-    carried = bucketed.groupBy(*bucket_keys).agg(
-        *(F.expr(f"{t.function}({t.sql()}) {across} AS before_{n}") for n, t in totals.items())
-    )
-    within = over(bucket_keys, f"{order} {direction}", "" if inclusive else EARLIER_ROWS)
-    local = bucketed.selectExpr(
-        "*", *(f"{total.sql()} {within} AS within_{name}" for name, total in totals.items())
-    )
-    return local.join(carried, bucket_keys).selectExpr(
-        *rows.columns,
-        *(f"{t.combine(f'before_{n}', f'within_{n}')} AS {n}" for n, t in totals.items()),
+    direction = F.desc if descending else F.asc
+    bucketed = rows.withColumn("bucket", floor_div(order, bucket_width))
+    across = earlier_rows(Window.partitionBy(*keys).orderBy(direction("bucket")))
+    within = Window.partitionBy(*keys, "bucket").orderBy(direction(order))
+    if not inclusive:
+        within = earlier_rows(within)
+
+    from_earlier_buckets, from_own_bucket, combined = [], [], []
+    for name, (column, aggregate, combine) in totals.items():
+        before, own = f"{name}_before", f"{name}_own"
+        from_earlier_buckets.append(aggregate(aggregate(column)).over(across).alias(before))
+        from_own_bucket.append(aggregate(column).over(within).alias(own))
+        combined.append(combine(F.col(before), F.col(own)).alias(name))
+
+    carried = bucketed.groupBy(*keys, "bucket").agg(*from_earlier_buckets)
+    return (
+        bucketed.select("*", *from_own_bucket)
+        .join(carried, [*keys, "bucket"])
+        .select(*rows.columns, *combined)
     )

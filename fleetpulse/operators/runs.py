@@ -1,108 +1,88 @@
-"""Maximal runs of nearby rows (gaps and islands), of any length."""
+"""Maximal runs of nearby values (gaps and islands), of any length."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import difference, floor_div
-from fleetpulse.operators.running import WINDOWS_PER_BUCKET, Total, over
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import difference
+from fleetpulse.operators.running import WINDOWS_PER_BUCKET
 
+Aggregates = Mapping[str, Callable[[str], Column]]
 
-def find_runs(
-    rows: DataFrame,
-    order: str,
-    max_gap: int,
-    bucket_width: int,
-    *,
-    keys: Sequence[str] = (),
-    state: str = "true",
-    totals: Mapping[str, Total] | None = None,
+
+def merge_runs(
+    pieces: DataFrame, max_gap: int, keys: Sequence[str] = (), totals: Aggregates | None = None
 ) -> DataFrame:
-    """Cut each key's rows into runs that end at a gap above ``max_gap`` or a change of ``state``.
+    """Join the neighbouring pieces of a key that have one ``state`` and lie within ``max_gap``.
 
-    Runs are first found within buckets of the order, so a busy key is spread over as many tasks
-    as it has buckets. Only the first and last piece of each bucket then meet in one task.
+    Pieces are first joined within their ``bucket``, so a busy key is spread over as many tasks as
+    it has buckets. Only the first and the last run of each bucket then meet in one task.
 
     Args:
-        rows: At most one row per key and value of the whole-number column ``order``.
-        order: The column that orders the rows of a key.
-        max_gap: The greatest step in ``order`` that continues a run.
-        bucket_width: How many consecutive order values share a bucket.
+        pieces: Disjoint stretches from ``run_first`` to ``run_last``, each with its number of
+            ``run_rows``, a non-null ``state`` and a ``bucket`` that rises with the order.
+        max_gap: The greatest step from one piece to the next that continues a run.
         keys: Runs never span two values of these columns.
-        state: A non-null expression that is the same throughout a run.
-        totals: Aggregates to compute over each run.
+        totals: Further columns, each with the function (sum, min or max) that totals it per run.
 
     Returns:
-        Per run the keys, ``state``, ``run_first``, ``run_last``, ``run_rows`` and the totals, and
-        as ``before_run`` and ``after_run`` the order values of the key's neighbouring rows.
+        The same columns per run, but for the bucket. ``before_run`` and ``after_run`` tell where
+        the key's previous run ends and its next one starts.
     """
-    totals = {"run_rows": Total("sum", "1L"), **(totals or {})}
-    pieces = _pieces(rows, order, max_gap, bucket_width, keys, state, totals)
-    return _stitch(pieces, max_gap, keys, totals)
+    totals = {"run_first": F.min, "run_last": F.max, "run_rows": F.sum, **(totals or {})}
+    unknown = F.lit(None).cast("bigint")
+    unlinked = pieces.withColumns({"before_run": unknown, "after_run": unknown})
+    per_bucket = _join_neighbours(unlinked, max_gap, keys, totals)
 
-
-def window_runs(windows: DataFrame, totals: Mapping[str, Total] | None = None) -> DataFrame:
-    """The runs of consecutive numbers among distinct ``window_no`` values."""
-    return find_runs(windows, "window_no", 1, WINDOWS_PER_BUCKET, totals=totals)
+    is_complete = F.isnotnull("before_run") & F.isnotnull("after_run")
+    edges_together = per_bucket.withColumn("bucket", F.when(is_complete, F.col("bucket")))
+    return _join_neighbours(edges_together, max_gap, keys, totals).drop("bucket")
 
 
-def _pieces(
-    rows: DataFrame,
-    order: str,
-    max_gap: int,
-    bucket_width: int,
-    keys: Sequence[str],
-    state: str,
-    totals: Mapping[str, Total],
+def find_runs(
+    rows: DataFrame, order: str, max_gap: int, bucket_width: int, totals: Aggregates | None = None
 ) -> DataFrame:
-    """The runs within each bucket. At the bucket's edges the neighbours are still null."""
-    in_bucket = over([*keys, "bucket"], order)
-    linked = rows.selectExpr(
-        "*", f"{floor_div(order, bucket_width)} AS bucket", f"{state} AS state"
-    ).selectExpr(
-        "*",
-        f"{order} AS run_first",
-        f"{order} AS run_last",
-        f"lag({order}) {in_bucket} AS before_run",
-        f"lead({order}) {in_bucket} AS after_run",
-        f"lag(state) {in_bucket} = state AS may_continue",
+    """The runs among the distinct whole numbers of column ``order``; see :func:`merge_runs`."""
+    pieces = rows.withColumns(
+        {
+            "bucket": floor_div(order, bucket_width),
+            "state": F.lit(True),
+            "run_first": F.col(order),
+            "run_last": F.col(order),
+            "run_rows": F.lit(1),
+        }
     )
-    return _join_up(linked, max_gap, [*keys, "bucket"], order, totals)
+    return merge_runs(pieces, max_gap, totals=totals).drop("state")
 
 
-def _stitch(
-    pieces: DataFrame, max_gap: int, keys: Sequence[str], totals: Mapping[str, Total]
+def window_runs(windows: DataFrame, totals: Aggregates | None = None) -> DataFrame:
+    """The runs of consecutive numbers among distinct ``window_no`` values."""
+    return find_runs(windows, "window_no", 1, WINDOWS_PER_BUCKET, totals)
+
+
+def _join_neighbours(
+    pieces: DataFrame, max_gap: int, keys: Sequence[str], totals: Aggregates
 ) -> DataFrame:
-    """Join pieces across buckets. Edge pieces leave their bucket; inner pieces are complete."""
-    at_edge = "before_run IS NULL OR after_run IS NULL"
-    in_group = over([*keys, "bucket"], "run_first")
-    linked = pieces.withColumn("bucket", F.expr(f"if({at_edge}, NULL, bucket)")).withColumns(
+    """Within each bucket, fill in the neighbours still unknown and merge what continues."""
+    in_order = Window.partitionBy(*keys, "bucket").orderBy("run_first")
+    same_state = F.lag("state").over(in_order) == F.col("state")
+    linked = pieces.withColumns(
         {
-            "may_continue": F.expr(f"before_run IS NULL AND lag(state) {in_group} = state"),
-            "before_run": F.expr(f"coalesce(before_run, lag(run_last) {in_group})"),
-            "after_run": F.expr(f"coalesce(after_run, lead(run_first) {in_group})"),
+            "may_continue": F.isnull("before_run") & same_state,
+            "before_run": F.coalesce("before_run", F.lag("run_last").over(in_order)),
+            "after_run": F.coalesce("after_run", F.lead("run_first").over(in_order)),
         }
     )
-    of_pieces = {name: Total(total.function, name) for name, total in totals.items()}
-    return _join_up(linked, max_gap, [*keys, "bucket"], "run_first", of_pieces).drop("bucket")
-
-
-def _join_up(
-    linked: DataFrame, max_gap: int, group: Sequence[str], order: str, totals: Mapping[str, Total]
-) -> DataFrame:
-    """Merge each row that continues the one before it into the same run."""
-    continues = f"may_continue AND {difference('run_first', 'before_run')} <= {max_gap}"
-    run_no = f"sum(if({continues}, 0, 1)) {over(group, order, 'ROWS UNBOUNDED PRECEDING')}"
-    runs = (
-        linked.withColumn("run_no", F.expr(run_no))
-        .groupBy(*group, "run_no", "state")
+    continues = F.col("may_continue") & (difference("run_first", "before_run") <= max_gap)
+    return (
+        linked.withColumn("run_no", F.sum(F.when(continues, 0).otherwise(1)).over(in_order))
+        .groupBy(*keys, "bucket", "run_no", "state")
         .agg(
-            F.expr("min(run_first) AS run_first"),
-            F.expr("max(run_last) AS run_last"),
-            F.expr("min_by(before_run, run_first) AS before_run"),
-            F.expr("max_by(after_run, run_first) AS after_run"),
-            *(F.expr(f"{total.sql()} AS {name}") for name, total in totals.items()),
+            F.min_by("before_run", "run_first").alias("before_run"),
+            F.max_by("after_run", "run_first").alias("after_run"),
+            *(total(name).alias(name) for name, total in totals.items()),
         )
+        .drop("run_no")
     )
-    return runs.drop("run_no")

@@ -3,33 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio, whole_ratio
+from fleetpulse.functions.numbers import whole_ratio
 from fleetpulse.operators.presence import device_counts, device_presence
-from fleetpulse.operators.pruning import covered_periods, sent_during
-from fleetpulse.runtime import broadcast_if_small
-from fleetpulse.settings import DEFAULTS, Settings, Windows
+from fleetpulse.operators.pruning import falling_in
+from fleetpulse.settings import DEFAULTS, Settings
 
 
 def with_rates(counts: DataFrame, whole: bool = False) -> DataFrame:
-    """Set ``open_rate`` and ``fail_rate`` from the two counts and ``device_amount``."""
-    divide = whole_ratio if whole else ratio
+    """Set ``open_rate`` and ``fail_rate`` from the counts; null where a divisor is null or 0."""
+    divide = whole_ratio if whole else F.try_divide
     return counts.withColumns(
         {
-            "open_rate": F.expr(divide("open_count", "device_amount")),
-            "fail_rate": F.expr(divide("fail_count", "open_count")),
+            "open_rate": divide("open_count", "device_amount"),
+            "fail_rate": divide("fail_count", "open_count"),
         }
     )
 
 
 def as_stats_rows(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn counts per ``window_no`` into rows of the statistics table."""
-    rows = counts.selectExpr(
-        f"{settings.windows.start()} AS window_start",
-        f"{settings.windows.end()} AS window_end",
-        "* EXCEPT (window_no)",
-        f"{settings.fleet_size}L AS device_amount",
+    rows = counts.select(
+        settings.windows.start().alias("window_start"),
+        settings.windows.end().alias("window_end"),
+        "*",
+        F.lit(settings.fleet_size).cast("bigint").alias("device_amount"),
     )
-    return with_rates(rows, settings.whole_rates)
+    return with_rates(rows.drop("window_no"), settings.whole_rates)
 
 
 def fleet_stats(heartbeats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,28 +36,12 @@ def fleet_stats(heartbeats: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return as_stats_rows(device_counts(device_presence(heartbeats, settings.windows)), settings)
 
 
-def falling_in(rows: DataFrame, affected: DataFrame, windows: Windows) -> DataFrame:
-    """The rows whose ``t`` lies in a slide that one of the ``affected`` windows covers.
-
-    Only the periods around those windows are read, so the work follows the size of a repair and
-    not that of the archive. ``affected`` has distinct ``window_no`` values and is read twice.
-    """
-    slides = affected.selectExpr(
-        f"explode(sequence(window_no, window_no + {windows.overlap - 1})) AS slide"
-    )
-    periods = covered_periods(affected, windows.start(), f"{windows.end()} - 1")
-    if periods is not None:
-        rows = sent_during(rows, periods)
-        at_most = sum(period.end_ms - period.start_ms for period in periods) // windows.slide_ms
-        slides = broadcast_if_small(slides, at_most * windows.overlap)
-    return rows.join(slides, F.expr(f"slide = {windows.last('t')}"), "left_semi")
-
-
 def recount(heartbeats: DataFrame, affected: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fresh statistic rows for those ``affected`` windows that hold a heartbeat.
 
-    ``affected`` has distinct ``window_no`` values and should be stored or cached.
+    ``affected`` has distinct ``window_no`` values and should be stored or cached. Its other
+    columns are passed on.
     """
     nearby = falling_in(heartbeats, affected, settings.windows)
     counts = device_counts(device_presence(nearby, settings.windows))
-    return as_stats_rows(counts.join(affected, "window_no", "left_semi"), settings)
+    return as_stats_rows(counts.join(affected, "window_no"), settings)

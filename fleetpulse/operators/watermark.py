@@ -9,31 +9,32 @@ this one gives the same answer however the input is batched.
 from collections.abc import Mapping, Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import LONG_MAX, LONG_MIN, MINUTE_MS, floor_div, shifted
-from fleetpulse.operators.running import Total, with_running_totals
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import LONG_MAX, LONG_MIN, MINUTE_MS, shifted
+from fleetpulse.operators.running import max_of, min_of, with_running_totals
 from fleetpulse.runtime import broadcast_if_small, materialize
 from fleetpulse.settings import Windows
 
-ARRIVAL_BUCKET_MS = 10 * MINUTE_MS
+ARRIVAL_BUCKET_MS = 5 * MINUTE_MS
 TICKS_PER_BUCKET = 3600
 
 
-def first_open_window(windows: Windows) -> str:
+def first_open_window(windows: Windows) -> Column:
     """The number of the earliest window that is still open at a row's ``watermark``."""
-    return f"({floor_div(f'watermark - {windows.size_ms - 1}', windows.slide_ms)} + 1)"
+    return windows.first(shifted("watermark", 1))
 
 
-def missed_all_windows(windows: Windows) -> str:
+def missed_all_windows(windows: Windows) -> Column:
     """Whether all windows that hold a row's ``t`` have closed at its ``watermark``."""
-    return f"{windows.last('t')} < {first_open_window(windows)}"
+    return windows.last("t") < first_open_window(windows)
 
 
-def missed_any_window(windows: Windows) -> str:
+def missed_any_window(windows: Windows) -> Column:
     """Whether a window that holds a row's ``t`` has closed at its ``watermark``."""
-    return f"{windows.first('t')} < {first_open_window(windows)}"
+    return windows.first("t") < first_open_window(windows)
 
 
 def arrival_clock(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -42,16 +43,16 @@ def arrival_clock(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Messages are first reduced to one row per arrival millisecond, so the running maximum works
     on a table bounded by the length of the period, whatever the traffic.
     """
-    arrivals = messages.groupBy(*keys, "arrived_ms").agg(F.expr("max(t) AS latest_t"))
+    arrivals = messages.groupBy(*keys, "arrived_ms").agg(F.max("t").alias("latest_t"))
     clocked = with_running_totals(
         arrivals,
         "arrived_ms",
         ARRIVAL_BUCKET_MS,
-        {"clock": Total("max", "latest_t")},
+        {"clock": max_of("latest_t")},
         keys=keys,
         inclusive=False,
     )
-    return clocked.withColumn("clock", F.expr("greatest(clock, 0)"))
+    return clocked.withColumn("clock", F.greatest("clock", F.lit(0)))
 
 
 def with_missed_windows(
@@ -69,21 +70,23 @@ def with_missed_windows(
         windows: The windows that the spans refer to.
         bounds_ms: The name of the column to add for each lateness bound.
     """
-
-    def reach(bound_ms: int, back: int) -> int:
-        return windows.size_ms - back * windows.slide_ms + bound_ms
-
-    def missed(bound_ms: int) -> str:
-        return " + ".join(
-            f"int(last_window - {back} >= first_window"
-            f" AND arrived_ms > deadline_{reach(bound_ms, back)})"
-            for back in range(windows.overlap)
+    # Per bound: how far past the start of a row's last window the clock must get to close that
+    # window, the one before it, and so on.
+    reaches = {
+        name: [windows.size_ms + bound - back * windows.slide_ms for back in range(windows.overlap)]
+        for name, bound in bounds_ms.items()
+    }
+    deadlines = _deadlines(messages, windows, sorted(set().union(*reaches.values())))
+    arrived_ms, earlier_windows = F.col("arrived_ms"), F.col("last_window") - F.col("first_window")
+
+    def missed(own_reaches: Sequence[int]) -> Column:
+        return sum(
+            ((earlier_windows >= back) & (arrived_ms > F.col(f"deadline_{reach}"))).cast("int")
+            for back, reach in enumerate(own_reaches)
         )
 
-    reaches = {reach(b, back) for b in bounds_ms.values() for back in range(windows.overlap)}
-    deadlines = _deadlines(messages, windows, sorted(reaches))
-    return spans.join(deadlines, "last_window").selectExpr(
-        *spans.columns, *(f"{missed(bound)} AS {name}" for name, bound in bounds_ms.items())
+    return spans.join(deadlines, "last_window").select(
+        *spans.columns, *(missed(own).alias(name) for name, own in reaches.items())
     )
 
 
@@ -96,25 +99,30 @@ def _deadlines(messages: DataFrame, windows: Windows, reaches: Sequence[int]) ->
     tick_ms = gcd(windows.slide_ms, *reaches)
     ticks = materialize(
         messages.groupBy(
-            F.expr(f"{floor_div(shifted('t', 1), tick_ms)} AS tick"),
-            F.expr(f"{windows.last('t')} AS last_window"),
-        ).agg(F.expr("min(arrived_ms) AS arrived_ms"))
+            floor_div(shifted("t", 1), tick_ms).alias("tick"),
+            windows.last("t").alias("last_window"),
+        ).agg(F.min("arrived_ms").alias("arrived_ms"))
+    )
+    window_tick = F.try_multiply("last_window", F.lit(windows.slide_ms // tick_ms))
+    threshold = F.try_add(window_tick, floor_div("reach", tick_ms))
+    questions = (
+        ticks.select("last_window")
+        .distinct()
+        .withColumn("reach", F.explode(F.lit(list(reaches))))
+        .withColumn("tick", F.coalesce(threshold, F.lit(LONG_MAX)))
     )
-    slots = ticks.select("last_window").distinct()
-    threshold = f"try_add(last_window * {windows.slide_ms // tick_ms}, reach div {tick_ms})"
-    questions = slots.withColumn(
-        "reach", F.expr(f"explode(array({', '.join(f'{reach}L' for reach in reaches)}))")
-    ).withColumn("tick", F.expr(f"coalesce({threshold}, {LONG_MAX}L)"))
     answered = with_running_totals(
         ticks.unionByName(questions, allowMissingColumns=True),
         "tick",
         TICKS_PER_BUCKET,
-        {"first_arrival": Total("min", "arrived_ms")},
+        {"first_arrival": min_of("arrived_ms")},
         descending=True,
-    ).where("reach IS NOT NULL")
+    )
     # The clock starts at 0, so a threshold at or below that has passed before any arrival.
-    deadline = f"if(tick <= {1 // tick_ms}, {LONG_MIN}L, coalesce(first_arrival, {LONG_MAX}L))"
+    passed_at_start = F.when(F.col("tick") <= 1 // tick_ms, LONG_MIN)
+    deadline = F.coalesce(passed_at_start, "first_arrival", F.lit(LONG_MAX))
+    reach = F.col("reach")
     deadlines = answered.groupBy("last_window").agg(
-        *(F.expr(f"max({deadline}) FILTER (WHERE reach = {r}) AS deadline_{r}") for r in reaches)
+        *(F.max(F.when(reach == r, deadline)).alias(f"deadline_{r}") for r in reaches)
     )
-    return broadcast_if_small(deadlines, slots.count())
+    return broadcast_if_small(materialize(deadlines))

@@ -11,12 +11,12 @@ from fleetpulse.operators.messages import instants, with_fault_flag
 from fleetpulse.operators.range_join import range_join
 from fleetpulse.operators.statistics import with_rates
 from fleetpulse.plans.backfill.run import BackfillRun
-from fleetpulse.runtime import cached, concurrently
-from fleetpulse.schemas import STATS_COLUMNS
+from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.outputs import Output
 
 REPORT = "dev_id string, t bigint, failed boolean"
+GAINS = ["added_open", "added_fail"]
 
 
 def instant_verdicts(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,7 +27,7 @@ def instant_verdicts(messages: DataFrame, settings: Settings = DEFAULTS) -> Data
 def increments(flagged: DataFrame) -> DataFrame:
     """Per instant ``t``, its rows as ``new_open`` and the failed ones as ``new_fail``."""
     return flagged.groupBy("t").agg(
-        F.expr("count(*) AS new_open"), F.expr("count_if(failed) AS new_fail")
+        F.count("*").alias("new_open"), F.count_if("failed").alias("new_fail")
     )
 
 
@@ -38,16 +38,14 @@ def pair_with_windows(per_instant: DataFrame, stored: DataFrame) -> DataFrame:
 
 def add_devices(stored: DataFrame, messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every stored row, raised by the distinct devices that have a message in its window."""
-    bounds = stored.select("window_start", "window_end")
     added = (
-        _in_windows(with_fault_flag(messages, settings), bounds)
+        _in_windows(with_fault_flag(messages, settings), _bounds(stored))
         .groupBy("window_start", "dev_id")
-        .agg(F.expr("bool_or(failed) AS failed"))
+        .agg(F.bool_or("failed").alias("failed"))
         .groupBy("window_start")
-        .agg(F.expr("count(*) AS added_open"), F.expr("count_if(failed) AS added_fail"))
+        .agg(F.count("*").alias("added_open"), F.count_if("failed").alias("added_fail"))
     )
-    every_row = stored.join(added, "window_start", "left").fillna(0, ["added_open", "added_fail"])
-    return _raised(every_row, settings)
+    return _raised(stored.join(added, "window_start", "left").fillna(0, GAINS), settings)
 
 
 def preview_increments(run: BackfillRun) -> DataFrame:
@@ -56,7 +54,7 @@ def preview_increments(run: BackfillRun) -> DataFrame:
     return pair_with_windows(increments(flagged), run.stats.rows())
 
 
-def backfill_by_addition(run: BackfillRun, unmatched: AppendTable) -> DataFrame:
+def backfill_by_addition(run: BackfillRun, unmatched: Output) -> DataFrame:
     """Add each late report to all stored windows that hold it, once per run id.
 
     Reports that fall in no stored window go to ``unmatched``, a table of the layout ``REPORT``.
@@ -64,42 +62,40 @@ def backfill_by_addition(run: BackfillRun, unmatched: AppendTable) -> DataFrame:
     Returns:
         The changed rows, with ``added_open`` and ``added_fail``.
     """
-    reports = instant_verdicts(run.take_in_uploads(), run.settings)
-    with cached(pair_with_windows(increments(reports), run.stats.rows())) as paired:
-        homeless = reports.join(paired.where("window_start IS NULL"), "t", "left_semi")
-        added = (
-            paired.where("window_start IS NOT NULL")
-            .groupBy(*STATS_COLUMNS)
-            .agg(F.expr("sum(new_open) AS added_open"), F.expr("sum(new_fail) AS added_fail"))
+    stored = run.stats.rows()
+    with (
+        cached(instant_verdicts(run.take_in_uploads(), run.settings)) as reports,
+        cached(_in_windows(increments(reports), _bounds(stored))) as matched,
+    ):
+        unmatched.append(reports.join(matched, "t", "left_anti"), run.run_id)
+        added = matched.groupBy("window_start").agg(
+            F.sum("new_open").alias("added_open"), F.sum("new_fail").alias("added_fail")
         )
-        _, changed = concurrently(
-            run.stats.spark,
-            lambda: unmatched.append(homeless, run.run_id),
-            lambda: run.stats.upsert_once(run.run_id, _raised(added, run.settings)),
-        )
-    return changed
+        raised = _raised(stored.join(added, "window_start"), run.settings)
+        return run.stats.upsert_once(run.run_id, raised)
 
 
-def backfill_period(run: BackfillRun, start: str, end: str) -> DataFrame:
+def backfill_period(run: BackfillRun, period: TimeRange) -> DataFrame:
     """Add the late devices to the stored windows that start in a period, once per run id.
 
-    ``start`` and ``end`` are UTC ``yyyy-MM-dd HH:mm:ss`` texts, checked before anything is written.
-
     Returns:
         The period's new rows, with ``added_open`` and ``added_fail``.
     """
-    period = TimeRange.parse(start, end)
     raised = add_devices(run.stats.scan(period), run.take_in_uploads(), run.settings)
     return run.stats.upsert_once(f"{run.run_id}_{period.start_ms}_{period.end_ms}", raised)
 
 
+def _bounds(stored: DataFrame) -> DataFrame:
+    return stored.select("window_start", "window_end")
+
+
 def _in_windows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return range_join(rows, "t", stored, "window_start", "window_end")
 
 
 def _raised(rows: DataFrame, settings: Settings) -> DataFrame:
     counts = {
-        "open_count": F.expr("coalesce(open_count, 0) + added_open"),
-        "fail_count": F.expr("coalesce(fail_count, 0) + added_fail"),
+        "open_count": F.coalesce("open_count", F.lit(0)) + F.col("added_open"),
+        "fail_count": F.coalesce("fail_count", F.lit(0)) + F.col("added_fail"),
     }
     return with_rates(rows.withColumns(counts), settings.whole_rates)

@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY_MS, SECOND_MS, clock_text_to_ms, floor_div
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import DAY_MS, SECOND_MS, clock_text_to_ms
+from fleetpulse.operators import presence
 from fleetpulse.operators.messages import heartbeats, instants
-from fleetpulse.operators.presence import (
-    Mark,
-    count_per_window,
-    each_window,
-    window_masks,
-    window_spans,
-    windows_holding,
-)
+from fleetpulse.operators.pruning import falling_in
 from fleetpulse.operators.range_join import range_join
-from fleetpulse.operators.running import Total, with_running_totals
+from fleetpulse.operators.running import sum_of, with_running_totals
 from fleetpulse.operators.runs import window_runs
-from fleetpulse.operators.statistics import falling_in
 from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings
 
@@ -26,97 +20,99 @@ def plan_ranges(late: DataFrame, stored: DataFrame, settings: Settings = DEFAULT
     windows = settings.windows
     beats = heartbeats(late, settings).select("dev_id", "t")
     ranges = materialize(
-        window_runs(windows_holding(beats, windows)).selectExpr(
-            f"{windows.start('run_first')} AS range_start",
-            f"{windows.start('run_last + 1')} AS range_end",
-            "run_rows AS affected_windows",
+        window_runs(presence.windows_holding(beats, windows)).select(
+            windows.start("run_first").alias("range_start"),
+            windows.start(F.col("run_last") + 1).alias("range_end"),
+            F.col("run_rows").alias("affected_windows"),
         )
     )
     # Stored windows pass through the same join, as points without a device.
-    points = beats.unionByName(stored.selectExpr("window_start AS t"), allowMissingColumns=True)
+    starts = stored.select(F.col("window_start").alias("t"))
+    points = beats.unionByName(starts, allowMissingColumns=True)
     return (
         range_join(points, "t", ranges, "range_start", "range_end")
         .groupBy(*ranges.columns)
         .agg(
-            F.expr("count_if(dev_id IS NULL) AS stored_windows"),
-            F.expr("count(dev_id) AS late_heartbeats"),
-            F.expr("count(DISTINCT dev_id) AS devices"),
+            F.count_if(F.isnull("dev_id")).alias("stored_windows"),
+            F.count("dev_id").alias("late_heartbeats"),
+            F.count_distinct("dev_id").alias("devices"),
         )
     )
 
 
+def judge_requests(requests: DataFrame) -> DataFrame:
+    """Each typed range as ``start_ms`` and ``end_ms``, with a ``status`` that is ``ok`` or not."""
+    start, end = clock_text_to_ms("start_text"), clock_text_to_ms("end_text")
+    status = F.when(start < end, "ok").when(end <= start, "empty_range").otherwise("bad_argument")
+    return requests.select(
+        "request_id", status.alias("status"), start.alias("start_ms"), end.alias("end_ms")
+    )
+
+
 def check_requests(requests: DataFrame, stored: DataFrame, late: DataFrame) -> DataFrame:
     """Judge typed range arguments, and count the stored windows and late messages in good ones.
 
     A count is the difference of two running totals, so overlapping requests add no work.
     """
-    status = """CASE
-        WHEN start_ms IS NULL OR end_ms IS NULL THEN 'bad_argument'
-        WHEN end_ms <= start_ms THEN 'empty_range' ELSE 'ok' END"""
-    judged = requests.selectExpr(
-        "request_id",
-        f"{clock_text_to_ms('start_text')} AS start_ms",
-        f"{clock_text_to_ms('end_text')} AS end_ms",
-    ).selectExpr("request_id", f"{status} AS status", "start_ms", "end_ms")
-
-    per_second = (
-        stored.selectExpr("window_start AS t", "true AS is_window")
-        .unionByName(late.selectExpr("t", "false AS is_window"))
-        .groupBy(F.expr(f"{floor_div('t', SECOND_MS)} AS second"))
-        .agg(F.expr("count_if(is_window) AS windows"), F.expr("count_if(NOT is_window) AS lines"))
-    )
+    judged = judge_requests(requests)
     bounds = (
         judged.where("status = 'ok'")
-        .selectExpr("request_id", "stack(2, start_ms, -1, end_ms, 1) AS (bound_ms, sign)")
-        .selectExpr("request_id", "sign", f"bound_ms div {SECOND_MS} - 1 AS second")
+        .unpivot("request_id", ["start_ms", "end_ms"], "bound", "bound_ms")
+        .select(
+            "request_id",
+            F.when(F.col("bound") == "end_ms", 1).otherwise(-1).alias("sign"),
+            (floor_div("bound_ms", SECOND_MS) - 1).alias("second"),
+        )
     )
-    before_bound = with_running_totals(
+    per_second = (
+        stored.select("window_start")
+        .unionByName(late.select("t"), allowMissingColumns=True)
+        .groupBy(floor_div(F.coalesce("window_start", "t"), SECOND_MS).alias("second"))
+        .agg(F.count("window_start").alias("windows"), F.count("t").alias("lines"))
+    )
+    up_to_bounds = with_running_totals(
         per_second.unionByName(bounds, allowMissingColumns=True),
         "second",
         DAY_MS // SECOND_MS,
-        {"windows_before": Total("sum", "windows"), "lines_before": Total("sum", "lines")},
+        {"windows_so_far": sum_of("windows"), "lines_so_far": sum_of("lines")},
     )
-    sizes = before_bound.groupBy("request_id").agg(
-        F.expr("sum(sign * windows_before) AS stored_windows"),
-        F.expr("sum(sign * lines_before) AS late_messages"),
+    sizes = up_to_bounds.groupBy("request_id").agg(
+        F.sum(F.col("sign") * F.col("windows_so_far")).alias("stored_windows"),
+        F.sum(F.col("sign") * F.col("lines_so_far")).alias("late_messages"),
     )
     return judged.join(sizes, "request_id", "left")
 
 
-def overcount_audit(late: DataFrame, archive: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def overcount_audit(
+    late: DataFrame, archive: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per window, what adding the late reports would add, and how much of that is really new."""
     windows = settings.windows
     late_beats = heartbeats(late, settings)
     added = materialize(
-        each_window(instants(late_beats), windows)
+        presence.each_window(instants(late_beats), windows)
         .groupBy("window_no")
-        .agg(F.expr("count(*) AS added_open"), F.expr("count_if(failed) AS added_fail"))
-    )
-    columns = ("dev_id", "t", "failed")
-    known = falling_in(heartbeats(archive, settings), added, windows)
-    both = late_beats.selectExpr(*columns, "true AS is_late").unionByName(
-        known.selectExpr(*columns, "false AS is_late")
+        .agg(F.count("*").alias("added_open"), F.count_if("failed").alias("added_fail"))
     )
-    presence = window_masks(
-        window_spans(both, windows),
-        {
-            "late_open": Mark("is_late"),
-            "late_fail": Mark("is_late AND failed"),
-            "known_open": Mark("NOT is_late"),
-            "known_fail": Mark("NOT is_late AND failed"),
-        },
+    archived = falling_in(heartbeats(archive, settings), added, windows)
+    known = presence.device_presence(archived, windows).withColumnsRenamed(
+        {"open": "known_open", "fail": "known_fail"}
     )
-    new = count_per_window(
-        presence.where("late_open != 0"),
-        {"true_open": "late_open & ~known_open", "true_fail": "late_fail & ~known_fail"},
+    side_by_side = (
+        presence.device_presence(late_beats, windows)
+        .join(known, ["dev_id", "block"], "left")
+        .fillna(0, ["known_open", "known_fail"])
     )
-    compared = added.join(new, "window_no", "left").fillna(0, ["true_open", "true_fail"])
-    return compared.selectExpr(
-        f"{windows.start()} AS window_start",
+    new = {
+        "true_open": presence.without("open", "known_open"),
+        "true_fail": presence.without("fail", "known_fail"),
+    }
+    compared = added.join(presence.count_per_window(side_by_side, new), "window_no", "left")
+    return compared.fillna(0, list(new)).select(
+        windows.start().alias("window_start"),
         "added_open",
         "added_fail",
-        "true_open",
-        "true_fail",
-        "added_open - true_open AS excess_open",
-        "added_fail - true_fail AS excess_fail",
+        *new,
+        (F.col("added_open") - F.col("true_open")).alias("excess_open"),
+        (F.col("added_fail") - F.col("true_fail")).alias("excess_fail"),
     )

@@ -4,19 +4,19 @@ The folder is never changed. A job that writes gets its own copy of the stored s
 work folder, and reads the recorded late lines from text files written there.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.operators.decode import accepted, decode_lines
 from fleetpulse.plans.backfill import additive, planning, recount
 from fleetpulse.plans.backfill.run import BackfillRun
-from fleetpulse.runtime import concurrently, work_folder
+from fleetpulse.runtime import WorkFolder, concurrently
+from fleetpulse.settings import TimeRange
 from fleetpulse.sinks.outputs import line_quarantine
 from fleetpulse.sinks.parquet import AppendTable
-from fleetpulse.sinks.stats_table import StatsTable
+from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
 from fleetpulse.sources import tables
-from fleetpulse.sources.uploads import replay_lines
+from fleetpulse.sources.uploads import restore_lines
 
 RUN_ID = "backfill"
 
@@ -28,21 +28,20 @@ def device_instant_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_increment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late lines counted per instant, beside the stored windows that each instant falls in."""
-    work = work_folder(spark)
-    uploads = replay_lines(tables.late_lines(spark, data_dir), work("uploads"))
-    quarantine = line_quarantine(spark, work("quarantine"))
+    work = WorkFolder(spark)
+    uploads = restore_lines(tables.late_lines(spark, data_dir), work / "uploads")
+    quarantine = line_quarantine(spark, work / "quarantine")
     run = BackfillRun(RUN_ID, uploads, _snapshot(spark, data_dir), quarantine)
     return additive.preview_increments(run)
 
 
 def backfill_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole statistics table after adding the late reports, with what each row gained."""
-    work = work_folder(spark)
+    work = WorkFolder(spark)
     run = _run_on_copy(spark, data_dir, work)
-    unmatched = AppendTable(spark, work("unmatched"), additive.REPORT)
-    gains = ["added_open", "added_fail"]
-    changed = additive.backfill_by_addition(run, unmatched).select("window_start", *gains)
-    return run.stats.rows().join(changed, "window_start", "left").fillna(0, gains)
+    unmatched = AppendTable(spark, work / "unmatched", additive.REPORT)
+    gains = additive.backfill_by_addition(run, unmatched).select("window_start", *additive.GAINS)
+    return run.stats.rows().join(gains, "window_start", "left").fillna(0, additive.GAINS)
 
 
 def backfill_range(
@@ -51,16 +50,16 @@ def backfill_range(
     start: str = "2025-03-04 02:00:00",
     end: str = "2025-03-04 12:00:00",
 ) -> DataFrame:
-    """The stored windows of a period after adding the late devices to them."""
-    return additive.backfill_period(_run_on_copy(spark, data_dir, work_folder(spark)), start, end)
+    """The stored windows between two clock times after adding the late devices to them."""
+    period = TimeRange.parse(start, end)
+    return additive.backfill_period(_run_on_copy(spark, data_dir, WorkFolder(spark)), period)
 
 
 def backfill_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole statistics table after recounting the windows with late heartbeats."""
-    run = _run_on_copy(spark, data_dir, work_folder(spark))
+    run = _run_on_copy(spark, data_dir, WorkFolder(spark))
     recounted = recount.backfill_by_recount(run, tables.device_messages(spark, data_dir))
-    flags = recounted.selectExpr("window_start", "true AS recomputed")
-    return run.stats.rows().join(flags, "window_start", "left").fillna(False, ["recomputed"])
+    return _with_recomputed_flag(run.stats, recounted)
 
 
 def backfill_reconcile(
@@ -70,12 +69,26 @@ def backfill_reconcile(
     end: str = "2025-03-04 23:58:00",
 ) -> DataFrame:
     """The work list of a period: windows whose stored counts the archive does not bear out."""
-    work_list = AppendTable(spark, work_folder(spark)("work_list"), recount.FINDING)
+    period = TimeRange.parse(start, end)
+    work_list = AppendTable(spark, WorkFolder(spark) / "work_list", recount.FINDING)
     archive = tables.device_messages(spark, data_dir)
-    recount.reconcile(archive, _snapshot(spark, data_dir), start, end, work_list, RUN_ID)
+    recount.reconcile(archive, _snapshot(spark, data_dir), period, work_list, RUN_ID)
     return work_list.read()
 
 
+def backfill_work_list(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2025-03-02 23:00:00",
+    end: str = "2025-03-04 23:58:00",
+) -> DataFrame:
+    """The whole statistics table after reconciling a period and recounting what that found."""
+    findings = backfill_reconcile(spark, data_dir, start, end)
+    stats = loaded_stats_table(tables.window_stats(spark, data_dir), WorkFolder(spark) / "stats")
+    recounted = recount.recount_listed(findings, tables.device_messages(spark, data_dir), stats)
+    return _with_recomputed_flag(stats, recounted)
+
+
 def backfill_plan_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time ranges that the waiting files call for."""
     stored = tables.window_stats(spark, data_dir)
@@ -105,11 +118,15 @@ def _snapshot(spark: SparkSession, data_dir: str) -> StatsTable:
     return StatsTable(spark, tables.path_of(data_dir, "window_stats"))
 
 
-def _run_on_copy(spark: SparkSession, data_dir: str, work: Callable[[str], str]) -> BackfillRun:
-    stats = StatsTable(spark, work("stats"))
-    uploads, _ = concurrently(
+def _run_on_copy(spark: SparkSession, data_dir: str, work: WorkFolder) -> BackfillRun:
+    uploads, stats = concurrently(
         spark,
-        lambda: replay_lines(tables.late_lines(spark, data_dir), work("uploads")),
-        lambda: stats.upsert(tables.window_stats(spark, data_dir)),
+        lambda: restore_lines(tables.late_lines(spark, data_dir), work / "uploads"),
+        lambda: loaded_stats_table(tables.window_stats(spark, data_dir), work / "stats"),
     )
-    return BackfillRun(RUN_ID, uploads, stats, line_quarantine(spark, work("quarantine")))
+    return BackfillRun(RUN_ID, uploads, stats, line_quarantine(spark, work / "quarantine"))
+
+
+def _with_recomputed_flag(stats: StatsTable, recounted: DataFrame) -> DataFrame:
+    flags = recounted.select("window_start", F.lit(True).alias("recomputed"))
+    return stats.rows().join(flags, "window_start", "left").fillna(False, ["recomputed"])

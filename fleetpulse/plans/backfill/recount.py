@@ -1,6 +1,7 @@
 """The exact back-fill, which counts windows afresh, and the search for windows that need it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import windows_holding
@@ -9,7 +10,7 @@ from fleetpulse.operators.statistics import fleet_stats, recount
 from fleetpulse.plans.backfill.run import BackfillRun
 from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.outputs import Output
 from fleetpulse.sinks.stats_table import StatsTable
 
 FINDING = (
@@ -21,7 +22,8 @@ FINDING = (
 def backfill_by_recount(run: BackfillRun, archive: DataFrame) -> DataFrame:
     """Recount each window that holds a late heartbeat from the archive and the uploads together.
 
-    The new rows do not depend on the stored ones, so the job can be repeated at will.
+    The new rows do not depend on the stored ones, so the job can be repeated at will. Uploads
+    that are to leave the folder afterwards should first be merged into the archive.
 
     Returns:
         The ``window_start`` of the rows that were replaced or inserted.
@@ -31,7 +33,7 @@ def backfill_by_recount(run: BackfillRun, archive: DataFrame) -> DataFrame:
     affected = materialize(windows_holding(late, settings.windows))
     both = heartbeats(archive, settings).unionByName(late, allowMissingColumns=True)
     run.stats.upsert(recount(both, affected, settings))
-    return affected.selectExpr(f"{settings.windows.start()} AS window_start")
+    return affected.select(settings.windows.start().alias("window_start"))
 
 
 def disagreements(
@@ -39,33 +41,51 @@ def disagreements(
 ) -> DataFrame:
     """The windows of a period that are ``missing``, ``unbacked`` by heartbeats or ``different``."""
     beats = heartbeats(sent_during(archive, [settings.windows.covered_from(period)]), settings)
-    claimed = stored.selectExpr(
-        "window_start", "open_count AS stored_open", "fail_count AS stored_fail", "true AS is_stored"
-    )
-    status = """CASE
-        WHEN is_stored IS NULL THEN 'missing'
-        WHEN open_count IS NULL THEN 'unbacked'
-        WHEN NOT (open_count <=> stored_open AND fail_count <=> stored_fail) THEN 'different' END"""
-    compared = fleet_stats(beats, settings).join(claimed, "window_start", "full")
-    return compared.selectExpr(
+    claimed = stored.select(
         "window_start",
-        f"{status} AS status",
-        "coalesce(open_count, 0) AS open_count",
-        "coalesce(fail_count, 0) AS fail_count",
-        "stored_open",
-        "stored_fail",
-    ).where(f"status IS NOT NULL AND {period.holds('window_start')}")
+        F.col("open_count").alias("stored_open"),
+        F.col("fail_count").alias("stored_fail"),
+        F.lit(True).alias("is_stored"),
+    )
+    agree = F.equal_null("open_count", "stored_open") & F.equal_null("fail_count", "stored_fail")
+    status = (
+        F.when(F.isnull("is_stored"), "missing")
+        .when(F.isnull("open_count"), "unbacked")
+        .when(~agree, "different")
+    )
+    return (
+        fleet_stats(beats, settings)
+        .join(claimed, "window_start", "full")
+        .withColumn("status", status)
+        .where(F.isnotnull("status") & period.holds("window_start"))
+        .fillna(0, ["open_count", "fail_count"])
+        .select("window_start", "status", "open_count", "fail_count", "stored_open", "stored_fail")
+    )
 
 
 def reconcile(
     archive: DataFrame,
     stats: StatsTable,
-    start: str,
-    end: str,
-    work_list: AppendTable,
+    period: TimeRange,
+    work_list: Output,
     run_id: str,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Write the disagreements between two UTC clock times to a table of the layout ``FINDING``."""
-    period = TimeRange.parse(start, end)
+    """Write the :func:`disagreements` of a period to a table of the layout ``FINDING``."""
     work_list.append(disagreements(archive, stats.scan(period), period, settings), run_id)
+
+
+def recount_listed(
+    work_list: DataFrame, archive: DataFrame, stats: StatsTable, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Recount from the archive the windows whose ``window_start`` is on a work list.
+
+    A window without archived heartbeats keeps its row, as the archive may not reach back that far.
+
+    Returns:
+        The rows that were replaced or inserted.
+    """
+    numbers = work_list.select(settings.windows.last("window_start").alias("window_no")).distinct()
+    rows = materialize(recount(heartbeats(archive, settings), numbers, settings))
+    stats.upsert(rows)
+    return rows

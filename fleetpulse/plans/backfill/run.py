@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetpulse.operators.decode import decode_lines
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.outputs import set_rejects_aside
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.outputs import Output, set_rejects_aside
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.sources.uploads import UploadFolder
 
@@ -27,10 +26,9 @@ class BackfillRun:
     run_id: str
     uploads: UploadFolder
     stats: StatsTable
-    quarantine: AppendTable | None
+    quarantine: Output | None
     settings: Settings = DEFAULTS
 
     def take_in_uploads(self) -> DataFrame:
         """Set the unusable lines aside and return the messages of the others."""
-        decoded = decode_lines(self.uploads.lines(self.stats.spark))
-        return set_rejects_aside(decoded, self.quarantine, self.run_id)
+        return set_rejects_aside(decode_lines(self.uploads.lines()), self.quarantine, self.run_id)

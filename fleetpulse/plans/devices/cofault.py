@@ -6,27 +6,31 @@ site are *linked* if they share two onsets, and a group is a connected set of li
 In a fleet-wide incident much of a site shares one onset, so the devices of a minute are never
 joined with each other. Three things keep the work down, and none of them loses a link:
 
-* Devices with the same onsets have the same links, and only one of them looks its links up.
+* Devices with the same onsets have the same links, and only their *leader* looks them up.
 * A device with few onsets is filed under each two of them, where it meets only devices that it
   really is linked to. The rare devices with many onsets are compared minute by minute instead.
-* The devices filed together are held as bit masks of 64, so links are united and counted by bit
-  operations.
+* The devices filed together are held as bit masks, so links are united and counted a *tile* of
+  63 devices at a time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import MINUTE_MS
+from fleetpulse.functions.bits import explode_positions, lowest_bit, single_bit
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.operators.components import connected_components
 from fleetpulse.operators.messages import faults
 from fleetpulse.operators.numbering import place_in_order
-from fleetpulse.operators.presence import Mark, unpack_masks, window_masks, window_spans
-from fleetpulse.operators.running import EARLIER_ROWS, over
+from fleetpulse.operators.presence import presence_with_previous, unpack_masks, without
+from fleetpulse.operators.running import earlier_rows
 from fleetpulse.runtime import materialize
-from fleetpulse.settings import DEFAULTS, Settings, Windows
+from fleetpulse.settings import CLOCK_MINUTES, DEFAULTS, Settings
 
 # Up to this many onsets a device is filed under every two of them, at most 496 entries.
 FEW_ONSETS = 32
+TILE = 63
+
+_HISTORY = ["site", "has_many", "onsets"]
 
 
 def cofault_groups(
@@ -39,90 +43,90 @@ def cofault_groups(
 
     A group is named by its smallest ``dev_id``. ``few_onsets`` affects the speed only.
     """
-    histories = _onset_histories(faults(messages, settings), devices).withColumn(
-        "has_many", F.expr(f"size(onsets) > {few_onsets}")
-    )
-    # Devices that are likely to be linked get neighbouring numbers and so share their masks.
-    numbered = materialize(place_in_order(histories, ["site", "has_many", "onsets", "dev_id"]))
-    leaders = numbered.groupBy("site", "has_many", "onsets").agg(F.expr("min(position) AS leader"))
-    neighbours = materialize(_neighbour_masks(leaders, numbered))
-
-    reach = neighbours.groupBy("leader").agg(F.expr("sum(bit_count(mask)) - 1 AS links"))
+    histories = _onset_histories(faults(messages, settings), devices)
+    histories = histories.withColumn("has_many", F.size("onsets") > few_onsets)
+    # Devices that are likely to be linked get neighbouring positions and so share their tiles.
+    placed = materialize(place_in_order(histories, [*_HISTORY, "dev_id"]))
+    leaders = placed.groupBy(*_HISTORY).agg(F.min("position").alias("leader"))
+    neighbours = materialize(_neighbour_masks(leaders, placed))
+
+    links = neighbours.groupBy("leader").agg((F.sum(F.bit_count("mask")) - 1).alias("links"))
     components = connected_components(_spanning_edges(neighbours))
     members = (
-        numbered.join(leaders.join(reach, "leader"), ["site", "has_many", "onsets"])
-        .join(components, F.expr("node = position"))
+        placed.join(leaders.join(links, "leader"), _HISTORY)
+        .join(components.withColumnRenamed("node", "position"), "position")
         .select("dev_id", "site", "links", "component")
     )
     groups = members.groupBy("component").agg(
-        F.expr("min(dev_id) AS group_id"), F.expr("count(*) AS group_size")
-    )
-    return members.join(groups, "component").select(
-        "dev_id", "site", "group_id", "group_size", "links"
+        F.min("dev_id").alias("group_id"), F.count("*").alias("group_size")
     )
+    named = members.join(groups, "component")
+    return named.select("dev_id", "site", "group_id", "group_size", "links")
 
 
 def _onset_histories(fault_beats: DataFrame, devices: DataFrame) -> DataFrame:
     """The sorted ``onsets`` of each sited device that has two or more; at most 720 a day."""
-    spans = window_spans(fault_beats, Windows(MINUTE_MS, MINUTE_MS))
-    minutes = window_masks(
-        spans.withColumn("last_window", F.expr("first_window + 1")),
-        {"faulty": Mark(last="first_window"), "was_faulty": Mark(first="last_window")},
-    )
-    onsets = unpack_masks(
-        minutes.withColumn("onset", F.expr("faulty & ~was_faulty")), ["onset"], keep=["dev_id"]
-    )
+    minutes = presence_with_previous(fault_beats, CLOCK_MINUTES)
+    onsets = minutes.withColumn("onset", without("fail", "was_fail"))
     return (
-        onsets.groupBy("dev_id")
-        .agg(F.expr("sort_array(collect_list(window_no)) AS onsets"))
-        .where("size(onsets) >= 2")
+        unpack_masks(onsets, ["onset"], keep=["dev_id"])
+        .groupBy("dev_id")
+        .agg(F.sort_array(F.collect_list("window_no")).alias("onsets"))
+        .where(F.size("onsets") >= 2)
         .join(devices.where("site IS NOT NULL").select("dev_id", "site"), "dev_id")
     )
 
 
-def _entries(pairs: str, among_all: str, among_many: str) -> str:
-    """Generate a device's index entries of the three kinds, each under its own condition."""
-    two_onsets = """flatten(transform(onsets, (earlier, at) -> transform(
-        slice(onsets, at + 2, size(onsets)), later -> struct('pair' AS kind, earlier, later))))"""
-    one_onset = "transform(onsets, minute -> struct('{}' AS kind, minute AS earlier, minute AS later))"
-    return f"""inline(concat(
-        if({pairs}, {two_onsets}, array()),
-        if({among_all}, {one_onset.format("all")}, array()),
-        if({among_many}, {one_onset.format("many")}, array())))"""
+def _entries(by_pair: Column, among_all: Column, among_many: Column) -> Column:
+    """One row for each of a device's index entries; each kind has its own condition."""
 
+    def entry(kind: str, earlier: Column, later: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), earlier.alias("earlier"), later.alias("later"))
 
-def _neighbour_masks(leaders: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Per ``leader`` and ``tile`` of 64 positions, the ``mask`` of its links and itself."""
-    entry = ["site", "kind", "earlier", "later"]
-    index = (
-        numbered.selectExpr("site", "position", _entries("NOT has_many", "true", "has_many"))
-        .groupBy(*entry, F.expr("shiftright(position, 6) AS tile"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(position & 63))) AS filed"))
+    def with_later_ones(earlier: Column, index: Column) -> Column:
+        later_ones = F.slice("onsets", index + 2, F.size("onsets"))
+        return F.transform(later_ones, lambda later: entry("pair", earlier, later))
+
+    kinds = (
+        (by_pair, F.flatten(F.transform("onsets", with_later_ones))),
+        (among_all, F.transform("onsets", lambda minute: entry("all", minute, minute))),
+        (among_many, F.transform("onsets", lambda minute: entry("many", minute, minute))),
     )
-    lookups = leaders.selectExpr(
-        "site", "leader", _entries("NOT has_many", "has_many", "NOT has_many")
+    return F.inline(F.concat(*(F.when(met, listed).otherwise(F.array()) for met, listed in kinds)))
+
+
+def _neighbour_masks(leaders: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per ``leader`` and ``tile`` of positions, the ``mask`` of its links and itself."""
+    entry, many = ["site", "kind", "earlier", "later"], F.col("has_many")
+    index = (
+        placed.select("site", "position", _entries(~many, among_all=F.lit(True), among_many=many))
+        .groupBy(*entry, floor_div("position", TILE).alias("tile"))
+        .agg(F.bit_or(single_bit(F.col("position") % TILE)).alias("filed"))
     )
-    met_before = f"bit_or(filed) {over(['leader', 'tile'], 'earlier', EARLIER_ROWS)}"
+    lookups = leaders.select("site", "leader", _entries(~many, among_all=many, among_many=~many))
+    filed = F.col("filed")
+    earlier = earlier_rows(Window.partitionBy("leader", "tile").orderBy("earlier"))
+    met_again = filed.bitwiseAND(F.bit_or(filed).over(earlier))
     # One meeting under a pair of onsets is a link; under single onsets it takes a second one.
-    linked = f"if(kind = 'pair', filed, filed & {met_before})"
+    linked = F.when(F.col("kind") == "pair", filed).otherwise(met_again)
     return (
         lookups.join(index, entry)
-        .withColumn("linked", F.expr(linked))
+        .withColumn("linked", linked)
         .groupBy("leader", "tile")
-        .agg(F.expr("bit_or(linked) AS mask"))
+        .agg(F.bit_or("linked").alias("mask"))
         .where("mask != 0")
     )
 
 
 def _spanning_edges(neighbours: DataFrame) -> DataFrame:
     """Few edges that connect what the links connect: a mask's first device stands in for it."""
-    lowest_bit = "if(mask = shiftleft(1L, 63), 63, bit_count(~mask & (mask - 1)))"
-    anchored = neighbours.withColumn("peer", F.expr(f"tile * 64 + {lowest_bit}"))
+    tile_start = F.col("tile") * TILE
+    anchored = neighbours.withColumn("peer", tile_start + lowest_bit(F.col("mask")))
     within_masks = (
         anchored.select("tile", "mask", "peer")
         .distinct()
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("getbit(mask, bit) = 1")
-        .selectExpr("tile * 64 + bit AS node", "peer")
+        .withColumn("bit", explode_positions(TILE))
+        .where(F.getbit("mask", "bit") == 1)
+        .select((tile_start + F.col("bit")).alias("node"), "peer")
     )
-    return within_masks.unionByName(anchored.selectExpr("leader AS node", "peer"))
+    return within_masks.union(anchored.select("leader", "peer"))

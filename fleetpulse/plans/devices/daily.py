@@ -1,21 +1,21 @@
 """Each device's day: how long it was on, and how long faulty."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY_MS, MINUTE_MS, floor_div
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import DAY_MS
 from fleetpulse.operators.messages import faults, heartbeats
-from fleetpulse.operators.presence import BLOCK_WINDOWS, device_presence
-from fleetpulse.settings import DEFAULTS, Settings, Windows
+from fleetpulse.operators.presence import BLOCK_WINDOWS, bits_between, device_presence
+from fleetpulse.settings import CLOCK_MINUTES, DEFAULTS, Settings, Windows
 
 
 def daily_availability(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per device and UTC day, the share of the day's windows it was on, and on without a fault."""
     per_day = DAY_MS // settings.windows.slide_ms
-    return _windows_per_day(heartbeats(messages, settings), settings.windows).selectExpr(
-        "*",
-        f"on_windows / {per_day} AS on_share",
-        f"(on_windows - fault_windows) / {per_day} AS availability",
+    on, faulty = F.col("on_windows"), F.col("fault_windows")
+    return _windows_per_day(heartbeats(messages, settings), settings.windows).withColumns(
+        {"on_share": on / per_day, "availability": (on - faulty) / per_day}
     )
 
 
@@ -26,30 +26,32 @@ def most_faulty(
 
     Spark keeps only the leaders of each task before it shuffles, so a large site is no burden.
     """
-    minutes = _windows_per_day(faults(messages, settings), Windows(MINUTE_MS, MINUTE_MS))
-    place = "row_number() OVER (PARTITION BY day_start, site ORDER BY fault_windows DESC, dev_id)"
-    ranked = minutes.join(devices, "dev_id", "left").selectExpr(
-        "day_start",
-        "site",
-        f"{place} AS place",
-        "dev_id",
-        "model",
-        "fault_windows AS fault_minutes",
+    worst_first = Window.partitionBy("day_start", "site").orderBy(F.desc("fault_minutes"), "dev_id")
+    return (
+        _windows_per_day(faults(messages, settings), CLOCK_MINUTES)
+        .withColumnRenamed("fault_windows", "fault_minutes")
+        .join(devices, "dev_id", "left")
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= places)
+        .select("day_start", "site", "place", "dev_id", "model", "fault_minutes")
     )
-    return ranked.where(f"place <= {places}")
 
 
 def _windows_per_day(beats: DataFrame, windows: Windows) -> DataFrame:
     """Per device and day, the windows starting on that day in which it is on and faulty."""
-    blocks_per_day, rest = divmod(DAY_MS, windows.slide_ms * BLOCK_WINDOWS)
+    per_day, rest = divmod(DAY_MS, windows.slide_ms)
     if rest:
-        raise ValueError(f"a day must hold a multiple of {BLOCK_WINDOWS} slides")
-    day_start = f"try_multiply({floor_div('block', blocks_per_day)}, {DAY_MS})"
+        raise ValueError(f"a day must be a whole number of slides, not of {windows.slide_ms} ms")
+    first = F.col("block") * BLOCK_WINDOWS
+    days = F.sequence(floor_div(first, per_day), floor_div(first + (BLOCK_WINDOWS - 1), per_day))
+    that_day = bits_between(F.col("day") * per_day, (F.col("day") + 1) * per_day)
     return (
         device_presence(beats, windows)
-        .groupBy("dev_id", F.expr(f"{day_start} AS day_start"))
+        .withColumn("day", F.explode(days))
+        .groupBy("dev_id", F.try_multiply("day", F.lit(DAY_MS)).alias("day_start"))
         .agg(
-            F.expr("sum(bit_count(open)) AS on_windows"),
-            F.expr("sum(bit_count(fail)) AS fault_windows"),
+            F.sum(F.bit_count(that_day.bitwiseAND(F.col("open")))).alias("on_windows"),
+            F.sum(F.bit_count(that_day.bitwiseAND(F.col("fail")))).alias("fault_windows"),
         )
+        .where("on_windows > 0")
     )

@@ -1,114 +1,93 @@
-"""Each device's heartbeats read in time order: sessions, fault episodes and gaps.
+"""What each device's heartbeats tell when read in time order: sessions, fault episodes and gaps.
 
-A device that is silent for longer than one window counts as switched off. Heartbeats are reduced
-to distinct instants and sorted hour by hour, so even an id that many units share is never sorted
-in one task.
+A device that is silent for longer than one window counts as switched off.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio
-from fleetpulse.functions.times import HOUR_MS, difference
-from fleetpulse.operators.messages import heartbeats, instants
-from fleetpulse.operators.quantiles import exact_quantiles, histogram
-from fleetpulse.operators.running import Total, with_running_totals
-from fleetpulse.operators.runs import find_runs
+from fleetpulse.functions.times import difference
+from fleetpulse.operators.messages import heartbeats
+from fleetpulse.operators.quantiles import exact_quantiles
+from fleetpulse.operators.runs import merge_runs
+from fleetpulse.operators.timeline import gaps, health_pieces, packed_instants
+from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings
 
 
 def uptime_sessions(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The spells in which each device was on, and how long it was off before each."""
-    sessions = find_runs(
-        instants(heartbeats(messages, settings)),
-        "t",
-        settings.windows.size_ms,
-        HOUR_MS,
-        keys=["dev_id"],
-        totals={"faulty_instants": Total("sum", "int(failed)")},
+    faulty_instants = F.when(F.col("state"), F.col("run_rows")).otherwise(0)
+    whatever_health = _pieces(messages, settings).withColumns(
+        {"faulty_instants": faulty_instants, "state": F.lit(True)}
     )
-    return sessions.selectExpr(
+    sessions = merge_runs(
+        whatever_health, settings.windows.size_ms, ["dev_id"], {"faulty_instants": F.sum}
+    )
+    return sessions.select(
         "dev_id",
-        "run_first AS start_t",
-        "run_last AS last_t",
-        "run_rows AS instants",
+        F.col("run_first").alias("start_t"),
+        F.col("run_last").alias("last_t"),
+        F.col("run_rows").alias("instants"),
         "faulty_instants",
-        f"{difference('run_first', 'before_run')} AS off_before_ms",
+        difference("run_first", "before_run").alias("off_before_ms"),
     )
 
 
 def fault_episodes(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unbroken run of faults, and whether the device then recovered or went silent."""
-    return (
-        _health_spells(messages, settings)
-        .where("faulty")
-        .selectExpr(
-            "dev_id",
-            "start_t",
-            "last_t",
-            "instants",
-            "if(changed_t IS NULL, 'went_silent', 'recovered') AS outcome",
-            "changed_t AS recovered_t",
-        )
+    outcome = F.when(F.isnull("changed_t"), "went_silent").otherwise("recovered")
+    episodes = _health_spells(messages, settings).where("faulty")
+    return episodes.select(
+        "dev_id",
+        "start_t",
+        "last_t",
+        "instants",
+        outcome.alias("outcome"),
+        F.col("changed_t").alias("recovered_t"),
     )
 
 
 def reliability(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per device, the mean running time between failures and the mean time to recover."""
-    length = "coalesce(changed_t, last_t) - start_t"
-    totals = (
+    faulty, changed = F.col("faulty"), F.isnotnull("changed_t")
+    length = F.coalesce("changed_t", "last_t") - F.col("start_t")
+    return (
         _health_spells(messages, settings)
         .groupBy("dev_id")
         .agg(
-            F.expr(f"sum(if(faulty, 0, {length})) AS healthy_ms"),
-            F.expr(f"sum(if(faulty, {length}, 0)) AS faulty_ms"),
-            F.expr("count_if(NOT faulty AND changed_t IS NOT NULL) AS failures"),
-            F.expr("count_if(faulty AND changed_t IS NOT NULL) AS recoveries"),
+            F.sum(F.when(~faulty, length).otherwise(0)).alias("healthy_ms"),
+            F.sum(F.when(faulty, length).otherwise(0)).alias("faulty_ms"),
+            F.count_if(~faulty & changed).alias("failures"),
+            F.count_if(faulty & changed).alias("recoveries"),
         )
-    )
-    return totals.selectExpr(
-        "*",
-        f"{ratio('healthy_ms', 'failures')} AS mtbf_ms",
-        f"{ratio('faulty_ms', 'recoveries')} AS mttr_ms",
+        .withColumn("mtbf_ms", F.try_divide("healthy_ms", "failures"))
+        .withColumn("mttr_ms", F.try_divide("faulty_ms", "recoveries"))
     )
 
 
-def heartbeat_gaps(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each distinct instant of a device with the ``gap_ms`` since the last; null for its first."""
-    followed = with_running_totals(
-        heartbeats(messages, settings).select("dev_id", "t").distinct(),
-        "t",
-        HOUR_MS,
-        {"previous_t": Total("max", "t")},
-        keys=["dev_id"],
-        inclusive=False,
-    )
-    return followed.selectExpr("dev_id", "t", f"{difference('t', 'previous_t')} AS gap_ms")
-
-
 def interval_stats(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per device, exact quantiles of its gaps, and how many were too long to keep it counted."""
-    gaps = histogram(heartbeat_gaps(messages, settings), "dev_id", "gap_ms")
-    totals = gaps.groupBy("dev_id").agg(
-        F.expr("sum(occurrences) AS gaps"),
-        F.expr("max(value) AS max_gap_ms"),
-        F.expr(f"sum(if(value > {settings.windows.size_ms}, occurrences, 0)) AS long_gaps"),
-    )
-    quantiles = exact_quantiles(gaps, "dev_id", {"median_gap_ms": 50, "p95_gap_ms": 95})
-    return totals.join(quantiles, "dev_id", "left").selectExpr(
-        "dev_id", "gaps", "median_gap_ms", "p95_gap_ms", "max_gap_ms", "long_gaps"
-    )
+    percents = {"median_gap_ms": 50, "p95_gap_ms": 95, "max_gap_ms": 100}
+    too_long = {"long_gaps": F.col("gap_ms") > settings.windows.size_ms}
+    packed = materialize(packed_instants(heartbeats(messages, settings)))
+    summary = exact_quantiles(gaps(packed), "dev_id", "gap_ms", percents, too_long)
+    return summary.select("dev_id", F.col("total").alias("gaps"), *percents, *too_long)
+
+
+def _pieces(messages: DataFrame, settings: Settings) -> DataFrame:
+    return health_pieces(packed_instants(heartbeats(messages, settings)), settings.windows.size_ms)
 
 
 def _health_spells(messages: DataFrame, settings: Settings) -> DataFrame:
     """Spells of being ``faulty`` or not; ``changed_t`` is null if silence ended the spell."""
     max_gap = settings.windows.size_ms
-    beats = instants(heartbeats(messages, settings))
-    return find_runs(beats, "t", max_gap, HOUR_MS, keys=["dev_id"], state="failed").selectExpr(
+    still_on = difference("after_run", "run_last") <= max_gap
+    return merge_runs(_pieces(messages, settings), max_gap, ["dev_id"]).select(
         "dev_id",
-        "state AS faulty",
-        "run_first AS start_t",
-        "run_last AS last_t",
-        "run_rows AS instants",
-        f"if({difference('after_run', 'run_last')} <= {max_gap}, after_run, NULL) AS changed_t",
+        F.col("state").alias("faulty"),
+        F.col("run_first").alias("start_t"),
+        F.col("run_last").alias("last_t"),
+        F.col("run_rows").alias("instants"),
+        F.when(still_on, F.col("after_run")).alias("changed_t"),
     )

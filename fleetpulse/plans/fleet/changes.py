@@ -5,47 +5,30 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.messages import faults, heartbeats
 from fleetpulse.operators.presence import (
-    Mark,
     count_per_window,
     device_counts,
     device_presence,
-    window_masks,
-    window_spans,
+    presence_with_previous,
+    without,
 )
 from fleetpulse.operators.range_join import range_join
-from fleetpulse.operators.running import Total
 from fleetpulse.operators.runs import window_runs
 from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings
 
 
 def window_churn(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per window, the devices that came on, went off, turned faulty or recovered.
-
-    Each heartbeat also marks its windows shifted by one, which puts a device's previous state
-    beside its present one without a self-join or a sort.
-    """
-    spans = window_spans(heartbeats(messages, settings), settings.windows)
-    extended = spans.withColumn("last_window", F.expr("last_window + 1"))
-    states = window_masks(
-        extended,
-        {
-            "is_on": Mark(last="last_window - 1"),
-            "is_faulty": Mark("failed", last="last_window - 1"),
-            "was_on": Mark(first="first_window + 1"),
-            "was_faulty": Mark("failed", first="first_window + 1"),
-        },
-    )
+    """Per window, the devices that came on, went off, turned faulty or recovered."""
+    states = presence_with_previous(heartbeats(messages, settings), settings.windows)
     changes = {
-        "open_count": "is_on",
-        "came_on": "is_on & ~was_on",
-        "went_off": "was_on & ~is_on",
-        "turned_faulty": "is_faulty & ~was_faulty",
-        "recovered": "was_faulty & is_on & ~is_faulty",
+        "open_count": "open",
+        "came_on": without("open", "was_open"),
+        "went_off": without("was_open", "open"),
+        "turned_faulty": without("fail", "was_fail"),
+        "recovered": without("open", "fail").bitwiseAND(F.col("was_fail")),
     }
-    return count_per_window(states, changes).selectExpr(
-        f"{settings.windows.start()} AS window_start", *changes
-    )
+    counts = count_per_window(states, changes)
+    return counts.select(settings.windows.start().alias("window_start"), *changes)
 
 
 def incidents(
@@ -57,18 +40,21 @@ def incidents(
 ) -> DataFrame:
     """Stretches of consecutive windows in which a large share of the fleet was faulty."""
     windows = settings.windows
-    counts = device_counts(device_presence(heartbeats(messages, settings), windows))
-    alarming = counts.where(
-        f"open_count >= {min_devices} AND fail_count * 100 >= open_count * {min_fail_percent}"
-    ).where("fail_count > 0")
-    runs = window_runs(alarming, {"peak_fail_rate": Total("max", "fail_count / open_count")})
+    on, faulty = F.col("open_count"), F.col("fail_count")
+    alarming = (
+        device_counts(device_presence(heartbeats(messages, settings), windows))
+        .where((on >= min_devices) & (faulty > 0) & (faulty * 100 >= on * min_fail_percent))
+        .withColumn("peak_fail_rate", faulty / on)
+    )
     found = materialize(
-        runs.where(f"run_rows >= {min_windows}").selectExpr(
-            f"{windows.start('run_first')} AS incident_start",
-            f"{windows.end('run_last')} AS incident_end",
-            "run_rows AS alarming_windows",
+        window_runs(alarming, {"peak_fail_rate": F.max})
+        .where(F.col("run_rows") >= min_windows)
+        .select(
+            windows.start("run_first").alias("incident_start"),
+            windows.end("run_last").alias("incident_end"),
+            F.col("run_rows").alias("alarming_windows"),
             "peak_fail_rate",
         )
     )
     hit = range_join(faults(messages, settings), "t", found, "incident_start", "incident_end")
-    return hit.groupBy(*found.columns).agg(F.expr("count(DISTINCT dev_id) AS faulty_devices"))
+    return hit.groupBy(*found.columns).agg(F.count_distinct("dev_id").alias("faulty_devices"))

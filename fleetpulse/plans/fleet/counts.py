@@ -3,21 +3,16 @@
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio
+from fleetpulse.functions.bits import highest_bit, lowest_bit
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import DAY_MS, HOUR_MS, floor_to
+from fleetpulse.operators import presence
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.presence import (
-    ON_AND_FAULTY,
-    device_counts,
-    device_presence,
-    unpack_masks,
-    window_masks,
-    window_spans,
-)
-from fleetpulse.operators.running import EARLIER_ROWS, over
+from fleetpulse.operators.presence import BLOCK_WINDOWS
+from fleetpulse.operators.running import earlier_rows
 from fleetpulse.operators.statistics import fleet_stats, with_rates
 from fleetpulse.settings import DEFAULTS, Settings, Windows
 from fleetpulse.sinks.stats_table import StatsTable
@@ -31,12 +26,12 @@ def rebuild_stats(messages: DataFrame, stats: StatsTable, settings: Settings = D
 def window_verdicts(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per device and window in which it is on, ``failed`` if it has a fault there."""
     windows = settings.windows
-    presence = device_presence(heartbeats(messages, settings), windows)
-    return unpack_masks(presence, ON_AND_FAULTY, keep=["dev_id"]).selectExpr(
+    masks = presence.device_presence(heartbeats(messages, settings), windows)
+    return presence.unpack_masks(masks, ["open", "fail"], keep=["dev_id"]).select(
         "dev_id",
-        f"{windows.start()} AS window_start",
-        f"{windows.end()} AS window_end",
-        "fail = 1 AS failed",
+        windows.start().alias("window_start"),
+        windows.end().alias("window_end"),
+        (F.col("fail") == 1).alias("failed"),
     )
 
 
@@ -45,33 +40,57 @@ def multi_window_stats(
 ) -> DataFrame:
     """Counts and rates for several window shapes from a single pass over the messages.
 
-    Heartbeats are first reduced to the slices of time of which every shape's windows are made.
+    Heartbeats are first reduced to the *slices* of time of which every shape's windows are made.
     """
     slice_ms = gcd(*(length for shape in shapes for length in (shape.size_ms, shape.slide_ms)))
-    slices = Windows(slice_ms, slice_ms)
     longest = max(shapes, key=lambda shape: shape.size_ms)
-    beats = window_spans(heartbeats(messages, settings), longest).select("dev_id", "t", "failed")
-    active = unpack_masks(device_presence(beats, slices), ON_AND_FAULTY, keep=["dev_id"])
-
-    t = slices.start()
-    spans = ", ".join(
-        f"struct({shape.size_ms}L AS size_ms, {shape.slide_ms}L AS slide_ms, "
-        f"{shape.first(t)} AS first_window, {shape.last(t)} AS last_window)"
-        for shape in shapes
-    )
-    shape_key = ["size_ms", "slide_ms"]
-    per_shape = active.selectExpr("dev_id", "fail = 1 AS failed", f"inline(array({spans}))")
-    presence = window_masks(per_shape, ON_AND_FAULTY, keys=["dev_id", *shape_key])
-    counts = device_counts(presence, by=shape_key).selectExpr(
-        *shape_key,
-        "window_no * slide_ms AS window_start",
+    beats = presence.window_spans(heartbeats(messages, settings), longest)
+    slices = presence.device_presence(beats, Windows(slice_ms, slice_ms))
+
+    shape = ["size_ms", "slide_ms"]
+    spans = presence.in_blocks(_spans_per_shape(slices, slice_ms, shapes))
+    masks = presence.merge_masks(spans, presence.on_and_faulty(), keys=["dev_id", *shape])
+    counts = presence.device_counts(masks, by=shape).select(
+        *shape,
+        (F.col("window_no") * F.col("slide_ms")).alias("window_start"),
         "open_count",
         "fail_count",
-        f"{settings.fleet_size} AS device_amount",
+        F.lit(settings.fleet_size).alias("device_amount"),
     )
     return with_rates(counts, settings.whole_rates).drop("device_amount")
 
 
+def _spans_per_shape(slices: DataFrame, slice_ms: int, shapes: Sequence[Windows]) -> DataFrame:
+    """The spans of each shape's windows in which a device is on, or ``failed``.
+
+    Slices that lie within one window's length cover an unbroken span of windows between them. So
+    each mask is cut into chunks of that length, of which only the first and last slice matter.
+    """
+    size, slide = F.col("size_ms"), F.col("slide_ms")
+    lengths = F.array(*(F.struct(F.lit(shape.size_ms), F.lit(shape.slide_ms)) for shape in shapes))
+    block_start, chunk_slices = F.col("block") * BLOCK_WINDOWS, floor_div(size, slice_ms)
+    chunk_starts = F.sequence(block_start, block_start + (BLOCK_WINDOWS - 1), chunk_slices)
+    chunk_bits = presence.bits_between("chunk_start", F.col("chunk_start") + chunk_slices)
+    chunks = (
+        slices.unpivot(["dev_id", "block"], ["open", "fail"], "kind", "mask")
+        .where("mask != 0")
+        .select("*", F.inline(lengths.cast("array<struct<size_ms bigint, slide_ms bigint>>")))
+        .withColumn("chunk_start", F.explode(chunk_starts))
+        .withColumn("chunk", F.col("mask").bitwiseAND(chunk_bits))
+        .where("chunk != 0")
+    )
+    first_ms = (block_start + lowest_bit(F.col("chunk"))) * slice_ms
+    last_ms = (block_start + highest_bit(F.col("chunk"))) * slice_ms
+    return chunks.select(
+        "dev_id",
+        size,
+        slide,
+        (F.col("kind") == "fail").alias("failed"),
+        (floor_div(first_ms - size, slide) + 1).alias("first_window"),
+        floor_div(last_ms, slide).alias("last_window"),
+    )
+
+
 def calendar_rollup(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Devices, heartbeats and faults per hour, per day and over all history.
 
@@ -80,26 +99,31 @@ def calendar_rollup(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
     """
     hours = (
         heartbeats(messages, settings)
-        .groupBy("dev_id", F.expr(f"{floor_to('t', HOUR_MS)} AS hour"))
-        .agg(F.expr("count(*) AS heartbeats"), F.expr("count_if(failed) AS faults"))
+        .groupBy("dev_id", floor_to("t", HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("heartbeats"), F.count_if("failed").alias("faults"))
     )
-    earlier = over(["dev_id"], "hour", EARLIER_ROWS)
-    periods = hours.selectExpr(
-        "*",
-        f"max(hour) {earlier} AS on_before",
-        f"max(if(faults > 0, hour, NULL)) {earlier} AS faulty_before",
-    ).selectExpr(
-        "*",
-        f"stack(3, 'hour', hour, 'day', {floor_to('hour', DAY_MS)}, 'all', bigint(NULL))"
-        " AS (grain, period_start)",
-    )
-    first_on = "count_if(on_before IS NULL OR on_before < period_start)"
-    first_fault = "count_if(faults > 0 AND (faulty_before IS NULL OR faulty_before < period_start))"
+    has_fault = F.col("faults") > 0
+    earlier = earlier_rows(Window.partitionBy("dev_id").orderBy("hour"))
+    facts = ["heartbeats", "faults", "on_before", "faulty_before"]
+    periods = hours.withColumns(
+        {
+            "on_before": F.max("hour").over(earlier),
+            "faulty_before": F.max(F.when(has_fault, F.col("hour"))).over(earlier),
+            "day": floor_to("hour", DAY_MS),
+            "all": F.lit(None).cast("bigint"),
+        }
+    ).unpivot(facts, ["hour", "day", "all"], "grain", "period_start")
+
+    def first_in_period(hour_before: str) -> Column:
+        return F.isnull(hour_before) | (F.col(hour_before) < F.col("period_start"))
+
+    open_count = F.count_if(first_in_period("on_before"))
+    fail_count = F.count_if(has_fault & first_in_period("faulty_before"))
     return periods.groupBy("grain", "period_start").agg(
-        F.expr(f"{first_on} AS open_count"),
-        F.expr(f"{first_fault} AS fail_count"),
-        F.expr(f"{ratio(first_fault, first_on)} AS fail_rate"),
-        F.expr("sum(heartbeats) AS heartbeats"),
-        F.expr("sum(faults) AS faults"),
-        F.expr("count_if(on_before IS NULL) AS new_devices"),
+        open_count.alias("open_count"),
+        fail_count.alias("fail_count"),
+        F.try_divide(fail_count, open_count).alias("fail_rate"),
+        F.sum("heartbeats").alias("heartbeats"),
+        F.sum("faults").alias("faults"),
+        F.count_if(F.isnull("on_before")).alias("new_devices"),
     )

@@ -6,7 +6,7 @@ from fleetpulse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.statistics import fleet_stats
 from fleetpulse.plans.fleet import changes, counts, register, sketches
-from fleetpulse.runtime import work_folder
+from fleetpulse.runtime import WorkFolder
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange, Windows
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.sources.tables import device_messages, devices
@@ -24,7 +24,7 @@ def fleet_stats_batch(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build a statistics table from the whole archive and return its rows."""
-    stats = StatsTable(spark, work_folder(spark)("stats"))
+    stats = StatsTable(spark, WorkFolder(spark) / "stats")
     counts.rebuild_stats(device_messages(spark, data_dir), stats, settings)
     return stats.rows()
 
@@ -94,6 +94,6 @@ def fleet_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_devices_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly device sketches, then estimate longer periods from those alone."""
-    summaries = sketches.summary_table(spark, work_folder(spark)("summaries"))
+    summaries = sketches.summary_table(spark, WorkFolder(spark) / "summaries")
     sketches.summarise_hours(device_messages(spark, data_dir), summaries)
     return sketches.roll_up_summaries(summaries.read())

@@ -7,17 +7,11 @@ in the join than any other. The register grows with the fleet and gets no broadc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio
-from fleetpulse.functions.times import ceil_div
+from fleetpulse.functions.numbers import ceil_div
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.presence import (
-    count_per_window,
-    device_counts,
-    device_presence,
-    window_bits,
-)
+from fleetpulse.operators.presence import bits_between, device_counts, device_presence
 from fleetpulse.operators.pruning import sent_during
-from fleetpulse.operators.running import WINDOWS_PER_BUCKET, Total, with_running_totals
+from fleetpulse.operators.running import WINDOWS_PER_BUCKET, sum_of, with_running_totals
 from fleetpulse.operators.statistics import with_rates
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange
 
@@ -28,40 +22,39 @@ def in_service_stats(
     """Counts and rates for every window starting in a period, over the devices then in service."""
     windows = settings.windows
     numbers = windows.starting_in(period)
-    service = devices.selectExpr(
-        "dev_id",
-        f"greatest({ceil_div('commissioned_ms', windows.slide_ms)}, {numbers.start}L) AS joins",
-        f"least({ceil_div('retired_ms', windows.slide_ms)}, {numbers.stop}L) AS leaves",
-    ).where("joins < leaves")
+    joins = F.greatest(ceil_div("commissioned_ms", windows.slide_ms), F.lit(numbers.start))
+    leaves = F.least(ceil_div("retired_ms", windows.slide_ms), F.lit(numbers.stop))
+    service = devices.select("dev_id", joins.alias("joins"), leaves.alias("leaves"))
+    service = service.where("joins < leaves")
 
     beats = heartbeats(sent_during(messages, [windows.covered_from(period)]), settings)
-    serving = window_bits("joins", "leaves - 1")
-    counts = count_per_window(
-        device_presence(beats, windows).join(service, "dev_id"),
-        {"open_count": f"open & {serving}", "fail_count": f"fail & {serving}"},
+    serving = bits_between("joins", "leaves")
+    while_serving = (
+        device_presence(beats, windows)
+        .join(service, "dev_id")
+        .withColumns({mask: F.col(mask).bitwiseAND(serving) for mask in ("open", "fail")})
     )
-    series = _fleet_sizes(service, numbers).join(counts, "window_no", "left")
-    rows = series.selectExpr(
-        f"{windows.start()} AS window_start",
-        "coalesce(open_count, 0) AS open_count",
-        "coalesce(fail_count, 0) AS fail_count",
-        "device_amount",
+    series = (
+        _fleet_sizes(service, numbers)
+        .join(device_counts(while_serving), "window_no", "left")
+        .fillna(0, ["open_count", "fail_count"])
+        .select(windows.start().alias("window_start"), "open_count", "fail_count", "device_amount")
     )
-    return with_rates(rows, settings.whole_rates)
+    return with_rates(series, settings.whole_rates)
 
 
 def _fleet_sizes(service: DataFrame, numbers: range) -> DataFrame:
     """Devices in service per window, as a running sum of those that join and leave."""
-    moves = service.selectExpr("stack(2, joins, 1, leaves, -1) AS (window_no, change)")
-    every_window = service.sparkSession.range(numbers.start, numbers.stop)
-    net = (
-        moves.where(f"window_no < {numbers.stop}L")
-        .unionByName(every_window.selectExpr("id AS window_no", "0 AS change"))
+    every_window = service.sparkSession.range(numbers.start, numbers.stop).toDF("window_no")
+    net_changes = (
+        every_window.withColumn("change", F.lit(0))
+        .union(service.select("joins", F.lit(1)))
+        .union(service.where(F.col("leaves") < numbers.stop).select("leaves", F.lit(-1)))
         .groupBy("window_no")
-        .agg(F.expr("sum(change) AS change"))
+        .agg(F.sum("change").alias("change"))
     )
-    sizes = {"device_amount": Total("sum", "change")}
-    return with_running_totals(net, "window_no", WINDOWS_PER_BUCKET, sizes)
+    sizes = {"device_amount": sum_of("change")}
+    return with_running_totals(net_changes, "window_no", WINDOWS_PER_BUCKET, sizes)
 
 
 def site_stats(messages: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,10 +62,10 @@ def site_stats(messages: DataFrame, devices: DataFrame, settings: Settings = DEF
     sited = devices.where("site IS NOT NULL").select("dev_id", "site")
     presence = device_presence(heartbeats(messages, settings), settings.windows)
     counts = device_counts(presence.join(sited, "dev_id", "left"), by=["site"])
-    sizes = sited.groupBy("site").agg(F.expr("count(*) AS device_amount"))
-    rows = counts.join(sizes, "site", "left").selectExpr(
+    sizes = sited.groupBy("site").agg(F.count("*").alias("device_amount"))
+    rows = counts.join(sizes, "site", "left").select(
         "site",
-        f"{settings.windows.start()} AS window_start",
+        settings.windows.start().alias("window_start"),
         "open_count",
         "fail_count",
         "device_amount",
@@ -87,19 +80,23 @@ def fault_rates_by_model(
     per_device = (
         device_presence(heartbeats(messages, settings), settings.windows)
         .groupBy("dev_id")
-        .agg(F.expr("sum(bit_count(open)) AS time_on"), F.expr("sum(bit_count(fail)) AS time_bad"))
+        .agg(
+            F.sum(F.bit_count("open")).alias("on_windows"),
+            F.sum(F.bit_count("fail")).alias("fault_windows"),
+        )
     )
     return (
         devices.join(per_device, "dev_id", "left")
+        .fillna(0, ["on_windows", "fault_windows"])
         .groupBy("model", "firmware")
         .agg(
-            F.expr("count(*) AS registered"),
-            F.expr("count(time_on) AS reporting"),
-            F.expr("count_if(time_bad > 0) AS faulty"),
-            F.expr("coalesce(sum(time_on), 0) AS on_windows"),
-            F.expr("coalesce(sum(time_bad), 0) AS fault_windows"),
-            F.expr(f"{ratio('sum(time_bad)', 'sum(time_on)')} AS fail_rate"),
+            F.count("*").alias("registered"),
+            F.count_if(F.col("on_windows") > 0).alias("reporting"),
+            F.count_if(F.col("fault_windows") > 0).alias("faulty"),
+            F.sum("on_windows").alias("on_windows"),
+            F.sum("fault_windows").alias("fault_windows"),
         )
+        .withColumn("fail_rate", F.try_divide("fault_windows", "on_windows"))
     )
 
 
@@ -111,18 +108,23 @@ def reconcile_register(
         heartbeats(messages, settings)
         .groupBy("dev_id")
         .agg(
-            F.expr("count(*) AS heartbeats"),
-            F.expr("max(t) AS last_t"),
-            F.expr("min(arrived_ms) AS first_arrival"),
-            F.expr("max(arrived_ms) AS last_arrival"),
+            F.count("*").alias("heartbeats"),
+            F.max("t").alias("last_t"),
+            F.min("arrived_ms").alias("first_arrival"),
+            F.max("arrived_ms").alias("last_arrival"),
         )
     )
-    status = """CASE
-        WHEN registered IS NULL THEN 'unregistered'
-        WHEN heartbeats IS NULL THEN 'silent'
-        WHEN first_arrival < commissioned_ms OR last_arrival >= retired_ms THEN 'out_of_service'
-        ELSE 'ok' END"""
-    both = devices.selectExpr("*", "true AS registered").join(senders, "dev_id", "full")
-    return both.selectExpr(
-        "dev_id", f"{status} AS status", "site", "coalesce(heartbeats, 0) AS heartbeats", "last_t"
+    too_early = F.col("first_arrival") < F.col("commissioned_ms")
+    too_late = F.col("last_arrival") >= F.col("retired_ms")
+    status = (
+        F.when(F.isnull("registered"), "unregistered")
+        .when(F.isnull("heartbeats"), "silent")
+        .when(too_early | too_late, "out_of_service")
+        .otherwise("ok")
+    )
+    return (
+        devices.withColumn("registered", F.lit(True))
+        .join(senders, "dev_id", "full")
+        .select("dev_id", status.alias("status"), "site", "heartbeats", "last_t")
+        .fillna(0, ["heartbeats"])
     )

@@ -1,9 +1,9 @@
 """Estimated device counts from HyperLogLog sketches, whose size does not depend on the fleet's."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_div, floor_to
+from fleetpulse.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_to
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import window_spans
 from fleetpulse.operators.running import Total, with_running_totals
@@ -14,40 +14,35 @@ from fleetpulse.sinks.parquet import KeyedTable, Partition
 REGISTER_BITS = 14
 
 
-def _device_sketch(when: str = "true") -> str:
-    # The sketch would skip an empty id, but not its hash.
-    return f"hll_sketch_agg(if({when}, xxhash64(dev_id), NULL), {REGISTER_BITS})"
-
-
 def estimated_counts(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated devices on and faulty per window. Only sketches are shuffled, never devices."""
     windows = settings.windows
     slides = (
-        window_spans(heartbeats(messages, settings), windows)
+        window_spans(_with_device_hash(heartbeats(messages, settings)), windows)
         .groupBy("first_window", "last_window")
-        .agg(F.expr(f"{_device_sketch()} AS open"), F.expr(f"{_device_sketch('failed')} AS fail"))
+        .agg(
+            F.hll_sketch_agg("device", REGISTER_BITS).alias("open"),
+            F.hll_sketch_agg(F.when(F.col("failed"), F.col("device")), REGISTER_BITS).alias("fail"),
+        )
     )
     estimates = (
-        slides.withColumn("window_no", F.expr("explode(sequence(first_window, last_window))"))
+        slides.withColumn("window_no", F.explode(F.sequence("first_window", "last_window")))
         .groupBy("window_no")
-        .agg(
-            F.expr("hll_sketch_estimate(hll_union_agg(open)) AS open_estimate"),
-            F.expr("hll_sketch_estimate(hll_union_agg(fail)) AS fail_estimate"),
-        )
+        .agg(_size_of_union("open").alias("open"), _size_of_union("fail").alias("fail"))
     )
-    return estimates.selectExpr(
-        f"{windows.start()} AS window_start",
-        f"{windows.end()} AS window_end",
-        "open_estimate",
-        "least(fail_estimate, open_estimate) AS fail_estimate",
+    return estimates.select(
+        windows.start().alias("window_start"),
+        windows.end().alias("window_end"),
+        F.col("open").alias("open_estimate"),
+        F.least("fail", "open").alias("fail_estimate"),
     )
 
 
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of hourly summaries: the number of heartbeats and a sketch of their devices."""
-    schema = "hour_start bigint, heartbeats bigint, devices binary"
-    week = Partition("week", floor_div("hour_start", WEEK_MS))
-    return KeyedTable(spark, path, schema, "hour_start", week)
+    layout = "hour_start bigint, heartbeats bigint, devices binary"
+    week = Partition.by_time("week_start", "hour_start", WEEK_MS)
+    return KeyedTable(spark, path, layout, "hour_start", week)
 
 
 def summarise_hours(
@@ -55,27 +50,44 @@ def summarise_hours(
 ) -> None:
     """Store a summary of each hour that the messages have heartbeats for."""
     summaries.upsert(
-        heartbeats(messages, settings)
-        .groupBy(F.expr(f"{floor_to('t', HOUR_MS)} AS hour_start"))
-        .agg(F.expr("count(*) AS heartbeats"), F.expr(f"{_device_sketch()} AS devices"))
+        _with_device_hash(heartbeats(messages, settings))
+        .groupBy(floor_to("t", HOUR_MS).alias("hour_start"))
+        .agg(
+            F.count("*").alias("heartbeats"),
+            F.hll_sketch_agg("device", REGISTER_BITS).alias("devices"),
+        )
         .where("hour_start IS NOT NULL")
     )
 
 
 def roll_up_summaries(summaries: DataFrame, trailing_ms: int = DAY_MS) -> DataFrame:
     """Per summarised hour, the devices seen in it, in the time ending with it, and ever before."""
-    so_far = with_running_totals(
-        summaries, "hour_start", WEEK_MS, {"ever": Total("hll_union_agg", "devices")}
-    )
+    ever = Total("devices", F.hll_union_agg, _united)
+    so_far = with_running_totals(summaries, "hour_start", WEEK_MS, {"ever": ever})
+    lags = F.sequence(F.lit(0), F.lit(trailing_ms - 1), F.lit(HOUR_MS))
     trailing = (
-        summaries.withColumn("lag", F.expr(f"explode(sequence(0, {trailing_ms - 1}, {HOUR_MS}))"))
-        .groupBy(F.expr("try_add(hour_start, lag) AS hour_start"))
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(devices)) AS trailing_devices"))
+        summaries.withColumn("lag", F.explode(lags))
+        .groupBy(F.try_add("hour_start", "lag").alias("hour_start"))
+        .agg(_size_of_union("devices").alias("trailing_devices"))
     )
-    return so_far.join(trailing, "hour_start").selectExpr(
+    return so_far.join(trailing, "hour_start").select(
         "hour_start",
         "heartbeats",
-        "hll_sketch_estimate(devices) AS hour_devices",
+        F.hll_sketch_estimate("devices").alias("hour_devices"),
         "trailing_devices",
-        "hll_sketch_estimate(ever) AS total_devices",
+        F.hll_sketch_estimate("ever").alias("total_devices"),
     )
+
+
+def _with_device_hash(beats: DataFrame) -> DataFrame:
+    """A sketch would skip an empty id, but not its hash."""
+    return beats.withColumn("device", F.xxhash64("dev_id"))
+
+
+def _size_of_union(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def _united(earlier: Column, own: Column) -> Column:
+    """Spark's union of no sketches has fewer registers than ours, and must be kept out."""
+    return F.when(F.hll_sketch_estimate(earlier) > 0, F.hll_union(earlier, own)).otherwise(own)

@@ -10,16 +10,16 @@ from fleetpulse.operators.decode import decode_lines
 from fleetpulse.operators.pruning import covered_periods, not_yet_in, sent_during
 from fleetpulse.runtime import cached, concurrently, materialize
 from fleetpulse.schemas import MESSAGE_FIELDS, MESSAGE_TEXT_FIELDS
-from fleetpulse.sinks.outputs import EVENT_DAY, set_rejects_aside
+from fleetpulse.sinks.outputs import EVENT_DAY, Output, set_rejects_aside
 from fleetpulse.sinks.parquet import AppendTable, replace_partitions
 
-UNEXPORTABLE = f"{schemas.MESSAGE}, arrived_ms bigint, reject_reason string"
+UNEXPORTABLE = f"{schemas.ARCHIVED_MESSAGE}, reject_reason string"
 
 
 def merge_uploads(
     lines: DataFrame,
     archive: AppendTable,
-    quarantine: AppendTable | None,
+    quarantine: Output | None,
     run_id: str,
     older_archive: DataFrame | None = None,
 ) -> DataFrame:
@@ -43,39 +43,35 @@ def merge_uploads(
     distinct = (
         set_rejects_aside(decode_lines(lines), quarantine, run_id)
         .groupBy(*MESSAGE_FIELDS)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(struct(file_name, line_no)) AS first_line"))
-        .selectExpr(*MESSAGE_FIELDS, "copies", "first_line.*")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("file_name", "line_no")).alias("first"))
+        .select(*MESSAGE_FIELDS, "copies", "first.*")
     )
     with cached(distinct) as uploaded:
-        periods = covered_periods(uploaded, "t", "t")
-        if periods is not None:
-            known = sent_during(known, periods)
-        as_lines_say = known.fillna("", list(MESSAGE_TEXT_FIELDS))
+        nearby = sent_during(known, covered_periods(uploaded, "t", "t"))
+        as_lines_say = nearby.fillna("", list(MESSAGE_TEXT_FIELDS))
         new = materialize(not_yet_in(uploaded, uploaded.count(), as_lines_say, MESSAGE_FIELDS))
     # What an earlier attempt inserted is no longer new, so its batch must not be replaced.
-    archive.append(new, f"{run_id}-{uuid4().hex}")
+    archive.append(schemas.padded(new, archive.layout), f"{run_id}-{uuid4().hex}")
     return new
 
 
-def export_lines(
-    messages: DataFrame, path: str, quarantine: AppendTable, run_id: str
-) -> DataFrame:
-    """Write messages as text files, replacing the folder of each event day that they cover.
+def export_lines(messages: DataFrame, path: str, quarantine: Output, run_id: str) -> DataFrame:
+    """Write messages as UTF-8 text files, replacing the folder of each event day that they cover.
 
     Messages that the format cannot carry go to ``quarantine``, of the layout ``UNEXPORTABLE``.
 
     Returns:
         The ``day_start`` and ``line`` of each message written.
     """
-    reason = rf"""CASE
-        WHEN dev_id IS NULL THEN 'no_device'
-        WHEN t IS NULL THEN 'no_time'
-        WHEN concat_ws('', {", ".join(MESSAGE_TEXT_FIELDS)}) RLIKE r'[,\r\n]'
-            THEN 'separator_in_field' END"""
-    judged = messages.withColumn("reject_reason", F.expr(reason))
-    fields = ", ".join(f"coalesce(string({field}), '')" for field in MESSAGE_FIELDS)
-    lines = judged.where("reject_reason IS NULL").selectExpr(
-        f"{EVENT_DAY.value} AS {EVENT_DAY.name}", f"concat_ws(',', {fields}) AS line"
+    reason = (
+        F.when(F.isnull("dev_id"), "no_device")
+        .when(F.isnull("t"), "no_time")
+        .when(~F.concat_ws("", *MESSAGE_TEXT_FIELDS).rlike(r"\A[^,\r\n]*+\z"), "separator_in_field")
+    )
+    judged = messages.withColumn("reject_reason", reason)
+    fields = (F.coalesce(F.col(field).cast("string"), F.lit("")) for field in MESSAGE_FIELDS)
+    lines = EVENT_DAY.add_to(judged.where("reject_reason IS NULL")).select(
+        EVENT_DAY.name, F.concat_ws(",", *fields).alias("line")
     )
     concurrently(
         messages.sparkSession,

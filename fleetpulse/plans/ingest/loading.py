@@ -1,39 +1,47 @@
-"""Loading uploaded files all or nothing."""
+"""Loading raw input: topic records one by one, and uploaded files all or nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
-from fleetpulse.operators.decode import accepted, decode_lines, require_all_accepted
-from fleetpulse.runtime import materialize
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.operators import decode
+from fleetpulse.runtime import broadcast_if_small, materialize, materialize_as_table
+from fleetpulse.sinks.outputs import Output
 
 LOADED_MESSAGE = f"file_name string, line_no bigint, {schemas.MESSAGE}"
 
 
+def decode_records(records: DataFrame, quarantine: Output, run_id: str) -> DataFrame:
+    """Each topic record's position and message fields, or the reason for its quarantine."""
+    decoded = materialize_as_table(decode.without_usable_payloads(decode.decode_json(records)))
+    quarantine.append(decode.rejected(decoded), run_id)
+    return decoded.drop("arrived_ms", "payload")
+
+
+def decode_uploads(lines: DataFrame, quarantine: Output, run_id: str) -> DataFrame:
+    """Each line's position and message fields, or the reason for its quarantine."""
+    decoded = decode.decode_lines(lines)
+    quarantine.append(decode.rejected(decoded), run_id)
+    return decoded.drop("line")
+
+
 def file_report(decoded: DataFrame) -> DataFrame:
     """Per file of decoded lines: whether all are usable, and if not, where the first bad one is."""
-    counted = decoded.groupBy("file_name").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count(reject_reason) AS bad_lines"),
-        F.expr("min(line_no) FILTER (WHERE reject_reason IS NOT NULL) AS first_bad_line"),
-        F.expr("min(t) AS min_t"),
-        F.expr("max(t) AS max_t"),
-    )
-    return counted.selectExpr(
-        "file_name",
-        "line_count",
-        "bad_lines",
-        "first_bad_line",
-        "bad_lines = 0 AS accepted",
-        "if(bad_lines = 0, line_count, 0) AS loaded_messages",
-        "if(bad_lines = 0, min_t, NULL) AS min_t",
-        "if(bad_lines = 0, max_t, NULL) AS max_t",
+    bad_lines = F.count("reject_reason")
+    accepted = bad_lines == 0
+    return decoded.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        bad_lines.alias("bad_lines"),
+        F.min(F.when(F.isnotnull("reject_reason"), F.col("line_no"))).alias("first_bad_line"),
+        accepted.alias("accepted"),
+        F.when(accepted, F.count("*")).otherwise(0).alias("loaded_messages"),
+        F.when(accepted, F.min("t")).alias("min_t"),
+        F.when(accepted, F.max("t")).alias("max_t"),
     )
 
 
 def load_whole_files(
-    lines: DataFrame, loaded: AppendTable, run_id: str, fail_fast: bool = False
+    lines: DataFrame, loaded: Output, run_id: str, fail_fast: bool = False
 ) -> DataFrame:
     """Write the messages of the files without a bad line to a table of ``LOADED_MESSAGE`` rows.
 
@@ -42,10 +50,11 @@ def load_whole_files(
     Returns:
         The :func:`file_report`.
     """
-    decoded = decode_lines(lines)
+    decoded = decode.decode_lines(lines)
     if fail_fast:
-        require_all_accepted(decoded)
+        decode.require_all_accepted(decoded)
     report = materialize(file_report(decoded))
-    whole_files = lines.join(report.where("accepted"), "file_name", "left_semi")
-    loaded.append(accepted(decode_lines(whole_files)), run_id)
+    refused = broadcast_if_small(report.where("NOT accepted").select("file_name"))
+    whole_files = lines.join(refused, "file_name", "left_anti")
+    loaded.append(decode.accepted(decode.decode_lines(whole_files)), run_id)
     return report

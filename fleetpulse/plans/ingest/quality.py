@@ -1,13 +1,15 @@
 """What is wrong with the archived messages, and who sends too many."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import DAY_MS, HOUR_MS, difference, floor_to
+from fleetpulse.functions.times import DAY_MS, HOUR_MS, floor_to, shifted
 from fleetpulse.runtime import broadcast_if_small, materialize
 
 DEVICE_BUCKETS = 1024
 
+_COUNTERS = ("null_device", "null_time", "null_value", "repeats", "conflicts", "far_off")
+
 
 def quality_profile(messages: DataFrame, far_off_ms: int = DAY_MS) -> DataFrame:
     """Per arrival day and metric: missing fields, repeats, contradictions and impossible times.
@@ -16,30 +18,34 @@ def quality_profile(messages: DataFrame, far_off_ms: int = DAY_MS) -> DataFrame:
     a plain count one level up and the archive is read once.
     """
     group = ("day_start", "metric")
-    far_off = f"{difference('t', 'arrived_ms')} NOT BETWEEN {-far_off_ms} AND {far_off_ms}"
+    earliest, latest = shifted("arrived_ms", -far_off_ms), shifted("arrived_ms", far_off_ms)
+    is_far_off = ~F.col("t").between(earliest, latest)
     distinct = (
-        messages.withColumn("day_start", F.expr(floor_to("arrived_ms", DAY_MS)))
-        .groupBy(*group, "dev_id", "t", "v", "s_id", "unit")
-        .agg(F.expr("count(*) AS copies"), F.expr(f"count_if({far_off}) AS far_off"))
+        messages.withColumn("day_start", floor_to("arrived_ms", DAY_MS))
+        .groupBy("t", "dev_id", *group, "v", "s_id", "unit")
+        .agg(F.count("*").alias("copies"), F.count_if(is_far_off).alias("far_off"))
     )
-    per_instant = distinct.groupBy(*group, "dev_id", "t").agg(
-        F.expr("sum(copies) AS messages"),
-        F.expr("if(dev_id IS NULL, sum(copies), 0) AS null_device"),
-        F.expr("if(t IS NULL, sum(copies), 0) AS null_time"),
-        F.expr("sum(if(v IS NULL, copies, 0)) AS null_value"),
-        F.expr("sum(copies - 1) AS repeats"),
-        F.expr("if(dev_id IS NOT NULL AND t IS NOT NULL AND min(v) < max(v), 1, 0) AS conflicts"),
-        F.expr("sum(far_off) AS far_off"),
-        F.expr("max(length(v)) AS longest_value"),
+
+    def copies_without(field: str) -> Column:
+        return F.sum(F.when(F.isnull(field), F.col("copies")).otherwise(0))
+
+    contradicts = F.isnotnull("dev_id") & F.isnotnull("t") & (F.min("v") < F.max("v"))
+    per_instant = distinct.groupBy("t", "dev_id", *group).agg(
+        F.sum("copies").alias("messages"),
+        copies_without("dev_id").alias("null_device"),
+        copies_without("t").alias("null_time"),
+        copies_without("v").alias("null_value"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.when(contradicts, 1).otherwise(0).alias("conflicts"),
+        F.sum("far_off").alias("far_off"),
+        F.max(F.length("v")).alias("longest_value"),
+    )
+    return per_instant.groupBy(*group).agg(
+        F.sum("messages").alias("messages"),
+        F.count_distinct("dev_id").alias("devices"),
+        *(F.sum(name).alias(name) for name in _COUNTERS),
+        F.max("longest_value").alias("longest_value"),
     )
-    counters = ("null_device", "null_time", "null_value", "repeats", "conflicts", "far_off")
-    total = F.expr("sum(messages) AS messages")
-    others = [
-        *(F.expr(f"sum({name}) AS {name}") for name in counters),
-        F.expr("max(longest_value) AS longest_value"),
-    ]
-    per_device = per_instant.groupBy(*group, "dev_id").agg(total, *others)
-    return per_device.groupBy(*group).agg(total, F.expr("count(dev_id) AS devices"), *others)
 
 
 def chatty_devices(messages: DataFrame, min_percent: int = 2) -> DataFrame:
@@ -49,22 +55,19 @@ def chatty_devices(messages: DataFrame, min_percent: int = 2) -> DataFrame:
     threshold if its bucket does, so the second pass counts the ids of those few buckets alone.
     Nearly all devices are never shuffled, and yet no id is missed and the counts are exact.
     """
-    sent = messages.where("dev_id IS NOT NULL").selectExpr(
-        f"{floor_to('arrived_ms', HOUR_MS)} AS hour_start",
-        f"pmod(hash(dev_id), {DEVICE_BUCKETS}) AS bucket",
+    sent = messages.where("dev_id IS NOT NULL").select(
+        floor_to("arrived_ms", HOUR_MS).alias("hour_start"),
+        F.pmod(F.hash("dev_id"), F.lit(DEVICE_BUCKETS)).alias("bucket"),
         "dev_id",
     )
-    reaches_threshold = f"messages_estimate * 100 >= hour_messages * {min_percent}"
-    counted = F.expr("count(*) AS messages_estimate")
-    heavy = materialize(
-        sent.groupBy("hour_start", "bucket")
-        .agg(counted, F.expr("sum(count(*)) OVER (PARTITION BY hour_start) AS hour_messages"))
-        .where(reaches_threshold)
-        .drop("messages_estimate")
-    )
+    counted = F.count("*").alias("messages_estimate")
+    in_hour = F.sum(F.count("*")).over(Window.partitionBy("hour_start")).alias("hour_messages")
+    is_heavy = F.col("messages_estimate") * 100 >= F.col("hour_messages") * min_percent
+    buckets = sent.groupBy("hour_start", "bucket").agg(counted, in_hour)
+    heavy = materialize(buckets.where(is_heavy).drop("messages_estimate"))
     return (
-        sent.join(broadcast_if_small(heavy, heavy.count()), ["hour_start", "bucket"])
+        sent.join(broadcast_if_small(heavy), ["hour_start", "bucket"])
         .groupBy("hour_start", "dev_id", "hour_messages")
         .agg(counted)
-        .where(reaches_threshold)
+        .where(is_heavy)
     )

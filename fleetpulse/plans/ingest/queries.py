@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators.decode import decode_json, decode_lines, rejected
 from fleetpulse.plans.ingest import archive, loading, quality
-from fleetpulse.runtime import work_folder
+from fleetpulse.runtime import WorkFolder
 from fleetpulse.sinks.outputs import archive_table, line_quarantine, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sources import tables
@@ -14,31 +13,30 @@ RUN_ID = "ingest"
 
 def decode_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic record's message fields, or the reason for which it was quarantined."""
-    decoded = decode_json(tables.topic_messages(spark, data_dir))
-    payload_quarantine(spark, work_folder(spark)("quarantine")).append(rejected(decoded), RUN_ID)
-    return decoded.drop("arrived_ms", "payload")
+    quarantine = payload_quarantine(spark, WorkFolder(spark) / "quarantine")
+    records = tables.topic_messages(spark, data_dir).records()
+    return loading.decode_records(records, quarantine, RUN_ID)
 
 
 def decode_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each late line's message fields, or the reason for which it was quarantined."""
-    decoded = decode_lines(tables.late_lines(spark, data_dir))
-    line_quarantine(spark, work_folder(spark)("quarantine")).append(rejected(decoded), RUN_ID)
-    return decoded.drop("line")
+    quarantine = line_quarantine(spark, WorkFolder(spark) / "quarantine")
+    return loading.decode_uploads(tables.late_lines(spark, data_dir), quarantine, RUN_ID)
 
 
 def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the late files that have no bad line, and report on every file."""
-    loaded = AppendTable(spark, work_folder(spark)("loaded"), loading.LOADED_MESSAGE)
+    loaded = AppendTable(spark, WorkFolder(spark) / "loaded", loading.LOADED_MESSAGE)
     return loading.load_whole_files(tables.late_lines(spark, data_dir), loaded, RUN_ID)
 
 
 def archive_merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the late messages that the archive lacks, and return them."""
-    work = work_folder(spark)
+    work = WorkFolder(spark)
     return archive.merge_uploads(
         tables.late_lines(spark, data_dir),
-        archive_table(spark, work("archive")),
-        line_quarantine(spark, work("quarantine")),
+        archive_table(spark, work / "archive"),
+        line_quarantine(spark, work / "quarantine"),
         RUN_ID,
         older_archive=tables.device_messages(spark, data_dir),
     )
@@ -46,10 +44,10 @@ def archive_merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as text files for the back-fills, and return the lines."""
-    work = work_folder(spark)
-    quarantine = AppendTable(spark, work("quarantine"), archive.UNEXPORTABLE)
+    work = WorkFolder(spark)
+    quarantine = AppendTable(spark, work / "quarantine", archive.UNEXPORTABLE)
     messages = tables.device_messages(spark, data_dir)
-    return archive.export_lines(messages, work("lines"), quarantine, RUN_ID)
+    return archive.export_lines(messages, work / "lines", quarantine, RUN_ID)
 
 
 def message_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,48 +5,36 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import HOUR_MS, difference, floor_to
 from fleetpulse.operators.messages import attributable
-from fleetpulse.operators.quantiles import exact_quantiles, histogram
+from fleetpulse.operators.quantiles import exact_quantiles
 from fleetpulse.settings import DEFAULTS, Settings
 
+DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # An estimated quantile is off by at most one part in this many, by rank.
 QUANTILE_ACCURACY = 5000
 
 
 def clock_skew(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per device, the exact median of event time minus arrival, and whether that is tolerable."""
-    bound = settings.lateness_ms
-    offsets = histogram(attributable(messages), "dev_id", difference("t", "arrived_ms"))
-    totals = offsets.groupBy("dev_id").agg(
-        F.expr("sum(occurrences) AS messages"),
-        F.expr("max(value) AS max_offset_ms"),
-        F.expr(f"sum(if(value > {bound}, occurrences, 0)) AS ahead_messages"),
-    )
-    verdict = f"""CASE
-        WHEN median_offset_ms > {bound} THEN 'ahead'
-        WHEN median_offset_ms < {-bound} THEN 'behind' ELSE 'ok' END"""
-    medians = exact_quantiles(offsets, "dev_id", {"median_offset_ms": 50})
-    return totals.join(medians, "dev_id").selectExpr(
-        "dev_id",
-        "messages",
-        "median_offset_ms",
-        "max_offset_ms",
-        "ahead_messages",
-        f"{verdict} AS verdict",
+    bound, median = settings.lateness_ms, F.col("median_offset_ms")
+    percents = {"median_offset_ms": 50, "max_offset_ms": 100}
+    ahead = {"ahead_messages": F.col("offset_ms") > bound}
+    offsets = attributable(messages).withColumn("offset_ms", difference("t", "arrived_ms"))
+    verdict = F.when(median > bound, "ahead").when(median < -bound, "behind").otherwise("ok")
+    return exact_quantiles(offsets, "dev_id", "offset_ms", percents, ahead).select(
+        "dev_id", F.col("total").alias("messages"), *percents, *ahead, verdict.alias("verdict")
     )
 
 
 def delay_quantiles(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per hour of arrivals, the median and the tail of the delay, from a mergeable sketch."""
-    hours = (
+    estimates = F.percentile_approx("delay_ms", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
         messages.where("t IS NOT NULL")
-        .withColumn("delay", F.expr(difference("arrived_ms", "t")))
-        .groupBy(F.expr(f"{floor_to('arrived_ms', HOUR_MS)} AS hour_start"))
+        .withColumn("delay_ms", difference("arrived_ms", "t"))
+        .groupBy(floor_to("arrived_ms", HOUR_MS).alias("hour_start"))
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr(f"count_if(delay > {settings.lateness_ms}) AS over_bound"),
-            F.expr(f"percentile_approx(delay, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS at"),
+            F.count("*").alias("messages"),
+            F.count_if(F.col("delay_ms") > settings.lateness_ms).alias("over_bound"),
+            *(estimates[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
         )
     )
-    return hours.selectExpr(
-        "* EXCEPT (at)", "at[0] AS p50_ms", "at[1] AS p95_ms", "at[2] AS p99_ms"
-    )

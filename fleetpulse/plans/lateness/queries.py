@@ -25,12 +25,12 @@ def lateness_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_records_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late heartbeats if every topic partition kept a watermark and the slowest ruled."""
-    return topic.late_by_slowest_partition(topic_messages(spark, data_dir))
+    return topic.late_by_slowest_partition(topic_messages(spark, data_dir).records())
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic minute by minute: volume, bad payloads and the state of the watermark."""
-    return topic.progress_per_minute(topic_messages(spark, data_dir))
+    return topic.progress_per_minute(topic_messages(spark, data_dir).records())
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,31 @@
 """The archive judged as the live job would have judged it, by the order in which it arrived."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators import presence
 from fleetpulse.operators.messages import attributable, heartbeats
-from fleetpulse.operators.presence import Mark, count_per_window, window_masks, window_spans
 from fleetpulse.operators.watermark import arrival_clock, with_missed_windows
 from fleetpulse.settings import DEFAULTS, Settings
 
 
 def late_heartbeats(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The heartbeats that missed a window, ``late`` if they missed all, with their watermark."""
-    missing = _judged(messages, settings, {"windows_missed": settings.lateness_ms})
-    clock = arrival_clock(attributable(messages))
     return (
-        missing.where("windows_missed > 0")
-        .join(clock, "arrived_ms")
-        .selectExpr(
+        _judged(messages, settings, {"windows_missed": settings.lateness_ms})
+        .where("windows_missed > 0")
+        .join(arrival_clock(attributable(messages)), "arrived_ms")
+        .select(
             "dev_id",
             "s_id",
             "v",
             "t",
             "arrived_ms",
-            f"clock - {settings.lateness_ms} AS watermark",
+            (F.col("clock") - settings.lateness_ms).alias("watermark"),
             "windows_missed",
-            "windows_missed > last_window - first_window AS late",
+            _missed_all("windows_missed").alias("late"),
         )
     )
 
@@ -34,23 +33,27 @@ def late_heartbeats(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def loss_per_window(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each window's complete counts beside those of the heartbeats that came in time for it."""
     judged = _judged(messages, settings, {"missed": settings.lateness_ms})
-    marks = {
-        "open_count": Mark(),
-        "fail_count": Mark("failed"),
-        "on_time_open": Mark(first="first_window + missed"),
-        "on_time_fail": Mark("failed", first="first_window + missed"),
+    bits, failed, on_time = F.col("bits"), F.col("failed"), _bits_on_time("missed")
+    counted = {
+        "open_count": bits,
+        "fail_count": F.when(failed, bits),
+        "on_time_open": on_time,
+        "on_time_fail": F.when(failed, on_time),
     }
-    counts = count_per_window(window_masks(judged, marks), {name: name for name in marks})
+    masks = presence.merge_masks(presence.in_blocks(judged), counted)
+    counts = presence.count_per_window(masks, {name: name for name in counted})
+
+    missed_windows = F.sequence("first_window", F.col("first_window") + F.col("missed") - 1)
     misses = (
         judged.where("missed > 0")
-        .selectExpr("explode(sequence(first_window, first_window + missed - 1)) AS window_no")
+        .select(F.explode(missed_windows).alias("window_no"))
         .groupBy("window_no")
-        .agg(F.expr("count(*) AS misses"))
+        .agg(F.count("*").alias("missed_heartbeats"))
     )
-    return counts.join(misses, "window_no", "left").selectExpr(
-        f"{settings.windows.start()} AS window_start",
-        *marks,
-        "coalesce(misses, 0) AS missed_heartbeats",
+    return (
+        counts.join(misses, "window_no", "left")
+        .fillna(0, ["missed_heartbeats"])
+        .select(settings.windows.start().alias("window_start"), *counted, "missed_heartbeats")
     )
 
 
@@ -63,29 +66,42 @@ def compare_bounds(
     """
     bounds = {f"missed_{bound}": bound for bound in bounds_ms}
     judged = _judged(messages, settings, bounds)
+    kept = {f"not_{missed}": _bits_on_time(missed) for missed in bounds}
+    masks = presence.merge_masks(presence.in_blocks(judged), {"open": "bits", **kept})
 
-    def per_bound(rows: DataFrame, fields: str) -> DataFrame:
-        structs = (
-            f"struct({bound}L AS bound_ms, {fields.format(missed=name)})"
-            for name, bound in bounds.items()
-        )
-        totals = rows.selectExpr(f"array({', '.join(structs)}) AS totals")
-        return totals.selectExpr("inline(totals)")
-
-    turned_away = per_bound(
-        judged,
-        """count(*) AS heartbeats,
-        count_if({missed} BETWEEN 1 AND last_window - first_window) AS partly_late,
-        count_if({missed} > last_window - first_window) AS fully_late""",
-    )
-    kept = {f"not_{name}": Mark(first=f"first_window + {name}") for name in bounds}
-    lost = per_bound(
-        window_masks(judged, {"open": Mark(), **kept}),
-        "coalesce(sum(bit_count(open & ~not_{missed})), 0) AS lost_device_windows",
+    def turned_away(missed: str) -> list[Column]:
+        return [
+            F.count("*").alias("heartbeats"),
+            F.count_if((F.col(missed) > 0) & ~_missed_all(missed)).alias("partly_late"),
+            F.count_if(_missed_all(missed)).alias("fully_late"),
+        ]
+
+    def lost(missed: str) -> list[Column]:
+        windows = F.sum(F.bit_count(presence.without("open", f"not_{missed}")))
+        return [F.coalesce(windows, F.lit(0)).alias("lost_device_windows")]
+
+    return _per_bound(judged, bounds, turned_away).join(_per_bound(masks, bounds, lost), "bound_ms")
+
+
+def _per_bound(
+    rows: DataFrame, bounds_ms: Mapping[str, int], totals: Callable[[str], list[Column]]
+) -> DataFrame:
+    """Aggregate all rows once, and give each bound's totals a row of their own."""
+    structs = (
+        F.struct(F.lit(bound).cast("bigint").alias("bound_ms"), *totals(name))
+        for name, bound in bounds_ms.items()
     )
-    return turned_away.join(lost, "bound_ms")
+    return rows.select(F.array(*structs).alias("totals")).select(F.inline("totals"))
 
 
 def _judged(messages: DataFrame, settings: Settings, bounds_ms: Mapping[str, int]) -> DataFrame:
-    spans = window_spans(heartbeats(messages, settings), settings.windows)
+    spans = presence.window_spans(heartbeats(messages, settings), settings.windows)
     return with_missed_windows(spans, attributable(messages), settings.windows, bounds_ms)
+
+
+def _missed_all(missed: str) -> Column:
+    return F.col("first_window") + F.col(missed) > F.col("last_window")
+
+
+def _bits_on_time(missed: str) -> Column:
+    return F.col("bits").bitwiseAND(presence.bits_from(F.col("first_window") + F.col(missed)))

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import LONG_MAX, MINUTE_MS, WEEK_MS, difference, floor_to
+from fleetpulse.functions.times import LONG_MAX, MINUTE_MS, WEEK_MS, difference, floor_to, shifted
 from fleetpulse.operators.decode import decode_json
 from fleetpulse.operators.messages import is_heartbeat
-from fleetpulse.operators.running import Total, with_running_totals
+from fleetpulse.operators.running import max_of, min_of, with_running_totals
 from fleetpulse.operators.watermark import ARRIVAL_BUCKET_MS, arrival_clock, missed_all_windows
-from fleetpulse.runtime import materialize
+from fleetpulse.runtime import materialize, materialize_as_table
 from fleetpulse.settings import DEFAULTS, Settings
 
 
 def late_by_slowest_partition(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The heartbeats that miss all windows when the slowest partition's clock sets the watermark."""
+    """The heartbeats that miss all windows if the slowest partition's clock sets the watermark."""
     columns = ("topic_partition", "msg_offset", "dev_id", "t")
-    decoded = materialize(decode_json(records).selectExpr(*columns, "metric", "arrived_ms"))
+    decoded = materialize_as_table(decode_json(records).select(*columns, "metric", "arrived_ms"))
     return (
         decoded.where(is_heartbeat(settings))
         .join(_slowest_clock(decoded), "arrived_ms")
-        .selectExpr(*columns, f"slowest - {settings.lateness_ms} AS watermark")
+        .select(*columns, (F.col("slowest") - settings.lateness_ms).alias("watermark"))
         .where(missed_all_windows(settings.windows))
     )
 
@@ -32,15 +32,15 @@ def _slowest_clock(decoded: DataFrame) -> DataFrame:
     and no arrival needs to be paired with every partition. A closing record per partition carries
     the clocks of those that have fallen silent.
     """
-    closing = decoded.selectExpr("topic_partition", f"{LONG_MAX}L AS arrived_ms").distinct()
+    closing = decoded.select("topic_partition", F.lit(LONG_MAX).alias("arrived_ms")).distinct()
     own_clocks = arrival_clock(
         decoded.unionByName(closing, allowMissingColumns=True), keys=["topic_partition"]
     )
     return with_running_totals(
-        own_clocks.groupBy("arrived_ms").agg(F.expr("min(clock) AS clock")),
+        own_clocks.groupBy("arrived_ms").agg(F.min("clock").alias("clock")),
         "arrived_ms",
         ARRIVAL_BUCKET_MS,
-        {"slowest": Total("min", "clock")},
+        {"slowest": min_of("clock")},
         descending=True,
     )
 
@@ -49,25 +49,22 @@ def progress_per_minute(records: DataFrame, settings: Settings = DEFAULTS) -> Da
     """Per minute of arrivals: volume, rejects, and the watermark with its lag and its advance."""
     minutes = materialize(
         decode_json(records)
-        .groupBy(F.expr(f"{floor_to('arrived_ms', MINUTE_MS)} AS minute_start"))
+        .groupBy(floor_to("arrived_ms", MINUTE_MS).alias("minute_start"))
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count(reject_reason) AS rejected"),
-            F.expr(f"greatest(max(t), 0) - {settings.lateness_ms} AS own_watermark"),
+            F.count("*").alias("messages"),
+            F.count("reject_reason").alias("rejected"),
+            (F.greatest(F.max("t"), F.lit(0)) - settings.lateness_ms).alias("own_watermark"),
         )
     )
     followed = with_running_totals(
-        minutes,
-        "minute_start",
-        WEEK_MS,
-        {"previous": Total("max", "own_watermark")},
-        inclusive=False,
-    ).withColumn("watermark", F.expr("greatest(previous, own_watermark)"))
-    return followed.selectExpr(
+        minutes, "minute_start", WEEK_MS, {"previous": max_of("own_watermark")}, inclusive=False
+    )
+    watermark = F.greatest("previous", "own_watermark")
+    return followed.select(
         "minute_start",
         "messages",
         "rejected",
-        "watermark",
-        f"{difference(f'minute_start + {MINUTE_MS}', 'watermark')} AS lag_ms",
-        "watermark - previous AS advance_ms",
+        watermark.alias("watermark"),
+        difference(shifted("minute_start", MINUTE_MS), watermark).alias("lag_ms"),
+        difference(watermark, "previous").alias("advance_ms"),
     )

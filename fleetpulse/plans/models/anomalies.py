@@ -5,13 +5,14 @@ deviation is its distance from the median of the device's peers, in robust stand
 that the outliers themselves do not set the standard.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import clipped, ratio
+from fleetpulse.functions.columns import named
+from fleetpulse.functions.numbers import clipped
 from fleetpulse.functions.units import in_common_unit
-from fleetpulse.operators.messages import readings
-from fleetpulse.plans.devices.timeline import heartbeat_gaps
+from fleetpulse.operators.messages import heartbeats, readings
+from fleetpulse.operators.timeline import gaps, packed_instants
 from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings
 
@@ -20,85 +21,93 @@ MIN_PEERS = 5
 # A trait that rests on this many observations counts half; more make it count nearly in full.
 HALF_TRUST_OBSERVATIONS = 10
 MAX_DEVIATION = 25
-# The span from the 16th to the 84th percentile is two standard deviations of a normal trait.
-_QUANTILES = "percentile_approx(value, array(0.16, 0.5, 0.84), 1000)"
 # The smallest standard deviation assumed, as a share of the median (or of 1, if that is greater).
 MIN_RELATIVE_SPREAD = 0.01
+# Greater readings are garbage, and their squares would overflow.
+MAX_READING = 1e100
 
 
 def device_traits(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per device and ``trait``: its ``value``, null if unknown, and the ``observations``."""
-    max_gap = settings.windows.size_ms
-    running_gap = f"if(gap_ms <= {max_gap}, gap_ms, NULL)"
-    rhythm = (
-        heartbeat_gaps(messages, settings)
-        .groupBy("dev_id")
-        .agg(
-            F.expr("count(gap_ms) AS observations"),
-            F.expr(f"avg({running_gap}) AS pace"),
-            F.expr(f"{ratio(f'stddev({running_gap})', f'avg({running_gap})')} AS jitter"),
-            F.expr(f"avg(int(gap_ms > {max_gap})) AS dropouts"),
-        )
-        .selectExpr(
-            "dev_id",
-            "observations",
-            "stack(3, 'heartbeat_interval', pace, 'heartbeat_jitter', jitter,"
-            " 'heartbeat_dropouts', dropouts) AS (trait, value)",
-        )
-    )
-    measured = in_common_unit("value", "unit")
-    sensors = (
-        readings(messages, settings)
-        .where("unit != '' AND abs(value) < 1e100")
-        .where(F.expr("lower(trim(metric))") != settings.heartbeat_metric.lower())
-        .groupBy("dev_id", F.expr("lower(trim(metric)) AS sensor"))
-        .agg(
-            F.expr("count(*) AS observations"),
-            F.expr(f"avg({measured}) AS level"),
-            F.expr(f"stddev({measured}) AS swing"),
-        )
-        .selectExpr(
-            "dev_id",
-            "observations",
-            "stack(2, sensor || '_level', level, sensor || '_swing', swing) AS (trait, value)",
-        )
-    )
-    return rhythm.unionByName(sensors)
+    """Per device and ``trait``: its ``value``, null if unknown, and its ``observations``."""
+    return _rhythm_traits(messages, settings).unionByName(_sensor_traits(messages, settings))
 
 
 def anomaly_scores(
     messages: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score every device that sent heartbeats or readings; a typical device scores below 1.
+    """Score every device that sent heartbeats or readings; a typical device scores about 1.
 
     ``anomaly_score`` is the root mean square of the device's deviations. ``top_trait`` and the
     signed ``top_deviation`` say what stands out most. Model names are compared without regard to
     case, and a device of unknown model is measured against the whole fleet.
     """
-    makes = devices.selectExpr("dev_id", "model", "upper(trim(model)) AS peer_group")
-    traits = materialize(device_traits(messages, settings).join(makes, "dev_id", "left"))
-    of_fleet = traits.groupBy("trait").agg(F.expr(f"{_QUANTILES} AS of_fleet"))
-    of_model = traits.groupBy("trait", "peer_group").agg(
-        F.expr(f"if(count(value) >= {MIN_PEERS}, {_QUANTILES}, NULL) AS of_model")
-    )
-    norms = of_model.join(of_fleet, "trait").selectExpr(
-        "trait AS norm_trait",
-        "peer_group AS norm_group",
-        "coalesce(if(peer_group IS NULL, NULL, of_model), of_fleet) AS norm",
-    )
-    floor = f"{MIN_RELATIVE_SPREAD} * greatest(abs(norm[1]), 1)"
-    distance = f"(value - norm[1]) / greatest((norm[2] - norm[0]) / 2, {floor})"
-    trust = f"observations / (observations + {HALF_TRUST_OBSERVATIONS})"
-    deviation = f"if(value IS NULL, NULL, {clipped(distance, MAX_DEVIATION)} * {trust})"
-    top = "max(struct(abs(deviation), trait, deviation)) FILTER (WHERE deviation IS NOT NULL)"
+    makes = devices.select("dev_id", "model", F.upper(F.trim("model")).alias("peers"))
+    described = device_traits(messages, settings).join(makes, "dev_id", "left")
+    traits = materialize(described.fillna("", ["peers"]))
+    deviation = F.col("deviation")
+    top = F.max(F.when(deviation.isNotNull(), F.struct(F.abs(deviation), "trait", "deviation")))
     return (
-        traits.join(norms, F.expr("trait = norm_trait AND peer_group <=> norm_group"))
-        .withColumn("deviation", F.expr(deviation))
+        traits.join(_norms(traits), ["trait", "peers"])
+        .withColumn("deviation", _deviation())
         .groupBy("dev_id", "model")
         .agg(
-            F.expr("coalesce(sqrt(avg(deviation * deviation)), 0) AS anomaly_score"),
-            F.expr("count(deviation) AS traits"),
-            F.expr(f"({top}).trait AS top_trait"),
-            F.expr(f"({top}).deviation AS top_deviation"),
+            F.coalesce(F.sqrt(F.avg(deviation * deviation)), F.lit(0.0)).alias("anomaly_score"),
+            F.count(deviation).alias("traits"),
+            top["trait"].alias("top_trait"),
+            top["deviation"].alias("top_deviation"),
         )
     )
+
+
+def _rhythm_traits(messages: DataFrame, settings: Settings) -> DataFrame:
+    """How often a running device reports, how evenly, and how often it falls silent."""
+    is_dropout = F.col("gap_ms") > settings.windows.size_ms
+    running_gap = F.when(~is_dropout, F.col("gap_ms"))
+    traits = {
+        "heartbeat_interval": F.avg(running_gap),
+        "heartbeat_jitter": F.try_divide(F.stddev(running_gap), F.avg(running_gap)),
+        "heartbeat_dropouts": F.avg(is_dropout.cast("int")),
+    }
+    return (
+        gaps(packed_instants(heartbeats(messages, settings)))
+        .groupBy("dev_id")
+        .agg(F.count("gap_ms").alias("observations"), *named(traits))
+        .unpivot(["dev_id", "observations"], list(traits), "trait", "value")
+    )
+
+
+def _sensor_traits(messages: DataFrame, settings: Settings) -> DataFrame:
+    """The usual level and the swing of each metric that comes with a unit."""
+    sensor = F.lower(F.trim("metric"))
+    measured = in_common_unit(F.col("value"), F.col("unit"))
+    traits = {"level": F.avg(measured), "swing": F.stddev(measured)}
+    return (
+        readings(messages, settings)
+        .where((F.col("unit") != "") & (F.abs("value") < MAX_READING))
+        .where(sensor != settings.heartbeat_metric.lower())
+        .groupBy("dev_id", sensor.alias("sensor"))
+        .agg(F.count("*").alias("observations"), *named(traits))
+        .unpivot(["dev_id", "sensor", "observations"], list(traits), "trait", "value")
+        .withColumn("trait", F.concat_ws("_", "sensor", "trait"))
+        .drop("sensor")
+    )
+
+
+def _norms(traits: DataFrame) -> DataFrame:
+    """Per trait and group of peers, the ``median`` and the robust standard deviation."""
+    # From the 16th to the 84th percentile are two standard deviations of a normal trait.
+    quantiles = F.percentile_approx("value", [0.16, 0.5, 0.84], 1000)
+    enough_peers = (F.col("peers") != "") & (F.count("value") >= MIN_PEERS)
+    of_peers = traits.groupBy("trait", "peers").agg(F.when(enough_peers, quantiles).alias("own"))
+    of_fleet = traits.groupBy("trait").agg(quantiles.alias("general"))
+    norm = F.coalesce("own", "general")
+    return of_peers.join(of_fleet, "trait").select(
+        "trait", "peers", norm[1].alias("median"), ((norm[2] - norm[0]) / 2).alias("spread")
+    )
+
+
+def _deviation() -> Column:
+    value, median, observations = F.col("value"), F.col("median"), F.col("observations")
+    spread = F.greatest("spread", MIN_RELATIVE_SPREAD * F.greatest(F.abs(median), F.lit(1.0)))
+    trust = observations / (observations + HALF_TRUST_OBSERVATIONS)
+    return F.when(value.isNotNull(), clipped((value - median) / spread, MAX_DEVIATION) * trust)

@@ -8,19 +8,23 @@ device's own usual level. Its label is whether a fault follows in the next two s
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import clipped, is_decimal, ratio
-from fleetpulse.functions.times import MINUTE_MS, floor_div
+from fleetpulse.functions.columns import named
+from fleetpulse.functions.numbers import clipped, floor_div, plain_decimal
+from fleetpulse.functions.times import MINUTE_MS
 from fleetpulse.functions.units import in_common_unit
 from fleetpulse.operators.messages import attributable, has_fault_value, is_heartbeat
-from fleetpulse.operators.running import EARLIER_ROWS, over
-from fleetpulse.runtime import materialize
+from fleetpulse.operators.running import earlier_rows
+from fleetpulse.runtime import materialize_as_table
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange
 
 SLOT_MS = 5 * MINUTE_MS
 SLOTS_AHEAD = 2
+RECENT_SLOTS = 2
+# A device's share of faulty slots starts out as if it had had this many healthy ones.
+PRIOR_SLOTS = 10
 SENSORS = ("temp", "vibration", "current")
 MAKE_HASH_BUCKETS = 256
 
@@ -34,38 +38,40 @@ FEATURES = (
 
 def build_cases(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every case with its ``label`` and ``FEATURES``. A device has at most 288 slots a day."""
-    number = f"if({is_decimal('v')}, try_cast(v AS double), NULL)"
+    value = in_common_unit(plain_decimal("v"), F.col("unit"))
     slots = (
         attributable(messages)
-        .withColumn("value", F.expr(in_common_unit(number, "unit")))
-        .groupBy("dev_id", F.expr(f"{floor_div('t', SLOT_MS)} AS slot"))
+        .groupBy("dev_id", floor_div("t", SLOT_MS).alias("slot"))
         .agg(
             F.count_if(is_heartbeat(settings)).alias("heartbeats"),
-            F.count_if(is_heartbeat(settings) & has_fault_value(settings)).alias("faults"),
-            *(F.expr(f"avg(if(metric = '{s}', value, NULL)) AS {s}_mean") for s in SENSORS),
+            (F.count_if(is_heartbeat(settings) & has_fault_value(settings)) > 0).alias("faulty"),
+            *(F.avg(F.when(F.col("metric") == sensor, value)).alias(sensor) for sensor in SENSORS),
         )
     )
-    earlier = over(["dev_id"], "slot", EARLIER_ROWS)
-    ahead = over(["dev_id"], "slot", f"RANGE BETWEEN 1 FOLLOWING AND {SLOTS_AHEAD} FOLLOWING")
-    just_before = over(["dev_id"], "slot", "RANGE BETWEEN 2 PRECEDING AND 1 PRECEDING")
-    trends = []
+    in_time = Window.partitionBy("dev_id").orderBy("slot")
+    label = F.count_if("faulty").over(in_time.rangeBetween(1, SLOTS_AHEAD)) > 0
+    slot_start = F.try_multiply("slot", F.lit(SLOT_MS))
+    return (
+        slots.select("*", label.alias("label"), *named(_features(in_time)))
+        .where("heartbeats > 0 AND NOT faulty")
+        .select("dev_id", slot_start.alias("slot_start"), "label", *FEATURES)
+    )
+
+
+def _features(in_time: WindowSpec) -> dict[str, Column]:
+    earlier, recent = earlier_rows(in_time), in_time.rangeBetween(-RECENT_SLOTS, -1)
+    faulty_slots = F.count_if("faulty")
+    features = {
+        "log_heartbeats": F.log1p("heartbeats"),
+        "past_fault_share": faulty_slots.over(earlier) / (F.count("*").over(earlier) + PRIOR_SLOTS),
+        "recent_fault": (faulty_slots.over(recent) > 0).cast("double"),
+    }
     for sensor in SENSORS:
-        now = f"{sensor}_mean"
-        usual, before = f"avg({now}) {earlier}", f"avg({now}) {just_before}"
-        changes = {"rise": f"coalesce({now}, {before}) - {usual}", "step": f"{now} - {before}"}
+        now, usual, before = F.col(sensor), F.avg(sensor).over(earlier), F.avg(sensor).over(recent)
+        changes = {"rise": F.coalesce(now, before) - usual, "step": now - before}
         for kind, change in changes.items():
-            trends.append(f"{clipped(ratio(change, f'abs({usual})'), 1)} AS {sensor}_{kind}")
-    described = slots.selectExpr(
-        "*",
-        f"try_multiply(slot, {SLOT_MS}) AS slot_start",
-        f"count_if(faults > 0) {ahead} > 0 AS label",
-        "ln(heartbeats) AS log_heartbeats",
-        f"count_if(faults > 0) {earlier} / (count(*) {earlier} + 10) AS past_fault_share",
-        f"double(count_if(faults > 0) {just_before} > 0) AS recent_fault",
-        *trends,
-    )
-    healthy = described.where("heartbeats > 0 AND faults = 0")
-    return healthy.selectExpr("dev_id", "slot_start", "label", *FEATURES)
+            features[f"{sensor}_{kind}"] = clipped(F.try_divide(change, F.abs(usual)), 1)
+    return features
 
 
 def score_period(
@@ -76,24 +82,23 @@ def score_period(
     Only cases whose label was settled before the period are learned from. If they do not show both
     outcomes there is nothing to fit, and every case gets their smoothed fault rate.
     """
-    makes = devices.selectExpr("dev_id", "upper(model) AS model", "firmware")
-    cases = materialize(
-        build_cases(messages, settings)
-        .where(f"slot_start < {period.end_ms}")
-        .join(makes, "dev_id", "left")
-    )
+    label_span_ms = (1 + SLOTS_AHEAD) * SLOT_MS
+    needed = messages.where(F.col("t") < period.end_ms + label_span_ms)
+    makes = devices.select("dev_id", F.upper("model").alias("model"), "firmware")
+    cases = materialize_as_table(build_cases(needed, settings).join(makes, "dev_id", "left"))
+
     hasher = FeatureHasher(
         inputCols=["model", "firmware"], outputCol="make", numFeatures=MAKE_HASH_BUCKETS
     )
     assembler = VectorAssembler(inputCols=[*FEATURES, "make"], outputCol="features")
     vectors = assembler.transform(hasher.transform(cases))
-    training = vectors.where(f"slot_start <= {period.start_ms - (1 + SLOTS_AHEAD) * SLOT_MS}")
+    training = vectors.where(F.col("slot_start") <= period.start_ms - label_span_ms)
     scoring = vectors.where(period.holds("slot_start"))
 
-    positive, total = training.selectExpr("count_if(label)", "count(*)").first()
+    positive, total = training.select(F.count_if("label"), F.count("*")).first()
     if 0 < positive < total:
-        regression = LogisticRegression(labelCol="outcome", regParam=0.01, maxIter=25, tol=1e-4)
-        model = regression.fit(training.selectExpr("features", "double(label) AS outcome"))
+        regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+        model = regression.fit(training.select("features", F.col("label").cast("double")))
         scored = model.transform(scoring).withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = scoring.withColumn("risk", F.lit((positive + 1) / (total + 2)))

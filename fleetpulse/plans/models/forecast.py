@@ -1,9 +1,9 @@
 """The number of devices expected to be on, from the daily and weekly rhythm of stored history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import DAY_MS, MINUTE_MS, WEEK_MS
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange
 
@@ -14,8 +14,6 @@ CELLS_PER_WEEK = WEEK_MS // CELL_MS
 # A cell's own mean outweighs the general pattern once it rests on more rows than this.
 PATTERN_WEIGHT = 60
 
-_CELL = f"pmod(window_start, {WEEK_MS}) div {CELL_MS} AS cell"
-
 
 def weekly_profile(history: DataFrame) -> DataFrame:
     """The expected ``open_count`` for each ten-minute ``cell`` of the week; always 1,008 rows.
@@ -23,21 +21,26 @@ def weekly_profile(history: DataFrame) -> DataFrame:
     The general pattern is the mean at that time of day, scaled by how busy the weekday is. It is
     learned from all days together, which steadies the cells that history has seldom or never seen.
     """
-    known = history.where("open_count IS NOT NULL")
-    overall = known.selectExpr("coalesce(avg(open_count), 0D)").first()[0]
-    seen = known.groupBy(F.expr(_CELL)).agg(
-        F.expr("sum(double(open_count)) AS total"), F.expr("count(*) AS n")
+    known = history.where("open_count IS NOT NULL").select(_cell(), "open_count")
+    every_cell = history.sparkSession.range(CELLS_PER_WEEK).toDF("cell")
+    cells = (
+        known.unionByName(every_cell, allowMissingColumns=True)
+        .groupBy("cell")
+        .agg(
+            F.sum(F.coalesce("open_count", F.lit(0.0))).alias("total"),
+            F.count("open_count").alias("rows"),
+        )
     )
-    cells = history.sparkSession.range(CELLS_PER_WEEK).toDF("cell")
-    cells = cells.join(F.broadcast(seen), "cell", "left").fillna(0)
-
-    same_time = f"OVER (PARTITION BY cell % {CELLS_PER_DAY})"
-    same_day = f"OVER (PARTITION BY cell div {CELLS_PER_DAY})"
-    daily = f"coalesce({ratio(f'sum(total) {same_time}', f'sum(n) {same_time}')}, {overall!r}D)"
-    busyness = f"coalesce({ratio(f'sum(total) {same_day}', f'sum(n * daily) {same_day}')}, 1)"
-    blended = f"(total + {PATTERN_WEIGHT} * daily * {busyness}) / (n + {PATTERN_WEIGHT})"
-    return cells.withColumn("daily", F.expr(daily)).selectExpr(
-        "cell", f"greatest({blended}, 0) AS forecast"
+    total, rows, daily = F.col("total"), F.col("rows"), F.col("daily")
+    same_time = Window.partitionBy(F.col("cell") % CELLS_PER_DAY)
+    same_day = Window.partitionBy(floor_div("cell", CELLS_PER_DAY))
+    overall = known.select(F.coalesce(F.avg("open_count"), F.lit(0.0))).scalar()
+    at_that_time = F.try_divide(F.sum(total).over(same_time), F.sum(rows).over(same_time))
+    busyness = F.try_divide(F.sum(total).over(same_day), F.sum(rows * daily).over(same_day))
+    pattern = daily * F.coalesce(busyness, F.lit(1.0))
+    blended = (total + PATTERN_WEIGHT * pattern) / (rows + PATTERN_WEIGHT)
+    return cells.withColumn("daily", F.coalesce(at_that_time, overall)).select(
+        "cell", F.greatest(blended, F.lit(0.0)).alias("forecast")
     )
 
 
@@ -45,14 +48,17 @@ def forecast_period(
     stored: DataFrame, period: TimeRange, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each window of a period with its ``forecast`` from earlier rows and its ``actual`` count."""
-    windows = settings.windows
-    numbers = windows.starting_in(period)
-    profile = weekly_profile(stored.where(f"window_start < {period.start_ms}"))
+    numbers = settings.windows.starting_in(period)
+    profile = weekly_profile(stored.where(F.col("window_start") < period.start_ms))
     return (
         stored.sparkSession.range(numbers.start, numbers.stop)
-        .selectExpr(f"{windows.start('id')} AS window_start")
-        .selectExpr("*", _CELL)
+        .select(settings.windows.start("id").alias("window_start"))
+        .select("window_start", _cell())
         .join(F.broadcast(profile), "cell")
         .join(stored.where(period.holds("window_start")), "window_start", "left")
-        .selectExpr("window_start", "open_count AS actual", "forecast")
+        .select("window_start", F.col("open_count").alias("actual"), "forecast")
     )
+
+
+def _cell() -> Column:
+    return floor_div(F.pmod("window_start", F.lit(WEEK_MS)), CELL_MS).alias("cell")

@@ -1,80 +1,75 @@
 """Daily usage patterns, such as day shift or night shift, found by k-means."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import MINUTE_MS
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import device_presence
 from fleetpulse.runtime import materialize
-from fleetpulse.settings import DEFAULTS, Settings, Windows
+from fleetpulse.settings import CLOCK_MINUTES, DEFAULTS, Settings
 
 HOURS_PER_PART = 4
-SHARES = tuple(f"share_{part}" for part in range(24 // HOURS_PER_PART))
+PARTS = range(24 // HOURS_PER_PART)
 
 MAX_PASSES = 200
 # A squared distance below this is the rounding error of a mean, not a different profile.
 SAME_PROFILE = 1e-24
 
-Centres = Mapping[int, Sequence[float]]
+Centres = Mapping[int, list[float]]
 
 
 def usage_profiles(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per device, its ``active_minutes`` and their share in each four-hour part of the UTC day."""
+    """Per device its ``active_minutes``, and as ``profile`` their share in each part of the day."""
     # With one-minute windows, a block of the presence masks is a clock hour.
-    hours = device_presence(heartbeats(messages, settings), Windows(MINUTE_MS, MINUTE_MS))
-    minutes = hours.selectExpr(
-        "dev_id", f"pmod(block, 24) div {HOURS_PER_PART} AS part", "bit_count(open) AS minutes"
-    )
-    return minutes.groupBy("dev_id").agg(
-        F.expr("sum(minutes) AS active_minutes"),
-        *(
-            F.expr(f"sum(if(part = {part}, minutes, 0)) / sum(minutes) AS {share}")
-            for part, share in enumerate(SHARES)
-        ),
+    hours = device_presence(heartbeats(messages, settings), CLOCK_MINUTES)
+    minutes, part = F.bit_count("open"), floor_div(F.pmod("block", F.lit(24)), HOURS_PER_PART)
+    shares = (F.sum(F.when(part == p, minutes).otherwise(0)) / F.sum(minutes) for p in PARTS)
+    return hours.groupBy("dev_id").agg(
+        F.sum(minutes).alias("active_minutes"), F.array(*shares).alias("profile")
     )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Give each profile a ``cluster`` and its ``squared_distance`` from that cluster's mean.
 
-    Lloyd's algorithm starts from the grouping by busiest part of the day. Unlike a random start,
-    that makes the result repeatable and never worse than this obvious grouping. Each pass is one
-    aggregation that returns a row per cluster. The search ends when at most ``tolerance`` of the
-    devices would still change their cluster.
+    Lloyd's algorithm starts from the grouping by busiest part of the day. Unlike the random start
+    of Spark's own k-means, that makes the result repeatable and never worse than this obvious
+    grouping. Each pass is one aggregation that returns a row per cluster. The search ends when at
+    most ``tolerance`` of the devices would still change their cluster.
     """
     profiles = materialize(profiles)
-    shares = ", ".join(SHARES)
-    assignment = f"int(least(array_position(array({shares}), greatest({shares})), {clusters}) - 1)"
+    busiest_part = F.array_position("profile", F.array_max("profile")) - 1
+    assignment = F.least(busiest_part, F.lit(clusters - 1)).cast("int")
     centres, _ = _means(profiles, assignment, assignment)
     for _ in range(MAX_PASSES if centres else 0):
         candidates = _with_empty_cluster_seeded(profiles, centres, clusters)
-        proposal = _nearest(candidates)
+        proposal = _nearest(candidates)["cluster"]
         proposed_centres, moved = _means(profiles, proposal, assignment)
         if len(candidates) == len(centres) and moved <= tolerance:
             break
         assignment, centres = proposal, proposed_centres
 
-    distances = (_distance(centres[c]) if c in centres else "0D" for c in range(clusters))
-    return profiles.withColumn("cluster", F.expr(assignment)).selectExpr(
+    own_centre = F.lit([centres.get(cluster, [0.0]) for cluster in range(clusters)])[assignment]
+    return profiles.select(
         "dev_id",
         "active_minutes",
-        "cluster",
-        f"array({', '.join(distances)})[cluster] AS squared_distance",
+        assignment.alias("cluster"),
+        _squared_distance(own_centre).alias("squared_distance"),
     )
 
 
-def _means(profiles: DataFrame, assignment: str, previous: str) -> tuple[Centres, float]:
+def _means(profiles: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
     """The mean profile of each cluster in use, and the share of devices that changed cluster."""
     groups = (
-        profiles.selectExpr("*", f"{assignment} AS cluster", f"{previous} AS previous")
+        profiles.withColumns({"cluster": assignment, "previous": previous})
         .groupBy("cluster")
         .agg(
-            F.expr(f"array({', '.join(f'avg({share})' for share in SHARES)}) AS mean"),
-            F.expr("count(*) AS devices"),
-            F.expr("count_if(cluster != previous) AS moved"),
+            F.array(*(F.avg(F.get("profile", part)) for part in PARTS)).alias("mean"),
+            F.count("*").alias("devices"),
+            F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
         )
         .collect()
     )
@@ -87,21 +82,20 @@ def _with_empty_cluster_seeded(profiles: DataFrame, centres: Centres, clusters:
     unused = set(range(clusters)) - set(centres)
     if not unused:
         return centres
-    farthest = profiles.selectExpr(
-        f"max(struct(array_min({_distances(centres)}) AS gap, array({', '.join(SHARES)}) AS at))"
-    ).first()[0]
-    return {**centres, min(unused): farthest.at} if farthest.gap > SAME_PROFILE else centres
+    by_distance = F.struct(_nearest(centres)["distance"].alias("distance"), "profile")
+    distance, profile = profiles.select(F.max(by_distance)).first()[0]
+    return {**centres, min(unused): profile} if distance > SAME_PROFILE else centres
 
 
-def _nearest(centres: Centres) -> str:
-    distances = _distances(centres)
-    position = f"int(array_position({distances}, array_min({distances})))"
-    return f"element_at(array({', '.join(map(str, centres))}), {position})"
+def _nearest(centres: Centres) -> Column:
+    """The ``distance`` to the nearest centre, and its ``cluster``."""
 
+    def candidate(centre: Column, cluster: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("distance"), cluster.alias("cluster"))
 
-def _distances(centres: Centres) -> str:
-    return f"array({', '.join(map(_distance, centres.values()))})"
+    return F.array_min(F.zip_with(F.lit(list(centres.values())), F.lit(list(centres)), candidate))
 
 
-def _distance(centre: Sequence[float]) -> str:
-    return " + ".join(f"pow({share} - {mean!r}D, 2)" for share, mean in zip(SHARES, centre))
+def _squared_distance(centre: Column) -> Column:
+    offsets = F.zip_with("profile", centre, lambda share, mean: share - mean)
+    return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)

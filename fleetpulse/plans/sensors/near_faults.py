@@ -7,19 +7,18 @@ running aggregates, so their work is linear in the rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import MINUTE_MS, SECOND_MS, floor_div, shifted
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import MINUTE_MS, SECOND_MS, shifted
 from fleetpulse.operators.messages import faults, readings
-from fleetpulse.operators.running import Total, over
 from fleetpulse.settings import DEFAULTS, Settings
 
-_SUMMARY = {
-    "readings": Total("sum", "readings"),
-    "min_value": Total("min", "min_value"),
-    "max_value": Total("max", "max_value"),
-}
+_SUMMARY = {"readings": F.sum, "min_value": F.min, "max_value": F.max}
+
+# A bin is this many look-backs long, so about a sixth of the readings are copied to the next.
+LOOKBACKS_PER_BIN = 6
 
 
 def readings_around_faults(
@@ -32,38 +31,49 @@ def readings_around_faults(
     """
     width = 2 * reach_ms + 1
     moments = faults(messages, settings).select("dev_id", "t").distinct()
-    start, end = shifted("t", -reach_ms), shifted("t", reach_ms)
-    ends = (
-        moments.selectExpr("*", f"stack(2, {start}, true, {end}, false) AS (at, is_start)")
-        .withColumn("bin", F.expr(floor_div("at", width)))
-        .where(f"is_start OR bin > {floor_div(start, width)}")
-    )
+    ends = _interval_ends(moments, reach_ms, width)
     measured = (
         readings(messages, settings)
-        .groupBy("dev_id", "metric", F.expr("t AS at"))
+        .withColumn("bin", floor_div("t", width))
+        .join(ends.select("dev_id", "bin").distinct(), ["dev_id", "bin"], "left_semi")
+        .groupBy("dev_id", "bin", "metric", F.col("t").alias("at"))
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
+            F.count("*").alias("readings"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
-        .withColumn("bin", F.expr(floor_div("at", width)))
-        .join(ends, ["dev_id", "bin"], "left_semi")
     )
     series = ["dev_id", "bin", "metric"]
     probes = ends.join(measured.select(*series).distinct(), ["dev_id", "bin"])
-    tail, head = over(series, "at DESC"), over(series, "at")
-    halves = measured.unionByName(probes, allowMissingColumns=True).selectExpr(
-        "dev_id",
-        "t",
-        "metric",
-        *(f"if(is_start, {t.sql()} {tail}, {t.sql()} {head}) AS {n}" for n, t in _SUMMARY.items()),
+    found = _summarised(measured.unionByName(probes, allowMissingColumns=True), series)
+    return moments.join(found, ["dev_id", "t"], "left").fillna(0, ["readings"])
+
+
+def _interval_ends(moments: DataFrame, reach_ms: int, width: int) -> DataFrame:
+    """The time ``at`` which each fault's interval starts, and ends if that is in another bin."""
+    start, end = shifted("t", -reach_ms), shifted("t", reach_ms)
+    return (
+        moments.withColumn("is_start", F.explode(F.lit([True, False])))
+        .withColumn("at", F.when(F.col("is_start"), start).otherwise(end))
+        .withColumn("bin", floor_div("at", width))
+        .where(F.col("is_start") | (F.col("bin") > floor_div(start, width)))
     )
-    found = (
-        halves.where("t IS NOT NULL AND readings > 0")
+
+
+def _summarised(readings_and_ends: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Total each bin's tail after a start and its head up to an end, then add up the two."""
+    head = Window.partitionBy(*series).orderBy("at")
+    tail = Window.partitionBy(*series).orderBy(F.desc("at"))
+    halves = {
+        name: F.when(F.col("is_start"), total(name).over(tail)).otherwise(total(name).over(head))
+        for name, total in _SUMMARY.items()
+    }
+    return (
+        readings_and_ends.withColumns(halves)
+        .where("is_start IS NOT NULL AND readings > 0")
         .groupBy("dev_id", "t", "metric")
-        .agg(*(F.expr(f"{total.sql()} AS {name}") for name, total in _SUMMARY.items()))
+        .agg(*(total(name).alias(name) for name, total in _SUMMARY.items()))
     )
-    return moments.join(found, ["dev_id", "t"], "left").fillna(0, ["readings"])
 
 
 def last_readings_before_faults(
@@ -77,27 +87,27 @@ def last_readings_before_faults(
     Readings near the end of a bin are copied into the next, so no bin needs another's rows.
     Of several readings at one instant the greatest counts.
     """
-    relevant = readings(messages, settings).where(F.col("metric").isin(list(metrics)))
+    relevant = readings(messages, settings).where(F.col("metric").isin(*metrics))
     timeline = (
         relevant.unionByName(faults(messages, settings), allowMissingColumns=True)
         .groupBy("dev_id", "t")
         .agg(
-            F.expr("bool_or(failed) AS failed"),
+            F.bool_or("failed").alias("failed"),
             *(F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics),
         )
     )
-    width = 6 * max(lookback_ms, 1)
+    width = LOOKBACKS_PER_BIN * max(lookback_ms, 1)
     own_bin, last_bin = floor_div("t", width), floor_div(shifted("t", lookback_ms), width)
-    so_far = over(["dev_id", "bin"], "t", "ROWS UNBOUNDED PRECEDING")
-    latest = []
+    so_far = Window.partitionBy("dev_id", "bin").orderBy("t")
+    latest = {}
     for metric in metrics:
-        seen_at = f"max(if(`{metric}` IS NULL, NULL, t)) {so_far}"
-        recent = f"{seen_at} >= {shifted('t', -lookback_ms)}"
-        latest.append(f"if({recent}, {seen_at}, NULL) AS `{metric}_t`")
-        latest.append(f"if({recent}, last(`{metric}`, true) {so_far}, NULL) AS `{metric}_value`")
+        seen_at = F.max(F.when(F.isnotnull(metric), F.col("t"))).over(so_far)
+        is_recent = seen_at >= shifted("t", -lookback_ms)
+        latest[f"{metric}_t"] = F.when(is_recent, seen_at)
+        latest[f"{metric}_value"] = F.when(is_recent, F.last(metric, ignorenulls=True).over(so_far))
     return (
-        timeline.withColumn("bin", F.expr(f"explode(sequence({own_bin}, {last_bin}))"))
-        .selectExpr("dev_id", "t", *latest, f"failed AND bin = {own_bin} AS wanted")
-        .where("wanted")
-        .drop("wanted")
+        timeline.withColumn("bin", F.explode(F.sequence(own_bin, last_bin)))
+        .withColumns(latest)
+        .where(F.col("failed") & (F.col("bin") == own_bin))
+        .select("dev_id", "t", *latest)
     )

@@ -12,14 +12,14 @@ from fleetpulse.settings import DEFAULTS, Settings
 def window_summaries(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Count, extremes and mean per sensor, unit and window. A re-sent reading counts once."""
     windows = settings.windows
-    distinct = readings(messages, settings).selectExpr(*MESSAGE_FIELDS, "value").distinct()
+    distinct = readings(messages, settings).select(*MESSAGE_FIELDS, "value").distinct()
     return (
         each_window(distinct, windows)
-        .groupBy("dev_id", "s_id", "metric", "unit", F.expr(f"{windows.start()} AS window_start"))
+        .groupBy("dev_id", "s_id", "metric", "unit", windows.start().alias("window_start"))
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("avg(value) AS mean_value"),
+            F.count("*").alias("readings"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
         )
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import schemas
 from fleetpulse.plans.store import reports, upkeep
-from fleetpulse.runtime import work_folder
+from fleetpulse.runtime import WorkFolder
 from fleetpulse.settings import TimeRange
 from fleetpulse.sinks.parquet import AppendTable
-from fleetpulse.sinks.stats_table import StatsTable
+from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
 from fleetpulse.sources import tables
 
 
@@ -19,14 +19,14 @@ def stats_range_scan(
 ) -> DataFrame:
     """The stored rows between two clock times. A time that cannot be read is an error."""
     stats = StatsTable(spark, tables.path_of(data_dir, "window_stats"))
-    return stats.scan(TimeRange.parse(start, end)).selectExpr(
+    return stats.scan(TimeRange.parse(start, end)).select(
         "window_start", "open_rate", "fail_rate", "open_count", "fail_count", "device_amount"
     )
 
 
 def stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table after merging the waiting updates, with what happened to each row."""
-    stats = _copy_of_stats(spark, data_dir, work_folder(spark)("stats"))
+    stats = loaded_stats_table(tables.window_stats(spark, data_dir), WorkFolder(spark) / "stats")
     changes = upkeep.apply_updates(stats, tables.stats_updates(spark, data_dir))
     actions = changes.select("window_start", "action")
     return stats.rows("write_seq").join(actions, "window_start", "left").fillna("kept", ["action"])
@@ -34,9 +34,9 @@ def stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after its rates were checked and, where possible, put right."""
-    work = work_folder(spark)
-    invalid = AppendTable(spark, work("invalid"), schemas.STATS)
-    return upkeep.repair_rates(_copy_of_stats(spark, data_dir, work("stats")), invalid, "repair")
+    work = WorkFolder(spark)
+    stats = loaded_stats_table(tables.window_stats(spark, data_dir), work / "stats")
+    return upkeep.repair_rates(stats, AppendTable(spark, work / "invalid", schemas.STATS), "repair")
 
 
 def stats_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,3 @@ def stats_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the stored statistics, and whether the archive can fill them."""
     archive = tables.device_messages(spark, data_dir)
     return reports.gap_ranges(tables.window_stats(spark, data_dir), archive)
-
-
-def _copy_of_stats(spark: SparkSession, data_dir: str, path: str) -> StatsTable:
-    stats = StatsTable(spark, path)
-    stats.upsert(tables.window_stats(spark, data_dir))
-    return stats

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio
-from fleetpulse.functions.times import DAY_MS, WEEK_MS, ceil_div, difference, floor_to, shifted
+from fleetpulse.functions.numbers import ceil_div
+from fleetpulse.functions.times import DAY_MS, WEEK_MS, difference, floor_to, shifted
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.range_join import range_join
 from fleetpulse.operators.runs import find_runs
@@ -14,15 +14,16 @@ from fleetpulse.settings import DEFAULTS, Settings
 
 def daily_summary(stored: DataFrame) -> DataFrame:
     """Per UTC day: coverage, and load and fault rate over the rows that have both counts."""
-    usable = "FILTER (WHERE open_count IS NOT NULL AND fail_count IS NOT NULL)"
-    earliest_peak = "max_by(window_start, struct(open_count, ~window_start))"
-    return stored.groupBy(F.expr(f"{floor_to('window_start', DAY_MS)} AS day_start")).agg(
-        F.expr("count(*) AS stored_windows"),
-        F.expr(f"count(*) {usable} AS usable_windows"),
-        F.expr(f"avg(open_count) {usable} AS mean_open"),
-        F.expr(f"max(open_count) {usable} AS peak_open"),
-        F.expr(f"{earliest_peak} {usable} AS peak_window_start"),
-        F.expr(f"{ratio(f'sum(fail_count) {usable}', f'sum(open_count) {usable}')} AS fail_rate"),
+    usable = F.isnotnull("open_count") & F.isnotnull("fail_count")
+    on, faulty = F.when(usable, F.col("open_count")), F.when(usable, F.col("fail_count"))
+    high_and_early = F.when(usable, F.struct("open_count", F.bitwise_not("window_start")))
+    return stored.groupBy(floor_to("window_start", DAY_MS).alias("day_start")).agg(
+        F.count("*").alias("stored_windows"),
+        F.count(on).alias("usable_windows"),
+        F.avg(on).alias("mean_open"),
+        F.max(on).alias("peak_open"),
+        F.max_by("window_start", high_and_early).alias("peak_window_start"),
+        F.try_divide(F.sum(faulty), F.sum(on)).alias("fail_rate"),
     )
 
 
@@ -31,21 +32,20 @@ def gap_ranges(stored: DataFrame, archive: DataFrame, settings: Settings = DEFAU
     size, slide = settings.windows.size_ms, settings.windows.slide_ms
     stretches = find_runs(stored.select("window_start"), "window_start", slide, WEEK_MS)
     gaps = materialize(
-        stretches.where("after_run IS NOT NULL").selectExpr(
-            f"run_last + {slide} AS gap_start",
-            "after_run AS gap_end",
-            f"{shifted('after_run', size - slide)} AS covered_end",
+        stretches.where("after_run IS NOT NULL").select(
+            shifted("run_last", slide).alias("gap_start"),
+            F.col("after_run").alias("gap_end"),
+            shifted("after_run", size - slide).alias("covered_end"),
         )
     )
     supply = (
         range_join(heartbeats(archive, settings), "t", gaps, "gap_start", "covered_end")
         .groupBy("gap_start")
-        .agg(F.expr("count(*) AS heartbeats"), F.expr("count(DISTINCT dev_id) AS devices"))
+        .agg(F.count("*").alias("heartbeats"), F.count_distinct("dev_id").alias("devices"))
     )
-    return gaps.join(supply, "gap_start", "left").selectExpr(
-        "gap_start",
-        "gap_end",
-        f"{ceil_div(difference('gap_end', 'gap_start'), slide)} AS missing_windows",
-        "coalesce(heartbeats, 0) AS heartbeats",
-        "coalesce(devices, 0) AS devices",
+    missing_windows = ceil_div(difference("gap_end", "gap_start"), slide).alias("missing_windows")
+    return (
+        gaps.join(supply, "gap_start", "left")
+        .fillna(0, ["heartbeats", "devices"])
+        .select("gap_start", "gap_end", missing_windows, "heartbeats", "devices")
     )

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numbers import ratio
+from fleetpulse.functions.columns import all_of
 from fleetpulse.runtime import concurrently, materialize
 from fleetpulse.schemas import STATS_COLUMNS
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.outputs import Output
 from fleetpulse.sinks.stats_table import StatsTable
 
 RATE_TOLERANCE = 1e-9
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
-    """Per window, the update with the greatest ``write_seq``."""
-    return updates.groupBy("window_start").agg(
-        *(F.expr(f"max_by({column}, write_seq) AS {column}") for column in STATS_COLUMNS[1:]),
-        F.expr("max(write_seq) AS write_seq"),
+    """Per window, the update with the greatest ``write_seq``, its nulls included."""
+    key, *cells = STATS_COLUMNS
+    return updates.groupBy(key).agg(
+        *(F.max_by(cell, "write_seq").alias(cell) for cell in cells),
+        F.max("write_seq").alias("write_seq"),
     )
 
 
@@ -26,7 +27,9 @@ def apply_updates(stats: StatsTable, updates: DataFrame) -> DataFrame:
     Returns:
         The rows stored, with ``action`` telling whether each was ``inserted`` or ``updated``.
     """
-    held = stats.read().selectExpr("window_start", "write_seq AS held_seq", "'updated' AS action")
+    held = stats.read().select(
+        "window_start", F.col("write_seq").alias("held_seq"), F.lit("updated").alias("action")
+    )
     changes = materialize(
         newest_updates(updates)
         .join(held, "window_start", "left")
@@ -44,21 +47,17 @@ def check_rows(stored: DataFrame) -> DataFrame:
     The status is ``invalid`` for missing or contradictory counts, ``ok`` if the stored rates were
     right, and else ``repaired``.
     """
-    sound = "open_count >= 1 AND fail_count BETWEEN 0 AND open_count AND device_amount >= 1"
-    rates = {
-        "open_rate": ratio("open_count", "device_amount"),
-        "fail_rate": ratio("fail_count", "open_count"),
-    }
-    right = " AND ".join(f"abs({name} - {true}) <= {RATE_TOLERANCE}" for name, true in rates.items())
-    judged = stored.withColumn(
-        "status", F.expr(f"if({sound}, if({right}, 'ok', 'repaired'), 'invalid')")
-    )
-    return judged.withColumns(
-        {name: F.expr(f"if(status = 'invalid', {name}, {true})") for name, true in rates.items()}
+    on, faulty, fleet = F.col("open_count"), F.col("fail_count"), F.col("device_amount")
+    sound = (on >= 1) & faulty.between(0, on) & (fleet >= 1)
+    rates = {"open_rate": F.try_divide(on, fleet), "fail_rate": F.try_divide(faulty, on)}
+    were_right = all_of(F.abs(F.col(name) - rate) <= RATE_TOLERANCE for name, rate in rates.items())
+    status = F.when(sound & were_right, "ok").when(sound, "repaired").otherwise("invalid")
+    return stored.withColumn("status", status).withColumns(
+        {name: F.when(sound, rate).otherwise(F.col(name)) for name, rate in rates.items()}
     )
 
 
-def repair_rates(stats: StatsTable, invalid: AppendTable, run_id: str) -> DataFrame:
+def repair_rates(stats: StatsTable, invalid: Output, run_id: str) -> DataFrame:
     """Write true rates over wrong ones, and list the rows that only a recount can mend.
 
     Returns:
@@ -70,4 +69,4 @@ def repair_rates(stats: StatsTable, invalid: AppendTable, run_id: str) -> DataFr
         lambda: stats.upsert(checked.where("status = 'repaired'")),
         lambda: invalid.append(checked.where("status = 'invalid'"), run_id),
     )
-    return checked.selectExpr(*STATS_COLUMNS, "status")
+    return checked.select(*STATS_COLUMNS, "status")

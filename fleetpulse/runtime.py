@@ -8,15 +8,14 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Rows of a few numbers each: some tens of megabytes on every executor.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,29 +27,35 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpulse-"))
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession) -> Callable[[str], str]:
-    """Take a new folder in the shared folder; the returned function names paths inside it."""
-    folder = files.join(shared_folder(spark), f"fleetpulse-{uuid4().hex}")
-    return lambda name: files.join(folder, name)
+class WorkFolder:
+    """A new folder in the shared folder; ``work / "name"`` is a path inside it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = files.join(shared_folder(spark), f"fleetpulse-{uuid4().hex}")
+
+    def __truediv__(self, name: str) -> str:
+        return files.join(self.path, name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    """Compute rows once and checkpoint them in the shared folder, to outlive any executor."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast of fixed-width rows if there are few; a larger side joins by shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for many rows: they are compressed and can be read by column."""
+    path = WorkFolder(rows.sparkSession) / "rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -63,6 +68,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate that measures rows of numbers and texts as Spark holds them in memory."""
+    fixed = F.lit(8 * (len(rows.columns) + 1))
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def fits_broadcast(rows: DataFrame, size_bytes: int | None = None) -> bool:
+    """Whether every executor can hold a copy. Unless the size is given, the rows are measured."""
+    if size_bytes is None:
+        size_bytes = rows.select(total_bytes(rows)).first()[0]
+    return size_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Hint a broadcast if :func:`fits_broadcast`; a larger side is joined by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, size_bytes) else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All of them end before a failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -70,6 +95,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in started]
 
 
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimizer recognises as empty."""
-    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """Record layouts, as Spark DDL. Every time is a BIGINT of epoch milliseconds in UTC."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 MESSAGE_TEXT_FIELDS = ("dev_id", "s_id", "metric", "v", "unit")
 MESSAGE_FIELDS = (*MESSAGE_TEXT_FIELDS, "t")
 
@@ -7,6 +9,7 @@ MESSAGE_FIELDS = (*MESSAGE_TEXT_FIELDS, "t")
 JSON_KEYS = ("devId", "sId", "metric", "v", "unit", "t")
 
 MESSAGE = "dev_id string, s_id string, metric string, v string, unit string, t bigint"
+ARCHIVED_MESSAGE = f"{MESSAGE}, arrived_ms bigint"
 TOPIC_POSITION = "topic_partition bigint, msg_offset bigint"
 TOPIC_RECORD = f"{TOPIC_POSITION}, arrived_ms bigint, payload string"
 TEXT_LINE = "file_name string, line_no bigint, line string"
@@ -14,6 +17,7 @@ STATS = (
     "window_start bigint, window_end bigint, open_count bigint, fail_count bigint, "
     "device_amount bigint, open_rate double, fail_rate double"
 )
+STATS_UPDATE = f"write_seq bigint, {STATS}"
 REGISTERED_DEVICE = (
     "dev_id string, site string, model string, firmware string, "
     "commissioned_ms bigint, retired_ms bigint"
@@ -21,9 +25,20 @@ REGISTERED_DEVICE = (
 BACKFILL_REQUEST = "request_id bigint, start_text string, end_text string"
 
 
-def column_names(schema: str) -> list[str]:
+def column_names(layout: str) -> list[str]:
     """The column names of a flat layout, in order."""
-    return [column.split()[0] for column in schema.split(",")]
+    return [column.split()[0] for column in layout.split(",")]
 
 
 STATS_COLUMNS = tuple(column_names(STATS))
+
+
+def empty(spark: SparkSession, layout: str) -> DataFrame:
+    """A table without rows. The limit lets the optimizer drop whatever depends on it."""
+    return spark.createDataFrame([], layout).limit(0)
+
+
+def padded(rows: DataFrame, layout: str) -> DataFrame:
+    """The rows with exactly the columns of a layout; those that they lack are null."""
+    widened = rows.unionByName(empty(rows.sparkSession, layout), allowMissingColumns=True)
+    return widened.select(*column_names(layout))

@@ -4,17 +4,46 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timezone, tzinfo
 
-from fleetpulse.functions.times import CLOCK_TEXT, MINUTE_MS, SECOND_MS, floor_div
+from pyspark.sql import Column
+
+from fleetpulse.functions.columns import ColumnOrName, as_column
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import CLOCK_TEXT, MINUTE_MS, SECOND_MS, shifted
 
 
 @dataclass(frozen=True)
-class Windows:
-    """Sliding event-time windows: window ``n`` is ``[n * slide_ms, n * slide_ms + size_ms)``.
+class TimeRange:
+    """The epoch milliseconds from ``start_ms`` up to, but without, ``end_ms``."""
 
-    Methods that take a ``str`` take and return Spark SQL expression text.
-    """
+    start_ms: int
+    end_ms: int
+
+    def __post_init__(self) -> None:
+        if self.end_ms <= self.start_ms:
+            raise ValueError(f"the range from {self.start_ms} to {self.end_ms} ms is empty")
+
+    @classmethod
+    def parse(cls, start: str, end: str, zone: tzinfo = timezone.utc) -> TimeRange:
+        """Read two ``yyyy-MM-dd HH:mm:ss`` texts; anything else raises ``ValueError``."""
+        return cls(parse_clock_text(start, zone), parse_clock_text(end, zone))
+
+    def holds(self, time: ColumnOrName) -> Column:
+        """Whether a time lies in the range."""
+        return as_column(time).between(self.start_ms, self.end_ms - 1)
+
+
+def parse_clock_text(text: str, zone: tzinfo = timezone.utc) -> int:
+    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` text."""
+    if not isinstance(text, str) or not re.fullmatch(CLOCK_TEXT, text):
+        raise ValueError(f"expected a time as yyyy-MM-dd HH:mm:ss, got {text!r}")
+    return int(datetime.fromisoformat(text).replace(tzinfo=zone).timestamp()) * SECOND_MS
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Sliding event-time windows: number ``n`` is ``[n * slide_ms, n * slide_ms + size_ms)``."""
 
     size_ms: int = 3 * MINUTE_MS
     slide_ms: int = MINUTE_MS
@@ -28,24 +57,21 @@ class Windows:
         """The greatest number of windows that hold one instant."""
         return -(-self.size_ms // self.slide_ms)
 
-    def first(self, t: str) -> str:
-        """The number of the earliest window that holds ``t``."""
-        if self.size_ms % self.slide_ms == 0:
-            return f"({self.last(t)} - {self.overlap - 1})"
-        earlier = f"({self.size_ms - 1} - pmod({t}, {self.slide_ms})) div {self.slide_ms}"
-        return f"({self.last(t)} - {earlier})"
+    def first(self, time: ColumnOrName) -> Column:
+        """The number of the earliest window that holds a time."""
+        return floor_div(shifted(time, self.slide_ms - self.size_ms), self.slide_ms)
 
-    def last(self, t: str) -> str:
-        """The number of the latest window that holds ``t``."""
-        return floor_div(t, self.slide_ms)
+    def last(self, time: ColumnOrName) -> Column:
+        """The number of the latest window that holds a time."""
+        return floor_div(time, self.slide_ms)
 
-    def start(self, number: str = "window_no") -> str:
+    def start(self, number: ColumnOrName = "window_no") -> Column:
         """The first millisecond of a window."""
-        return f"(({number}) * {self.slide_ms}L)"
+        return as_column(number) * self.slide_ms
 
-    def end(self, number: str = "window_no") -> str:
+    def end(self, number: ColumnOrName = "window_no") -> Column:
         """The first millisecond after a window."""
-        return f"({self.start(number)} + {self.size_ms}L)"
+        return self.start(number) + self.size_ms
 
     def first_ending_after(self, time_ms: int) -> int:
         """The number of the earliest window whose end lies after the given time."""
@@ -60,6 +86,9 @@ class Windows:
         return TimeRange(period.start_ms, period.end_ms + self.size_ms)
 
 
+CLOCK_MINUTES = Windows(MINUTE_MS, MINUTE_MS)
+
+
 @dataclass(frozen=True)
 class Settings:
     """What counts as on, faulty and late.
@@ -88,32 +117,3 @@ class Settings:
 
 
 DEFAULTS = Settings()
-
-
-@dataclass(frozen=True)
-class TimeRange:
-    """The epoch milliseconds from ``start_ms`` up to, but without, ``end_ms``."""
-
-    start_ms: int
-    end_ms: int
-
-    def __post_init__(self) -> None:
-        if self.end_ms <= self.start_ms:
-            raise ValueError(f"the range from {self.start_ms} to {self.end_ms} ms is empty")
-
-    @classmethod
-    def parse(cls, start: str, end: str) -> TimeRange:
-        """Read two UTC ``yyyy-MM-dd HH:mm:ss`` texts; anything else raises ``ValueError``."""
-        return cls(parse_clock_text(start), parse_clock_text(end))
-
-    def holds(self, time: str) -> str:
-        """The SQL condition that ``time`` lies in the range."""
-        return f"({time} >= {self.start_ms}L AND {time} <= {self.end_ms - 1}L)"
-
-
-def parse_clock_text(text: str) -> int:
-    """Epoch milliseconds of a UTC ``yyyy-MM-dd HH:mm:ss`` text."""
-    if not isinstance(text, str) or not re.fullmatch(CLOCK_TEXT, text):
-        raise ValueError(f"expected a time as yyyy-MM-dd HH:mm:ss, got {text!r}")
-    moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
-    return int(moment.timestamp()) * SECOND_MS

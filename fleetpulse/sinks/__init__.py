@@ -1 +1 @@
-"""Parquet outputs whose writes can be repeated safely after a stop."""
+"""Outputs whose writes can be repeated safely after a stop."""

@@ -1,26 +1,35 @@
-"""The append-only tables that more than one job writes."""
+"""The append-only outputs that more than one job writes."""
+
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import schemas
-from fleetpulse.functions.times import DAY_MS, HOUR_MS, floor_to
+from fleetpulse.functions.times import DAY_MS, HOUR_MS
 from fleetpulse.operators.decode import accepted, rejected, require_all_accepted
 from fleetpulse.sinks.parquet import AppendTable, Partition
 
-EVENT_DAY = Partition("day_start", floor_to("t", DAY_MS))
-EVENT_HOUR = Partition("hour_start", floor_to("t", HOUR_MS))
+EVENT_DAY = Partition.by_time("day_start", "t", DAY_MS)
+EVENT_HOUR = Partition.by_time("hour_start", "t", HOUR_MS)
+
+
+class Output(Protocol):
+    """Anything that takes rows batch by batch: a table or a message queue."""
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Take the rows of the batch of that name."""
 
 
 def archive_table(spark: SparkSession, path: str) -> AppendTable:
     """Decoded messages by event day. Those merged in from files have no position or arrival."""
-    schema = f"{schemas.TOPIC_POSITION}, {schemas.MESSAGE}, arrived_ms bigint"
-    return AppendTable(spark, path, schema, EVENT_DAY)
+    layout = f"{schemas.TOPIC_POSITION}, {schemas.ARCHIVED_MESSAGE}"
+    return AppendTable(spark, path, layout, EVENT_DAY)
 
 
 def late_table(spark: SparkSession, path: str) -> AppendTable:
     """Heartbeats that came too late for a window, with the watermark that each one met."""
-    schema = f"{schemas.TOPIC_POSITION}, {schemas.MESSAGE}, watermark bigint"
-    return AppendTable(spark, path, schema)
+    layout = f"{schemas.TOPIC_POSITION}, {schemas.MESSAGE}, watermark bigint"
+    return AppendTable(spark, path, layout)
 
 
 def payload_quarantine(spark: SparkSession, path: str) -> AppendTable:
@@ -33,7 +42,7 @@ def line_quarantine(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, f"{schemas.TEXT_LINE}, reject_reason string")
 
 
-def set_rejects_aside(decoded: DataFrame, quarantine: AppendTable | None, batch: str) -> DataFrame:
+def set_rejects_aside(decoded: DataFrame, quarantine: Output | None, batch: str) -> DataFrame:
     """Quarantine the rejected records and return the accepted messages.
 
     Without a quarantine, a rejected record raises ``BadRecordError``.

@@ -7,37 +7,42 @@ They need a file system that renames a folder in one step, as streaming checkpoi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse import files
-from fleetpulse.runtime import cached, empty
-from fleetpulse.schemas import column_names
+from fleetpulse import files, schemas
+from fleetpulse.functions.times import floor_to
+from fleetpulse.runtime import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Partition(NamedTuple):
-    """A BIGINT column that names a table's folders, and the expression that gives its value."""
+    """A BIGINT column that names a table's folders, and how its value follows from a row."""
 
     name: str
-    value: str
+    value: Callable[[], Column]
+
+    @classmethod
+    def by_time(cls, name: str, time: str, length_ms: int) -> Partition:
+        """One folder per period of the given length, named by the period's start."""
+        return cls(name, lambda: floor_to(time, length_ms))
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the partition column."""
-        return rows.withColumn(self.name, F.expr(f"bigint({self.value})"))
+        return rows.withColumn(self.name, self.value().cast("bigint"))
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together so that they make few files; large ones are split."""
+        """Bring each partition's rows together to make few files; Spark splits the large ones."""
         return self.add_to(rows).hint("rebalance", self.name)
 
     def sizes(self, rows: DataFrame) -> dict[int | None, int]:
         """How many of the rows belong in each partition: one entry per folder."""
-        return dict(rows.groupBy(F.expr(f"bigint({self.value})")).count().collect())
+        return dict(self.add_to(rows).groupBy(self.name).count().collect())
 
     def folders(self, spark: SparkSession, table: str, values: Iterable[int | None]) -> list[str]:
         """The folders that a table already has for the given partitions."""
@@ -50,36 +55,39 @@ class Partition(NamedTuple):
 class AppendTable:
     """A table that grows by named batches; writing a batch again replaces its earlier attempt.
 
-    The layout is ``[<partition>=<value>/]batch=<name>/``.
+    The folders are ``[<partition>=<value>/]batch=<name>/``.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    layout: str
     partition: Partition | None = None
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Store rows as the batch of that name."""
-        rows = rows.selectExpr(*column_names(self.schema), f"'{checked_name(batch)}' AS batch")
+        """Store rows as the batch of that name. Columns beyond the layout are left out."""
+        rows = rows.select(*schemas.column_names(self.layout))
+        rows = rows.withColumn("batch", F.lit(checked_name(batch)))
         if self.partition is None:
             replace_partitions(rows, "batch").parquet(self.path)
         else:
             rows = self.partition.add_to(rows)
             replace_partitions(rows, self.partition.name, "batch").parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """All rows, with the partition column if there is one."""
-        return self._read([self.path] if files.exists(self.spark, self.path) else []).drop("batch")
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All rows, or those of one batch, with the partition column if there is one."""
+        rows = _read_table(self.spark, self.path, self._stored_layout)
+        return (rows if batch is None else rows.where(F.col("batch") == batch)).drop("batch")
 
     def read_others(self, batch: str, partitions: Iterable[int | None]) -> DataFrame:
-        """What other batches than ``batch`` hold in the given partitions, which alone are listed."""
-        rows = self._read(self.partition.folders(self.spark, self.path, partitions))
-        return rows.where(f"batch != '{checked_name(batch)}'").drop("batch", self.partition.name)
+        """What other batches than ``batch`` hold in some partitions, which alone are listed."""
+        folders = self.partition.folders(self.spark, self.path, partitions)
+        rows = _read_folders(self.spark, self.path, folders, self._stored_layout)
+        return rows.where(F.col("batch") != batch).drop("batch", self.partition.name)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    @property
+    def _stored_layout(self) -> str:
         partition = f"{self.partition.name} bigint, " if self.partition else ""
-        schema = f"{self.schema}, {partition}batch string"
-        return _read_folders(self.spark, self.path, folders, schema)
+        return f"{self.layout}, {partition}batch string"
 
 
 @dataclass(frozen=True)
@@ -87,75 +95,80 @@ class KeyedTable:
     """A table with one row per non-null key, changed by rewriting the partitions concerned.
 
     Replacing a partition takes two steps, between which a stop would lose its rows. So the new
-    content goes to a journal first. Until it is in place, readers take those partitions from the
-    journal, and the next write finishes the change. A table has one writer at a time.
+    content is staged first. Until it is in place, readers take those partitions from the staged
+    copy, and the next write finishes the change. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    layout: str
     key: str
     partition: Partition
 
-    def read(self, where: str = "true") -> DataFrame:
-        """The rows that meet a condition, which may also name the partition column."""
-        rows = self._read([self.path] if files.exists(self.spark, self.path) else [])
-        journal = self._unfinished_journal()
-        if journal is not None:
-            replaced = journal.select(self.partition.name).distinct()
-            rows = rows.join(replaced, self.partition.name, "left_anti").unionByName(journal)
-        return rows.where(where).drop(self.partition.name)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """All rows, or those that meet a condition, which may name the partition column too."""
+        rows = _read_table(self.spark, self.path, self._stored_layout)
+        staged = self._staged_change()
+        if staged is not None:
+            replaced = staged.select(self.partition.name).distinct()
+            rows = rows.join(replaced, self.partition.name, "left_anti").unionByName(staged)
+        return (rows if where is None else rows.where(where)).drop(self.partition.name)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows with distinct keys, each replacing the whole stored row of its key.
 
         Columns that the rows lack become null.
         """
-        if files.is_flat_parquet(self.spark, self.path):
-            raise ValueError(f"{self.path} is not partitioned; load it into a new table first")
-        self._finish_pending_change()
-        rows = rows.unionByName(empty(self.spark, self.schema), allowMissingColumns=True)
-        with cached(self.partition.add_to(rows.select(*column_names(self.schema)))) as changes:
-            touched = self.partition.sizes(changes)
+        rows = schemas.padded(rows, self.layout)
+        if not files.exists(self.spark, self.path):
+            self._put_in_place(self.partition.gather(rows))
+            return
+        self.require_writable()
+        self._finish_staged_change()
+        with cached(rows):
+            touched = self.partition.sizes(rows)
             folders = self.partition.folders(self.spark, self.path, touched)
             if folders:
-                kept = self._read(folders).join(changes, self.key, "left_anti")
-                self._replace_through_journal(changes.unionByName(kept))
+                stored = _read_folders(self.spark, self.path, folders, self._stored_layout)
+                kept = stored.join(rows, self.key, "left_anti").drop(self.partition.name)
+                self._stage_and_replace(self.partition.gather(rows.unionByName(kept)))
             elif touched:
-                self._put_in_place(self.partition.gather(changes))
+                self._put_in_place(self.partition.gather(rows))
+
+    def require_writable(self) -> None:
+        """Refuse a plain Parquet snapshot, which can be read as a table but not changed."""
+        if files.is_flat_parquet(self.spark, self.path):
+            raise ValueError(f"{self.path} is not partitioned; load it into a new table first")
 
     def meta_path(self, *names: str) -> str:
         """A path in the table's folder that Parquet readers pass over."""
         return files.join(self.path, "_meta", *names)
 
-    def _replace_through_journal(self, content: DataFrame) -> None:
-        with files.transient_folder(self.spark, self.meta_path("journal")) as journal:
-            self.partition.gather(content).write.parquet(journal)
-            files.write_note(self.spark, self.meta_path("pending"), journal.rpartition("/")[2])
-            self._finish_pending_change()
+    def _stage_and_replace(self, content: DataFrame) -> None:
+        with files.transient_folder(self.spark, self.meta_path("staged")) as staged:
+            content.write.parquet(staged)
+            files.write_note(self.spark, self.meta_path("pending"), staged.rpartition("/")[2])
+            self._finish_staged_change()
 
-    def _finish_pending_change(self) -> None:
-        journal = self._unfinished_journal()
-        if journal is not None:
-            self._put_in_place(journal)
+    def _finish_staged_change(self) -> None:
+        staged = self._staged_change()
+        if staged is not None:
+            self._put_in_place(staged)
             files.write_note(self.spark, self.meta_path("pending"), "")
 
-    def _unfinished_journal(self) -> DataFrame | None:
+    def _staged_change(self) -> DataFrame | None:
         name = files.read_note(self.spark, self.meta_path("pending"))
         if not name:
             return None
-        return self.spark.read.schema(self._full_schema).parquet(self.meta_path("journal", name))
+        return self.spark.read.schema(self._stored_layout).parquet(self.meta_path("staged", name))
 
     def _put_in_place(self, content: DataFrame) -> None:
         ordered = content.sortWithinPartitions(self.partition.name, self.key)
         replace_partitions(ordered, self.partition.name).parquet(self.path)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return _read_folders(self.spark, self.path, folders, self._full_schema)
-
     @property
-    def _full_schema(self) -> str:
-        return f"{self.schema}, {self.partition.name} bigint"
+    def _stored_layout(self) -> str:
+        return f"{self.layout}, {self.partition.name} bigint"
 
 
 def replace_partitions(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -171,8 +184,13 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _read_folders(spark: SparkSession, table: str, folders: list[str], schema: str) -> DataFrame:
+def _read_table(spark: SparkSession, table: str, layout: str) -> DataFrame:
+    if not files.exists(spark, table):
+        return schemas.empty(spark, layout)
+    return spark.read.schema(layout).parquet(table)
+
+
+def _read_folders(spark: SparkSession, table: str, folders: list[str], layout: str) -> DataFrame:
     if not folders:
-        return empty(spark, schema)
-    reader = spark.read.schema(schema)
-    return (reader if folders == [table] else reader.option("basePath", table)).parquet(*folders)
+        return schemas.empty(spark, layout)
+    return spark.read.schema(layout).option("basePath", table).parquet(*folders)

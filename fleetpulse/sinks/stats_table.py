@@ -3,14 +3,15 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse import files, schemas
-from fleetpulse.functions.times import WEEK_MS, floor_div
+from fleetpulse.functions.times import WEEK_MS
 from fleetpulse.settings import TimeRange
 from fleetpulse.sinks.parquet import KeyedTable, Partition, checked_name
 
 # Four weeks are about 40,000 rows: cheap to rewrite, and not a heap of tiny files.
-PERIOD_MS = 4 * WEEK_MS
+FOLDER_MS = 4 * WEEK_MS
 
 
 class StatsTable(KeyedTable):
@@ -21,19 +22,20 @@ class StatsTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{schemas.STATS}, write_seq bigint, late_files bigint"
-        period = Partition("period", floor_div("window_start", PERIOD_MS))
-        super().__init__(spark, path, schema, "window_start", period)
+        layout = f"{schemas.STATS}, write_seq bigint, late_files bigint"
+        period = Partition.by_time("period_start", "window_start", FOLDER_MS)
+        super().__init__(spark, path, layout, "window_start", period)
 
     def rows(self, *optional: str) -> DataFrame:
         """All rows, with the seven statistic columns and the named optional ones."""
-        return self.read().selectExpr(*schemas.STATS_COLUMNS, *optional)
+        return self.read().select(*schemas.STATS_COLUMNS, *optional)
 
     def scan(self, period: TimeRange) -> DataFrame:
         """The rows whose window starts in a period. Other folders are not opened."""
-        folders = f"period BETWEEN {period.start_ms // PERIOD_MS} AND {period.end_ms // PERIOD_MS}"
-        rows = self.read(f"(period IS NULL OR {folders}) AND {period.holds('window_start')}")
-        return rows.selectExpr(*schemas.STATS_COLUMNS)
+        folder_starts = TimeRange(period.start_ms - FOLDER_MS + 1, period.end_ms)
+        in_those_folders = F.isnull("period_start") | folder_starts.holds("period_start")
+        rows = self.read(in_those_folders & period.holds("window_start"))
+        return rows.select(*schemas.STATS_COLUMNS)
 
     def upsert_once(self, run_id: str, new_rows: DataFrame) -> DataFrame:
         """Apply a change that builds on the stored rows, such as an addition, exactly once.
@@ -45,6 +47,7 @@ class StatsTable(KeyedTable):
         Returns:
             The recorded rows, with any extra columns that they were given.
         """
+        self.require_writable()
         run = self.meta_path("runs", checked_name(run_id))
         recorded, stored = files.join(run, "recorded"), files.join(run, "stored")
         attempt = files.read_note(self.spark, recorded)
@@ -52,8 +55,15 @@ class StatsTable(KeyedTable):
             attempt = uuid4().hex
             new_rows.write.parquet(files.join(run, attempt))
             files.write_note(self.spark, recorded, attempt)
-        rows = self.spark.read.parquet(files.join(run, attempt))
+        rows = self.spark.read.schema(new_rows.schema).parquet(files.join(run, attempt))
         if not files.exists(self.spark, stored):
             self.upsert(rows)
             files.write_note(self.spark, stored, "")
         return rows
+
+
+def loaded_stats_table(snapshot: DataFrame, path: str) -> StatsTable:
+    """The table at a path, after storing a snapshot's rows in it."""
+    stats = StatsTable(snapshot.sparkSession, path)
+    stats.upsert(snapshot)
+    return stats

@@ -1,26 +1,19 @@
-"""The tables of a data folder, each stored there as ``<name>.parquet``."""
+"""The tables of a data folder, each stored there as a file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import files, schemas
-
-# Below this much input per core, a scan has too few splits to keep the cores busy parsing JSON.
-SMALL_SCAN_BYTES_PER_CORE = 8 * 2**20
+from fleetpulse.sources.topic import Recording
 
 
 def device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded messages, with the time at which each arrived."""
-    return _read(spark, data_dir, "device_messages", f"{schemas.MESSAGE}, arrived_ms bigint")
+    return _read(spark, data_dir, "device_messages", schemas.ARCHIVED_MESSAGE)
 
 
-def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recording of the raw topic. A small one is spread over all cores."""
-    records = _read(spark, data_dir, "topic_messages", schemas.TOPIC_RECORD)
-    cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, path_of(data_dir, "topic_messages"))
-    if size < cores * SMALL_SCAN_BYTES_PER_CORE:
-        return records.repartition(cores, "topic_partition", "msg_offset")
-    return records
+def topic_messages(spark: SparkSession, data_dir: str) -> Recording:
+    """A recording of the raw topic."""
+    return Recording(spark, path_of(data_dir, "topic_messages"))
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +28,7 @@ def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistic rows that wait to be stored; a greater ``write_seq`` is newer."""
-    return _read(spark, data_dir, "stats_updates", f"write_seq bigint, {schemas.STATS}")
+    return _read(spark, data_dir, "stats_updates", schemas.STATS_UPDATE)
 
 
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +46,5 @@ def path_of(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path_of(data_dir, name))
+def _read(spark: SparkSession, data_dir: str, name: str, layout: str) -> DataFrame:
+    return spark.read.schema(layout).parquet(path_of(data_dir, name))

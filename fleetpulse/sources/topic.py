@@ -1,31 +1,45 @@
-"""The message topic as a stream of ``topic_partition, msg_offset, arrived_ms, payload``."""
+"""The message topic as records of ``topic_partition, msg_offset, arrived_ms, payload``."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetpulse import files, schemas
+from fleetpulse.runtime import cores
 
-from fleetpulse import schemas
+# With less input than this per core, a scan has too few splits to keep half the cores decoding.
+SMALL_SCAN_BYTES_PER_CORE = 2 * 2**20
 
 
 def kafka_stream(
-    spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest"
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    records_per_batch: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic. Spark's Kafka connector must be on the class path.
 
     ``starting_offsets`` applies to the first start only; later ones resume from the checkpoint.
-    The topic should stamp records with the broker's time (``LogAppendTime``).
+    The topic should stamp records with the broker's time (``LogAppendTime``). A busy topic
+    partition is split over several tasks.
     """
-    reader = spark.readStream.format("kafka").options(
-        subscribe=topic, startingOffsets=starting_offsets
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    if records_per_batch is not None:
+        reader = reader.option("maxOffsetsPerTrigger", records_per_batch)
+    return from_kafka_rows(
+        reader.load(subscribe=topic, startingOffsets=starting_offsets, minPartitions=cores(spark))
     )
-    return from_kafka_rows(reader.option("kafka.bootstrap.servers", servers).load())
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into topic records."""
-    return rows.selectExpr(
-        "bigint(`partition`) AS topic_partition",
-        "`offset` AS msg_offset",
-        "unix_millis(`timestamp`) AS arrived_ms",
-        "string(value) AS payload",
+    return rows.select(
+        F.col("partition").cast("bigint").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.unix_millis("timestamp").alias("arrived_ms"),
+        F.col("value").cast("string").alias("payload"),
     )
 
 
@@ -35,3 +49,30 @@ def folder_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+@dataclass(frozen=True)
+class Recording:
+    """Topic records kept in a Parquet file or folder, in any order."""
+
+    spark: SparkSession
+    path: str
+
+    def size_in_bytes(self) -> int:
+        """The size of its files."""
+        return files.size_in_bytes(self.spark, self.path)
+
+    def records(self) -> DataFrame:
+        """All records, as a table."""
+        return self._spread(self.spark.read.schema(schemas.TOPIC_RECORD).parquet(self.path))
+
+    def stream(self) -> DataFrame:
+        """All records, as a stream that delivers them together."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        # A stream reads a single file only when it is named by a pattern.
+        return self._spread(folder_stream(self.spark, f"{parent or '.'}/{{{name}}}"))
+
+    def _spread(self, records: DataFrame) -> DataFrame:
+        if self.size_in_bytes() >= cores(self.spark) * SMALL_SCAN_BYTES_PER_CORE:
+            return records
+        return records.repartition(cores(self.spark), "topic_partition", "msg_offset")

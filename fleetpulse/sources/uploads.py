@@ -1,18 +1,16 @@
 """The text files that devices upload after a time without network."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from fleetpulse.operators.numbering import number_by_position
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-# Ends the lines of replayed uploads, which may then hold line breaks of their own.
-REPLAY_LINE_END = "\x1e\n"
+from fleetpulse.operators.numbering import part_offsets, with_numbers
+from fleetpulse.runtime import cores, materialize, materialize_as_table
 
-_FILE_NAME = "regexp_replace(_metadata.file_path, '(/upload=[^/]*)/[^/]*$', '$1') AS file_name"
-_UNNUMBERED_LINE = (_FILE_NAME, "bigint(NULL) AS line_no", "value AS line")
+# Ends the lines of restored uploads, as a recorded line may hold line breaks of its own.
+RESTORED_LINE_END = "\x1e\n"
 
 
 @dataclass(frozen=True)
@@ -22,48 +20,65 @@ class UploadFolder:
     The parts in a sub-folder called ``upload=<name>`` count as one file.
 
     Attributes:
+        spark: The session.
         path: The folder.
         line_end: What ends a line; by default a line feed, a carriage return or both.
     """
 
+    spark: SparkSession
     path: str
     line_end: str | None = None
 
-    def lines(self, spark: SparkSession) -> DataFrame:
+    def lines(self) -> DataFrame:
         """Every ``line`` with its ``file_name``, in one pass; ``line_no`` stays null."""
-        return self._open(spark.read).selectExpr(*_UNNUMBERED_LINE)
+        return _unnumbered(self._open(self.spark.read))
 
-    def numbered_lines(self, spark: SparkSession) -> DataFrame:
+    def numbered_lines(self) -> DataFrame:
         """Every ``line`` with its ``file_name`` and ``line_no``. Large files are still split."""
-        placed = self._open(spark.read).selectExpr(
-            _FILE_NAME,
-            "value AS line",
-            "struct(_metadata.file_path, _metadata.file_block_start) AS part",
-            "monotonically_increasing_id() AS position",
+        placed = materialize_as_table(
+            self._open(self.spark.read).select(
+                _file_name(),
+                F.col("value").alias("line"),
+                F.struct("_metadata.file_path", "_metadata.file_block_start").alias("part"),
+                F.monotonically_increasing_id().alias("position"),
+            )
         )
-        numbered = number_by_position(placed, ["file_name"], "line_no")
+        offsets = materialize(part_offsets(placed, ["file_name"]))
+        numbered = with_numbers(placed, offsets, ["file_name"], "line_no")
         return numbered.select("file_name", "line_no", "line")
 
-    def line_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+    def line_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """Like :meth:`lines`, picking files up as they appear."""
-        reader = spark.readStream
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # An upload keeps the time stamp that its device gave it, however old that is.
-        reader = reader.option("maxFileAge", "36500d")
-        return self._open(reader).selectExpr(*_UNNUMBERED_LINE)
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        return _unnumbered(self._open(reader))
 
-    def _open(self, reader) -> DataFrame:
+    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
 
 
-def replay_lines(lines: DataFrame, path: str) -> UploadFolder:
-    """Write recorded lines out as text files again, without regard to the file each came from."""
-    lines.select("line").write.text(path, lineSep=REPLAY_LINE_END)
-    return UploadFolder(path, REPLAY_LINE_END)
+def restore_lines(lines: DataFrame, path: str) -> UploadFolder:
+    """Write recorded lines out as text files again, whichever file each came from."""
+    lines.select("line").write.text(path, lineSep=RESTORED_LINE_END)
+    return UploadFolder(lines.sparkSession, path, RESTORED_LINE_END)
+
+
+def restore_uploads(lines: DataFrame, path: str) -> UploadFolder:
+    """Write recorded lines out as one upload per ``file_name``; a large one gets several parts."""
+    spark = lines.sparkSession
+    by_file = lines.repartitionByRange(cores(spark), "file_name", "line_no")
+    uploads = by_file.select(F.sha1("file_name").alias("upload"), "line")
+    uploads.write.partitionBy("upload").text(path, lineSep=RESTORED_LINE_END)
+    return UploadFolder(spark, path, RESTORED_LINE_END)
+
+
+def _file_name() -> Column:
+    path = F.col("_metadata.file_path")
+    return F.regexp_replace(path, r"\A(.*/upload=[^/]*)/[^/]*\z", "$1").alias("file_name")
 
 
-def replay_uploads(lines: DataFrame, folder: UploadFolder) -> None:
-    """Add recorded lines to a folder as one upload per ``file_name``."""
-    uploads = lines.selectExpr("sha1(file_name) AS upload", "line")
-    uploads.write.mode("append").partitionBy("upload").text(folder.path, lineSep=folder.line_end)
+def _unnumbered(text: DataFrame) -> DataFrame:
+    line_no = F.lit(None).cast("bigint").alias("line_no")
+    return text.select(_file_name(), line_no, F.col("value").alias("line"))

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse import files
-from fleetpulse.runtime import empty
-from fleetpulse.schemas import column_names
+from fleetpulse import files, schemas
 from fleetpulse.sinks.parquet import replace_partitions
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -39,6 +38,10 @@ class StreamRun:
     whole_instants: bool = False
     state_partitions: int | None = None
 
+    def state_path(self, name: str) -> str:
+        """Where the job keeps something of its own beside Spark's checkpoint."""
+        return files.join(self.checkpoint, "carry", name)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -48,14 +51,14 @@ class Batch:
     name: str
 
 
+BatchHandler = Callable[[DataFrame, Batch], None]
+
+
 def start_batches(
-    stream: DataFrame,
-    run: StreamRun,
-    handle: Callable[[DataFrame, Batch], None],
-    output_mode: str = "append",
+    stream: DataFrame, run: StreamRun, handle: BatchHandler, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch of a stream to ``handle``."""
-    stream_id = _stream_id(stream.sparkSession, run.checkpoint)
+    stream_id = _stream_id(stream.sparkSession, run)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", run.checkpoint)
@@ -67,7 +70,7 @@ def start_batches(
 
 
 def start_stateful_batches(
-    stream: DataFrame, run: StreamRun, handle: Callable[[DataFrame, Batch], None], output_mode: str
+    stream: DataFrame, run: StreamRun, handle: BatchHandler, output_mode: str
 ) -> StreamingQuery:
     """Like :func:`start_batches`, for a stream that aggregates or joins in Spark's state stores."""
     conf = stream.sparkSession.conf
@@ -82,43 +85,35 @@ def start_stateful_batches(
 
 @dataclass(frozen=True)
 class CarryOver:
-    """Rows that one micro-batch leaves for the next, kept beside the checkpoint.
+    """A table that one micro-batch leaves for the next, kept beside the checkpoint.
 
     Even and odd batches write to alternate folders. A repeated batch therefore still finds what
     its predecessor left, and no more than two versions ever exist.
     """
 
     spark: SparkSession
-    run: StreamRun
-    name: str
-    schema: str
+    path: str
+    layout: str
 
     def left_by(self, batch_number: int) -> DataFrame:
         """The rows that the latest batch or the one before it saved; none if it saved none."""
-        folder = files.join(self._path, f"turn={batch_number % 2}")
+        folder = files.join(self.path, f"turn={batch_number % 2}")
         if not files.exists(self.spark, folder):
-            return empty(self.spark, self.schema)
-        saved = self.spark.read.schema(f"{self.schema}, batch_number bigint").parquet(folder)
-        return saved.where(f"batch_number = {batch_number}").drop("batch_number")
+            return schemas.empty(self.spark, self.layout)
+        saved = self.spark.read.schema(f"{self.layout}, batch_number bigint").parquet(folder)
+        return saved.where(F.col("batch_number") == batch_number).drop("batch_number")
 
     def save(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Store what a batch leaves behind, and return the stored rows."""
-        marked = rows.selectExpr(
-            *column_names(self.schema),
-            f"{batch.number}L AS batch_number",
-            f"{batch.number % 2} AS turn",
-        )
-        replace_partitions(marked, "turn").parquet(self._path)
+        marks = {"batch_number": F.lit(batch.number).cast("long"), "turn": F.lit(batch.number % 2)}
+        marked = rows.select(*schemas.column_names(self.layout)).withColumns(marks)
+        replace_partitions(marked, "turn").parquet(self.path)
         return self.left_by(batch.number)
 
-    @property
-    def _path(self) -> str:
-        return files.join(self.run.checkpoint, "carry", self.name)
-
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """An id tied to the checkpoint, so that a fresh start cannot overwrite an older run's batches."""
-    path = files.join(checkpoint, "carry", "stream_id")
+def _stream_id(spark: SparkSession, run: StreamRun) -> str:
+    """An id tied to the checkpoint, so that a fresh start cannot overwrite older batches."""
+    path = run.state_path("stream_id")
     stream_id = files.read_note(spark, path)
     if not stream_id:
         stream_id = f"s{uuid4().hex[:12]}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetpulse import files
 from fleetpulse.functions.times import LONG_MIN
 from fleetpulse.operators.watermark import arrival_clock
-from fleetpulse.runtime import broadcast_if_small, cached
+from fleetpulse.runtime import broadcast_if_small, cached, total_bytes
 from fleetpulse.streaming.batches import Batch, StreamRun
 
 
@@ -43,7 +43,8 @@ class Advance:
 
     def with_watermark(self, messages: DataFrame, lateness_ms: int) -> DataFrame:
         """Add to messages of this batch the ``watermark`` that each one met."""
-        watermarks = self.steps.selectExpr("arrived_ms", f"clock - {lateness_ms} AS watermark")
+        watermark = (F.col("clock") - lateness_ms).alias("watermark")
+        watermarks = self.steps.select("arrived_ms", watermark)
         return _not_before(self.before, messages).join(watermarks, "arrived_ms")
 
 
@@ -55,20 +56,19 @@ def advancing_clock(messages: DataFrame, run: StreamRun, batch: Batch) -> Iterat
     if before.batch_number != batch.number - 1:
         raise RuntimeError(f"{run.checkpoint} has no clock for batch {batch.number - 1}")
 
-    earlier = f"if(arrived_ms > {before.last_arrival_ms}L, {before.latest_t}L, {before.settled_t}L)"
-    steps = arrival_clock(_not_before(before, messages)).withColumn(
-        "clock", F.expr(f"greatest(clock, {earlier})")
-    )
-    with cached(steps):
-        instants, last_arrival_ms, latest_t, settled_t = steps.selectExpr(
-            "count(*)",
-            f"greatest(max(arrived_ms), {before.last_arrival_ms}L)",
-            f"greatest(max(latest_t), {before.latest_t}L)",
-            f"greatest(max(clock), {before.settled_t}L)",
+    is_new_instant = F.col("arrived_ms") > before.last_arrival_ms
+    inherited = F.when(is_new_instant, before.latest_t).otherwise(before.settled_t)
+    own_steps = arrival_clock(_not_before(before, messages))
+    with cached(own_steps.withColumn("clock", F.greatest("clock", inherited))) as steps:
+        size_bytes, last_arrival_ms, latest_t, settled_t = steps.select(
+            total_bytes(steps),
+            F.greatest(F.max("arrived_ms"), F.lit(before.last_arrival_ms)),
+            F.greatest(F.max("latest_t"), F.lit(before.latest_t)),
+            F.greatest(F.max("clock"), F.lit(before.settled_t)),
         ).first()
         settled_t = latest_t if run.whole_instants else settled_t
         after = Clock(batch.number, last_arrival_ms, latest_t, settled_t)
-        yield Advance(before, after, broadcast_if_small(steps, instants))
+        yield Advance(before, after, broadcast_if_small(steps, size_bytes))
     files.write_note(spark, _clock_path(run, batch.number), json.dumps(asdict(after)))
 
 
@@ -79,9 +79,7 @@ def latest_clock(spark: SparkSession, run: StreamRun) -> Clock:
 
 def _not_before(clock: Clock, messages: DataFrame) -> DataFrame:
     """Treat a record that its source delivered out of turn as having arrived with the latest."""
-    return messages.withColumn(
-        "arrived_ms", F.expr(f"greatest(arrived_ms, {clock.last_arrival_ms}L)")
-    )
+    return messages.withColumn("arrived_ms", F.greatest("arrived_ms", F.lit(clock.last_arrival_ms)))
 
 
 def _saved_clock(spark: SparkSession, run: StreamRun, batch_number: int) -> Clock:
@@ -89,4 +87,4 @@ def _saved_clock(spark: SparkSession, run: StreamRun, batch_number: int) -> Cloc
 
 
 def _clock_path(run: StreamRun, batch_number: int) -> str:
-    return files.join(run.checkpoint, "carry", f"clock-{batch_number % 2}.json")
+    return run.state_path(f"clock-{batch_number % 2}.json")

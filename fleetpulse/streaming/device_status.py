@@ -6,22 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import files
 from fleetpulse.operators.decode import decode_json
-from fleetpulse.operators.messages import is_heartbeat, with_fault_flag
+from fleetpulse.operators.messages import has_fault_value, is_heartbeat
 from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sinks.parquet import KeyedTable, Partition
 from fleetpulse.streaming.batches import Batch, StreamRun, start_stateful_batches
 
-STATUS_BUCKETS = 4
+# Every running device changes within minutes, so more folders would not spare any rewriting.
+STATUS_FOLDERS = 4
 
 
 class StatusTable(KeyedTable):
     """Each device's latest heartbeat and fault times, and how far the stream has been read."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "dev_id string, last_t bigint, last_fault_t bigint"
-        bucket = Partition("bucket", f"pmod(hash(dev_id), {STATUS_BUCKETS})")
-        super().__init__(spark, path, schema, "dev_id", bucket)
+        layout = "dev_id string, last_t bigint, last_fault_t bigint"
+        bucket = Partition("bucket", lambda: F.pmod(F.hash("dev_id"), F.lit(STATUS_FOLDERS)))
+        super().__init__(spark, path, layout, "dev_id", bucket)
 
     def now_ms(self) -> int | None:
         """The latest arrival time that the table has seen."""
@@ -40,13 +41,14 @@ class StatusTable(KeyedTable):
         The status is derived on reading, since a device goes off without sending anything.
         """
         recent = (self.now_ms() or 0) - settings.windows.size_ms
-        return self.read().selectExpr(
+        last_t, last_fault_t = F.col("last_t"), F.col("last_fault_t")
+        status = F.when(last_fault_t >= recent, "faulty").when(last_t >= recent, "on")
+        return self.read().select(
             "dev_id",
-            "last_t",
-            "last_fault_t <=> last_t AS last_failed",
-            "last_fault_t",
-            f"""CASE WHEN last_fault_t >= {recent} THEN 'faulty'
-                WHEN last_t >= {recent} THEN 'on' ELSE 'off' END AS status""",
+            last_t,
+            last_fault_t.eqNullSafe(last_t).alias("last_failed"),
+            last_fault_t,
+            status.otherwise("off").alias("status"),
         )
 
 
@@ -55,22 +57,22 @@ def start_device_status(
 ) -> StreamingQuery:
     """Keep a status table up to date from topic records that come in any order.
 
-    The state is one row of maxima per device, so an older message cannot undo a newer one.
+    Spark's state is one row of maxima per device, so an older message cannot undo a newer one.
     Records that are not heartbeats only tell the time, and are aggregated under a null id.
     """
     latest = (
-        with_fault_flag(decode_json(records), settings)
+        decode_json(records)
         .groupBy(F.when(is_heartbeat(settings), F.col("dev_id")).alias("dev_id"))
         .agg(
-            F.expr("max(t) AS last_t"),
-            F.expr("max(if(failed, t, NULL)) AS last_fault_t"),
-            F.expr("max(arrived_ms) AS arrived_ms"),
+            F.max("t").alias("last_t"),
+            F.max(F.when(has_fault_value(settings), F.col("t"))).alias("last_fault_t"),
+            F.max("arrived_ms").alias("arrived_ms"),
         )
     )
 
     def handle(changed: DataFrame, _: Batch) -> None:
         with cached(changed):
-            arrived_ms = changed.selectExpr("max(arrived_ms)").first()[0]
+            arrived_ms = changed.select(F.max("arrived_ms")).first()[0]
             if arrived_ms is not None:
                 table.upsert(changed.where("dev_id IS NOT NULL"))
                 table.advance_to(arrived_ms)

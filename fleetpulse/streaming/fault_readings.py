@@ -1,16 +1,16 @@
 """Pairing each fault in the stream with the readings that its device took around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse import files, schemas
+from fleetpulse import schemas
 from fleetpulse.functions.times import HOUR_MS, SECOND_MS, shifted
 from fleetpulse.operators.messages import has_fault_value, is_heartbeat
 from fleetpulse.operators.range_join import interval_join
 from fleetpulse.runtime import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.outputs import EVENT_HOUR
+from fleetpulse.sinks.outputs import EVENT_HOUR, Output
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.streaming.batches import Batch, StreamRun
 from fleetpulse.streaming.intake import Intake
@@ -20,10 +20,12 @@ PAIR = (
     "dev_id string, fault_t bigint, reading_t bigint, v string, unit string"
 )
 
+_FAULT_OR_READING = f"{schemas.TOPIC_POSITION}, {schemas.MESSAGE}, is_fault boolean"
+
 
 def start_fault_reading_join(
     intake: Intake,
-    pairs: AppendTable,
+    pairs: Output,
     run: StreamRun,
     settings: Settings = DEFAULTS,
     metric: str = "temp",
@@ -36,24 +38,20 @@ def start_fault_reading_join(
     are kept in a table by event hour, of which a batch reads only the hours around its messages.
     """
     spark = intake.records.sparkSession
-    history = AppendTable(
-        spark,
-        files.join(run.checkpoint, "carry", "faults_and_readings"),
-        f"{schemas.TOPIC_POSITION}, {schemas.MESSAGE}, is_fault boolean",
-        EVENT_HOUR,
-    )
-    steps = (*range(-reach_ms, reach_ms, HOUR_MS), reach_ms)
-    times_in_reach = f"explode(array({', '.join(shifted('t', step) for step in steps)})) AS t"
+    history = AppendTable(spark, run.state_path("history"), _FAULT_OR_READING, EVENT_HOUR)
+    is_fault = is_heartbeat(settings) & has_fault_value(settings)
+    hourly_steps = (*range(-reach_ms, reach_ms, HOUR_MS), reach_ms)
+    times_in_reach = F.explode(F.array(*(shifted("t", step) for step in hourly_steps))).alias("t")
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        flagged = messages.withColumn("is_fault", is_heartbeat(settings) & has_fault_value(settings))
-        new = flagged.where(F.col("is_fault") | (F.col("metric") == metric))
-        old = history.read_others(batch.name, EVENT_HOUR.sizes(new.selectExpr(times_in_reach)))
-        everything = old.unionByName(new, allowMissingColumns=True)
-        completed = _paired(new, everything, reach_ms).unionByName(_paired(old, new, reach_ms))
+        wanted = messages.where(is_fault | (F.col("metric") == metric))
+        new = wanted.withColumn("is_fault", is_fault).drop("arrived_ms")
+        old = history.read_others(batch.name, EVENT_HOUR.sizes(new.select(times_in_reach)))
+        of_new_faults = _paired(new, old.unionByName(new), reach_ms)
+        of_old_faults = _paired(old, new, reach_ms)
         concurrently(
             spark,
-            lambda: pairs.append(completed, batch.name),
+            lambda: pairs.append(of_new_faults.unionByName(of_old_faults), batch.name),
             lambda: history.append(EVENT_HOUR.gather(new), batch.name),
         )
 
@@ -61,15 +59,16 @@ def start_fault_reading_join(
 
 
 def _paired(fault_side: DataFrame, reading_side: DataFrame, reach_ms: int) -> DataFrame:
-    def named(side: str) -> tuple[str, ...]:
-        return (
-            f"topic_partition AS {side}_partition",
-            f"msg_offset AS {side}_offset",
-            f"t AS {side}_t",
-        )
-
-    faults = fault_side.where("is_fault").selectExpr("dev_id", *named("fault"))
-    readings = reading_side.where("NOT is_fault").selectExpr(
-        "dev_id", *named("reading"), "v", "unit"
+    faults = fault_side.where("is_fault").select("dev_id", *_identity("fault"))
+    readings = reading_side.where("NOT is_fault").select(
+        "dev_id", *_identity("reading"), "v", "unit"
     )
     return interval_join(faults, "fault_t", readings, "reading_t", "dev_id", reach_ms)
+
+
+def _identity(side: str) -> list[Column]:
+    return [
+        F.col("topic_partition").alias(f"{side}_partition"),
+        F.col("msg_offset").alias(f"{side}_offset"),
+        F.col("t").alias(f"{side}_t"),
+    ]

@@ -1,17 +1,17 @@
-"""The first step of every job on the topic: decode each batch once, and deal with bad records."""
+"""The first step of a job on the topic: decode each batch once, and deal with bad records."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.times import difference
-from fleetpulse.operators.decode import accepted, decode_json, rejected, require_all_accepted
+from fleetpulse.functions.times import shifted
+from fleetpulse.operators import decode
 from fleetpulse.runtime import cached, concurrently
-from fleetpulse.sinks.parquet import AppendTable
-from fleetpulse.streaming.batches import Batch, StreamRun, start_batches
+from fleetpulse.sinks.outputs import Output
+from fleetpulse.streaming.batches import Batch, BatchHandler, StreamRun, start_batches
 
 
 @dataclass(frozen=True)
@@ -20,36 +20,36 @@ class Intake:
 
     Attributes:
         records: The stream.
-        quarantine: Takes the unusable records with the reason. Without it they are skipped.
-        fail_fast: Stop at the first batch with an unusable record, before it writes anything.
+        quarantine: Takes the unusable records with the reason. Without it, the job stops at the
+            first batch that has one, before that batch writes anything.
         max_ahead_ms: A message dated further than this after its own arrival is unusable too.
             That keeps one device with a wrong clock from closing everybody's windows early.
     """
 
     records: DataFrame
-    quarantine: AppendTable | None = None
-    fail_fast: bool = False
+    quarantine: Output | None
     max_ahead_ms: int | None = None
 
-    def start(self, run: StreamRun, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+    def start(self, run: StreamRun, handle: BatchHandler) -> StreamingQuery:
         """Start a query that passes the usable messages of each micro-batch to ``handle``."""
 
         def take_in(records: DataFrame, batch: Batch) -> None:
             with cached(self._decoded(records)) as decoded:
-                if self.fail_fast:
-                    require_all_accepted(decoded)
-                steps = [lambda: handle(accepted(decoded), batch)]
-                if self.quarantine is not None:
-                    steps.append(lambda: self.quarantine.append(rejected(decoded), batch.name))
-                concurrently(records.sparkSession, *steps)
+                process = partial(handle, decode.accepted(decoded), batch)
+                if self.quarantine is None:
+                    decode.require_all_accepted(decoded)
+                    process()
+                else:
+                    rejects = decode.rejected(decoded)
+                    set_aside = partial(self.quarantine.append, rejects, batch.name)
+                    concurrently(records.sparkSession, process, set_aside)
 
         return start_batches(self.records, run, take_in)
 
     def _decoded(self, records: DataFrame) -> DataFrame:
-        """The decoded batch. Only rejects keep their payload, which halves what is cached."""
-        decoded = decode_json(records)
+        decoded = decode.decode_json(records)
         if self.max_ahead_ms is not None:
-            ahead = f"{difference('t', 'arrived_ms')} > {self.max_ahead_ms}"
-            reason = F.expr(f"if({ahead}, 'clock_ahead', reject_reason)")
+            is_ahead = F.col("t") > shifted("arrived_ms", self.max_ahead_ms)
+            reason = F.when(is_ahead, "clock_ahead").otherwise(F.col("reject_reason"))
             decoded = decoded.withColumn("reject_reason", reason)
-        return decoded.withColumn("payload", F.expr("if(reject_reason IS NULL, NULL, payload)"))
+        return decode.without_usable_payloads(decoded)

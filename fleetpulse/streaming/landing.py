@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import schemas
 from fleetpulse.operators.pruning import not_yet_in
-from fleetpulse.runtime import cached
 from fleetpulse.sinks.outputs import EVENT_HOUR
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.streaming.batches import Batch, StreamRun
@@ -32,13 +31,12 @@ def start_deduplication(intake: Intake, output: AppendTable, run: StreamRun) ->
     """
 
     def handle(messages: DataFrame, batch: Batch) -> None:
+        hours = EVENT_HOUR.sizes(messages)
         firsts = messages.groupBy(*schemas.MESSAGE_FIELDS).agg(
-            F.expr("min(arrived_ms) AS first_arrived_ms")
+            F.min("arrived_ms").alias("first_arrived_ms")
         )
-        with cached(firsts):
-            hours = EVENT_HOUR.sizes(firsts)
-            seen = output.read_others(batch.name, hours)
-            new = not_yet_in(firsts, sum(hours.values()), seen, schemas.MESSAGE_FIELDS)
-            output.append(EVENT_HOUR.gather(new), batch.name)
+        seen = output.read_others(batch.name, hours)
+        new = not_yet_in(firsts, sum(hours.values()), seen, schemas.MESSAGE_FIELDS)
+        output.append(EVENT_HOUR.gather(new), batch.name)
 
     return intake.start(run, handle)

@@ -5,32 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse import files
-from fleetpulse.operators.decode import accepted, decode_lines, rejected
+from fleetpulse.operators import presence
+from fleetpulse.operators.decode import decode_lines
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.presence import (
-    Mark,
-    count_per_window,
-    device_counts,
-    device_presence,
-    window_masks,
-    window_spans,
-    windows_holding,
-)
-from fleetpulse.operators.statistics import as_stats_rows, falling_in
-from fleetpulse.runtime import cached, concurrently
+from fleetpulse.operators.pruning import falling_in
+from fleetpulse.operators.statistics import as_stats_rows
+from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.outputs import EVENT_DAY
+from fleetpulse.sinks.outputs import EVENT_DAY, Output, set_rejects_aside
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.streaming.batches import Batch, StreamRun, start_batches
 
+_UPLOADED_HEARTBEAT = "file_name string, dev_id string, t bigint, failed boolean"
+
 
 def start_file_backfill(
     lines: DataFrame,
     read_archive: Callable[[], DataFrame],
     stats: StatsTable,
-    quarantine: AppendTable,
+    quarantine: Output | None,
     run: StreamRun,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
@@ -41,26 +35,16 @@ def start_file_backfill(
     ``read_archive`` is called for every batch, as the archive may grow meanwhile.
     """
     spark = lines.sparkSession
-    uploaded = AppendTable(
-        spark,
-        files.join(run.checkpoint, "carry", "uploaded_heartbeats"),
-        "file_name string, dev_id string, t bigint, failed boolean",
-        EVENT_DAY,
-    )
+    uploaded = AppendTable(spark, run.state_path("uploaded"), _UPLOADED_HEARTBEAT, EVENT_DAY)
 
     def handle(batch_lines: DataFrame, batch: Batch) -> None:
-        decoded = decode_lines(batch_lines)
-        beats = heartbeats(accepted(decoded), settings)
-        with cached(decoded), cached(windows_holding(beats, settings.windows)) as affected:
-            concurrently(
-                spark,
-                lambda: quarantine.append(rejected(decoded), batch.name),
-                lambda: uploaded.append(EVENT_DAY.gather(beats), batch.name),
-            )
-            known = heartbeats(read_archive(), settings).unionByName(
-                uploaded.read(), allowMissingColumns=True
-            )
-            stats.upsert(_recounted(known, affected, settings))
+        with cached(decode_lines(batch_lines)) as decoded:
+            beats = heartbeats(set_rejects_aside(decoded, quarantine, batch.name), settings)
+            uploaded.append(EVENT_DAY.gather(beats), batch.name)
+            archived = heartbeats(read_archive(), settings)
+            known = archived.unionByName(uploaded.read(), allowMissingColumns=True)
+            with cached(presence.windows_holding(beats, settings.windows)) as affected:
+                stats.upsert(_recounted(known, affected, settings))
 
     return start_batches(lines, run, handle)
 
@@ -68,9 +52,10 @@ def start_file_backfill(
 def _recounted(beats: DataFrame, affected: DataFrame, settings: Settings) -> DataFrame:
     windows = settings.windows
     nearby = falling_in(beats, affected, windows)
-    from_files = window_spans(nearby.where("file_name IS NOT NULL"), windows)
-    late_files = count_per_window(
-        window_masks(from_files, {"seen": Mark()}, keys=["file_name"]), {"late_files": "seen"}
-    )
-    counts = device_counts(device_presence(nearby, windows)).join(late_files, "window_no")
-    return as_stats_rows(counts.join(affected, "window_no", "left_semi"), settings)
+    devices = presence.device_counts(presence.device_presence(nearby, windows))
+
+    from_files = presence.window_spans(nearby.where("file_name IS NOT NULL"), windows)
+    per_file = presence.merge_masks(presence.in_blocks(from_files), {"bits": "bits"}, ["file_name"])
+    late_files = presence.count_per_window(per_file, {"late_files": "bits"})
+    counts = devices.join(late_files, "window_no").join(affected, "window_no", "left_semi")
+    return as_stats_rows(counts, settings)

@@ -9,15 +9,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse import files
+from fleetpulse.functions.times import LONG_MIN
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.presence import Mark, each_window
+from fleetpulse.operators.presence import each_window
 from fleetpulse.operators.statistics import as_stats_rows, recount
 from fleetpulse.operators.watermark import first_open_window, missed_all_windows, missed_any_window
-from fleetpulse.runtime import cached, concurrently
+from fleetpulse.runtime import concurrently, materialize
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.outputs import print_rows
+from fleetpulse.sinks.outputs import Output, print_rows
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.streaming.batches import Batch, StreamRun
@@ -39,7 +42,7 @@ class LiveOutputs:
     """
 
     stats: StatsTable | None = None
-    late: AppendTable | None = None
+    late: Output | None = None
     missed: AppendTable | None = None
     archive: AppendTable | None = None
     console: bool = False
@@ -57,7 +60,7 @@ def start_live_stats(
             _first_unfinished(advance.before, settings), _first_unfinished(advance.after, settings)
         )
         finished = as_stats_rows(open_windows.add(beats, batch, finishing), settings)
-        if finishing and outputs.stats is not None:
+        if finishing and outputs.stats:
             outputs.stats.upsert(finished)
         if finishing and outputs.console:
             print_rows(finished.orderBy("window_start"))
@@ -82,27 +85,27 @@ def repair_stats(outputs: LiveOutputs, run: StreamRun, settings: Settings = DEFA
     """Recount from the archive each window that missed a heartbeat or was never published.
 
     Afterwards the table is what it would be had nothing been late. Run it while the live job is
-    stopped; it can be repeated, and the live job can be resumed after it.
+    stopped, and resume that afterwards. Each repair takes up where the last complete one ended.
     """
-    if outputs.stats is None or outputs.missed is None or outputs.archive is None:
+    if not (outputs.stats and outputs.missed and outputs.archive):
         raise ValueError("a repair needs the statistics table, the missed table and the archive")
     spark, windows = outputs.stats.spark, settings.windows
-    clock = latest_clock(spark, run)
-    unpublished = _open_windows(spark, run, settings).unpublished_counts(
+    clock, progress = latest_clock(spark, run), run.state_path("repaired_watermark")
+    last_repair = int(files.read_note(spark, progress) or LONG_MIN)
+
+    newly_missed = outputs.missed.read().where(F.col("watermark") >= last_repair)
+    short = each_window(newly_missed, windows).where(F.col("window_no") < first_open_window(windows))
+    unpublished = _open_windows(spark, run, settings).unpublished_windows(
         clock.batch_number, _first_unfinished(clock, settings)
     )
-    short = each_window(outputs.missed.read(), windows).where(
-        f"window_no < {first_open_window(windows)}"
-    )
-    numbers = short.select("window_no").union(unpublished.select("window_no")).distinct()
-    with cached(numbers) as affected:
-        archived = heartbeats(outputs.archive.read(), settings)
-        outputs.stats.upsert(recount(archived, affected, settings))
+    affected = materialize(short.select("window_no").union(unpublished).distinct())
+    outputs.stats.upsert(recount(heartbeats(outputs.archive.read(), settings), affected, settings))
+    files.write_note(spark, progress, str(clock.settled_t - settings.lateness_ms))
 
 
 def _open_windows(spark: SparkSession, run: StreamRun, settings: Settings) -> OpenWindows:
-    marks = {"open_count": Mark(), "fail_count": Mark("failed")}
-    return OpenWindows(spark, run, settings.windows, marks)
+    counts = {"open_count": F.lit(True), "fail_count": F.col("failed")}
+    return OpenWindows(spark, run, settings.windows, counts)
 
 
 def _first_unfinished(clock: Clock, settings: Settings) -> int:

@@ -1,13 +1,14 @@
 """An alert whenever a device has been silent for a whole window of event time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.times import difference, floor_div
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import shifted
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.outputs import Output
 from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
 from fleetpulse.streaming.clock import Clock, advancing_clock
 from fleetpulse.streaming.intake import Intake
@@ -18,7 +19,7 @@ _BURST = "dev_id string, first_t bigint, last_t bigint, last_fault_t bigint"
 
 
 def start_offline_alerts(
-    intake: Intake, alerts: AppendTable, run: StreamRun, settings: Settings = DEFAULTS
+    intake: Intake, alerts: Output, run: StreamRun, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Append an ``ALERT`` row once the watermark shows that a heartbeat had no timely successor.
 
@@ -27,38 +28,43 @@ def start_offline_alerts(
     A burst leaves the state once the watermark has passed the silence that may follow it.
     """
     silence_ms = settings.windows.size_ms
-    state = CarryOver(intake.records.sparkSession, run, "bursts", _BURST)
+    state = CarryOver(intake.records.sparkSession, run.state_path("bursts"), _BURST)
 
-    def decided(clock: Clock) -> str:
-        return f"last_t < {clock.settled_t - settings.lateness_ms - silence_ms}L"
+    def decided(clock: Clock) -> Column:
+        return F.col("last_t") < clock.settled_t - settings.lateness_ms - silence_ms
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         with advancing_clock(messages, run, batch) as advance:
             beats = advance.with_watermark(heartbeats(messages, settings), settings.lateness_ms)
-            new = beats.where("t >= watermark").selectExpr(
-                "dev_id", "t AS first_t", "t AS last_t", "if(failed, t, NULL) AS last_fault_t"
-            )
-            waiting = state.left_by(batch.number - 1).where(f"NOT {decided(advance.before)}")
+            new = _as_bursts(beats.where("t >= watermark"))
+            waiting = state.left_by(batch.number - 1).where(~decided(advance.before))
             bursts = state.save(_merged(waiting.unionByName(new), silence_ms), batch)
-            due = _followed_by_silence(bursts, silence_ms).where(decided(advance.after))
-            raised = due.selectExpr(
-                "*", f"last_t + {silence_ms} AS offline_at", "last_fault_t <=> last_t AS was_faulty"
-            )
-            alerts.append(raised, batch.name)
+            alerts.append(_silences(bursts, silence_ms).where(decided(advance.after)), batch.name)
 
     return intake.start(run, handle)
 
 
+def _as_bursts(beats: DataFrame) -> DataFrame:
+    t = F.col("t")
+    fault_t = F.when(F.col("failed"), t).alias("last_fault_t")
+    return beats.select("dev_id", t.alias("first_t"), t.alias("last_t"), fault_t)
+
+
 def _merged(bursts: DataFrame, silence_ms: int) -> DataFrame:
-    return bursts.groupBy("dev_id", F.expr(f"{floor_div('last_t', silence_ms)} AS stretch")).agg(
-        F.expr("min(first_t) AS first_t"),
-        F.expr("max(last_t) AS last_t"),
-        F.expr("max(last_fault_t) AS last_fault_t"),
+    return bursts.groupBy("dev_id", floor_div("last_t", silence_ms).alias("stretch")).agg(
+        F.min("first_t").alias("first_t"),
+        F.max("last_t").alias("last_t"),
+        F.max("last_fault_t").alias("last_fault_t"),
     )
 
 
-def _followed_by_silence(bursts: DataFrame, silence_ms: int) -> DataFrame:
-    next_t = F.expr("lead(first_t) OVER (PARTITION BY dev_id ORDER BY first_t)")
-    return bursts.withColumn("next_t", next_t).where(
-        f"next_t IS NULL OR {difference('next_t', 'last_t')} > {silence_ms}"
+def _silences(bursts: DataFrame, silence_ms: int) -> DataFrame:
+    """The bursts that no other follows in time, as alerts."""
+    followed = bursts.withColumns(
+        {
+            "next_t": F.lead("first_t").over(Window.partitionBy("dev_id").orderBy("first_t")),
+            "offline_at": shifted("last_t", silence_ms),
+            "was_faulty": F.equal_null("last_fault_t", "last_t"),
+        }
     )
+    return followed.where("next_t IS NULL OR next_t > offline_at")

@@ -2,18 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.presence import (
-    BLOCK_WINDOWS,
-    Mark,
-    count_per_window,
-    mark_windows,
-    merge_masks,
-    window_bits,
-    window_spans,
-)
+from fleetpulse.functions.columns import any_of
+from fleetpulse.operators import presence
 from fleetpulse.operators.watermark import first_open_window
 from fleetpulse.settings import Windows
 from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
@@ -22,20 +15,18 @@ from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
 class OpenWindows:
     """Presence masks carried between batches: a row or two per device that is currently on.
 
+    ``counts`` names what is counted, each with the condition that a heartbeat must meet for it.
     The bits of a published window are cleared, and a device without bits leaves the state.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        run: StreamRun,
-        windows: Windows,
-        marks: Mapping[str, Mark],
+        self, spark: SparkSession, run: StreamRun, windows: Windows, counts: Mapping[str, Column]
     ) -> None:
-        schema = ", ".join(["dev_id string", "block bigint", *(f"{m} bigint" for m in marks)])
-        self._carry = CarryOver(spark, run, "-".join(marks), schema)
+        layout = ", ".join(["dev_id string", "block bigint", *(f"{n} bigint" for n in counts)])
+        self._state = CarryOver(spark, run.state_path("-".join(counts)), layout)
         self._windows = windows
-        self._marks = marks
+        self._counts = counts
+        self._masks = {name: name for name in counts}
 
     def add(self, heartbeats: DataFrame, batch: Batch, finishing: range) -> DataFrame:
         """Count heartbeats in the windows still open at their ``watermark``.
@@ -47,32 +38,31 @@ class OpenWindows:
                 them have been published.
 
         Returns:
-            Per finishing ``window_no`` with a device, the number of devices under each mark.
+            The counts of each finishing ``window_no`` that has a device.
         """
+        earlier = self._unpublished(batch.number - 1, finishing.start)
+        merged = presence.merge_masks(self._marked(heartbeats).unionByName(earlier), self._masks)
+        counts = presence.count_per_window(self._state.save(merged, batch), self._masks)
+        return counts.where(F.col("window_no") < finishing.stop)
+
+    def unpublished_windows(self, batch_number: int, first_unpublished: int) -> DataFrame:
+        """The ``window_no`` of each window with a device that a batch left unpublished."""
+        masks = self._unpublished(batch_number, first_unpublished)
+        return presence.count_per_window(masks, self._masks).select("window_no")
+
+    def _marked(self, heartbeats: DataFrame) -> DataFrame:
+        first_counted = F.greatest("first_window", first_open_window(self._windows))
         on_time = (
-            window_spans(heartbeats, self._windows)
-            .withColumn(
-                "first_window",
-                F.expr(f"greatest(first_window, {first_open_window(self._windows)})"),
-            )
+            presence.window_spans(heartbeats, self._windows)
+            .withColumn("first_window", first_counted)
             .where("first_window <= last_window")
         )
-        both = mark_windows(on_time, self._marks).unionByName(
-            self._unpublished(batch.number - 1, finishing.start)
-        )
-        saved = self._carry.save(merge_masks(both, self._marks), batch)
-        return self._counts(saved).where(f"window_no < {finishing.stop}L")
-
-    def unpublished_counts(self, batch_number: int, first_unpublished: int) -> DataFrame:
-        """The counts so far of the windows that a batch left unpublished."""
-        return self._counts(self._unpublished(batch_number, first_unpublished))
+        masks = (F.when(met, F.col("bits")).alias(name) for name, met in self._counts.items())
+        return presence.in_blocks(on_time).select("dev_id", "block", *masks)
 
     def _unpublished(self, batch_number: int, first_unpublished: int) -> DataFrame:
-        remaining = window_bits(f"{first_unpublished}L", f"(block + 1) * {BLOCK_WINDOWS}")
-        masks = self._carry.left_by(batch_number).selectExpr(
-            "dev_id", "block", *(f"{mark} & {remaining} AS {mark}" for mark in self._marks)
+        remaining = presence.bits_from(first_unpublished)
+        masks = self._state.left_by(batch_number).withColumns(
+            {name: F.col(name).bitwiseAND(remaining) for name in self._counts}
         )
-        return masks.where(f"({' | '.join(self._marks)}) != 0")
-
-    def _counts(self, masks: DataFrame) -> DataFrame:
-        return count_per_window(masks, {mark: mark for mark in self._marks})
+        return masks.where(any_of(F.col(name) != 0 for name in self._counts))

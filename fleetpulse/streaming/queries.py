@@ -10,39 +10,35 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.runtime import work_folder
+from fleetpulse.runtime import WorkFolder
 from fleetpulse.settings import DEFAULTS
 from fleetpulse.sinks.outputs import archive_table, late_table, line_quarantine, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.sources import tables
+from fleetpulse.streaming import landing
 from fleetpulse.streaming.batches import StreamRun
 from fleetpulse.streaming.device_status import StatusTable, start_device_status
 from fleetpulse.streaming.fault_readings import PAIR, start_fault_reading_join
 from fleetpulse.streaming.intake import Intake
-from fleetpulse.streaming.landing import (
-    distinct_message_table,
-    start_archiving,
-    start_deduplication,
-)
 from fleetpulse.streaming.late_files import start_file_backfill
 from fleetpulse.streaming.live_stats import LiveOutputs, repair_stats, start_live_stats
 from fleetpulse.streaming.offline_alerts import ALERT, start_offline_alerts
-from fleetpulse.streaming.replay import replay_files, replay_topic
+from fleetpulse.streaming.replay import replay_topic, replay_uploads
 from fleetpulse.streaming.running_counts import start_running_counts, update_log
 from fleetpulse.streaming.two_branch import RATES, BranchOutputs, start_two_branch_stats
 from fleetpulse.streaming.watermarked import start_watermarked_stats
 
-Output = TypeVar("Output")
+Outputs = TypeVar("Outputs")
 
 
 def fleet_stats_stream(
     spark: SparkSession, data_dir: str, max_ahead_ms: int | None = None
 ) -> DataFrame:
     """The statistics that the live job publishes, with late heartbeats set aside."""
-    work = work_folder(spark)
-    outputs = LiveOutputs(StatsTable(spark, work("stats")), late_table(spark, work("late")))
-    _replay(spark, data_dir, start_live_stats, outputs, max_ahead_ms)
+    work = WorkFolder(spark)
+    outputs = LiveOutputs(StatsTable(spark, work / "stats"), late_table(spark, work / "late"))
+    _replay(spark, data_dir, work, start_live_stats, outputs, max_ahead_ms)
     return outputs.stats.rows()
 
 
@@ -52,78 +48,83 @@ def clock_guarded_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heartbeats that arrived after all their windows had closed."""
-    late = late_table(spark, work_folder(spark)("late"))
-    _replay(spark, data_dir, start_live_stats, LiveOutputs(late=late))
+    """The heartbeats that arrived after all their windows had closed, queued for back-fill."""
+    work = WorkFolder(spark)
+    late = late_table(spark, work / "late")
+    _replay(spark, data_dir, work, start_live_stats, LiveOutputs(late=late))
     return late.read()
 
 
 def stream_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics after the live job and its repair, as if nothing had been late."""
-    work = work_folder(spark)
+    work = WorkFolder(spark)
     outputs = LiveOutputs(
-        stats=StatsTable(spark, work("stats")),
-        missed=late_table(spark, work("missed")),
-        archive=archive_table(spark, work("archive")),
+        stats=StatsTable(spark, work / "stats"),
+        missed=late_table(spark, work / "missed"),
+        archive=archive_table(spark, work / "archive"),
     )
-    repair_stats(outputs, _replay(spark, data_dir, start_live_stats, outputs))
+    repair_stats(outputs, _replay(spark, data_dir, work, start_live_stats, outputs))
     return outputs.stats.rows()
 
 
 def two_branch_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates of the windows with a fault, from separate counts of running and faulty devices."""
-    work = work_folder(spark)
+    work = WorkFolder(spark)
+    rates = AppendTable(spark, work / "rates", RATES)
     outputs = BranchOutputs(
-        rates=AppendTable(spark, work("rates"), RATES),
-        late_heartbeats=late_table(spark, work("late_heartbeats")),
-        late_faults=late_table(spark, work("late_faults")),
+        rates, late_table(spark, work / "late_heartbeats"), late_table(spark, work / "late_faults")
     )
-    _replay(spark, data_dir, start_two_branch_stats, outputs)
-    return outputs.rates.read()
+    _replay(spark, data_dir, work, start_two_branch_stats, outputs)
+    return rates.read()
 
 
 def message_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive, by event day, of every usable message in the topic."""
-    archive = archive_table(spark, work_folder(spark)("archive"))
-    _replay(spark, data_dir, start_archiving, archive)
+    work = WorkFolder(spark)
+    archive = archive_table(spark, work / "archive")
+    _replay(spark, data_dir, work, landing.start_archiving, archive)
     return archive.read()
 
 
 def dedup_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages without their re-sent copies."""
-    distinct = distinct_message_table(spark, work_folder(spark)("messages"))
-    _replay(spark, data_dir, start_deduplication, distinct)
+    work = WorkFolder(spark)
+    distinct = landing.distinct_message_table(spark, work / "messages")
+    _replay(spark, data_dir, work, landing.start_deduplication, distinct)
     return distinct.read().drop(distinct.partition.name)
 
 
 def running_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of how each window's counts grew, device by device."""
-    log = update_log(spark, work_folder(spark)("updates"))
-    _replay(spark, data_dir, start_running_counts, log)
+    work = WorkFolder(spark)
+    log = update_log(spark, work / "updates")
+    _replay(spark, data_dir, work, start_running_counts, log)
     return log.read().drop(log.partition.name)
 
 
 def device_offline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for devices that fell silent for three minutes."""
-    alerts = AppendTable(spark, work_folder(spark)("alerts"), ALERT)
-    _replay(spark, data_dir, start_offline_alerts, alerts)
+    work = WorkFolder(spark)
+    alerts = AppendTable(spark, work / "alerts", ALERT)
+    _replay(spark, data_dir, work, start_offline_alerts, alerts)
     return alerts.read()
 
 
 def fault_reading_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fault paired with its device's temperature readings within 30 seconds."""
-    pairs = AppendTable(spark, work_folder(spark)("pairs"), PAIR)
-    _replay(spark, data_dir, start_fault_reading_join, pairs)
+    work = WorkFolder(spark)
+    pairs = AppendTable(spark, work / "pairs", PAIR)
+    _replay(spark, data_dir, work, start_fault_reading_join, pairs)
     return pairs.read()
 
 
 def device_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device is on, faulty or off at the end of the topic."""
-    work = work_folder(spark)
-    table = StatusTable(spark, work("status"))
+    work = WorkFolder(spark)
+    table = StatusTable(spark, work / "status")
     replay_topic(
         tables.topic_messages(spark, data_dir),
-        work("replay"),
+        work / "replay",
         lambda records, run: start_device_status(records, table, run),
     )
     return table.statuses()
@@ -131,11 +132,11 @@ def device_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_stats_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics as published on Spark's own watermark, which moves once per micro-batch."""
-    work = work_folder(spark)
-    stats = StatsTable(spark, work("stats"))
+    work = WorkFolder(spark)
+    stats = StatsTable(spark, work / "stats")
     replay_topic(
         tables.topic_messages(spark, data_dir),
-        work("replay"),
+        work / "replay",
         lambda records, run: start_watermarked_stats(records, stats, run),
     )
     return stats.rows()
@@ -143,12 +144,12 @@ def fleet_stats_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def backfill_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows repaired as the late files came in, with the number of files behind each."""
-    work = work_folder(spark)
-    stats = StatsTable(spark, work("stats"))
-    quarantine = line_quarantine(spark, work("quarantine"))
-    replay_files(
+    work = WorkFolder(spark)
+    stats = StatsTable(spark, work / "stats")
+    quarantine = line_quarantine(spark, work / "quarantine")
+    replay_uploads(
         tables.late_lines(spark, data_dir),
-        work("replay"),
+        work / "replay",
         lambda lines, run: start_file_backfill(
             lines, lambda: tables.device_messages(spark, data_dir), stats, quarantine, run
         ),
@@ -159,14 +160,14 @@ def backfill_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(
     spark: SparkSession,
     data_dir: str,
-    start: Callable[[Intake, Output, StreamRun], StreamingQuery],
-    output: Output,
+    work: WorkFolder,
+    start: Callable[[Intake, Outputs, StreamRun], StreamingQuery],
+    outputs: Outputs,
     max_ahead_ms: int | None = None,
 ) -> StreamRun:
-    work = work_folder(spark)
-    quarantine = payload_quarantine(spark, work("quarantine"))
-
-    def start_job(records: DataFrame, run: StreamRun) -> StreamingQuery:
-        return start(Intake(records, quarantine, max_ahead_ms=max_ahead_ms), output, run)
-
-    return replay_topic(tables.topic_messages(spark, data_dir), work("replay"), start_job)
+    quarantine = payload_quarantine(spark, work / "quarantine")
+    return replay_topic(
+        tables.topic_messages(spark, data_dir),
+        work / "replay",
+        lambda records, run: start(Intake(records, quarantine, max_ahead_ms), outputs, run),
+    )

@@ -1,60 +1,68 @@
 """Feeding recorded input to a streaming job, to rebuild its tables or to try out its settings.
 
-The recording is delivered in slices. After each slice the job is started from its checkpoint and
-runs until it has caught up, exactly as a job on a schedule would.
+A micro-batch is cached while it is processed, so a recording is delivered in portions whose size
+is tied to that of the cluster.
 """
 
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import files
+from fleetpulse.functions.times import LONG_MAX, LONG_MIN
+from fleetpulse.runtime import cores
 from fleetpulse.settings import TimeRange
-from fleetpulse.sources.topic import folder_stream
-from fleetpulse.sources.uploads import REPLAY_LINE_END, UploadFolder, replay_uploads
+from fleetpulse.sources.topic import Recording, folder_stream
+from fleetpulse.sources.uploads import restore_uploads
 from fleetpulse.streaming.batches import StreamRun
 
-MIN_SLICES = 2
-# A micro-batch is cached while it is processed, so its size is tied to that of the cluster.
-SLICE_ROWS_PER_CORE = 2_000_000
+BATCH_BYTES_PER_CORE = 32 * 2**20
 
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
-def replay_topic(recording: DataFrame, folder: str, start: Start) -> StreamRun:
-    """Run a job over recorded topic records in arrival order, keeping its state in ``folder``."""
-    inbox, run = files.join(folder, "inbox"), _run_in(recording, folder)
-    rows, first, last = recording.selectExpr("count(*)", "min(arrived_ms)", "max(arrived_ms)").first()
-    if rows:
-        slices = _slice_count(recording, rows)
-        cuts = sorted({first + (last + 1 - first) * cut // slices for cut in range(slices + 1)})
-        for start_ms, end_ms in pairwise(cuts):
-            arrived = recording.where(TimeRange(start_ms, end_ms).holds("arrived_ms"))
-            arrived.write.mode("append").parquet(inbox)
-            start(folder_stream(recording.sparkSession, inbox), run).awaitTermination()
+def replay_topic(recording: Recording, folder: str, start: Start) -> StreamRun:
+    """Run a job over a recording in arrival order, keeping its state in a new ``folder``.
+
+    A recording that fits one batch is streamed where it lies. A larger one is copied to an inbox
+    period by period, and after each the job catches up from its checkpoint.
+    """
+    spark = recording.spark
+    run = _run_in(spark, folder)
+    portions = -(-recording.size_in_bytes() // _batch_bytes(spark))
+    if portions <= 1:
+        start(recording.stream(), run).awaitTermination()
+        return run
+    inbox, records = files.join(folder, "inbox"), recording.records()
+    for period in _arrival_periods(records, portions):
+        records.where(period.holds("arrived_ms")).write.mode("append").parquet(inbox)
+        start(folder_stream(spark, inbox), run).awaitTermination()
     return run
 
 
-def replay_files(lines: DataFrame, folder: str, start: Start) -> StreamRun:
-    """Run a job over recorded uploads, each delivered whole, keeping its state in ``folder``."""
-    inbox, run = UploadFolder(files.join(folder, "inbox"), REPLAY_LINE_END), _run_in(lines, folder)
-    slices = _slice_count(lines, lines.count())
-    for turn in range(slices):
-        replay_uploads(lines.where(f"pmod(hash(file_name), {slices}) = {turn}"), inbox)
-        start(inbox.line_stream(lines.sparkSession), run).awaitTermination()
+def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
+    """Run a job over recorded uploads, keeping the files and its state in a new ``folder``."""
+    spark = lines.sparkSession
+    run = _run_in(spark, folder)
+    inbox = restore_uploads(lines, files.join(folder, "inbox"))
+    start(inbox.line_stream(_batch_bytes(spark)), run).awaitTermination()
     return run
 
 
-def _run_in(recording: DataFrame, folder: str) -> StreamRun:
-    checkpoint = files.join(folder, "checkpoint")
-    return StreamRun(checkpoint, whole_instants=True, state_partitions=_cores(recording))
+def _arrival_periods(records: DataFrame, count: int) -> list[TimeRange]:
+    """Up to ``count`` periods that cover all time and hold about equally many records."""
+    shares = [index / count for index in range(1, count)]
+    cuts = records.select(F.percentile_approx("arrived_ms", shares)).first()[0] or []
+    return [TimeRange(*bounds) for bounds in pairwise(sorted({LONG_MIN, *cuts, LONG_MAX + 1}))]
 
 
-def _slice_count(recording: DataFrame, rows: int) -> int:
-    return max(MIN_SLICES, -(-rows // (SLICE_ROWS_PER_CORE * _cores(recording))))
+def _run_in(spark: SparkSession, folder: str) -> StreamRun:
+    checkpoint = files.join(folder, "checkpoint")
+    return StreamRun(checkpoint, whole_instants=True, state_partitions=cores(spark))
 
 
-def _cores(recording: DataFrame) -> int:
-    return recording.sparkSession.sparkContext.defaultParallelism
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * cores(spark)

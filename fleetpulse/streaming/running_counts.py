@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.times import HOUR_MS, LONG_MIN, floor_to
+from fleetpulse.functions.times import HOUR_MS, LONG_MIN
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.numbering import number_by_position, place_in_order
+from fleetpulse.operators.numbering import part_offsets, place_in_order, with_numbers
 from fleetpulse.operators.presence import each_window
 from fleetpulse.operators.pruning import not_yet_in
 from fleetpulse.runtime import cached
@@ -15,15 +15,18 @@ from fleetpulse.sinks.parquet import AppendTable, Partition
 from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
 from fleetpulse.streaming.intake import Intake
 
-_SIGHTING = "branch string, window_start bigint, dev_id string, first_arrived_ms bigint"
+_UPDATE = (
+    "branch string, window_start bigint, dev_id string, first_arrived_ms bigint, "
+    "running_count bigint"
+)
 _HEARTBEAT = "dev_id string, t bigint, failed boolean, arrived_ms bigint"
 _COUNTER = ["window_start", "branch"]
-_WINDOW_HOUR = Partition("hour_start", floor_to("window_start", HOUR_MS))
+_WINDOW_HOUR = Partition.by_time("hour_start", "window_start", HOUR_MS)
 
 
 def update_log(spark: SparkSession, path: str) -> AppendTable:
     """The log of updates, by the hour in which their window starts."""
-    return AppendTable(spark, path, f"{_SIGHTING}, running_count bigint", _WINDOW_HOUR)
+    return AppendTable(spark, path, _UPDATE, _WINDOW_HOUR)
 
 
 def start_running_counts(
@@ -34,47 +37,48 @@ def start_running_counts(
     Windows never close. The :func:`update_log` itself says whom a window has counted, and a batch
     reads only the hours that it touches. Devices that arrive together are numbered by their id.
     """
-    spark = intake.records.sparkSession
-    held_back = CarryOver(spark, run, "held_back", _HEARTBEAT)
-    in_order = CarryOver(spark, run, "in_order", f"{_SIGHTING}, part int, position bigint")
+    held_back = CarryOver(intake.records.sparkSession, run.state_path("held_back"), _HEARTBEAT)
 
     def ready_to_number(messages: DataFrame, batch: Batch) -> DataFrame:
         earlier = held_back.left_by(batch.number - 1)
         beats = heartbeats(messages, settings).select(*earlier.columns).union(earlier)
         if run.whole_instants:
             return beats
-        last_instant = beats.selectExpr(f"coalesce(max(arrived_ms), {LONG_MIN}L)").first()[0]
-        held_back.save(beats.where(f"arrived_ms = {last_instant}L"), batch)
-        return beats.where(f"arrived_ms < {last_instant}L")
+        arrivals = messages.select("arrived_ms").union(earlier.select("arrived_ms"))
+        last_instant = arrivals.select(F.coalesce(F.max("arrived_ms"), F.lit(LONG_MIN))).first()[0]
+        held_back.save(beats.where(F.col("arrived_ms") == last_instant), batch)
+        return beats.where(F.col("arrived_ms") < last_instant)
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        beats = ready_to_number(messages, batch)
-        with cached(_first_sightings(beats, settings.windows)) as sightings:
-            hours = _WINDOW_HOUR.sizes(sightings)
-            logged = log.read_others(batch.name, hours)
-            new = not_yet_in(sightings, sum(hours.values()), logged, [*_COUNTER, "dev_id"])
-            order = [*_COUNTER, "first_arrived_ms", "dev_id"]
-            placed = in_order.save(place_in_order(new, order), batch)
-        so_far = logged.groupBy(*_COUNTER).agg(F.expr("max(running_count) AS so_far"))
-        updates = (
-            number_by_position(placed, _COUNTER, "in_batch")
-            .join(so_far, _COUNTER, "left")
-            .withColumn("running_count", F.expr("coalesce(so_far, 0) + in_batch"))
+        sightings = _sightings(ready_to_number(messages, batch), settings.windows)
+        hours = _WINDOW_HOUR.sizes(sightings)
+        logged = log.read_others(batch.name, hours)
+        firsts = sightings.groupBy(*_COUNTER, "dev_id").agg(
+            F.min("arrived_ms").alias("first_arrived_ms")
         )
-        log.append(updates, batch.name)
+        new = not_yet_in(firsts, sum(hours.values()), logged, [*_COUNTER, "dev_id"])
+        with (
+            cached(place_in_order(new, [*_COUNTER, "first_arrived_ms", "dev_id"])) as placed,
+            cached(_continuing(part_offsets(placed, _COUNTER), logged)) as offsets,
+        ):
+            log.append(with_numbers(placed, offsets, _COUNTER, "running_count"), batch.name)
 
     return intake.start(run, handle)
 
 
-def _first_sightings(beats: DataFrame, windows: Windows) -> DataFrame:
-    """Per branch, window and device, the earliest arrival among the heartbeats."""
-    return (
-        each_window(beats, windows)
-        .groupBy(F.expr(f"{windows.start()} AS window_start"), "dev_id")
-        .agg(
-            F.expr("min(arrived_ms) AS open"),
-            F.expr("min(arrived_ms) FILTER (WHERE failed) AS fail"),
-        )
-        .unpivot(["window_start", "dev_id"], ["open", "fail"], "branch", "first_arrived_ms")
-        .where("first_arrived_ms IS NOT NULL")
+def _sightings(beats: DataFrame, windows: Windows) -> DataFrame:
+    """Each heartbeat once for every window and branch in which it counts."""
+    branches = F.when(F.col("failed"), F.lit(["open", "fail"])).otherwise(F.lit(["open"]))
+    return each_window(beats, windows).select(
+        windows.start().alias("window_start"),
+        F.explode(branches).alias("branch"),
+        "dev_id",
+        "arrived_ms",
     )
+
+
+def _continuing(offsets: DataFrame, logged: DataFrame) -> DataFrame:
+    """Let the numbers of each counter go on from where the log has got to."""
+    so_far = logged.groupBy(*_COUNTER).agg(F.max("running_count").alias("so_far"))
+    continued = F.col("offset") + F.coalesce("so_far", F.lit(0))
+    return offsets.join(so_far, _COUNTER, "left").withColumn("offset", continued).drop("so_far")

@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.presence import Mark
 from fleetpulse.operators.statistics import as_stats_rows
 from fleetpulse.operators.watermark import missed_all_windows
 from fleetpulse.runtime import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.outputs import Output
 from fleetpulse.streaming.batches import Batch, StreamRun
 from fleetpulse.streaming.clock import Clock, advancing_clock
 from fleetpulse.streaming.intake import Intake
@@ -35,9 +35,9 @@ class BranchOutputs:
         late_faults: Takes those of them that report a fault.
     """
 
-    rates: AppendTable
-    late_heartbeats: AppendTable
-    late_faults: AppendTable
+    rates: Output
+    late_heartbeats: Output
+    late_faults: Output
 
 
 def start_two_branch_stats(
@@ -53,8 +53,8 @@ def start_two_branch_stats(
     has no partner in the fault branch, and is left out unless ``keep_fault_free`` is set.
     """
     spark, windows = intake.records.sparkSession, settings.windows
-    running = OpenWindows(spark, run, windows, {"open_count": Mark()})
-    faulty = OpenWindows(spark, run, windows, {"fail_count": Mark()})
+    running = OpenWindows(spark, run, windows, {"open_count": F.lit(True)})
+    faulty = OpenWindows(spark, run, windows, {"fail_count": F.lit(True)})
 
     def first_open(clock: Clock) -> int:
         return windows.first_ending_after(clock.settled_t - settings.lateness_ms + 1)

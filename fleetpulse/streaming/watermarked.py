@@ -1,10 +1,12 @@
-"""Fleet statistics on Spark's own watermark and windowed aggregation.
+"""Fleet statistics on Spark's own watermark, windowed aggregation and state stores.
 
 This is the lightest way to feed a dashboard: a single plan, with no pass to order the messages.
 In exchange lateness is judged once per micro-batch, so a window takes in more stragglers the
 larger the batches are, and what comes too late is dropped instead of kept for back-fill.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from fleetpulse.streaming.batches import StreamRun, start_stateful_batches
 
 _TIMESTAMP_RANGE = TimeRange.parse("0001-01-01 00:00:00", "9999-12-31 00:00:00")
 
+Counting = Callable[[DataFrame, Settings], DataFrame]
+
 
 def timed_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the event time ``ts``, with a watermark that messages of every metric advance.
@@ -33,48 +37,46 @@ def timed_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def chained_counts(timed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Statistic rows by two aggregations in a row: a verdict per device, then a count per window."""
-    counts = (
+    """Counts per ``window`` by two aggregations in a row: a verdict per device, then a count."""
+    return (
         _after_watermark(timed, is_heartbeat(settings))
         .groupBy(_sliding(settings.windows), "dev_id")
-        .agg(F.expr("bool_or(failed) AS failed"))
+        .agg(F.bool_or("failed").alias("failed"))
         .groupBy("window")
-        .agg(F.expr("count(*) AS open_count"), F.expr("count_if(failed) AS fail_count"))
+        .agg(F.count("*").alias("open_count"), F.count_if("failed").alias("fail_count"))
     )
-    return _as_stats_rows(counts, settings)
 
 
 def joined_counts(timed: DataFrame, settings: Settings = DEFAULTS, how: str = "left") -> DataFrame:
-    """The same rows by a stream-stream join of two counts; ``inner`` drops fault-free windows."""
+    """The same counts by a stream-stream join of two branches; ``inner`` drops fault-free ones."""
 
     def devices(condition: Column, name: str) -> DataFrame:
         present = _after_watermark(timed, condition).groupBy(_sliding(settings.windows), "dev_id")
-        return present.count().groupBy("window").agg(F.expr(f"count(*) AS {name}"))
+        return present.count().groupBy("window").agg(F.count("*").alias(name))
 
     running = devices(is_heartbeat(settings), "open_count")
     faulty = devices(is_heartbeat(settings) & F.col("failed"), "fail_count")
-    return _as_stats_rows(running.join(faulty, "window", how).fillna(0, ["fail_count"]), settings)
+    return running.join(faulty, "window", how).fillna(0, ["fail_count"])
 
 
 def start_watermarked_stats(
-    records: DataFrame, stats: StatsTable, run: StreamRun, settings: Settings = DEFAULTS
+    records: DataFrame,
+    stats: StatsTable,
+    run: StreamRun,
+    settings: Settings = DEFAULTS,
+    counting: Counting = chained_counts,
 ) -> StreamingQuery:
     """Store each window's row when Spark's watermark passes it. Unusable records are skipped."""
-    rows = chained_counts(timed_messages(accepted(decode_json(records)), settings), settings)
+    counts = counting(timed_messages(accepted(decode_json(records)), settings), settings)
+    window_no = settings.windows.last(F.unix_millis("window.start")).alias("window_no")
+    rows = as_stats_rows(counts.select(window_no, "open_count", "fail_count"), settings)
     return start_stateful_batches(rows, run, lambda closed, _: stats.upsert(closed), "append")
 
 
 def _after_watermark(timed: DataFrame, condition: Column) -> DataFrame:
     """Filter above the watermark. Spark would push a condition that omits ``ts`` below it."""
-    return timed.where(F.when(F.col("ts").isNotNull(), condition))
+    return timed.where(F.when(F.isnotnull("ts"), condition))
 
 
 def _sliding(windows: Windows) -> Column:
     return F.window("ts", f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")
-
-
-def _as_stats_rows(counts: DataFrame, settings: Settings) -> DataFrame:
-    number = settings.windows.last("unix_millis(window.start)")
-    return as_stats_rows(
-        counts.selectExpr(f"{number} AS window_no", "open_count", "fail_count"), settings
-    )
