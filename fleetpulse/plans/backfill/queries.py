@@ -47,6 +47,7 @@ def backfill_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_range(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-03-04 02:00:00",
     end: str = "2025-03-04 12:00:00",
 ) -> DataFrame:
@@ -65,6 +66,7 @@ def backfill_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_reconcile(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-03-02 23:00:00",
     end: str = "2025-03-04 23:58:00",
 ) -> DataFrame:
@@ -79,11 +81,12 @@ def backfill_reconcile(
 def backfill_work_list(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-03-02 23:00:00",
     end: str = "2025-03-04 23:58:00",
 ) -> DataFrame:
     """The whole statistics table after reconciling a period and recounting what that found."""
-    findings = backfill_reconcile(spark, data_dir, start, end)
+    findings = backfill_reconcile(spark, data_dir, start=start, end=end)
     stats = loaded_stats_table(tables.window_stats(spark, data_dir), WorkFolder(spark) / "stats")
     recounted = recount.recount_listed(findings, tables.device_messages(spark, data_dir), stats)
     return _with_recomputed_flag(stats, recounted)

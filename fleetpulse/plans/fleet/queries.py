@@ -62,6 +62,7 @@ def fail_rate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_stats_registered(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-03-03 00:00:00",
     end: str = "2025-03-05 01:00:00",
 ) -> DataFrame:

@@ -16,6 +16,7 @@ def device_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_risk_model(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-03-04 00:00:00",
     end: str = "2025-03-05 00:00:00",
 ) -> DataFrame:
@@ -29,6 +30,7 @@ def fault_risk_model(
 def open_count_forecast(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-02-26 00:00:00",
     end: str = "2025-03-05 00:00:00",
 ) -> DataFrame:

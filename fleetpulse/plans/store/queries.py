@@ -14,6 +14,7 @@ from fleetpulse.sources import tables
 def stats_range_scan(
     spark: SparkSession,
     data_dir: str,
+    *,
     start: str = "2025-02-20 06:30:30",
     end: str = "2025-02-27 18:00:00",
 ) -> DataFrame:

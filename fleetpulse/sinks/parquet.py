@@ -65,6 +65,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as the batch of that name. Columns beyond the layout are left out."""
+        require_partitioned(self.spark, self.path)
         rows = rows.select(*schemas.column_names(self.layout))
         rows = rows.withColumn("batch", F.lit(checked_name(batch)))
         if self.partition is None:
@@ -123,7 +124,7 @@ class KeyedTable:
         if not files.exists(self.spark, self.path):
             self._put_in_place(self.partition.gather(rows))
             return
-        self.require_writable()
+        require_partitioned(self.spark, self.path)
         self._finish_staged_change()
         with cached(rows):
             touched = self.partition.sizes(rows)
@@ -135,11 +136,6 @@ class KeyedTable:
             elif touched:
                 self._put_in_place(self.partition.gather(rows))
 
-    def require_writable(self) -> None:
-        """Refuse a plain Parquet snapshot, which can be read as a table but not changed."""
-        if files.is_flat_parquet(self.spark, self.path):
-            raise ValueError(f"{self.path} is not partitioned; load it into a new table first")
-
     def meta_path(self, *names: str) -> str:
         """A path in the table's folder that Parquet readers pass over."""
         return files.join(self.path, "_meta", *names)
@@ -177,6 +173,12 @@ def replace_partitions(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     return writer.partitionBy(*partition_by)
 
 
+def require_partitioned(spark: SparkSession, table: str) -> None:
+    """Refuse to write into plain Parquet files, whose rows partition folders would hide."""
+    if files.is_flat_parquet(spark, table):
+        raise ValueError(f"{table} is not partitioned; load it into a new table first")
+
+
 def checked_name(name: str) -> str:
     """The name of a batch or run, after checking that it is safe as a folder name."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse import files, schemas
 from fleetpulse.functions.times import WEEK_MS
 from fleetpulse.settings import TimeRange
-from fleetpulse.sinks.parquet import KeyedTable, Partition, checked_name
+from fleetpulse.sinks.parquet import KeyedTable, Partition, checked_name, require_partitioned
 
 # Four weeks are about 40,000 rows: cheap to rewrite, and not a heap of tiny files.
 FOLDER_MS = 4 * WEEK_MS
@@ -47,7 +47,7 @@ class StatsTable(KeyedTable):
         Returns:
             The recorded rows, with any extra columns that they were given.
         """
-        self.require_writable()
+        require_partitioned(self.spark, self.path)
         run = self.meta_path("runs", checked_name(run_id))
         recorded, stored = files.join(run, "recorded"), files.join(run, "stored")
         attempt = files.read_note(self.spark, recorded)

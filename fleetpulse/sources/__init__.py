@@ -1 +1 @@
-"""Readers for the message topic, uploaded text files and the tables of a data folder."""
+"""Readers for the topic, the archive, uploaded text files and the tables of a data folder."""
