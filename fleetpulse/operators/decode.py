@@ -21,8 +21,13 @@ _PLAIN_PAYLOAD = r"\A\{" + ",".join(f'"{key}":{_PLAIN_VALUE}' for key in JSON_KE
 # A number after a key. A quote that follows a word character can only close a string.
 _BARE_NUMBER = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
 _END_KEY = "end_of_payload"
-_FRAME = f"array<struct<{', '.join(f'{key} string' for key in (*JSON_KEYS, _END_KEY))}>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ELEMENT = ", ".join(f"{key} string" for key in (*JSON_KEYS, _END_KEY))
+_FRAME = f"elements array<struct<{_ELEMENT}>>, damaged string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 class BadRecordError(ValueError):
@@ -41,8 +46,8 @@ def decode_json(records: DataFrame) -> DataFrame:
         "pairs", F.when(payload.rlike(_PLAIN_PAYLOAD), F.split(unquoted, ","))
     ).withColumn("frame", _parsed_in_frame(F.when(pairs.isNull(), payload)))
 
-    message, end_mark = F.get("frame", 0), F.get("frame", 1)[_END_KEY]
-    one_object = message.isNotNull() & end_mark.isNotNull() & (F.size("frame") == 2)
+    message, end_mark = F.get("frame.elements", 0), F.get("frame.elements", 1)[_END_KEY]
+    one_object = F.isnull("frame.damaged") & message.isNotNull() & end_mark.isNotNull()
     fields = [
         F.coalesce(F.substr(pairs[index], F.lit(len(f"{key}:") + 1)), message[key])
         for index, key in enumerate(JSON_KEYS)
@@ -59,7 +64,7 @@ def _parsed_in_frame(payload: Column) -> Column:
     which are therefore quoted beforehand.
     """
     quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
-    framed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_KEY}":""}}]'))
+    framed = F.concat(F.lit('{"elements":['), quoted, F.lit(f',{{"{_END_KEY}":""}}]}}'))
     return F.from_json(framed, _FRAME, _STRICT_JSON)
 
 

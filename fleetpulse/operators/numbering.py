@@ -14,7 +14,8 @@ def place_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Positions are unique, follow the order, and are consecutive within a part. Spark draws the
     borders of the parts anew for every action, so store or cache the result to read it twice.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return ordered.withColumns(
         {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     )

@@ -72,9 +72,9 @@ def advancing_clock(messages: DataFrame, run: StreamRun, batch: Batch) -> Iterat
     files.write_note(spark, _clock_path(run, batch.number), json.dumps(asdict(after)))
 
 
-def latest_clock(spark: SparkSession, run: StreamRun) -> Clock:
-    """The clock of the last batch whose output is complete."""
-    return max((_saved_clock(spark, run, turn) for turn in (0, 1)), key=lambda c: c.batch_number)
+def last_two_clocks(spark: SparkSession, run: StreamRun) -> list[Clock]:
+    """The clocks before and after the last batch whose output is complete."""
+    return sorted((_saved_clock(spark, run, turn) for turn in (0, 1)), key=lambda c: c.batch_number)
 
 
 def _not_before(clock: Clock, messages: DataFrame) -> DataFrame:

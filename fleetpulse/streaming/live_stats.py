@@ -24,7 +24,7 @@ from fleetpulse.sinks.outputs import Output, print_rows
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.streaming.batches import Batch, StreamRun
-from fleetpulse.streaming.clock import Advance, Clock, advancing_clock, latest_clock
+from fleetpulse.streaming.clock import Advance, Clock, advancing_clock, last_two_clocks
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.open_windows import OpenWindows
 
@@ -90,17 +90,20 @@ def repair_stats(outputs: LiveOutputs, run: StreamRun, settings: Settings = DEFA
     if not (outputs.stats and outputs.missed and outputs.archive):
         raise ValueError("a repair needs the statistics table, the missed table and the archive")
     spark, windows = outputs.stats.spark, settings.windows
-    clock, progress = latest_clock(spark, run), run.state_path("repaired_watermark")
-    last_repair = int(files.read_note(spark, progress) or LONG_MIN)
+    previous, clock = last_two_clocks(spark, run)
+    progress = run.state_path("repaired_below")
+    repaired_below = int(files.read_note(spark, progress) or LONG_MIN)
 
-    newly_missed = outputs.missed.read().where(F.col("watermark") >= last_repair)
-    short = each_window(newly_missed, windows).where(F.col("window_no") < first_open_window(windows))
+    missed = outputs.missed.read().where(F.col("watermark") >= repaired_below)
+    short = each_window(missed, windows).where(F.col("window_no") < first_open_window(windows))
     unpublished = _open_windows(spark, run, settings).unpublished_windows(
         clock.batch_number, _first_unfinished(clock, settings)
     )
     affected = materialize(short.select("window_no").union(unpublished).distinct())
     outputs.stats.upsert(recount(heartbeats(outputs.archive.read(), settings), affected, settings))
-    files.write_note(spark, progress, str(clock.settled_t - settings.lateness_ms))
+    # Spark may repeat the last batch, which then publishes its windows short again. The earliest
+    # of them closed at most one millisecond below the watermark at which that batch began.
+    files.write_note(spark, progress, str(previous.settled_t - settings.lateness_ms - 1))
 
 
 def _open_windows(spark: SparkSession, run: StreamRun, settings: Settings) -> OpenWindows:

@@ -24,6 +24,11 @@ BATCH_BYTES_PER_CORE = 32 * 2**20
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a recording goes into one micro-batch."""
+    return BATCH_BYTES_PER_CORE * cores(spark)
+
+
 def replay_topic(recording: Recording, folder: str, start: Start) -> StreamRun:
     """Run a job over a recording in arrival order, keeping its state in a new ``folder``.
 
@@ -32,7 +37,7 @@ def replay_topic(recording: Recording, folder: str, start: Start) -> StreamRun:
     """
     spark = recording.spark
     run = _run_in(spark, folder)
-    portions = -(-recording.size_in_bytes() // _batch_bytes(spark))
+    portions = -(-recording.size_in_bytes() // batch_bytes(spark))
     if portions <= 1:
         start(recording.stream(), run).awaitTermination()
         return run
@@ -48,7 +53,7 @@ def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
     spark = lines.sparkSession
     run = _run_in(spark, folder)
     inbox = restore_uploads(lines, files.join(folder, "inbox"))
-    start(inbox.line_stream(_batch_bytes(spark)), run).awaitTermination()
+    start(inbox.line_stream(batch_bytes(spark)), run).awaitTermination()
     return run
 
 
@@ -62,7 +67,3 @@ def _arrival_periods(records: DataFrame, count: int) -> list[TimeRange]:
 def _run_in(spark: SparkSession, folder: str) -> StreamRun:
     checkpoint = files.join(folder, "checkpoint")
     return StreamRun(checkpoint, whole_instants=True, state_partitions=cores(spark))
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * cores(spark)
