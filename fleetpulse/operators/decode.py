@@ -14,8 +14,8 @@ from fleetpulse.schemas import JSON_KEYS, MESSAGE_FIELDS
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-# How most devices write: the six keys in order, no spacing, and no escape or comma in a value.
-_PLAIN_VALUE = rf'(?:"[^",\\\x00-\x1f]*+"|{_NUMBER})'
+# How most devices write: the six keys in order, no spacing, and no escape or delimiter in a value.
+_PLAIN_VALUE = rf'(?:"[^",}}\\\x00-\x1f]*+"|{_NUMBER})'
 _PLAIN_PAYLOAD = r"\A\{" + ",".join(f'"{key}":{_PLAIN_VALUE}' for key in JSON_KEYS) + r"\}\z"
 
 # A number after a key. A quote that follows a word character can only close a string.
@@ -40,22 +40,28 @@ def decode_json(records: DataFrame) -> DataFrame:
     A payload in the plain layout is just cut at its commas, which halves the cost of decoding a
     topic. Any other goes through the JSON parser. Either way, a bare number keeps its spelling.
     """
-    payload, pairs = F.col("payload"), F.col("pairs")
-    unquoted = F.replace(F.btrim(payload, F.lit("{}")), F.lit('"'))
-    parsed = records.withColumn(
-        "pairs", F.when(payload.rlike(_PLAIN_PAYLOAD), F.split(unquoted, ","))
-    ).withColumn("frame", _parsed_in_frame(F.when(pairs.isNull(), payload)))
-
+    payload = F.col("payload")
+    irregular = F.when(~payload.rlike(_PLAIN_PAYLOAD), payload)
+    parsed = records.withColumn("frame", _parsed_in_frame(irregular)).withColumn(
+        "pairs", F.when(F.isnull("frame"), F.split(payload, ","))
+    )
     message, end_mark = F.get("frame.elements", 0), F.get("frame.elements", 1)[_END_KEY]
     one_object = F.isnull("frame.damaged") & message.isNotNull() & end_mark.isNotNull()
-    fields = [
-        F.coalesce(F.substr(pairs[index], F.lit(len(f"{key}:") + 1)), message[key])
-        for index, key in enumerate(JSON_KEYS)
-    ]
-    malformed = F.when(pairs.isNull() & ~one_object, "bad_json")
+    malformed = F.when(F.isnull("pairs") & ~one_object, "bad_json")
+    fields = [F.nvl(_plain_value(key), message[key]) for key in JSON_KEYS]
     return _with_message(parsed, records.columns, fields, malformed)
 
 
+def _plain_value(key: str) -> Column:
+    """The value of a key among the ``pairs`` of a plain payload, without its quotes."""
+    pair, lead = F.get("pairs", JSON_KEYS.index(key)), f'"{key}":'
+    if key == JSON_KEYS[0]:
+        lead = "{" + lead
+    if key == JSON_KEYS[-1]:
+        pair = F.substring_index(pair, "}", 1)
+    return F.replace(F.substr(pair, F.lit(len(lead) + 1)), F.lit('"'))
+
+
 def _parsed_in_frame(payload: Column) -> Column:
     """The payload parsed as the first of two array elements, the second being an end mark.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.runtime import broadcast_if_small
+from fleetpulse.runtime import broadcast_if_small, cores
 
 
 def place_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -14,7 +14,7 @@ def place_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Positions are unique, follow the order, and are consecutive within a part. Spark draws the
     borders of the parts anew for every action, so store or cache the result to read it twice.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(cores(rows.sparkSession), 2)
     ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return ordered.withColumns(
         {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}

@@ -78,7 +78,7 @@ def merge_masks(
     rows: DataFrame, masks: Mapping[str, ColumnOrName], keys: Sequence[str] = ("dev_id",)
 ) -> DataFrame:
     """One row per key and ``block`` with the union of each mask; a null mask is empty."""
-    unions = (F.coalesce(F.bit_or(mask), F.lit(0)).alias(name) for name, mask in masks.items())
+    unions = (F.zeroifnull(F.bit_or(mask)).alias(name) for name, mask in masks.items())
     return rows.groupBy(*keys, "block").agg(*unions)
 
 

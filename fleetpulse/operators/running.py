@@ -26,7 +26,7 @@ class Total(NamedTuple):
 
 def sum_of(column: str) -> Total:
     """The sum; 0 over no rows."""
-    return Total(column, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return Total(column, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def min_of(column: str) -> Total:

@@ -95,7 +95,7 @@ def _in_windows(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _raised(rows: DataFrame, settings: Settings) -> DataFrame:
     counts = {
-        "open_count": F.coalesce("open_count", F.lit(0)) + F.col("added_open"),
-        "fail_count": F.coalesce("fail_count", F.lit(0)) + F.col("added_fail"),
+        "open_count": F.zeroifnull("open_count") + F.col("added_open"),
+        "fail_count": F.zeroifnull("fail_count") + F.col("added_fail"),
     }
     return with_rates(rows.withColumns(counts), settings.whole_rates)

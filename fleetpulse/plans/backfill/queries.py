@@ -16,7 +16,7 @@ from fleetpulse.sinks.outputs import line_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
 from fleetpulse.sources import tables
-from fleetpulse.sources.uploads import restore_lines
+from fleetpulse.sources.uploads import bundled
 
 RUN_ID = "backfill"
 
@@ -29,7 +29,7 @@ def device_instant_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_increment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late lines counted per instant, beside the stored windows that each instant falls in."""
     work = WorkFolder(spark)
-    uploads = restore_lines(tables.late_lines(spark, data_dir), work / "uploads")
+    uploads = bundled(tables.late_lines(spark, data_dir), work / "uploads")
     quarantine = line_quarantine(spark, work / "quarantine")
     run = BackfillRun(RUN_ID, uploads, _snapshot(spark, data_dir), quarantine)
     return additive.preview_increments(run)
@@ -124,7 +124,7 @@ def _snapshot(spark: SparkSession, data_dir: str) -> StatsTable:
 def _run_on_copy(spark: SparkSession, data_dir: str, work: WorkFolder) -> BackfillRun:
     uploads, stats = concurrently(
         spark,
-        lambda: restore_lines(tables.late_lines(spark, data_dir), work / "uploads"),
+        lambda: bundled(tables.late_lines(spark, data_dir), work / "uploads"),
         lambda: loaded_stats_table(tables.window_stats(spark, data_dir), work / "stats"),
     )
     return BackfillRun(RUN_ID, uploads, stats, line_quarantine(spark, work / "quarantine"))

@@ -14,6 +14,7 @@ from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import BLOCK_WINDOWS
 from fleetpulse.operators.running import earlier_rows
 from fleetpulse.operators.statistics import fleet_stats, with_rates
+from fleetpulse.runtime import cores
 from fleetpulse.settings import DEFAULTS, Settings, Windows
 from fleetpulse.sinks.stats_table import StatsTable
 
@@ -46,6 +47,8 @@ def multi_window_stats(
     longest = max(shapes, key=lambda shape: shape.size_ms)
     beats = presence.window_spans(heartbeats(messages, settings), longest)
     slices = presence.device_presence(beats, Windows(slice_ms, slice_ms))
+    # Moved by device while they are still compact, the masks need no shuffle once per shape.
+    slices = slices.repartition(cores(messages.sparkSession), "dev_id")
 
     shape = ["size_ms", "slide_ms"]
     spans = presence.in_blocks(_spans_per_shape(slices, slice_ms, shapes))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas
 from fleetpulse.operators.decode import decode_lines
 from fleetpulse.operators.pruning import covered_periods, not_yet_in, sent_during
-from fleetpulse.runtime import cached, concurrently, materialize
+from fleetpulse.runtime import cached, concurrently, materialize_as_table
 from fleetpulse.schemas import MESSAGE_FIELDS, MESSAGE_TEXT_FIELDS
 from fleetpulse.sinks.outputs import EVENT_DAY, Output, set_rejects_aside
 from fleetpulse.sinks.parquet import AppendTable, replace_partitions
@@ -49,7 +49,8 @@ def merge_uploads(
     with cached(distinct) as uploaded:
         nearby = sent_during(known, covered_periods(uploaded, "t", "t"))
         as_lines_say = nearby.fillna("", list(MESSAGE_TEXT_FIELDS))
-        new = materialize(not_yet_in(uploaded, uploaded.count(), as_lines_say, MESSAGE_FIELDS))
+        new = not_yet_in(uploaded, uploaded.count(), as_lines_say, MESSAGE_FIELDS)
+        new = materialize_as_table(new)
     # What an earlier attempt inserted is no longer new, so its batch must not be replaced.
     archive.append(schemas.padded(new, archive.layout), f"{run_id}-{uuid4().hex}")
     return new

@@ -1,10 +1,11 @@
 """The archive judged as the live job would have judged it, by the order in which it arrived."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.operators import presence
 from fleetpulse.operators.messages import attributable, heartbeats
 from fleetpulse.operators.watermark import arrival_clock, with_missed_windows
@@ -62,36 +63,35 @@ def compare_bounds(
 ) -> DataFrame:
     """Per lateness bound, the heartbeats it would turn away and the device counts it would lose.
 
-    All bounds are judged side by side as columns, so the rows are not multiplied.
+    All bounds are judged side by side as columns, so one pass serves them all.
     """
     bounds = {f"missed_{bound}": bound for bound in bounds_ms}
-    judged = _judged(messages, settings, bounds)
-    kept = {f"not_{missed}": _bits_on_time(missed) for missed in bounds}
-    masks = presence.merge_masks(presence.in_blocks(judged), {"open": "bits", **kept})
-
-    def turned_away(missed: str) -> list[Column]:
-        return [
-            F.count("*").alias("heartbeats"),
-            F.count_if((F.col(missed) > 0) & ~_missed_all(missed)).alias("partly_late"),
-            F.count_if(_missed_all(missed)).alias("fully_late"),
+    # A heartbeat whose windows lie in two blocks is counted in the later one.
+    counts_here = F.col("block") == floor_div("last_window", presence.BLOCK_WINDOWS)
+    per_block = [F.bit_or("bits").alias("open"), F.count_if(counts_here).alias("heartbeats")]
+    per_bound = []
+    for missed, bound in bounds.items():
+        some, every, kept = f"{missed}_some", f"{missed}_all", f"{missed}_kept"
+        per_block += [
+            F.count_if(counts_here & (F.col(missed) > 0)).alias(some),
+            F.count_if(counts_here & _missed_all(missed)).alias(every),
+            F.bit_or(_bits_on_time(missed)).alias(kept),
         ]
-
-    def lost(missed: str) -> list[Column]:
-        windows = F.sum(F.bit_count(presence.without("open", f"not_{missed}")))
-        return [F.coalesce(windows, F.lit(0)).alias("lost_device_windows")]
-
-    return _per_bound(judged, bounds, turned_away).join(_per_bound(masks, bounds, lost), "bound_ms")
-
-
-def _per_bound(
-    rows: DataFrame, bounds_ms: Mapping[str, int], totals: Callable[[str], list[Column]]
-) -> DataFrame:
-    """Aggregate all rows once, and give each bound's totals a row of their own."""
-    structs = (
-        F.struct(F.lit(bound).cast("bigint").alias("bound_ms"), *totals(name))
-        for name, bound in bounds_ms.items()
+        summands = {
+            "heartbeats": F.col("heartbeats"),
+            "partly_late": F.col(some) - F.col(every),
+            "fully_late": F.col(every),
+            "lost_device_windows": F.bit_count(presence.without("open", kept)),
+        }
+        totals = (F.zeroifnull(F.sum(summand)).alias(name) for name, summand in summands.items())
+        per_bound.append(F.struct(F.lit(bound).cast("bigint").alias("bound_ms"), *totals))
+    return (
+        presence.in_blocks(_judged(messages, settings, bounds))
+        .groupBy("dev_id", "block")
+        .agg(*per_block)
+        .select(F.array(*per_bound).alias("totals"))
+        .select(F.inline("totals"))
     )
-    return rows.select(F.array(*structs).alias("totals")).select(F.inline("totals"))
 
 
 def _judged(messages: DataFrame, settings: Settings, bounds_ms: Mapping[str, int]) -> DataFrame:

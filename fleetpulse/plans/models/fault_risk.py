@@ -6,8 +6,7 @@ device's own usual level. Its label is whether a fault follows in the next two s
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,16 +16,15 @@ from fleetpulse.functions.times import MINUTE_MS
 from fleetpulse.functions.units import in_common_unit
 from fleetpulse.operators.messages import attributable, has_fault_value, is_heartbeat
 from fleetpulse.operators.running import earlier_rows
-from fleetpulse.runtime import materialize_as_table
+from fleetpulse.runtime import broadcast_if_small, materialize, materialize_as_table
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange
 
 SLOT_MS = 5 * MINUTE_MS
 SLOTS_AHEAD = 2
 RECENT_SLOTS = 2
-# A device's share of faulty slots starts out as if it had had this many healthy ones.
+# A share of faulty slots starts out as if there had been this many healthy ones.
 PRIOR_SLOTS = 10
 SENSORS = ("temp", "vibration", "current")
-MAKE_HASH_BUCKETS = 256
 
 FEATURES = (
     "log_heartbeats",
@@ -84,16 +82,15 @@ def score_period(
     """
     label_span_ms = (1 + SLOTS_AHEAD) * SLOT_MS
     needed = messages.where(F.col("t") < period.end_ms + label_span_ms)
-    makes = devices.select("dev_id", F.upper("model").alias("model"), "firmware")
-    cases = materialize_as_table(build_cases(needed, settings).join(makes, "dev_id", "left"))
-
-    hasher = FeatureHasher(
-        inputCols=["model", "firmware"], outputCol="make", numFeatures=MAKE_HASH_BUCKETS
+    makes = devices.select("dev_id", F.concat_ws("/", F.upper("model"), "firmware").alias("make"))
+    cases = materialize_as_table(
+        build_cases(needed, settings).join(makes, "dev_id", "left").fillna("", ["make"])
+    )
+    is_settled = F.col("slot_start") <= period.start_ms - label_span_ms
+    vectors = _with_make_share(cases, is_settled).withColumn(
+        "features", array_to_vector(F.array(*FEATURES, "make_share"))
     )
-    assembler = VectorAssembler(inputCols=[*FEATURES, "make"], outputCol="features")
-    vectors = assembler.transform(hasher.transform(cases))
-    training = vectors.where(F.col("slot_start") <= period.start_ms - label_span_ms)
-    scoring = vectors.where(period.holds("slot_start"))
+    training, scoring = vectors.where(is_settled), vectors.where(period.holds("slot_start"))
 
     positive, total = training.select(F.count_if("label"), F.count("*")).first()
     if 0 < positive < total:
@@ -103,3 +100,10 @@ def score_period(
     else:
         scored = scoring.withColumn("risk", F.lit((positive + 1) / (total + 2)))
     return scored.select("dev_id", "slot_start", "label", "risk")
+
+
+def _with_make_share(cases: DataFrame, is_settled: Column) -> DataFrame:
+    """Add the share of settled cases of the same model and firmware that a fault followed."""
+    share = F.count_if(is_settled & F.col("label")) / (F.count_if(is_settled) + PRIOR_SLOTS)
+    per_make = materialize(cases.groupBy("make").agg(share.alias("make_share")))
+    return cases.join(broadcast_if_small(per_make), "make")

@@ -1,5 +1,6 @@
 """Daily usage patterns, such as day shift or night shift, found by k-means."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,12 @@ SAME_PROFILE = 1e-24
 
 Centres = Mapping[int, list[float]]
 
+_DISTANCES = """transform_values(centres, (cluster, centre) ->
+    aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (total, d) -> total + d * d))"""
+_NEAREST = """array_min(
+    transform(map_entries(distances), e -> struct(e.value AS distance, e.key AS cluster)))"""
+_MEAN_PROFILE = f"array({', '.join(f'avg(profile[{part}])' for part in PARTS)})"
+
 
 def usage_profiles(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per device its ``active_minutes``, and as ``profile`` their share in each part of the day."""
@@ -42,39 +49,34 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float =
     """
     profiles = materialize(profiles)
     busiest_part = F.array_position("profile", F.array_max("profile")) - 1
-    assignment = F.least(busiest_part, F.lit(clusters - 1)).cast("int")
-    centres, _ = _means(profiles, assignment, assignment)
+    assigned = profiles.withColumn("cluster", F.least(busiest_part, F.lit(clusters - 1)).cast("int"))
+    centres, _ = _means(assigned.withColumn("previous", F.col("cluster")))
     for _ in range(MAX_PASSES if centres else 0):
         candidates = _with_empty_cluster_seeded(profiles, centres, clusters)
-        proposal = _nearest(candidates)["cluster"]
-        proposed_centres, moved = _means(profiles, proposal, assignment)
+        proposal = _assigned_to(candidates, assigned.withColumnRenamed("cluster", "previous"))
+        proposed_centres, moved = _means(proposal)
         if len(candidates) == len(centres) and moved <= tolerance:
             break
-        assignment, centres = proposal, proposed_centres
-
-    own_centre = F.lit([centres.get(cluster, [0.0]) for cluster in range(clusters)])[assignment]
-    return profiles.select(
-        "dev_id",
-        "active_minutes",
-        assignment.alias("cluster"),
-        _squared_distance(own_centre).alias("squared_distance"),
-    )
+        assigned, centres = _assigned_to(candidates, profiles), proposed_centres
+
+    own_distance = F.col("distances")[F.col("cluster")].alias("squared_distance")
+    measured = _with_distances(centres, assigned)
+    return measured.select("dev_id", "active_minutes", "cluster", own_distance)
 
 
-def _means(profiles: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
+def _means(assigned: DataFrame) -> tuple[Centres, float]:
     """The mean profile of each cluster in use, and the share of devices that changed cluster."""
     groups = (
-        profiles.withColumns({"cluster": assignment, "previous": previous})
-        .groupBy("cluster")
+        assigned.groupBy("cluster")
         .agg(
-            F.array(*(F.avg(F.get("profile", part)) for part in PARTS)).alias("mean"),
+            F.expr(_MEAN_PROFILE).alias("mean"),
             F.count("*").alias("devices"),
             F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
         )
         .collect()
     )
     moved = sum(group.moved for group in groups) / max(sum(group.devices for group in groups), 1)
-    return {group.cluster: group.mean for group in sorted(groups)}, moved
+    return {group.cluster: group.mean for group in groups}, moved
 
 
 def _with_empty_cluster_seeded(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
@@ -82,20 +84,18 @@ def _with_empty_cluster_seeded(profiles: DataFrame, centres: Centres, clusters:
     unused = set(range(clusters)) - set(centres)
     if not unused:
         return centres
-    by_distance = F.struct(_nearest(centres)["distance"].alias("distance"), "profile")
-    distance, profile = profiles.select(F.max(by_distance)).first()[0]
+    farthest = F.max(F.struct(F.expr(_NEAREST)["distance"], "profile"))
+    distance, profile = _with_distances(centres, profiles).select(farthest).first()[0]
     return {**centres, min(unused): profile} if distance > SAME_PROFILE else centres
 
 
-def _nearest(centres: Centres) -> Column:
-    """The ``distance`` to the nearest centre, and its ``cluster``."""
-
-    def candidate(centre: Column, cluster: Column) -> Column:
-        return F.struct(_squared_distance(centre).alias("distance"), cluster.alias("cluster"))
-
-    return F.array_min(F.zip_with(F.lit(list(centres.values())), F.lit(list(centres)), candidate))
+def _assigned_to(centres: Centres, profiles: DataFrame) -> DataFrame:
+    """Set ``cluster`` to that of the nearest centre."""
+    return _with_distances(centres, profiles).withColumn("cluster", F.expr(_NEAREST)["cluster"])
 
 
-def _squared_distance(centre: Column) -> Column:
-    offsets = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+def _with_distances(centres: Centres, profiles: DataFrame) -> DataFrame:
+    """Set ``distances``, a map from each cluster to the squared distance from its centre."""
+    constant = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    with_centres = profiles.withColumn("centres", constant.cast("map<int, array<double>>"))
+    return with_centres.withColumn("distances", F.expr(_DISTANCES))

@@ -17,6 +17,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# Spark does not split files below 4 MB, though a tenth of that is worth a task of its own where
+# compressed text has to be parsed.
+MIN_SPLIT_BYTES = 4 * 2**20
+PARSE_TASK_BYTES = MIN_SPLIT_BYTES // 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
@@ -72,8 +77,8 @@ def total_bytes(rows: DataFrame) -> Column:
     """The aggregate that measures rows of numbers and texts as Spark holds them in memory."""
     fixed = F.lit(8 * (len(rows.columns) + 1))
     texts = (name for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return F.zeroifnull(F.sum(row_bytes))
 
 
 def fits_broadcast(rows: DataFrame, size_bytes: int | None = None) -> bool:
@@ -98,3 +103,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def spread_for_parsing(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Spread the rows read from a path by their keys, if its splits would leave most cores idle."""
+    size = files.size_in_bytes(rows.sparkSession, path)
+    tasks = min(cores(rows.sparkSession), size // PARSE_TASK_BYTES)
+    splits = size // MIN_SPLIT_BYTES + 1
+    return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import files, schemas
+from fleetpulse.runtime import spread_for_parsing
 from fleetpulse.sources.topic import Recording
 
 
@@ -18,7 +19,8 @@ def topic_messages(spark: SparkSession, data_dir: str) -> Recording:
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the text files that wait for back-fill."""
-    return _read(spark, data_dir, "late_lines", schemas.TEXT_LINE)
+    lines = _read(spark, data_dir, "late_lines", schemas.TEXT_LINE)
+    return spread_for_parsing(lines, path_of(data_dir, "late_lines"), "file_name", "line_no")
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

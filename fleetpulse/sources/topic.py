@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import files, schemas
-from fleetpulse.runtime import cores
-
-# With less input than this per core, a scan has too few splits to keep half the cores decoding.
-SMALL_SCAN_BYTES_PER_CORE = 2 * 2**20
+from fleetpulse.runtime import cores, spread_for_parsing
 
 
 def kafka_stream(
@@ -73,6 +70,4 @@ class Recording:
         return self._spread(folder_stream(self.spark, f"{parent or '.'}/{{{name}}}"))
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        if self.size_in_bytes() >= cores(self.spark) * SMALL_SCAN_BYTES_PER_CORE:
-            return records
-        return records.repartition(cores(self.spark), "topic_partition", "msg_offset")
+        return spread_for_parsing(records, self.path, "topic_partition", "msg_offset")

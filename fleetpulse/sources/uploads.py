@@ -2,23 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetpulse.operators.numbering import part_offsets, with_numbers
-from fleetpulse.runtime import cores, materialize, materialize_as_table
-
-# Ends the lines of restored uploads, as a recorded line may hold line breaks of its own.
-RESTORED_LINE_END = "\x1e\n"
+from fleetpulse.runtime import materialize, materialize_as_table
 
 
 @dataclass(frozen=True)
 class UploadFolder:
     """A folder of UTF-8 text files at any depth, each named by its path.
 
-    The parts in a sub-folder called ``upload=<name>`` count as one file.
-
     Attributes:
         spark: The session.
         path: The folder.
@@ -30,17 +25,17 @@ class UploadFolder:
     line_end: str | None = None
 
     def lines(self) -> DataFrame:
-        """Every ``line`` with its ``file_name``, in one pass; ``line_no`` stays null."""
-        return _unnumbered(self._open(self.spark.read))
+        """Every ``line`` with its ``file_name``, in one pass; ``line_no`` may stay null."""
+        return self._labelled(self._open(self.spark.read))
 
     def numbered_lines(self) -> DataFrame:
         """Every ``line`` with its ``file_name`` and ``line_no``. Large files are still split."""
         placed = materialize_as_table(
             self._open(self.spark.read).select(
-                _file_name(),
-                F.col("value").alias("line"),
-                F.struct("_metadata.file_path", "_metadata.file_block_start").alias("part"),
+                F.col("_metadata.file_path").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("part"),
                 F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("line"),
             )
         )
         offsets = materialize(part_offsets(placed, ["file_name"]))
@@ -53,32 +48,45 @@ class UploadFolder:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return _unnumbered(self._open(reader))
+        return self._labelled(self._open(reader))
 
     def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
 
+    def _labelled(self, text: DataFrame) -> DataFrame:
+        no_number = F.lit(None).cast("bigint")
+        labelled = text.select("_metadata.file_path", no_number, "value")
+        return labelled.toDF("file_name", "line_no", "line")
 
-def restore_lines(lines: DataFrame, path: str) -> UploadFolder:
-    """Write recorded lines out as text files again, whichever file each came from."""
-    lines.select("line").write.text(path, lineSep=RESTORED_LINE_END)
-    return UploadFolder(lines.sparkSession, path, RESTORED_LINE_END)
 
+@dataclass(frozen=True)
+class UploadBundles(UploadFolder):
+    """Many small uploads in a few large text files, each line led by its file name and number.
 
-def restore_uploads(lines: DataFrame, path: str) -> UploadFolder:
-    """Write recorded lines out as one upload per ``file_name``; a large one gets several parts."""
-    spark = lines.sparkSession
-    by_file = lines.repartitionByRange(cores(spark), "file_name", "line_no")
-    uploads = by_file.select(F.sha1("file_name").alias("upload"), "line")
-    uploads.write.partitionBy("upload").text(path, lineSep=RESTORED_LINE_END)
-    return UploadFolder(spark, path, RESTORED_LINE_END)
+    A line ends with a record separator, as it may hold line breaks of its own.
+    """
+
+    line_end: str = "\x1e\n"
 
+    def add(self, lines: DataFrame) -> None:
+        """Write rows of ``file_name``, ``line_no`` and ``line`` into the folder."""
+        text = F.concat_ws("\t", F.url_encode("file_name"), "line_no", "line")
+        lines.select(text).write.mode("append").text(self.path, lineSep=self.line_end)
 
-def _file_name() -> Column:
-    path = F.col("_metadata.file_path")
-    return F.regexp_replace(path, r"\A(.*/upload=[^/]*)/[^/]*\z", "$1").alias("file_name")
+    def numbered_lines(self) -> DataFrame:
+        """Every ``line`` with its ``file_name`` and ``line_no``."""
+        return self.lines()
+
+    def _labelled(self, text: DataFrame) -> DataFrame:
+        return text.select(F.split("value", "\t", 3).alias("parts")).select(
+            F.url_decode(F.get("parts", 0)).alias("file_name"),
+            F.get("parts", 1).cast("bigint").alias("line_no"),
+            F.get("parts", 2).alias("line"),
+        )
 
 
-def _unnumbered(text: DataFrame) -> DataFrame:
-    line_no = F.lit(None).cast("bigint").alias("line_no")
-    return text.select(_file_name(), line_no, F.col("value").alias("line"))
+def bundled(lines: DataFrame, path: str) -> UploadBundles:
+    """Recorded lines, written out as text files again."""
+    bundles = UploadBundles(lines.sparkSession, path)
+    bundles.add(lines)
+    return bundles

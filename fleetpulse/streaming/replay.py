@@ -16,7 +16,7 @@ from fleetpulse.functions.times import LONG_MAX, LONG_MIN
 from fleetpulse.runtime import cores
 from fleetpulse.settings import TimeRange
 from fleetpulse.sources.topic import Recording, folder_stream
-from fleetpulse.sources.uploads import restore_uploads
+from fleetpulse.sources.uploads import bundled
 from fleetpulse.streaming.batches import StreamRun
 
 BATCH_BYTES_PER_CORE = 32 * 2**20
@@ -52,7 +52,7 @@ def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
     """Run a job over recorded uploads, keeping the files and its state in a new ``folder``."""
     spark = lines.sparkSession
     run = _run_in(spark, folder)
-    inbox = restore_uploads(lines, files.join(folder, "inbox"))
+    inbox = bundled(lines, files.join(folder, "inbox"))
     start(inbox.line_stream(batch_bytes(spark)), run).awaitTermination()
     return run
 

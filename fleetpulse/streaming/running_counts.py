@@ -80,5 +80,5 @@ def _sightings(beats: DataFrame, windows: Windows) -> DataFrame:
 def _continuing(offsets: DataFrame, logged: DataFrame) -> DataFrame:
     """Let the numbers of each counter go on from where the log has got to."""
     so_far = logged.groupBy(*_COUNTER).agg(F.max("running_count").alias("so_far"))
-    continued = F.col("offset") + F.coalesce("so_far", F.lit(0))
+    continued = F.col("offset") + F.zeroifnull("so_far")
     return offsets.join(so_far, _COUNTER, "left").withColumn("offset", continued).drop("so_far")

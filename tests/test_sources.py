@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from fleetpulse import schemas
 from fleetpulse.sources.archive import read_archive
 from fleetpulse.sources.topic import from_kafka_rows
-from fleetpulse.sources.uploads import UploadFolder, restore_uploads
+from fleetpulse.sources.uploads import UploadFolder, bundled
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, write_upload
 from tests.support.session import configured
@@ -35,12 +35,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     )
 
 
-def test_restored_uploads_keep_their_lines_together_and_unchanged(spark, tmp_path):
-    uploads = {"a/b": ["", "two\nlines", "x\r"], "": [f"{n:03}" for n in range(200)]}
+def test_bundles_give_back_every_line_with_its_position(spark, tmp_path):
+    uploads = {"a/b\t%+ 机\n": ["", "two\nlines", "x\r", "\ta\tb"], "": ["\ufeffmarked"]}
     recorded = [(name, n, text) for name in uploads for n, text in enumerate(uploads[name], 1)]
-    folder = restore_uploads(frame(spark, schemas.TEXT_LINE, recorded), str(tmp_path / "uploads"))
-    per_file = folder.lines().groupBy("file_name").agg(F.sort_array(F.collect_list("line")))
-    assert_rows(per_file.drop("file_name"), [(lines,) for lines in uploads.values()])
+    bundles = bundled(frame(spark, schemas.TEXT_LINE, recorded), str(tmp_path / "uploads"))
+    assert_rows(bundles.numbered_lines(), recorded)
 
 
 def test_a_missing_archive_is_an_error(spark, tmp_path):
