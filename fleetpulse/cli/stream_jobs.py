@@ -31,7 +31,11 @@ from fleetpulse.sources.uploads import UploadFolder
 from fleetpulse.streaming import landing, watermarked
 from fleetpulse.streaming.batches import StreamRun
 from fleetpulse.streaming.device_status import StatusTable, start_device_status
-from fleetpulse.streaming.fault_readings import PAIR, start_fault_reading_join
+from fleetpulse.streaming.fault_readings import (
+    PAIR,
+    start_fault_reading_join,
+    start_watermarked_fault_reading_join,
+)
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
 from fleetpulse.streaming.live_stats import LiveOutputs, repair_stats, start_live_stats
@@ -63,6 +67,10 @@ _LATE = one_of(
 )
 _MISSED = "the table of heartbeats that missed any window"
 _OUTPUT = location("--output", "the table to write")
+_READINGS = together(
+    option("--metric", "the metric of the readings", default="temp"),
+    number("--reach-ms", "how far from a fault a reading may lie", default=30_000),
+)
 
 
 @STREAM.command(
@@ -172,14 +180,7 @@ def offline_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_offline_alerts(_intake(spark, args), alerts, _run(args), args.settings)
 
 
-@STREAM.command(
-    "fault-readings",
-    _INTAKE,
-    _OUTPUT,
-    option("--metric", "the metric of the readings", default="temp"),
-    number("--reach-ms", "how far from a fault a reading may lie", default=30_000),
-    SETTINGS,
-)
+@STREAM.command("fault-readings", _INTAKE, _OUTPUT, _READINGS, SETTINGS)
 def fault_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pair each fault with the readings that its device took around it."""
     pairs = AppendTable(spark, args.output, PAIR)
@@ -188,6 +189,15 @@ def fault_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
+@STREAM.command("watermarked-readings", _TOPIC, _OUTPUT, _READINGS, SETTINGS)
+def watermarked_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Pair faults and readings on Spark's own watermark, dropping what comes too late."""
+    pairs = AppendTable(spark, args.output, PAIR)
+    return start_watermarked_fault_reading_join(
+        _records(spark, args), pairs, _run(args), args.settings, args.metric, args.reach_ms
+    )
+
+
 @STREAM.command("late-files", UPLOADS, ARCHIVE, STATS, BAD_RECORDS, _CHECKPOINT, _PACE, SETTINGS)
 def late_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Recount the windows concerned whenever another late file appears."""

@@ -29,9 +29,7 @@ def floor_to(time: ColumnOrName, step_ms: int) -> Column:
 
 def shifted(time: ColumnOrName, delta_ms: int) -> Column:
     """A non-null time moved by ``delta_ms``, but not beyond 64 bits."""
-    if delta_ms >= 0:
-        return F.least(time, F.lit(LONG_MAX - delta_ms)) + delta_ms
-    return F.greatest(time, F.lit(LONG_MIN - delta_ms)) + delta_ms
+    return F.nvl(F.try_add(time, F.lit(delta_ms)), F.lit(LONG_MAX if delta_ms > 0 else LONG_MIN))
 
 
 def difference(later: ColumnOrName, earlier: ColumnOrName) -> Column:

@@ -2,18 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import ColumnOrName, all_of, any_of
 from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import DAY_MS, LONG_MIN
-from fleetpulse.runtime import broadcast_if_small, fits_broadcast
+from fleetpulse.runtime import fits_broadcast
 from fleetpulse.settings import TimeRange, Windows
 
 # A scan filter has at most this many periods; days this many apart share one.
 SCAN_PERIODS = 64
 
+_ONE_NUMBER_ROW_BYTES = 16
+
+
+def narrowed_to(
+    rows: DataFrame, wanted: DataFrame, on: Column | list[str], size_bytes: int | None = None
+) -> DataFrame:
+    """The rows with a partner in ``wanted`` if that is small enough to broadcast, else all rows.
+
+    This only saves work. The caller aggregates what is left and then joins exactly, so that raw
+    rows are never shuffled by a key that may be hot.
+    """
+    if fits_broadcast(wanted, size_bytes):
+        return rows.join(F.broadcast(wanted), on, "left_semi")
+    return rows
+
 
 def covered_periods(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> list[TimeRange]:
     """A few periods that together cover the time from ``first`` to ``last`` of every row."""
@@ -36,7 +51,7 @@ def sent_during(messages: DataFrame, periods: Sequence[TimeRange]) -> DataFrame:
 
 
 def falling_in(messages: DataFrame, affected: DataFrame, windows: Windows) -> DataFrame:
-    """The messages whose ``t`` lies in a slide that one of the ``affected`` windows covers.
+    """All messages that fall in one of the ``affected`` windows, and as a rule few others.
 
     Only the periods around those windows are read, so the work follows the size of a repair and
     not that of the archive. ``affected`` has distinct ``window_no`` values and is read twice.
@@ -45,10 +60,11 @@ def falling_in(messages: DataFrame, affected: DataFrame, windows: Windows) -> Da
     covered = F.sequence("window_no", F.col("window_no") + (windows.overlap - 1))
     slides = affected.select(F.explode(covered).alias("slide"))
     most_windows = sum(period.end_ms - period.start_ms for period in periods) // windows.slide_ms
-    return sent_during(messages, periods).join(
-        broadcast_if_small(slides, size_bytes=16 * windows.overlap * most_windows),
+    return narrowed_to(
+        sent_during(messages, periods),
+        slides,
         F.col("slide") == windows.last("t"),
-        "left_semi",
+        size_bytes=_ONE_NUMBER_ROW_BYTES * windows.overlap * most_windows,
     )
 
 
@@ -62,8 +78,7 @@ def not_yet_in(
     """
     known = known.select(*keys).toDF(*(f"known_{key}" for key in keys))
     hashes = candidates.select(F.xxhash64(*keys).alias("key_hash"))
-    if fits_broadcast(hashes, size_bytes=16 * candidate_count):
-        may_match = F.xxhash64(*known.columns) == F.col("key_hash")
-        known = known.join(F.broadcast(hashes), may_match, "left_semi")
+    may_match = F.xxhash64(*known.columns) == F.col("key_hash")
+    known = narrowed_to(known, hashes, may_match, _ONE_NUMBER_ROW_BYTES * candidate_count)
     same = all_of(F.equal_null(key, f"known_{key}") for key in keys)
     return candidates.join(known.distinct(), same, "left_anti")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import any_of
 from fleetpulse.functions.numbers import ceil_div
-from fleetpulse.runtime import broadcast_if_small, materialize
+from fleetpulse.operators.pruning import narrowed_to
+from fleetpulse.runtime import materialize
 
 
 def exact_quantiles(
@@ -31,8 +32,8 @@ def exact_quantiles(
         counts: Conditions whose rows are counted per key on the way, by name.
     """
     counts = counts or {}
-    size = F.col(value).cast("double")
-    bucketed = rows.withColumn("bucket", (F.signum(size) * F.sqrt(F.abs(size))).cast("bigint"))
+    number = F.col(value).cast("double")
+    bucketed = rows.withColumn("bucket", (F.signum(number) * F.sqrt(F.abs(number))).cast("bigint"))
     positions = {name: ceil_div(F.col("total") * share, 100) for name, share in percents.items()}
 
     holds_a_position = any_of(
@@ -43,18 +44,18 @@ def exact_quantiles(
         _bucket_totals(bucketed, key, value, counts).where(holds_a_position | (F.col("total") == 0))
     )
     bucket = [key, "bucket"]
-    ascending = Window.partitionBy(*bucket).orderBy(value)
-    ranked = (
-        bucketed.join(broadcast_if_small(wanted.select(*bucket)), bucket, "left_semi")
-        .groupBy(*bucket, value)
-        .agg(F.sum(F.count("*")).over(ascending).alias("in_bucket"))
-    )
-    reached = F.col("before") + F.col("in_bucket")
+    histogram = narrowed_to(bucketed, wanted.select(*bucket), bucket).groupBy(*bucket, value).count()
+    in_bucket = F.sum("count").over(Window.partitionBy(*bucket).orderBy(value))
     quantiles = (
-        F.min(F.when(reached >= position, F.col(value))).alias(name)
+        F.min(F.when(F.col("reached") >= position, F.col(value))).alias(name)
         for name, position in positions.items()
     )
-    return wanted.join(ranked, bucket, "left").groupBy(key, "total", *counts).agg(*quantiles)
+    return (
+        wanted.join(histogram, bucket, "left")
+        .withColumn("reached", F.col("before") + in_bucket)
+        .groupBy(key, "total", *counts)
+        .agg(*quantiles)
+    )
 
 
 def _bucket_totals(

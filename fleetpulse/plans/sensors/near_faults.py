@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import MINUTE_MS, SECOND_MS, shifted
 from fleetpulse.operators.messages import faults, readings
+from fleetpulse.operators.pruning import narrowed_to
+from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings
 
 _SUMMARY = {"readings": F.sum, "min_value": F.min, "max_value": F.max}
@@ -30,12 +32,11 @@ def readings_around_faults(
     of the next. A fault without readings keeps one row with a null metric.
     """
     width = 2 * reach_ms + 1
-    moments = faults(messages, settings).select("dev_id", "t").distinct()
+    moments = materialize(faults(messages, settings).select("dev_id", "t").distinct())
     ends = _interval_ends(moments, reach_ms, width)
+    binned = readings(messages, settings).withColumn("bin", floor_div("t", width))
     measured = (
-        readings(messages, settings)
-        .withColumn("bin", floor_div("t", width))
-        .join(ends.select("dev_id", "bin").distinct(), ["dev_id", "bin"], "left_semi")
+        narrowed_to(binned, ends.select("dev_id", "bin").distinct(), ["dev_id", "bin"])
         .groupBy("dev_id", "bin", "metric", F.col("t").alias("at"))
         .agg(
             F.count("*").alias("readings"),

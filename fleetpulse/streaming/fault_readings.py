@@ -6,14 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import schemas
 from fleetpulse.functions.times import HOUR_MS, SECOND_MS, shifted
+from fleetpulse.operators.decode import accepted, decode_json
 from fleetpulse.operators.messages import has_fault_value, is_heartbeat
 from fleetpulse.operators.range_join import interval_join
 from fleetpulse.runtime import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sinks.outputs import EVENT_HOUR, Output
 from fleetpulse.sinks.parquet import AppendTable
-from fleetpulse.streaming.batches import Batch, StreamRun
+from fleetpulse.streaming.batches import Batch, StreamRun, start_stateful_batches
 from fleetpulse.streaming.intake import Intake
+from fleetpulse.streaming.watermarked import above_watermark, timed_messages
 
 PAIR = (
     "fault_partition bigint, fault_offset bigint, reading_partition bigint, reading_offset bigint, "
@@ -58,6 +60,37 @@ def start_fault_reading_join(
     return intake.start(run, handle)
 
 
+def start_watermarked_fault_reading_join(
+    records: DataFrame,
+    pairs: Output,
+    run: StreamRun,
+    settings: Settings = DEFAULTS,
+    metric: str = "temp",
+    reach_ms: int = 30 * SECOND_MS,
+) -> StreamingQuery:
+    """The same pairs by Spark's stream-stream join, which keeps only the last minute or so.
+
+    In exchange, a message that is behind Spark's watermark when its batch starts finds no partner.
+    Unusable records are skipped.
+    """
+    timed = timed_messages(accepted(decode_json(records)), settings)
+    faults = above_watermark(timed, is_heartbeat(settings) & F.col("failed")).select(
+        "dev_id", *_identity("fault"), F.col("ts").alias("fault_ts")
+    )
+    readings = above_watermark(timed, F.col("metric") == metric).select(
+        "dev_id", *_identity("reading"), "v", "unit", F.col("ts").alias("reading_ts")
+    )
+    # The interval is stated again on the timestamps, from which Spark knows what it may forget.
+    reach = F.expr(f"INTERVAL {reach_ms} MILLISECONDS")
+    joined = interval_join(faults, "fault_t", readings, "reading_t", "dev_id", reach_ms).where(
+        (F.col("reading_ts") >= F.col("fault_ts") - reach)
+        & (F.col("reading_ts") <= F.col("fault_ts") + reach)
+    )
+    return start_stateful_batches(
+        joined, run, lambda rows, batch: pairs.append(rows, batch.name), "append"
+    )
+
+
 def _paired(fault_side: DataFrame, reading_side: DataFrame, reach_ms: int) -> DataFrame:
     faults = fault_side.where("is_fault").select("dev_id", *_identity("fault"))
     readings = reading_side.where("NOT is_fault").select(

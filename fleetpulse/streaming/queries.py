@@ -19,7 +19,11 @@ from fleetpulse.sources import tables
 from fleetpulse.streaming import landing
 from fleetpulse.streaming.batches import StreamRun
 from fleetpulse.streaming.device_status import StatusTable, start_device_status
-from fleetpulse.streaming.fault_readings import PAIR, start_fault_reading_join
+from fleetpulse.streaming.fault_readings import (
+    PAIR,
+    start_fault_reading_join,
+    start_watermarked_fault_reading_join,
+)
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
 from fleetpulse.streaming.live_stats import LiveOutputs, repair_stats, start_live_stats
@@ -118,15 +122,19 @@ def fault_reading_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.read()
 
 
+def fault_reading_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those pairs by Spark's stream-stream join, which forgets what is behind its watermark."""
+    work = WorkFolder(spark)
+    pairs = AppendTable(spark, work / "pairs", PAIR)
+    _replay_records(spark, data_dir, work, start_watermarked_fault_reading_join, pairs)
+    return pairs.read()
+
+
 def device_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device is on, faulty or off at the end of the topic."""
     work = WorkFolder(spark)
     table = StatusTable(spark, work / "status")
-    replay_topic(
-        tables.topic_messages(spark, data_dir),
-        work / "replay",
-        lambda records, run: start_device_status(records, table, run),
-    )
+    _replay_records(spark, data_dir, work, start_device_status, table)
     return table.statuses()
 
 
@@ -134,11 +142,7 @@ def fleet_stats_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFr
     """The statistics as published on Spark's own watermark, which moves once per micro-batch."""
     work = WorkFolder(spark)
     stats = StatsTable(spark, work / "stats")
-    replay_topic(
-        tables.topic_messages(spark, data_dir),
-        work / "replay",
-        lambda records, run: start_watermarked_stats(records, stats, run),
-    )
+    _replay_records(spark, data_dir, work, start_watermarked_stats, stats)
     return stats.rows()
 
 
@@ -165,9 +169,22 @@ def _replay(
     outputs: Outputs,
     max_ahead_ms: int | None = None,
 ) -> StreamRun:
+    """Replay the topic through a job that takes an :class:`Intake`, with a quarantine."""
     quarantine = payload_quarantine(spark, work / "quarantine")
     return replay_topic(
         tables.topic_messages(spark, data_dir),
         work / "replay",
         lambda records, run: start(Intake(records, quarantine, max_ahead_ms), outputs, run),
     )
+
+
+def _replay_records(
+    spark: SparkSession,
+    data_dir: str,
+    work: WorkFolder,
+    start: Callable[[DataFrame, Outputs, StreamRun], StreamingQuery],
+    outputs: Outputs,
+) -> None:
+    """Replay the topic through a job that decodes the records in its own streaming plan."""
+    recording = tables.topic_messages(spark, data_dir)
+    replay_topic(recording, work / "replay", lambda records, run: start(records, outputs, run))

@@ -36,10 +36,15 @@ def timed_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def above_watermark(timed: DataFrame, condition: Column) -> DataFrame:
+    """Filter above the watermark. Spark would push a condition that omits ``ts`` below it."""
+    return timed.where(F.when(F.isnotnull("ts"), condition))
+
+
 def chained_counts(timed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Counts per ``window`` by two aggregations in a row: a verdict per device, then a count."""
     return (
-        _after_watermark(timed, is_heartbeat(settings))
+        above_watermark(timed, is_heartbeat(settings))
         .groupBy(_sliding(settings.windows), "dev_id")
         .agg(F.bool_or("failed").alias("failed"))
         .groupBy("window")
@@ -51,7 +56,7 @@ def joined_counts(timed: DataFrame, settings: Settings = DEFAULTS, how: str = "l
     """The same counts by a stream-stream join of two branches; ``inner`` drops fault-free ones."""
 
     def devices(condition: Column, name: str) -> DataFrame:
-        present = _after_watermark(timed, condition).groupBy(_sliding(settings.windows), "dev_id")
+        present = above_watermark(timed, condition).groupBy(_sliding(settings.windows), "dev_id")
         return present.count().groupBy("window").agg(F.count("*").alias(name))
 
     running = devices(is_heartbeat(settings), "open_count")
@@ -73,10 +78,5 @@ def start_watermarked_stats(
     return start_stateful_batches(rows, run, lambda closed, _: stats.upsert(closed), "append")
 
 
-def _after_watermark(timed: DataFrame, condition: Column) -> DataFrame:
-    """Filter above the watermark. Spark would push a condition that omits ``ts`` below it."""
-    return timed.where(F.when(F.isnotnull("ts"), condition))
-
-
 def _sliding(windows: Windows) -> Column:
     return F.window("ts", f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")

@@ -100,6 +100,7 @@ def test_the_late_table_comes_back_as_files_or_by_a_repair(fleetpulse, counts_at
         ("status --output @out", 2),
         ("offline-alerts --output @out --quarantine @bad", 1),
         ("fault-readings --output @out --quarantine @bad", 1),
+        ("watermarked-readings --output @out", 1),
     ],
 )
 def test_the_other_topic_jobs(spark, fleetpulse, tmp_path, command, rows):

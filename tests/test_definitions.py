@@ -26,6 +26,7 @@ def test_only_estimates_models_and_batch_dependent_results_lack_a_definition():
         "arrival_delay_quantiles",
         "device_anomaly_scores",
         "device_usage_clusters",
+        "fault_reading_watermarked_stream",
         "fault_risk_model",
         "fleet_stats_approx",
         "fleet_stats_watermarked_stream",

@@ -5,16 +5,20 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetpulse.definitions import definition_of
+from fleetpulse.plans.lateness.queries import watermark_progress
 from fleetpulse.sinks.outputs import late_table, line_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.sources.uploads import UploadFolder
+from fleetpulse.streaming import queries
+from fleetpulse.streaming.fault_readings import PAIR, start_watermarked_fault_reading_join
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
 from fleetpulse.streaming.live_stats import LiveOutputs, start_live_stats
 from fleetpulse.streaming.two_branch import RATES, BranchOutputs, start_two_branch_stats
 from fleetpulse.streaming.watermarked import chained_counts, joined_counts, start_watermarked_stats
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, run_sql
 from tests.support.feed import Feed
 from tests.support.rows import T0, M, archive, line, message, payload, stats_row, write_upload
 from tests.support.stops import stopping_at
@@ -115,6 +119,29 @@ def test_readings_advance_sparks_own_watermark_too(feed, stats, counting, fault_
     assert_rows(stats.rows(), faulty + fault_free)
 
 
+def test_sparks_own_interval_join_pairs_across_batches_and_then_forgets(spark, feed):
+    pairs = AppendTable(spark, feed.path("pairs"), PAIR)
+    feed.send(reading(T0 - 30_001), reading(T0 - 30_000), payload("thermometer", T0, "2"))
+    start_watermarked_fault_reading_join(feed.records(), pairs, feed.run).awaitTermination()
+    feed.send(reading(T0 + 30_000), reading(T0 + 30_001), payload("other", T0 + 9 * M))
+    query = start_watermarked_fault_reading_join(feed.records(), pairs, feed.run)
+    query.awaitTermination()
+    assert_rows(pairs.read().select("reading_t"), [(T0 - 30_000,), (T0 + 30_000,)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 0
+
+
+def test_within_one_batch_nothing_is_late_for_sparks_own_watermark(spark, small_fleet):
+    pairs = queries.fault_reading_watermarked_stream(spark, small_fleet)
+    exact = run_sql(small_fleet, definition_of(queries.fault_reading_join_stream))
+    assert_rows(pairs, [row.values() for row in exact if min(row["fault_t"], row["reading_t"]) > 0])
+
+    published = queries.fleet_stats_watermarked_stream(spark, small_fleet)
+    complete = run_sql(small_fleet, definition_of(queries.stream_with_backfill))
+    progress = run_sql(small_fleet, definition_of(watermark_progress))
+    watermark = max(row["watermark"] for row in progress)
+    assert_rows(published, [r.values() for r in complete if 0 < r["window_end"] <= watermark + 1])
+
+
 def test_late_files_are_counted_as_they_appear(spark, feed, stats, tmp_path):
     folder = tmp_path / "uploads"
     quarantine = line_quarantine(spark, feed.path("bad_lines"))
