@@ -1,4 +1,4 @@
-"""The commands that run back-fills, upkeep of the statistics table, and file handling."""
+"""The commands that run back-fills, look after stored tables, and handle files."""
 
 from argparse import Namespace
 
@@ -22,8 +22,11 @@ from fleetpulse.cli.options import (
     switch,
     together,
 )
+from fleetpulse.functions.times import HOUR_MS
+from fleetpulse.operators.pruning import sent_during
 from fleetpulse.plans.backfill import additive, recount
 from fleetpulse.plans.backfill.run import BackfillRun
+from fleetpulse.plans.fleet import sketches
 from fleetpulse.plans.fleet.counts import rebuild_stats
 from fleetpulse.plans.ingest.archive import UNEXPORTABLE, export_lines, merge_uploads
 from fleetpulse.plans.ingest.loading import LOADED_MESSAGE, load_whole_files
@@ -33,13 +36,16 @@ from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
 from fleetpulse.sources.archive import read_archive
 from fleetpulse.sources.uploads import UploadFolder
+from fleetpulse.streaming.device_status import StatusTable
 
 BACKFILL = CommandGroup("backfill", "Bring late messages into the statistics table.")
 STORE = CommandGroup("stats", "Build, read and maintain the statistics table.")
 FILES = CommandGroup("files", "Move messages between text files and tables.")
+DEVICES = CommandGroup("devices", "Keep and read the tables of who is, or was, on.")
 
 _BACKFILL_RUN = together(UPLOADS, STATS, RUN_ID, BAD_RECORDS, SETTINGS)
 _WORK_LIST = location("--work-list", "the table of findings")
+_SUMMARIES = location("--summaries", "the table of hourly device sketches")
 
 
 @BACKFILL.command("range", PERIOD, _BACKFILL_RUN)
@@ -151,6 +157,26 @@ def files_export(spark: SparkSession, args: Namespace) -> None:
     export_lines(read_archive(spark, args.messages), args.output, quarantine, args.run_id)
 
 
+@DEVICES.command("status", location("--table", "written by 'stream status'"), RESULT, SETTINGS)
+def devices_status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show whether each device is on, faulty or off."""
+    return StatusTable(spark, existing(spark, args.table)).statuses(args.settings)
+
+
+@DEVICES.command("summarise", PERIOD, ARCHIVE, _SUMMARIES, SETTINGS)
+def devices_summarise(spark: SparkSession, args: Namespace) -> None:
+    """Store a sketch of the devices that were on, for each hour that a period touches."""
+    archive = sent_during(read_archive(spark, args.archive), [args.period.widened_to(HOUR_MS)])
+    sketches.summarise_hours(archive, sketches.summary_table(spark, args.summaries), args.settings)
+
+
+@DEVICES.command("active", _SUMMARIES, RESULT)
+def devices_active(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate the active devices per hour, per trailing day and ever, from the sketches alone."""
+    summaries = sketches.summary_table(spark, existing(spark, args.summaries))
+    return sketches.roll_up_summaries(summaries.read()).orderBy("hour_start")
+
+
 def _backfill_run(spark: SparkSession, args: Namespace) -> BackfillRun:
     return BackfillRun(
         args.run_id,

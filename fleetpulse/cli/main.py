@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.cli.batch_jobs import BACKFILL, FILES, STORE
+from fleetpulse.cli.batch_jobs import BACKFILL, DEVICES, FILES, STORE
 from fleetpulse.cli.options import add_checked_values, option
 from fleetpulse.cli.query_jobs import QUERY
 from fleetpulse.cli.stream_jobs import STREAM
@@ -53,7 +53,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fleetpulse", description="Device-fleet statistics on Spark.")
     conf = option("--conf", "a Spark setting", type=setting, action="append", metavar="KEY=VALUE")
     groups = parser.add_subparsers(dest="group", required=True)
-    for group in (STREAM, BACKFILL, STORE, FILES, QUERY):
+    for group in (STREAM, BACKFILL, STORE, FILES, DEVICES, QUERY):
         group_parser = groups.add_parser(group.name, help=group.summary, description=group.summary)
         commands = group_parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
         for name, (job, options) in group.commands.items():

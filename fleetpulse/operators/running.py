@@ -85,8 +85,9 @@ def with_running_totals(
         combined.append(combine(F.col(before), F.col(own)).alias(name))
 
     carried = bucketed.groupBy(*keys, "bucket").agg(*from_earlier_buckets)
+    # An inner join would add a null filter to one side, which could then not share its shuffle.
     return (
         bucketed.select("*", *from_own_bucket)
-        .join(carried, [*keys, "bucket"])
+        .join(carried, [*keys, "bucket"], "left")
         .select(*rows.columns, *combined)
     )

@@ -6,25 +6,25 @@ last millisecond is at or below that watermark. Spark's own watermark moves once
 this one gives the same answer however the input is batched.
 """
 
-from collections.abc import Mapping, Sequence
-from math import gcd
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import ColumnOrName
 from fleetpulse.functions.numbers import floor_div
-from fleetpulse.functions.times import LONG_MAX, LONG_MIN, MINUTE_MS, shifted
-from fleetpulse.operators.running import max_of, min_of, with_running_totals
-from fleetpulse.runtime import broadcast_if_small, materialize
+from fleetpulse.functions.times import MINUTE_MS, SECOND_MS, shifted
+from fleetpulse.operators.running import earlier_rows, max_of, with_running_totals
+from fleetpulse.runtime import broadcast_if_small, fits_broadcast, materialize
 from fleetpulse.settings import Windows
 
-ARRIVAL_BUCKET_MS = 5 * MINUTE_MS
-TICKS_PER_BUCKET = 3600
+SLOTS_PER_BUCKET = 3600
 
 
-def first_open_window(windows: Windows) -> Column:
-    """The number of the earliest window that is still open at a row's ``watermark``."""
-    return windows.first(shifted("watermark", 1))
+def first_open_window(windows: Windows, watermark: ColumnOrName = "watermark") -> Column:
+    """The number of the earliest window that is still open at a watermark."""
+    return windows.first(shifted(watermark, 1))
 
 
 def missed_all_windows(windows: Windows) -> Column:
@@ -37,92 +37,98 @@ def missed_any_window(windows: Windows) -> Column:
     return windows.first("t") < first_open_window(windows)
 
 
-def arrival_clock(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``arrived_ms``: the ``clock`` before it, and ``latest_t`` among its own messages.
+@dataclass(frozen=True)
+class ArrivalClock:
+    """Works out the clock as a step function of arrival time, without sorting the messages.
 
-    Messages are first reduced to one row per arrival millisecond, so the running maximum works
-    on a table bounded by the length of the period, whatever the traffic.
+    Arrival time is cut into *slots*. A first pass finds the clock at the start of each slot. Only
+    messages ahead of that can move it, so a second pass orders those alone, slot by slot. The
+    table of steps grows with the length of the period and not with the traffic.
+
+    Attributes:
+        slot_ms: The length of a slot.
+        keys: Columns for whose every value a separate clock is kept.
     """
-    arrivals = messages.groupBy(*keys, "arrived_ms").agg(F.max("t").alias("latest_t"))
-    clocked = with_running_totals(
-        arrivals,
-        "arrived_ms",
-        ARRIVAL_BUCKET_MS,
-        {"clock": max_of("latest_t")},
-        keys=keys,
-        inclusive=False,
-    )
-    return clocked.withColumn("clock", F.greatest("clock", F.lit(0)))
 
+    slot_ms: int = SECOND_MS
+    keys: tuple[str, ...] = ()
 
-def with_missed_windows(
-    spans: DataFrame, messages: DataFrame, windows: Windows, bounds_ms: Mapping[str, int]
-) -> DataFrame:
-    """Add, for each named lateness bound, how many of its windows a row of ``spans`` misses.
+    def slot(self) -> Column:
+        """The slot in which a row arrived."""
+        return floor_div("arrived_ms", self.slot_ms).alias("slot")
 
-    A window closes with the first arrival whose event time is far enough past its end. That
-    deadline depends only on the window, so rows look it up in a table with one row per slide of
-    history instead of being sorted by arrival. The missed windows are always a row's earliest.
+    def slots(self, messages: DataFrame) -> DataFrame:
+        """Per ``slot``: the ``start_clock``, and its own ``latest_t`` and ``last_arrival_ms``."""
+        own = messages.groupBy(*self.keys, self.slot()).agg(
+            F.max("t").alias("latest_t"), F.max("arrived_ms").alias("last_arrival_ms")
+        )
+        earlier = {"start_clock": max_of("latest_t")}
+        started = with_running_totals(
+            own, "slot", SLOTS_PER_BUCKET, earlier, keys=self.keys, inclusive=False
+        )
+        return started.withColumn("start_clock", F.greatest("start_clock", F.lit(0)))
+
+    def steps(self, messages: DataFrame, slots: DataFrame, few_slots: bool) -> DataFrame:
+        """The ``clock`` that holds from millisecond ``first_ms`` to ``last_ms`` of each ``slot``.
+
+        With ``few_slots`` the slots are broadcast. Otherwise the messages are first reduced to one
+        row per arrival millisecond, which bounds what a slot brings into the shuffle.
+        """
+        slot_key, t, start_clock = [*self.keys, "slot"], F.col("t"), F.col("start_clock")
+        if few_slots:
+            slots = F.broadcast(slots)
+        else:
+            messages = messages.groupBy(*self.keys, "arrived_ms").agg(F.max(t).alias("t"))
+        last_ms = F.when(t > start_clock, self._ms_in_slot()).otherwise(self.slot_ms - 1)
+        earlier = earlier_rows(Window.partitionBy(*slot_key).orderBy("last_ms"))
+        return (
+            messages.select("*", self.slot())
+            .join(slots, slot_key)
+            .groupBy(*slot_key, start_clock, last_ms.alias("last_ms"))
+            .agg(F.max(t).alias("t"))
+            .withColumns(
+                {
+                    "clock": F.greatest(start_clock, F.max(t).over(earlier)),
+                    "first_ms": F.zeroifnull(F.max("last_ms").over(earlier) + 1),
+                }
+            )
+            .groupBy(*slot_key, "clock")
+            .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+        )
 
-    Args:
-        spans: Heartbeats with ``arrived_ms``, ``first_window`` and ``last_window``.
-        messages: All messages that move the clock, those heartbeats included.
-        windows: The windows that the spans refer to.
-        bounds_ms: The name of the column to add for each lateness bound.
-    """
-    # Per bound: how far past the start of a row's last window the clock must get to close that
-    # window, the one before it, and so on.
-    reaches = {
-        name: [windows.size_ms + bound - back * windows.slide_ms for back in range(windows.overlap)]
-        for name, bound in bounds_ms.items()
-    }
-    deadlines = _deadlines(messages, windows, sorted(set().union(*reaches.values())))
-    arrived_ms, earlier_windows = F.col("arrived_ms"), F.col("last_window") - F.col("first_window")
-
-    def missed(own_reaches: Sequence[int]) -> Column:
-        return sum(
-            ((earlier_windows >= back) & (arrived_ms > F.col(f"deadline_{reach}"))).cast("int")
-            for back, reach in enumerate(own_reaches)
+    def stored_steps(self, messages: DataFrame) -> DataFrame:
+        """Run both passes over a table of messages, and keep the :meth:`steps`."""
+        slots = materialize(self.slots(messages).select(*self.keys, "slot", "start_clock"))
+        return materialize(self.steps(messages, slots, fits_broadcast(slots)))
+
+    def with_clock(self, rows: DataFrame, steps: DataFrame) -> DataFrame:
+        """Add the ``clock`` to some of the messages from which the steps were derived."""
+        return (
+            rows.select("*", self.slot())
+            .join(steps, [*self.keys, "slot"])
+            .where(self._ms_in_slot().between(F.col("first_ms"), F.col("last_ms")))
+            .drop("slot", "first_ms", "last_ms")
         )
 
-    return spans.join(deadlines, "last_window").select(
-        *spans.columns, *(missed(own).alias(name) for name, own in reaches.items())
-    )
+    def _ms_in_slot(self) -> Column:
+        return F.pmod("arrived_ms", F.lit(self.slot_ms))
 
 
-def _deadlines(messages: DataFrame, windows: Windows, reaches: Sequence[int]) -> DataFrame:
-    """Per ``last_window`` and reach, the first arrival with ``t + 1 >= window start + reach``.
+def with_coarse_clock(
+    rows: DataFrame, messages: DataFrame, windows: Windows, bounds_ms: Iterable[int]
+) -> DataFrame:
+    """Add a ``clock`` that closes the same windows as the true one under each lateness bound.
 
-    All those thresholds are multiples of one tick, so messages are reduced to the first arrival
-    per tick, and a deadline is the minimum over its own and all later ticks.
+    Event times are taken back to the last moment at which some window closes. That leaves a few
+    steps per slide, so that even months of them can be broadcast. ``rows`` are among ``messages``.
     """
-    tick_ms = gcd(windows.slide_ms, *reaches)
-    ticks = materialize(
-        messages.groupBy(
-            floor_div(shifted("t", 1), tick_ms).alias("tick"),
-            windows.last("t").alias("last_window"),
-        ).agg(F.min("arrived_ms").alias("arrived_ms"))
-    )
-    window_tick = F.try_multiply("last_window", F.lit(windows.slide_ms // tick_ms))
-    threshold = F.try_add(window_tick, floor_div("reach", tick_ms))
-    questions = (
-        ticks.select("last_window")
-        .distinct()
-        .withColumn("reach", F.explode(F.lit(list(reaches))))
-        .withColumn("tick", F.coalesce(threshold, F.lit(LONG_MAX)))
-    )
-    answered = with_running_totals(
-        ticks.unionByName(questions, allowMissingColumns=True),
-        "tick",
-        TICKS_PER_BUCKET,
-        {"first_arrival": min_of("arrived_ms")},
-        descending=True,
-    )
-    # The clock starts at 0, so a threshold at or below that has passed before any arrival.
-    passed_at_start = F.when(F.col("tick") <= 1 // tick_ms, LONG_MIN)
-    deadline = F.coalesce(passed_at_start, "first_arrival", F.lit(LONG_MAX))
-    reach = F.col("reach")
-    deadlines = answered.groupBy("last_window").agg(
-        *(F.max(F.when(reach == r, deadline)).alias(f"deadline_{r}") for r in reaches)
+    clock, t = ArrivalClock(slot_ms=5 * MINUTE_MS), F.greatest("t", F.lit(0))
+    phases = sorted({(windows.size_ms - 1 + bound) % windows.slide_ms for bound in bounds_ms})
+    closing_t = F.greatest(F.lit(0), *(t - F.pmod(t - at, F.lit(windows.slide_ms)) for at in phases))
+    first_and_last = materialize(
+        messages.groupBy(closing_t.alias("t"), clock.slot())
+        .agg(F.array(F.min("arrived_ms"), F.max("arrived_ms")).alias("arrivals"))
+        .select("t", F.explode("arrivals").alias("arrived_ms"))
     )
-    return broadcast_if_small(materialize(deadlines))
+    steps = clock.steps(first_and_last, clock.slots(first_and_last), few_slots=False)
+    return clock.with_clock(rows, broadcast_if_small(materialize(steps)))

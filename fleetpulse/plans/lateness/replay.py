@@ -8,33 +8,38 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numbers import floor_div
 from fleetpulse.operators import presence
 from fleetpulse.operators.messages import attributable, heartbeats
-from fleetpulse.operators.watermark import arrival_clock, with_missed_windows
+from fleetpulse.operators.watermark import ArrivalClock, first_open_window, with_coarse_clock
+from fleetpulse.runtime import fits_broadcast
 from fleetpulse.settings import DEFAULTS, Settings
 
 
 def late_heartbeats(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The heartbeats that missed a window, ``late`` if they missed all, with their watermark."""
+    """The heartbeats that missed a window, ``late`` if they missed all, with their watermark.
+
+    If the exact clock has too many steps to broadcast, the coarse one first picks out those
+    heartbeats, so that only they are shuffled.
+    """
+    clock, windows = ArrivalClock(), settings.windows
+    steps = clock.stored_steps(attributable(messages))
+    if fits_broadcast(steps):
+        clocked = clock.with_clock(_spans(messages, settings), F.broadcast(steps))
+    else:
+        judged = _judged(messages, settings, {"first_open": settings.lateness_ms})
+        clocked = clock.with_clock(judged.where("first_window < first_open"), steps)
     return (
-        _judged(messages, settings, {"windows_missed": settings.lateness_ms})
-        .where("windows_missed > 0")
-        .join(arrival_clock(attributable(messages)), "arrived_ms")
-        .select(
-            "dev_id",
-            "s_id",
-            "v",
-            "t",
-            "arrived_ms",
-            (F.col("clock") - settings.lateness_ms).alias("watermark"),
-            "windows_missed",
-            _missed_all("windows_missed").alias("late"),
-        )
+        clocked.withColumn("watermark", F.col("clock") - settings.lateness_ms)
+        .withColumn("first_open", first_open_window(windows))
+        .where("first_window < first_open")
+        .withColumn("windows_missed", F.size(_missed_windows()))
+        .withColumn("late", F.col("last_window") < F.col("first_open"))
+        .select("dev_id", "s_id", "v", "t", "arrived_ms", "watermark", "windows_missed", "late")
     )
 
 
 def loss_per_window(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each window's complete counts beside those of the heartbeats that came in time for it."""
-    judged = _judged(messages, settings, {"missed": settings.lateness_ms})
-    bits, failed, on_time = F.col("bits"), F.col("failed"), _bits_on_time("missed")
+    judged = _judged(messages, settings, {"first_open": settings.lateness_ms})
+    bits, failed, on_time = F.col("bits"), F.col("failed"), _bits_on_time("first_open")
     counted = {
         "open_count": bits,
         "fail_count": F.when(failed, bits),
@@ -43,11 +48,9 @@ def loss_per_window(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
     }
     masks = presence.merge_masks(presence.in_blocks(judged), counted)
     counts = presence.count_per_window(masks, {name: name for name in counted})
-
-    missed_windows = F.sequence("first_window", F.col("first_window") + F.col("missed") - 1)
     misses = (
-        judged.where("missed > 0")
-        .select(F.explode(missed_windows).alias("window_no"))
+        judged.where("first_window < first_open")
+        .select(F.explode(_missed_windows()).alias("window_no"))
         .groupBy("window_no")
         .agg(F.count("*").alias("missed_heartbeats"))
     )
@@ -65,25 +68,27 @@ def compare_bounds(
 
     All bounds are judged side by side as columns, so one pass serves them all.
     """
-    bounds = {f"missed_{bound}": bound for bound in bounds_ms}
+    bounds = {f"first_open_{bound}": bound for bound in bounds_ms}
+    first, last = F.col("first_window"), F.col("last_window")
     # A heartbeat whose windows lie in two blocks is counted in the later one.
-    counts_here = F.col("block") == floor_div("last_window", presence.BLOCK_WINDOWS)
+    counts_here = F.col("block") == floor_div(last, presence.BLOCK_WINDOWS)
     per_block = [F.bit_or("bits").alias("open"), F.count_if(counts_here).alias("heartbeats")]
     per_bound = []
-    for missed, bound in bounds.items():
-        some, every, kept = f"{missed}_some", f"{missed}_all", f"{missed}_kept"
+    for name, bound in bounds.items():
+        partly, fully, kept = f"partly_{bound}", f"fully_{bound}", f"kept_{bound}"
+        first_open = F.col(name)
         per_block += [
-            F.count_if(counts_here & (F.col(missed) > 0)).alias(some),
-            F.count_if(counts_here & _missed_all(missed)).alias(every),
-            F.bit_or(_bits_on_time(missed)).alias(kept),
+            F.count_if(counts_here & (first < first_open) & (first_open <= last)).alias(partly),
+            F.count_if(counts_here & (last < first_open)).alias(fully),
+            F.bit_or(_bits_on_time(name)).alias(kept),
         ]
         summands = {
-            "heartbeats": F.col("heartbeats"),
-            "partly_late": F.col(some) - F.col(every),
-            "fully_late": F.col(every),
+            "heartbeats": "heartbeats",
+            "partly_late": partly,
+            "fully_late": fully,
             "lost_device_windows": F.bit_count(presence.without("open", kept)),
         }
-        totals = (F.zeroifnull(F.sum(summand)).alias(name) for name, summand in summands.items())
+        totals = (F.zeroifnull(F.sum(summand)).alias(total) for total, summand in summands.items())
         per_bound.append(F.struct(F.lit(bound).cast("bigint").alias("bound_ms"), *totals))
     return (
         presence.in_blocks(_judged(messages, settings, bounds))
@@ -94,14 +99,24 @@ def compare_bounds(
     )
 
 
+def _spans(messages: DataFrame, settings: Settings) -> DataFrame:
+    return presence.window_spans(heartbeats(messages, settings), settings.windows)
+
+
 def _judged(messages: DataFrame, settings: Settings, bounds_ms: Mapping[str, int]) -> DataFrame:
-    spans = presence.window_spans(heartbeats(messages, settings), settings.windows)
-    return with_missed_windows(spans, attributable(messages), settings.windows, bounds_ms)
+    """The heartbeats with, for each named bound, the first window still open at their arrival."""
+    windows, clock = settings.windows, F.col("clock")
+    clocked = with_coarse_clock(
+        _spans(messages, settings), attributable(messages), windows, bounds_ms.values()
+    )
+    first_open = {name: first_open_window(windows, clock - ms) for name, ms in bounds_ms.items()}
+    return clocked.withColumns(first_open).drop("clock")
 
 
-def _missed_all(missed: str) -> Column:
-    return F.col("first_window") + F.col(missed) > F.col("last_window")
+def _missed_windows() -> Column:
+    """The numbers of the windows missed by a heartbeat that missed some."""
+    return F.sequence("first_window", F.least("last_window", F.col("first_open") - 1))
 
 
-def _bits_on_time(missed: str) -> Column:
-    return F.col("bits").bitwiseAND(presence.bits_from(F.col("first_window") + F.col(missed)))
+def _bits_on_time(first_open: str) -> Column:
+    return F.col("bits").bitwiseAND(presence.bits_from(first_open))

@@ -1,14 +1,14 @@
 """The watermark of a recorded topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import LONG_MAX, MINUTE_MS, WEEK_MS, difference, floor_to, shifted
 from fleetpulse.operators.decode import decode_json
 from fleetpulse.operators.messages import is_heartbeat
 from fleetpulse.operators.running import max_of, min_of, with_running_totals
-from fleetpulse.operators.watermark import ARRIVAL_BUCKET_MS, arrival_clock, missed_all_windows
-from fleetpulse.runtime import materialize, materialize_as_table
+from fleetpulse.operators.watermark import SLOTS_PER_BUCKET, ArrivalClock, missed_all_windows
+from fleetpulse.runtime import broadcast_if_small, materialize, materialize_as_table
 from fleetpulse.settings import DEFAULTS, Settings
 
 
@@ -16,33 +16,44 @@ def late_by_slowest_partition(records: DataFrame, settings: Settings = DEFAULTS)
     """The heartbeats that miss all windows if the slowest partition's clock sets the watermark."""
     columns = ("topic_partition", "msg_offset", "dev_id", "t")
     decoded = materialize_as_table(decode_json(records).select(*columns, "metric", "arrived_ms"))
-    return (
-        decoded.where(is_heartbeat(settings))
-        .join(_slowest_clock(decoded), "arrived_ms")
-        .select(*columns, (F.col("slowest") - settings.lateness_ms).alias("watermark"))
-        .where(missed_all_windows(settings.windows))
-    )
+    steps = broadcast_if_small(materialize(_slowest_steps(decoded)))
+    clocked = ArrivalClock().with_clock(decoded.where(is_heartbeat(settings)), steps)
+    watermark = (F.col("clock") - settings.lateness_ms).alias("watermark")
+    return clocked.select(*columns, watermark).where(missed_all_windows(settings.windows))
 
 
-def _slowest_clock(decoded: DataFrame) -> DataFrame:
-    """Per ``arrived_ms``, the ``slowest`` of the partitions' clocks.
+def _slowest_steps(decoded: DataFrame) -> DataFrame:
+    """The steps of the least of the partitions' clocks.
 
     A partition's clock stands still until its next record, and never falls afterwards. So the
-    slowest clock now is the least clock that any record from now on finds in its own partition,
-    and no arrival needs to be paired with every partition. A closing record per partition carries
-    the clocks of those that have fallen silent.
+    slowest clock now is the least one among all steps that end now or later, and no arrival needs
+    to be paired with every partition. A closing record per partition carries the clocks of those
+    that have fallen silent.
     """
     closing = decoded.select("topic_partition", F.lit(LONG_MAX).alias("arrived_ms")).distinct()
-    own_clocks = arrival_clock(
-        decoded.unionByName(closing, allowMissingColumns=True), keys=["topic_partition"]
+    own_steps = ArrivalClock(keys=("topic_partition",)).stored_steps(
+        decoded.unionByName(closing, allowMissingColumns=True)
     )
-    return with_running_totals(
-        own_clocks.groupBy("arrived_ms").agg(F.min("clock").alias("clock")),
-        "arrived_ms",
-        ARRIVAL_BUCKET_MS,
-        {"slowest": min_of("clock")},
+    later_slots = with_running_totals(
+        own_steps.groupBy("slot").agg(F.min("clock").alias("least")),
+        "slot",
+        SLOTS_PER_BUCKET,
+        {"least_later": min_of("least")},
+        inclusive=False,
         descending=True,
     )
+    backwards = Window.partitionBy("slot").orderBy(F.desc("last_ms"))
+    return (
+        own_steps.join(later_slots, "slot")
+        .select(
+            "slot",
+            F.least(F.min("clock").over(backwards), "least_later").alias("clock"),
+            F.zeroifnull(F.lead("last_ms").over(backwards) + 1).alias("first_ms"),
+            "last_ms",
+        )
+        .groupBy("slot", "clock")
+        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    )
 
 
 def progress_per_minute(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

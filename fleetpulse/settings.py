@@ -29,6 +29,10 @@ class TimeRange:
         """Read two ``yyyy-MM-dd HH:mm:ss`` texts; anything else raises ``ValueError``."""
         return cls(parse_clock_text(start, zone), parse_clock_text(end, zone))
 
+    def widened_to(self, step_ms: int) -> TimeRange:
+        """The shortest range around this one that starts and ends on multiples of a step."""
+        return TimeRange(self.start_ms // step_ms * step_ms, -(-self.end_ms // step_ms) * step_ms)
+
     def holds(self, time: ColumnOrName) -> Column:
         """Whether a time lies in the range."""
         return as_column(time).between(self.start_ms, self.end_ms - 1)

@@ -5,15 +5,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import files
 from fleetpulse.functions.times import LONG_MIN
-from fleetpulse.operators.watermark import arrival_clock
-from fleetpulse.runtime import broadcast_if_small, cached, total_bytes
+from fleetpulse.operators.watermark import ArrivalClock
+from fleetpulse.runtime import broadcast_if_small, cached, fits_broadcast, total_bytes
 from fleetpulse.streaming.batches import Batch, StreamRun
 
+_ARRIVALS = ArrivalClock()
+
 
 @dataclass(frozen=True)
 class Clock:
@@ -43,9 +45,12 @@ class Advance:
 
     def with_watermark(self, messages: DataFrame, lateness_ms: int) -> DataFrame:
         """Add to messages of this batch the ``watermark`` that each one met."""
-        watermark = (F.col("clock") - lateness_ms).alias("watermark")
-        watermarks = self.steps.select("arrived_ms", watermark)
-        return _not_before(self.before, messages).join(watermarks, "arrived_ms")
+        before = self.before
+        is_new_instant = F.col("arrived_ms") > before.last_arrival_ms
+        inherited = F.when(is_new_instant, before.latest_t).otherwise(before.settled_t)
+        clocked = _ARRIVALS.with_clock(_not_before(before, messages), self.steps)
+        watermark = F.greatest("clock", inherited) - lateness_ms
+        return clocked.withColumn("watermark", watermark).drop("clock")
 
 
 @contextmanager
@@ -56,19 +61,20 @@ def advancing_clock(messages: DataFrame, run: StreamRun, batch: Batch) -> Iterat
     if before.batch_number != batch.number - 1:
         raise RuntimeError(f"{run.checkpoint} has no clock for batch {batch.number - 1}")
 
-    is_new_instant = F.col("arrived_ms") > before.last_arrival_ms
-    inherited = F.when(is_new_instant, before.latest_t).otherwise(before.settled_t)
-    own_steps = arrival_clock(_not_before(before, messages))
-    with cached(own_steps.withColumn("clock", F.greatest("clock", inherited))) as steps:
-        size_bytes, last_arrival_ms, latest_t, settled_t = steps.select(
-            total_bytes(steps),
-            F.greatest(F.max("arrived_ms"), F.lit(before.last_arrival_ms)),
+    messages = _not_before(before, messages)
+    with cached(_ARRIVALS.slots(messages)) as slots:
+        slot_bytes, last_arrival_ms, latest_t = slots.select(
+            total_bytes(slots),
+            F.greatest(F.max("last_arrival_ms"), F.lit(before.last_arrival_ms)),
             F.greatest(F.max("latest_t"), F.lit(before.latest_t)),
-            F.greatest(F.max("clock"), F.lit(before.settled_t)),
         ).first()
-        settled_t = latest_t if run.whole_instants else settled_t
-        after = Clock(batch.number, last_arrival_ms, latest_t, settled_t)
-        yield Advance(before, after, broadcast_if_small(steps, size_bytes))
+        with cached(_ARRIVALS.steps(messages, slots, fits_broadcast(slots, slot_bytes))) as steps:
+            step_bytes, settled_t = steps.select(
+                total_bytes(steps), _clock_at(last_arrival_ms, before)
+            ).first()
+            settled_t = latest_t if run.whole_instants else settled_t
+            after = Clock(batch.number, last_arrival_ms, latest_t, settled_t)
+            yield Advance(before, after, broadcast_if_small(steps, step_bytes))
     files.write_note(spark, _clock_path(run, batch.number), json.dumps(asdict(after)))
 
 
@@ -77,6 +83,14 @@ def last_two_clocks(spark: SparkSession, run: StreamRun) -> list[Clock]:
     return sorted((_saved_clock(spark, run, turn) for turn in (0, 1)), key=lambda c: c.batch_number)
 
 
+def _clock_at(arrived_ms: int, before: Clock) -> Column:
+    """The aggregate over a batch's steps that gives the clock at one of its arrivals."""
+    slot, ms = divmod(arrived_ms, _ARRIVALS.slot_ms)
+    has_begun = (F.col("slot") < slot) | ((F.col("slot") == slot) & (F.col("first_ms") <= ms))
+    inherited = before.latest_t if arrived_ms > before.last_arrival_ms else before.settled_t
+    return F.greatest(F.max(F.when(has_begun, F.col("clock"))), F.lit(inherited))
+
+
 def _not_before(clock: Clock, messages: DataFrame) -> DataFrame:
     """Treat a record that its source delivered out of turn as having arrived with the latest."""
     return messages.withColumn("arrived_ms", F.greatest("arrived_ms", F.lit(clock.last_arrival_ms)))

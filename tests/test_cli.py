@@ -97,7 +97,6 @@ def test_the_late_table_comes_back_as_files_or_by_a_repair(fleetpulse, counts_at
         ("archive --archive @out --quarantine @bad", 4),
         ("dedup --output @out --quarantine @bad", 4),
         ("running-counts --output @out --quarantine @bad", 9),
-        ("status --output @out", 2),
         ("offline-alerts --output @out --quarantine @bad", 1),
         ("fault-readings --output @out --quarantine @bad", 1),
         ("watermarked-readings --output @out", 1),
@@ -108,6 +107,20 @@ def test_the_other_topic_jobs(spark, fleetpulse, tmp_path, command, rows):
     assert spark.read.parquet(str(tmp_path / "out")).count() == rows
 
 
+@pytest.mark.usefixtures("topic")
+def test_who_is_on_and_who_was(fleetpulse, tmp_path, capsys):
+    fleetpulse(f"stream status --output @status {TOPIC}")
+    fleetpulse("devices status --table @status")
+    assert f"dev_id=a last_t={T0} last_failed=True" in capsys.readouterr().out
+
+    beats = [message("a", T0), message("b", T0 + 59 * M), message("c", T0 + 60 * M)]
+    write_rows(tmp_path / "archive", schemas.ARCHIVED_MESSAGE, beats)
+    fleetpulse(f"devices summarise {RANGE} --archive @archive --summaries @summaries")
+    fleetpulse("devices active --summaries @summaries")
+    (hour,) = capsys.readouterr().out.splitlines()
+    assert hour.startswith(f"hour_start={T0} heartbeats=2 hour_devices=2")
+
+
 def test_upkeep_of_a_table_loaded_from_a_snapshot(fleetpulse, counts_at_t0, tmp_path, capsys):
     write_rows(tmp_path / "snapshot", schemas.STATS, [stats_row(T0, 9, 0)])
     cut_rates = (1, T0, T0 + 3 * M, 8, 2, 2000, 0.0, 0.0)

@@ -1,23 +1,40 @@
 """Every query with an exact result returns what its plain SQL definition says."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetpulse.catalog import QUERIES
 from fleetpulse.definitions import definition_of
-from fleetpulse.runtime import concurrently
 from tests.support.compare import assert_as_defined
 
 DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
+FLEETS = ["odd_fleet", "small_fleet", "no_fleet"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, name, odd_fleet, small_fleet, no_fleet):
-    def check(data_dir):
-        assert_as_defined(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome of each selected comparison. Such small jobs run far sooner side by side."""
+
+    def compare(query, data_dir):
+        assert_as_defined(query(spark, data_dir), query, data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["fleet"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_definition
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, fleet): pool.submit(compare, QUERIES[name], request.getfixturevalue(fleet))
+            for name, fleet in selected
+        }
 
-    concurrently(spark, *(partial(check, data) for data in (odd_fleet, small_fleet, no_fleet)))
+
+@pytest.mark.parametrize("fleet", FLEETS)
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(comparisons, name, fleet):
+    comparisons[name, fleet].result()
 
 
 def test_only_estimates_models_and_batch_dependent_results_lack_a_definition():

@@ -18,13 +18,14 @@ from fleetpulse.operators.range_join import interval_join, range_join
 from fleetpulse.operators.running import max_of, sum_of, with_running_totals
 from fleetpulse.operators.runs import find_runs, merge_runs
 from fleetpulse.operators.statistics import recount
-from fleetpulse.operators.watermark import with_missed_windows
+from fleetpulse.operators.watermark import ArrivalClock, first_open_window, with_coarse_clock
 from fleetpulse.plans.fleet.counts import multi_window_stats
 from fleetpulse.settings import Settings, Windows
 from tests.support.compare import assert_rows
 from tests.support.rows import archive, frame, message
 
 HEARTBEAT = "dev_id string, t bigint, failed boolean"
+ARRIVAL = "arrived_ms bigint, t bigint"
 SHAPES = [Windows(30, 10), Windows(10, 10), Windows(25, 10), Windows(700, 5)]
 
 
@@ -232,20 +233,28 @@ def test_components_follow_long_chains(spark, random):
     )
 
 
+def clocked_by_hand(random, pace):
+    """Rows of arrival, event time and clock, with ties and a slot that only moves the clock."""
+    moments = [random.randrange(-60, 200) for _ in range(200)]
+    rows = [(at * pace, at - random.randrange(-8, 50)) for at in moments]
+    rows += [(LONG_MIN, -5), (LONG_MAX - 1, 500), (LONG_MAX, 600)]
+    return [(at, t, max([0, *(other for before, other in rows if before < at)])) for at, t in rows]
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("slot_ms", [1, 7])
+def test_the_clock_is_the_greatest_time_that_arrived_earlier(spark, random, slot_ms):
+    rows = clocked_by_hand(random, pace=1)
+    messages, clock = frame(spark, ARRIVAL, [row[:2] for row in rows]), ArrivalClock(slot_ms)
+    assert_rows(clock.with_clock(messages, clock.stored_steps(messages)), rows)
+
+
 @pytest.mark.parametrize("windows", [Windows(30, 10), Windows(25, 10)])
-def test_missed_windows_follow_the_watermark_at_each_arrival(spark, random, windows):
-    arrivals = [random.randrange(-60, 200) for _ in range(200)]
-    rows = [(arrived, arrived - random.randrange(-8, 50)) for arrived in arrivals]
-    bounds = {"strict": 0, "lenient": 7}
-
-    def missed(arrived, t, bound):
-        watermark = max([0, *(other for before, other in rows if before < arrived)]) - bound
-        last_ms = (n * windows.slide_ms + windows.size_ms - 1 for n in windows_of(t, windows))
-        return sum(last <= watermark for last in last_ms)
-
-    messages = frame(spark, "arrived_ms bigint, t bigint", rows)
-    spans = presence.window_spans(messages, windows)
+def test_the_coarse_clock_closes_the_same_windows(spark, random, windows):
+    rows, bounds = clocked_by_hand(random, pace=20_000), (0, 7)
+    messages = frame(spark, ARRIVAL, [row[:2] for row in rows])
+    first_open = (first_open_window(windows, F.col("clock") - bound) for bound in bounds)
     assert_rows(
-        with_missed_windows(spans, messages, windows, bounds).select("arrived_ms", "t", *bounds),
-        [(*row, *(missed(*row, bound) for bound in bounds.values())) for row in rows],
+        with_coarse_clock(messages, messages, windows, bounds).select("arrived_ms", *first_open),
+        [(at, *(windows_of(clock - b + 1, windows)[0] for b in bounds)) for at, _, clock in rows],
     )
