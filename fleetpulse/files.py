@@ -31,12 +31,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a short text file; empty if there is none."""
     system, location = _locate(spark, path)

@@ -124,7 +124,8 @@ def with_coarse_clock(
     """
     clock, t = ArrivalClock(slot_ms=5 * MINUTE_MS), F.greatest("t", F.lit(0))
     phases = sorted({(windows.size_ms - 1 + bound) % windows.slide_ms for bound in bounds_ms})
-    closing_t = F.greatest(F.lit(0), *(t - F.pmod(t - at, F.lit(windows.slide_ms)) for at in phases))
+    closings = (t - F.pmod(t - phase, F.lit(windows.slide_ms)) for phase in phases)
+    closing_t = F.greatest(F.lit(0), *closings)
     first_and_last = materialize(
         messages.groupBy(closing_t.alias("t"), clock.slot())
         .agg(F.array(F.min("arrived_ms"), F.max("arrived_ms")).alias("arrivals"))

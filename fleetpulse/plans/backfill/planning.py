@@ -40,7 +40,7 @@ def plan_ranges(late: DataFrame, stored: DataFrame, settings: Settings = DEFAULT
     )
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame) -> DataFrame:
     """Each typed range as ``start_ms`` and ``end_ms``, with a ``status`` that is ``ok`` or not."""
     start, end = clock_text_to_ms("start_text"), clock_text_to_ms("end_text")
     status = F.when(start < end, "ok").when(end <= start, "empty_range").otherwise("bad_argument")
@@ -50,13 +50,13 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame, stored: DataFrame, late: DataFrame) -> DataFrame:
-    """Judge typed range arguments, and count the stored windows and late messages in good ones.
+    """Check typed range arguments, and count the stored windows and late messages in good ones.
 
     A count is the difference of two running totals, so overlapping requests add no work.
     """
-    judged = judge_requests(requests)
+    parsed = parse_requests(requests)
     bounds = (
-        judged.where("status = 'ok'")
+        parsed.where("status = 'ok'")
         .unpivot("request_id", ["start_ms", "end_ms"], "bound", "bound_ms")
         .select(
             "request_id",
@@ -80,7 +80,7 @@ def check_requests(requests: DataFrame, stored: DataFrame, late: DataFrame) -> D
         F.sum(F.col("sign") * F.col("windows_so_far")).alias("stored_windows"),
         F.sum(F.col("sign") * F.col("lines_so_far")).alias("late_messages"),
     )
-    return judged.join(sizes, "request_id", "left")
+    return parsed.join(sizes, "request_id", "left")
 
 
 def overcount_audit(

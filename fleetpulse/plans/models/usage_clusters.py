@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import floor_div
@@ -48,8 +48,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float =
     most ``tolerance`` of the devices would still change their cluster.
     """
     profiles = materialize(profiles)
-    busiest_part = F.array_position("profile", F.array_max("profile")) - 1
-    assigned = profiles.withColumn("cluster", F.least(busiest_part, F.lit(clusters - 1)).cast("int"))
+    busiest_part = F.array_position("profile", F.array_max("profile")).cast("int") - 1
+    assigned = profiles.withColumn("cluster", F.least(busiest_part, F.lit(clusters - 1)))
     centres, _ = _means(assigned.withColumn("previous", F.col("cluster")))
     for _ in range(MAX_PASSES if centres else 0):
         candidates = _with_empty_cluster_seeded(profiles, centres, clusters)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -65,8 +66,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost cache blocks are recomputed from the source."""
-    rows.persist()
+    """Cache rows for the length of a block. Lost cache blocks are recomputed from the source.
+
+    Spark does not merge the small shuffle partitions of what it caches, so that is done here.
+    """
+    rows = rows.coalesce(cores(rows.sparkSession)).persist()
     try:
         yield rows
     finally:
@@ -101,8 +105,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to plan for. A cluster that grows on demand may have few cores so far."""
+    present = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(present, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+    return present
 
 
 def spread_for_parsing(rows: DataFrame, path: str, *keys: str) -> DataFrame:

@@ -126,15 +126,15 @@ class KeyedTable:
             return
         require_partitioned(self.spark, self.path)
         self._finish_staged_change()
-        with cached(rows):
-            touched = self.partition.sizes(rows)
+        with cached(rows) as changes:
+            touched = self.partition.sizes(changes)
             folders = self.partition.folders(self.spark, self.path, touched)
             if folders:
                 stored = _read_folders(self.spark, self.path, folders, self._stored_layout)
-                kept = stored.join(rows, self.key, "left_anti").drop(self.partition.name)
-                self._stage_and_replace(self.partition.gather(rows.unionByName(kept)))
+                kept = stored.join(changes, self.key, "left_anti").drop(self.partition.name)
+                self._stage_and_replace(self.partition.gather(changes.unionByName(kept)))
             elif touched:
-                self._put_in_place(self.partition.gather(rows))
+                self._put_in_place(self.partition.gather(changes))
 
     def meta_path(self, *names: str) -> str:
         """A path in the table's folder that Parquet readers pass over."""

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from fleetpulse.operators.numbering import part_offsets, with_numbers
 from fleetpulse.runtime import materialize, materialize_as_table
 
+BUNDLE_LINES = 1_000_000
+
 
 @dataclass(frozen=True)
 class UploadFolder:
@@ -68,10 +70,11 @@ class UploadBundles(UploadFolder):
 
     line_end: str = "\x1e\n"
 
-    def add(self, lines: DataFrame) -> None:
+    def add(self, lines: DataFrame, lines_per_file: int = BUNDLE_LINES) -> None:
         """Write rows of ``file_name``, ``line_no`` and ``line`` into the folder."""
-        text = F.concat_ws("\t", F.url_encode("file_name"), "line_no", "line")
-        lines.select(text).write.mode("append").text(self.path, lineSep=self.line_end)
+        text = lines.select(F.concat_ws("\t", F.url_encode("file_name"), "line_no", "line"))
+        writer = text.write.mode("append").option("maxRecordsPerFile", lines_per_file)
+        writer.text(self.path, lineSep=self.line_end)
 
     def numbered_lines(self) -> DataFrame:
         """Every ``line`` with its ``file_name`` and ``line_no``."""
@@ -85,8 +88,8 @@ class UploadBundles(UploadFolder):
         )
 
 
-def bundled(lines: DataFrame, path: str) -> UploadBundles:
+def bundled(lines: DataFrame, path: str, lines_per_file: int = BUNDLE_LINES) -> UploadBundles:
     """Recorded lines, written out as text files again."""
     bundles = UploadBundles(lines.sparkSession, path)
-    bundles.add(lines)
+    bundles.add(lines, lines_per_file)
     return bundles

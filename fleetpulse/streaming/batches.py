@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import files, schemas
+from fleetpulse.runtime import SHUFFLE_PARTITIONS_SETTING
 from fleetpulse.sinks.parquet import replace_partitions
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -74,13 +73,13 @@ def start_stateful_batches(
 ) -> StreamingQuery:
     """Like :func:`start_batches`, for a stream that aggregates or joins in Spark's state stores."""
     conf = stream.sparkSession.conf
-    usual = conf.get(_SHUFFLE_PARTITIONS)
+    usual = conf.get(SHUFFLE_PARTITIONS_SETTING)
     # A query copies the session's settings when it starts.
-    conf.set(_SHUFFLE_PARTITIONS, run.state_partitions or usual)
+    conf.set(SHUFFLE_PARTITIONS_SETTING, run.state_partitions or usual)
     try:
         return start_batches(stream, run, handle, output_mode)
     finally:
-        conf.set(_SHUFFLE_PARTITIONS, usual)
+        conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
 
 
 @dataclass(frozen=True)

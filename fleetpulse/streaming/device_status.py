@@ -70,8 +70,8 @@ def start_device_status(
         )
     )
 
-    def handle(changed: DataFrame, _: Batch) -> None:
-        with cached(changed):
+    def handle(updates: DataFrame, _: Batch) -> None:
+        with cached(updates) as changed:
             arrived_ms = changed.select(F.max("arrived_ms")).first()[0]
             if arrived_ms is not None:
                 table.upsert(changed.where("dev_id IS NOT NULL"))

@@ -20,6 +20,7 @@ from fleetpulse.sources.uploads import bundled
 from fleetpulse.streaming.batches import StreamRun
 
 BATCH_BYTES_PER_CORE = 32 * 2**20
+TYPICAL_LINE_BYTES = 100
 
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -52,7 +53,8 @@ def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
     """Run a job over recorded uploads, keeping the files and its state in a new ``folder``."""
     spark = lines.sparkSession
     run = _run_in(spark, folder)
-    inbox = bundled(lines, files.join(folder, "inbox"))
+    lines_per_core = max(batch_bytes(spark) // cores(spark) // TYPICAL_LINE_BYTES, 1)
+    inbox = bundled(lines, files.join(folder, "inbox"), lines_per_file=lines_per_core)
     start(inbox.line_stream(batch_bytes(spark)), run).awaitTermination()
     return run
 

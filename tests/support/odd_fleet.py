@@ -20,9 +20,10 @@ OTHER_IDS = ["", "a", "A", "a ", "7", "b", "c", "d", "x" * 300, "机组", "Ａ",
 METRICS = ["alive"] * 14 + ["temp"] * 4 + ["vibration"] * 2 + ["Alive", "log", "", None]
 HEARTBEAT_VALUES = ["1"] * 6 + ["2"] * 4 + ["0", "2.0", " 2", "02", "", None]
 READINGS = ["20", "20.50", "-3.5", "2", "0", "-0", "1e2", "NaN", "5.", 'a,"b"', "x\ry", "", None]
+JSON_NUMBERS = ["1", "2", "7", "2.0", "20.50", "1e2", "-0"]
 WILD_TIMES = [-1, 0, 1, -10_000, -M, -3 * M - 1, -DAY_MS - 1, T0 // 1000, None]
-DAMAGED_PAYLOADS = [None, "", "{}", "[]", "ping", "17", '{"devId":"a","t":', '{"devid":"a","t":"1"}']
-DAMAGED_LINES = ["", "devId,sId,metric,v,unit,t", "a,s0,alive,2,state", f"a,s0,alive,2,u,{T0}\r"]
+BAD_PAYLOADS = [None, "", "{}", "[]", "ping", "17", '{"devId":"a","t":', '{"devid":"a","t":"1"}']
+BAD_LINES = ["", "devId,sId,metric,v,unit,t", "a,s0,alive,2,state", f"a,s0,alive,2,u,{T0}\r"]
 
 
 def odd_fleet_tables(seed):
@@ -68,10 +69,10 @@ def _messages(random, start, count):
 
 def _payload(random, fields):
     if random.random() < 0.05:
-        return random.choice(DAMAGED_PAYLOADS)
+        return random.choice(BAD_PAYLOADS)
     pairs = []
     for key, value in zip(JSON_KEYS, fields, strict=True):
-        may_be_bare = isinstance(value, int) or value in ("1", "2", "7", "2.0", "20.50", "1e2", "-0")
+        may_be_bare = isinstance(value, int) or value in JSON_NUMBERS
         if may_be_bare and random.random() < 0.5:
             pairs.append(f'"{key}":{value}')
         elif value is not None:
@@ -94,7 +95,7 @@ def _topic(random, messages):
 
 
 def _lines(random, messages):
-    files = {"clean.txt": [], "Clean.txt": [], "": [], "a/b=c 机.txt": list(DAMAGED_LINES)}
+    files = {"clean.txt": [], "Clean.txt": [], "": [], "a/b=c 机.txt": list(BAD_LINES)}
     for *fields, t, _ in messages:
         texts = ["" if field is None else field for field in fields]
         line = ",".join([*texts, random.choice([f"{t}", f"{t}", f"+{t}", f"0{t}", f"{t},extra"])])

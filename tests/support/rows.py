@@ -21,7 +21,7 @@ TABLE_LAYOUTS = {
     "backfill_requests": schemas.BACKFILL_REQUEST,
     "devices": schemas.REGISTERED_DEVICE,
 }
-_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "boolean": "bool"}
 
 
 def arrow_table(layout, rows):

@@ -19,7 +19,7 @@ def groups_of(spark, fault_minutes, sites, **options):
 
 
 def groups_by_hand(fault_minutes, sites):
-    onsets = {d: {m for m in minutes if m - 1 not in minutes} for d, minutes in fault_minutes.items()}
+    onsets = {d: {m for m in own if m - 1 not in own} for d, own in fault_minutes.items()}
     links = {}
     for a, b in permutations(sites, 2):
         if sites[a] is not None and sites[a] == sites[b] and len(onsets[a] & onsets[b]) >= 2:

@@ -152,7 +152,8 @@ def test_every_sender_of_the_odd_fleet_gets_one_finite_anomaly_score(spark, odd_
 
 
 @pytest.mark.parametrize(
-    "query", [queries.device_usage_clusters, queries.fault_risk_model, queries.device_anomaly_scores]
+    "query",
+    [queries.device_usage_clusters, queries.fault_risk_model, queries.device_anomaly_scores],
 )
 def test_no_devices_give_no_rows(spark, no_fleet, query):
     assert query(spark, no_fleet).collect() == []

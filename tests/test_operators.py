@@ -185,9 +185,8 @@ def test_range_join_equals_comparing_every_pair(spark, random):
     ranges = [(s, s + random.choice([-1, 0, 1, 15, 16, 17, 256, 10**12])) for s in starts]
     ranges.append((LONG_MIN, LONG_MAX))
     points = [(at,) for at in (None, LONG_MIN, LONG_MAX, *range(-320, 320, 3))]
-    joined = range_join(
-        frame(spark, "at bigint", points), "at", frame(spark, "a bigint, b bigint", ranges), "a", "b"
-    )
+    range_table = frame(spark, "a bigint, b bigint", ranges)
+    joined = range_join(frame(spark, "at bigint", points), "at", range_table, "a", "b")
     pairs = [(at, a, b) for (at,) in points[1:] for a, b in ranges if a <= at < b]
     assert_rows(joined, pairs)
 

@@ -23,6 +23,11 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(cluster)
 
 
+def test_a_cluster_that_grows_on_demand_is_not_taken_for_a_small_one():
+    conf = {"spark.dynamicAllocation.enabled": "true", runtime.SHUFFLE_PARTITIONS_SETTING: "4000"}
+    assert runtime.cores(Mock(conf=conf, **{"sparkContext.defaultParallelism": 2})) == 4000
+
+
 def test_long_texts_count_against_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
     assert runtime.fits_broadcast(frame(spark, "id string", [("a",), (None,)]))

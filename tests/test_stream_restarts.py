@@ -121,7 +121,11 @@ def test_two_branches(spark, feed, records, data_dir):
     ("start", "output_at", "query"),
     [
         (landing.start_archiving, archive_table, queries.message_archive_stream),
-        (landing.start_deduplication, landing.distinct_message_table, queries.dedup_messages_stream),
+        (
+            landing.start_deduplication,
+            landing.distinct_message_table,
+            queries.dedup_messages_stream,
+        ),
         (start_running_counts, update_log, queries.running_window_counts_stream),
         (
             start_offline_alerts,

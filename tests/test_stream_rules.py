@@ -94,7 +94,8 @@ def test_two_branches_can_keep_fault_free_windows(spark, feed):
     rates = AppendTable(spark, feed.path("rates"), RATES)
     outputs = BranchOutputs(rates, *(late_table(spark, feed.path(name)) for name in "ab"))
     feed.send(payload("a", T0 - M, "2"), payload("b", T0), reading(CLOSES_T0))
-    start_two_branch_stats(feed.intake(), outputs, feed.run, keep_fault_free=True).awaitTermination()
+    query = start_two_branch_stats(feed.intake(), outputs, feed.run, keep_fault_free=True)
+    query.awaitTermination()
     assert_rows(
         rates.read().select("window_start", "fail_rate"),
         [(T0 - 3 * M, 1.0), (T0 - 2 * M, 0.5), (T0 - M, 0.5), (T0, 0.0)],
