@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import ColumnOrName
 from fleetpulse.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_to
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import window_spans
@@ -73,9 +74,9 @@ def roll_up_summaries(summaries: DataFrame, trailing_ms: int = DAY_MS) -> DataFr
     return so_far.join(trailing, "hour_start").select(
         "hour_start",
         "heartbeats",
-        F.hll_sketch_estimate("devices").alias("hour_devices"),
+        _size("devices").alias("hour_devices"),
         "trailing_devices",
-        F.hll_sketch_estimate("ever").alias("total_devices"),
+        _size("ever").alias("total_devices"),
     )
 
 
@@ -84,8 +85,16 @@ def _with_device_hash(beats: DataFrame) -> DataFrame:
     return beats.withColumn("device", F.xxhash64("dev_id"))
 
 
+def _size(sketch: ColumnOrName) -> Column:
+    """The estimate from the registers alone.
+
+    Until it has been merged, a sketch estimates from the order in which it was filled as well.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _size_of_union(sketches: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+    return _size(F.hll_union_agg(sketches))
 
 
 def _united(earlier: Column, own: Column) -> Column:

@@ -11,6 +11,7 @@ from fleetpulse.catalog import QUERIES
 from fleetpulse.functions.times import DAY_MS, HOUR_MS
 from fleetpulse.plans.fleet import sketches
 from fleetpulse.sources.tables import device_messages
+from tests.support.compare import assert_rows
 from tests.support.odd_fleet import odd_fleet_tables
 from tests.support.rows import T0, M, message, write_data_folder
 
@@ -72,6 +73,13 @@ def test_periods_rolled_up_from_hourly_summaries(spark, beats, data_dir):
         assert estimates == [devices(at, hour) for at in (hour, hour - 23 * HOUR_MS, min(hours))]
 
 
+@pytest.mark.parametrize("name", ["fleet_stats_approx", "active_devices_summary_rollup"])
+def test_repeats_and_row_order_do_not_move_an_estimate(spark, messages, data_dir, tmp_path, name):
+    reordered = write_data_folder(tmp_path, device_messages=messages[::-1] + messages[::3])
+    once, again = (QUERIES[name](spark, data).drop("heartbeats") for data in (data_dir, reordered))
+    assert_rows(again, once.collect())
+
+
 def test_a_summary_stays_small_whatever_the_fleet(spark, data_dir, tmp_path):
     table = sketches.summary_table(spark, str(tmp_path / "summaries"))
     sketches.summarise_hours(device_messages(spark, data_dir), table)
