@@ -40,7 +40,10 @@ def run(spark: SparkSession, args: Namespace) -> None:
     elif isinstance(outcome, DataFrame) and args.result:
         outcome.write.parquet(args.result)
     elif isinstance(outcome, DataFrame):
-        print_rows(outcome)
+        rows = outcome.take(args.show + 1)
+        print_rows(rows[: args.show])
+        if len(rows) > args.show:
+            print("... and more; --result writes all rows")
 
 
 def setting(text: str) -> tuple[str, str]:

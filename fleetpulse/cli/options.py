@@ -87,7 +87,11 @@ def time_zone(name: str) -> ZoneInfo:
 STATS = location("--stats", "the statistics table")
 ARCHIVE = location("--archive", "the archive of decoded messages")
 UPLOADS = location("--uploads", "the folder of comma-separated text files")
-RESULT = location("--result", "write the result to this new Parquet folder, not the screen", False)
+RESULT = one_of(
+    location("--result", "write the whole result to this new Parquet folder", required=False),
+    number("--show", "or print this many rows of it", default=100),
+    required=False,
+)
 RUN_ID = option(
     "--run-id", "names the run; repeat it only to resume that run", required=True, type=checked_name
 )

@@ -1,8 +1,9 @@
 """The append-only outputs that more than one job writes."""
 
+from collections.abc import Iterable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fleetpulse import schemas
 from fleetpulse.functions.times import DAY_MS, HOUR_MS
@@ -54,7 +55,7 @@ def set_rejects_aside(decoded: DataFrame, quarantine: Output | None, batch: str)
     return accepted(decoded)
 
 
-def print_rows(rows: DataFrame) -> None:
-    """Print rows one to a line, fetching a single partition at a time."""
-    for row in rows.toLocalIterator():
+def print_rows(rows: Iterable[Row]) -> None:
+    """Print rows one to a line, each value with its name."""
+    for row in rows:
         print(" ".join(f"{name}={value}" for name, value in row.asDict().items()))

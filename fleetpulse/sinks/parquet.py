@@ -41,7 +41,7 @@ class Partition(NamedTuple):
         return self.add_to(rows).hint("rebalance", self.name)
 
     def sizes(self, rows: DataFrame) -> dict[int | None, int]:
-        """How many of the rows belong in each partition: one entry per folder."""
+        """How many rows belong in each partition: one entry per folder, as in a file listing."""
         return dict(self.add_to(rows).groupBy(self.name).count().collect())
 
     def folders(self, spark: SparkSession, table: str, values: Iterable[int | None]) -> list[str]:

@@ -63,7 +63,7 @@ def start_live_stats(
         if finishing and outputs.stats:
             outputs.stats.upsert(finished)
         if finishing and outputs.console:
-            print_rows(finished.orderBy("window_start"))
+            print_rows(finished.orderBy("window_start").toLocalIterator())
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         with advancing_clock(messages, run, batch) as advance:

@@ -164,3 +164,9 @@ def test_from_uploaded_files_to_statistics(spark, fleetpulse, counts_at_t0, tmp_
 def test_a_query_takes_its_period_from_the_command_line(spark, fleetpulse, odd_fleet, tmp_path):
     fleetpulse(f"query fleet_stats_registered --data {odd_fleet} {RANGE} --result @out")
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("window_start"), [(T0,)])
+
+
+def test_the_screen_says_when_it_shows_only_part_of_a_result(fleetpulse, odd_fleet, capsys):
+    fleetpulse(f"query stats_daily_summary --data {odd_fleet} --show 2")
+    *rows, hint = capsys.readouterr().out.splitlines()
+    assert len(rows) == 2 and "--result" in hint
