@@ -58,32 +58,26 @@ class ArrivalClock:
         return floor_div("arrived_ms", self.slot_ms).alias("slot")
 
     def slots(self, messages: DataFrame) -> DataFrame:
-        """Per ``slot``: the ``start_clock``, and its own ``latest_t`` and ``last_arrival_ms``."""
-        own = messages.groupBy(*self.keys, self.slot()).agg(
+        """Per ``slot``, the ``latest_t`` and the ``last_arrival_ms`` among its messages."""
+        return messages.groupBy(*self.keys, self.slot()).agg(
             F.max("t").alias("latest_t"), F.max("arrived_ms").alias("last_arrival_ms")
         )
-        earlier = {"start_clock": max_of("latest_t")}
-        started = with_running_totals(
-            own, "slot", SLOTS_PER_BUCKET, earlier, keys=self.keys, inclusive=False
-        )
-        return started.withColumn("start_clock", F.greatest("start_clock", F.lit(0)))
 
     def steps(self, messages: DataFrame, slots: DataFrame, few_slots: bool) -> DataFrame:
         """The ``clock`` that holds from millisecond ``first_ms`` to ``last_ms`` of each ``slot``.
 
-        With ``few_slots`` the slots are broadcast. Otherwise the messages are first reduced to one
-        row per arrival millisecond, which bounds what a slot brings into the shuffle.
+        ``few_slots`` says that the slots fit a broadcast. If not, the messages are first reduced to
+        one row per arrival millisecond, which bounds what a slot brings into the shuffle.
         """
         slot_key, t, start_clock = [*self.keys, "slot"], F.col("t"), F.col("start_clock")
-        if few_slots:
-            slots = F.broadcast(slots)
-        else:
+        if not few_slots:
             messages = messages.groupBy(*self.keys, "arrived_ms").agg(F.max(t).alias("t"))
         last_ms = F.when(t > start_clock, self._ms_in_slot()).otherwise(self.slot_ms - 1)
         earlier = earlier_rows(Window.partitionBy(*slot_key).orderBy("last_ms"))
         return (
             messages.select("*", self.slot())
-            .join(slots, slot_key)
+            .join(self._with_earlier_t(slots, few_slots), slot_key)
+            .withColumn("start_clock", F.greatest("earlier_t", F.lit(0)))
             .groupBy(*slot_key, start_clock, last_ms.alias("last_ms"))
             .agg(F.max(t).alias("t"))
             .withColumns(
@@ -98,7 +92,7 @@ class ArrivalClock:
 
     def stored_steps(self, messages: DataFrame) -> DataFrame:
         """Run both passes over a table of messages, and keep the :meth:`steps`."""
-        slots = materialize(self.slots(messages).select(*self.keys, "slot", "start_clock"))
+        slots = materialize(self.slots(messages).drop("last_arrival_ms"))
         return materialize(self.steps(messages, slots, fits_broadcast(slots)))
 
     def with_clock(self, rows: DataFrame, steps: DataFrame) -> DataFrame:
@@ -110,6 +104,16 @@ class ArrivalClock:
             .drop("slot", "first_ms", "last_ms")
         )
 
+    def _with_earlier_t(self, slots: DataFrame, few_slots: bool) -> DataFrame:
+        """Add the greatest event time of all earlier slots."""
+        if few_slots:
+            earlier = earlier_rows(Window.partitionBy(*self.keys).orderBy("slot"))
+            return F.broadcast(slots.withColumn("earlier_t", F.max("latest_t").over(earlier)))
+        totals = {"earlier_t": max_of("latest_t")}
+        return with_running_totals(
+            slots, "slot", SLOTS_PER_BUCKET, totals, keys=self.keys, inclusive=False
+        )
+
     def _ms_in_slot(self) -> Column:
         return F.pmod("arrived_ms", F.lit(self.slot_ms))
 
@@ -131,5 +135,4 @@ def with_coarse_clock(
         .agg(F.array(F.min("arrived_ms"), F.max("arrived_ms")).alias("arrivals"))
         .select("t", F.explode("arrivals").alias("arrived_ms"))
     )
-    steps = clock.steps(first_and_last, clock.slots(first_and_last), few_slots=False)
-    return clock.with_clock(rows, broadcast_if_small(materialize(steps)))
+    return clock.with_clock(rows, broadcast_if_small(clock.stored_steps(first_and_last)))

@@ -3,48 +3,58 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import all_of, named
 from fleetpulse.functions.times import DAY_MS, HOUR_MS, floor_to, shifted
+from fleetpulse.operators.messages import attributable
 from fleetpulse.runtime import broadcast_if_small, materialize
 
 DEVICE_BUCKETS = 1024
 
-_COUNTERS = ("null_device", "null_time", "null_value", "repeats", "conflicts", "far_off")
+_GROUP = ("day_start", "metric")
 
 
 def quality_profile(messages: DataFrame, far_off_ms: int = DAY_MS) -> DataFrame:
-    """Per arrival day and metric: missing fields, repeats, contradictions and impossible times.
-
-    The rows are folded from distinct messages to instants to devices, so each distinct count is
-    a plain count one level up and the archive is read once.
-    """
-    group = ("day_start", "metric")
+    """Per arrival day and metric: missing fields, repeats, contradictions and impossible times."""
+    dated = messages.withColumn("day_start", floor_to("arrived_ms", DAY_MS))
     earliest, latest = shifted("arrived_ms", -far_off_ms), shifted("arrived_ms", far_off_ms)
-    is_far_off = ~F.col("t").between(earliest, latest)
-    distinct = (
-        messages.withColumn("day_start", floor_to("arrived_ms", DAY_MS))
-        .groupBy("t", "dev_id", *group, "v", "s_id", "unit")
-        .agg(F.count("*").alias("copies"), F.count_if(is_far_off).alias("far_off"))
+    distinct = dated.groupBy("t", "dev_id", *_GROUP, "v", "s_id", "unit").agg(
+        F.count("*").alias("copies"),
+        F.count_if(~F.col("t").between(earliest, latest)).alias("far_off"),
     )
 
     def copies_without(field: str) -> Column:
         return F.sum(F.when(F.isnull(field), F.col("copies")).otherwise(0))
 
-    contradicts = F.isnotnull("dev_id") & F.isnotnull("t") & (F.min("v") < F.max("v"))
-    per_instant = distinct.groupBy("t", "dev_id", *group).agg(
-        F.sum("copies").alias("messages"),
-        copies_without("dev_id").alias("null_device"),
-        copies_without("t").alias("null_time"),
-        copies_without("v").alias("null_value"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
-        F.when(contradicts, 1).otherwise(0).alias("conflicts"),
+    counts = {
+        "messages": F.sum("copies"),
+        "devices": F.count_distinct("dev_id"),
+        "null_device": copies_without("dev_id"),
+        "null_time": copies_without("t"),
+        "null_value": copies_without("v"),
+        "repeats": F.sum("copies") - F.count("*"),
+    }
+    totals = distinct.groupBy(*_GROUP).agg(
+        *named(counts),
         F.sum("far_off").alias("far_off"),
         F.max(F.length("v")).alias("longest_value"),
     )
-    return per_instant.groupBy(*group).agg(
-        F.sum("messages").alias("messages"),
-        F.count_distinct("dev_id").alias("devices"),
-        *(F.sum(name).alias(name) for name in _COUNTERS),
-        F.max("longest_value").alias("longest_value"),
+    same_group = all_of(F.equal_null(key, f"conflict_{key}") for key in _GROUP)
+    return (
+        totals.join(_conflicts(dated), same_group, "left")
+        .fillna(0, ["conflicts"])
+        .select(*_GROUP, *counts, "conflicts", "far_off", "longest_value")
+    )
+
+
+def _conflicts(dated: DataFrame) -> DataFrame:
+    """Per group, at how many instants a device reported different values."""
+    return (
+        attributable(dated)
+        .groupBy("t", "dev_id", *_GROUP)
+        .agg((F.min("v") < F.max("v")).alias("differ"))
+        .where("differ")
+        .groupBy(*(F.col(key).alias(f"conflict_{key}") for key in _GROUP))
+        .agg(F.count("*").alias("conflicts"))
     )
 
 

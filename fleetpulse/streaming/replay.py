@@ -21,6 +21,8 @@ from fleetpulse.streaming.batches import StreamRun
 
 BATCH_BYTES_PER_CORE = 32 * 2**20
 TYPICAL_LINE_BYTES = 100
+# A period lies in few splits of the recording. Small row groups let all cores share its decoding.
+INBOX_ROW_GROUP_BYTES = 2 * 2**20
 
 Start = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -44,7 +46,8 @@ def replay_topic(recording: Recording, folder: str, start: Start) -> StreamRun:
         return run
     inbox, records = files.join(folder, "inbox"), recording.records()
     for period in _arrival_periods(records, portions):
-        records.where(period.holds("arrived_ms")).write.mode("append").parquet(inbox)
+        portion = records.where(period.holds("arrived_ms")).write.mode("append")
+        portion.option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(inbox)
         start(folder_stream(spark, inbox), run).awaitTermination()
     return run
 
