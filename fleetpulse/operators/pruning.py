@@ -1,33 +1,42 @@
-"""Narrowing a large table to what a small change can concern, before anything is shuffled."""
+"""Narrowing a large table to what a smaller one can concern, before anything is shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.bits import single_bit
 from fleetpulse.functions.columns import ColumnOrName, all_of, any_of
 from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import DAY_MS, LONG_MIN
-from fleetpulse.runtime import fits_broadcast
 from fleetpulse.settings import TimeRange, Windows
 
 # A scan filter has at most this many periods; days this many apart share one.
 SCAN_PERIODS = 64
 
-_ONE_NUMBER_ROW_BYTES = 16
+# A Bloom filter has at most this many rows of two numbers, or 24 MB, however many keys it holds.
+FILTER_WORDS = 2**20
+# Up to this many keys it holds back at least nine in ten of the rows without a partner.
+FILTER_CAPACITY = 10 * FILTER_WORDS
 
 
-def narrowed_to(
-    rows: DataFrame, wanted: DataFrame, on: Column | list[str], size_bytes: int | None = None
-) -> DataFrame:
-    """The rows with a partner in ``wanted`` if that is small enough to broadcast, else all rows.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and as a rule few others, by a Bloom filter.
 
-    This only saves work. The caller aggregates what is left and then joins exactly, so that raw
-    rows are never shuffled by a key that may be hot.
+    This only saves work: the caller still has to match the keys exactly. They must be of the same
+    types on both sides.
     """
-    if fits_broadcast(wanted, size_bytes):
-        return rows.join(F.broadcast(wanted), on, "left_semi")
-    return rows
+    word, bits = _filter_position(keys)
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    may_match = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word, and the two bits in it, that stand for a key."""
+    key_hash = F.xxhash64(*keys)
+    first, second = (single_bit(F.shiftrightunsigned(key_hash, by) % 63) for by in (24, 44))
+    return key_hash.bitwiseAND(FILTER_WORDS - 1), first.bitwiseOR(second)
 
 
 def covered_periods(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> list[TimeRange]:
@@ -54,18 +63,13 @@ def falling_in(messages: DataFrame, affected: DataFrame, windows: Windows) -> Da
     """All messages that fall in one of the ``affected`` windows, and as a rule few others.
 
     Only the periods around those windows are read, so the work follows the size of a repair and
-    not that of the archive. ``affected`` has distinct ``window_no`` values and is read twice.
+    not that of the archive. ``affected`` has ``window_no`` values and is read twice.
     """
-    periods = covered_periods(affected, windows.start(), windows.end() - 1)
+    nearby = sent_during(messages, covered_periods(affected, windows.start(), windows.end() - 1))
     covered = F.sequence("window_no", F.col("window_no") + (windows.overlap - 1))
     slides = affected.select(F.explode(covered).alias("slide"))
-    most_windows = sum(period.end_ms - period.start_ms for period in periods) // windows.slide_ms
-    return narrowed_to(
-        sent_during(messages, periods),
-        slides,
-        F.col("slide") == windows.last("t"),
-        size_bytes=_ONE_NUMBER_ROW_BYTES * windows.overlap * most_windows,
-    )
+    with_slide = nearby.withColumn("slide", windows.last("t"))
+    return narrowed_to(with_slide, slides, ["slide"]).drop("slide")
 
 
 def not_yet_in(
@@ -73,12 +77,14 @@ def not_yet_in(
 ) -> DataFrame:
     """The candidates whose keys occur in no ``known`` row; a null equals a null.
 
-    If the candidates are few, their hashes are broadcast so that only the known rows that may
-    match are shuffled. The keys themselves always decide.
+    The known rows are first reduced to those that may match: without a shuffle if the candidates
+    fit a Bloom filter, else by a hash join that needs no sort. The keys themselves always decide.
     """
-    known = known.select(*keys).toDF(*(f"known_{key}" for key in keys))
-    hashes = candidates.select(F.xxhash64(*keys).alias("key_hash"))
-    may_match = F.xxhash64(*known.columns) == F.col("key_hash")
-    known = narrowed_to(known, hashes, may_match, _ONE_NUMBER_ROW_BYTES * candidate_count)
+    if candidate_count <= FILTER_CAPACITY:
+        known = narrowed_to(known, candidates, keys)
+    else:
+        hashes = candidates.select(F.xxhash64(*keys).alias("key_hash")).hint("shuffle_hash")
+        known = known.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+    distinct = known.select(*keys).distinct().toDF(*(f"known_{key}" for key in keys))
     same = all_of(F.equal_null(key, f"known_{key}") for key in keys)
-    return candidates.join(known.distinct(), same, "left_anti")
+    return candidates.join(distinct, same, "left_anti")

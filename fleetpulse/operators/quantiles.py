@@ -44,8 +44,7 @@ def exact_quantiles(
         _bucket_totals(bucketed, key, value, counts).where(holds_a_position | (F.col("total") == 0))
     )
     bucket = [key, "bucket"]
-    candidates = narrowed_to(bucketed, wanted.select(*bucket), bucket)
-    histogram = candidates.groupBy(*bucket, value).count()
+    histogram = narrowed_to(bucketed, wanted, bucket).groupBy(*bucket, value).count()
     in_bucket = F.sum("count").over(Window.partitionBy(*bucket).orderBy(value))
     quantiles = (
         F.min(F.when(F.col("reached") >= position, F.col(value))).alias(name)

@@ -14,7 +14,7 @@ from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import MINUTE_MS, SECOND_MS, shifted
 from fleetpulse.operators.messages import faults, readings
 from fleetpulse.operators.pruning import narrowed_to
-from fleetpulse.runtime import materialize
+from fleetpulse.runtime import materialize, materialize_as_table
 from fleetpulse.settings import DEFAULTS, Settings
 
 _SUMMARY = {"readings": F.sum, "min_value": F.min, "max_value": F.max}
@@ -35,8 +35,8 @@ def readings_around_faults(
     moments = materialize(faults(messages, settings).select("dev_id", "t").distinct())
     ends = _interval_ends(moments, reach_ms, width)
     binned = readings(messages, settings).withColumn("bin", floor_div("t", width))
-    measured = (
-        narrowed_to(binned, ends.select("dev_id", "bin").distinct(), ["dev_id", "bin"])
+    measured = materialize_as_table(
+        narrowed_to(binned, ends, ["dev_id", "bin"])
         .groupBy("dev_id", "bin", "metric", F.col("t").alias("at"))
         .agg(
             F.count("*").alias("readings"),
@@ -88,9 +88,11 @@ def last_readings_before_faults(
     Readings near the end of a bin are copied into the next, so no bin needs another's rows.
     Of several readings at one instant the greatest counts.
     """
+    moments = materialize(faults(messages, settings).select("dev_id", "t", "failed").distinct())
     relevant = readings(messages, settings).where(F.col("metric").isin(*metrics))
     timeline = (
-        relevant.unionByName(faults(messages, settings), allowMissingColumns=True)
+        _shortly_before(relevant, moments, lookback_ms)
+        .unionByName(moments, allowMissingColumns=True)
         .groupBy("dev_id", "t")
         .agg(
             F.bool_or("failed").alias("failed"),
@@ -112,3 +114,10 @@ def last_readings_before_faults(
         .where(F.col("failed") & (F.col("bin") == own_bin))
         .select("dev_id", "t", *latest)
     )
+
+
+def _shortly_before(rows: DataFrame, moments: DataFrame, lookback_ms: int) -> DataFrame:
+    """All rows within ``lookback_ms`` before a moment of their device, and some others nearby."""
+    stretch = floor_div("t", max(lookback_ms, 1))
+    wanted = moments.select("dev_id", F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+    return narrowed_to(rows.withColumn("stretch", stretch), wanted, ["dev_id", "stretch"])

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse import runtime
 from fleetpulse.functions.times import LONG_MAX, LONG_MIN
-from fleetpulse.operators import numbering, presence, timeline
+from fleetpulse.operators import numbering, presence, pruning, timeline
 from fleetpulse.operators.components import connected_components
-from fleetpulse.operators.pruning import not_yet_in
 from fleetpulse.operators.quantiles import exact_quantiles
 from fleetpulse.operators.range_join import interval_join, range_join
 from fleetpulse.operators.running import max_of, sum_of, with_running_totals
@@ -41,6 +40,14 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
 
 
+@pytest.fixture(params=["sparse", "saturated"])
+def either_filter(request, monkeypatch):
+    """Run a test once as it is, and once with a Bloom filter that lets every row through."""
+    if request.param == "saturated":
+        monkeypatch.setattr(pruning, "_filter_position", lambda _: (F.lit(0), F.lit(1)))
+        monkeypatch.setattr(pruning, "FILTER_CAPACITY", 0)
+
+
 def some_heartbeats(random):
     return [
         (random.choice("abcde"), random.randrange(-900, 900), random.random() < 0.2)
@@ -83,7 +90,7 @@ def test_several_shapes_at_once_equal_each_alone(spark, random):
     )
 
 
-@pytest.mark.usefixtures("either_join")
+@pytest.mark.usefixtures("either_filter")
 def test_a_recount_sees_all_heartbeats_of_its_windows(spark, random):
     beats, windows, chosen = some_heartbeats(random), Windows(25, 10), range(-90, 90, 7)
     affected = frame(spark, "window_no bigint", [(number,) for number in chosen])
@@ -157,7 +164,7 @@ def test_timelines_continue_across_buckets(spark, random):
     )
 
 
-@pytest.mark.usefixtures("either_join")
+@pytest.mark.usefixtures("either_filter")
 def test_quantiles_are_exact(spark, random):
     values = {
         "tied": [random.randrange(-3, 3) for _ in range(40)],
@@ -205,12 +212,21 @@ def test_interval_join_includes_both_ends(spark, random, reach):
     )
 
 
-@pytest.mark.usefixtures("either_join")
+def test_a_full_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    keys_per_word = pruning.FILTER_CAPACITY // pruning.FILTER_WORDS
+    monkeypatch.setattr(pruning, "FILTER_WORDS", 256)
+    wanted = spark.range(-256 * keys_per_word, 0)
+    kept = pruning.narrowed_to(wanted.union(spark.range(20_000)), wanted, ["id"])
+    assert kept.where("id < 0").count() == wanted.count()
+    assert kept.where("id >= 0").count() < 2_000
+
+
+@pytest.mark.usefixtures("either_filter")
 def test_known_rows_are_matched_with_their_nulls(spark):
     layout = "a string, b string"
     candidates = frame(spark, layout, [("x", None), (None, "x"), (None, None), ("x", "")])
     known = frame(spark, layout, [("x", None), ("x", None), (None, None), ("y", "")])
-    assert_rows(not_yet_in(candidates, 4, known, ["a", "b"]), [(None, "x"), ("x", "")])
+    assert_rows(pruning.not_yet_in(candidates, 4, known, ["a", "b"]), [(None, "x"), ("x", "")])
 
 
 def test_a_large_group_is_numbered_by_several_tasks(spark, random):
