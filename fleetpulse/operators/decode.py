@@ -14,9 +14,14 @@ from fleetpulse.schemas import JSON_KEYS, MESSAGE_FIELDS
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-# How most devices write: the six keys in order, no spacing, and no escape or delimiter in a value.
-_PLAIN_VALUE = rf'(?:"[^",}}\\\x00-\x1f]*+"|{_NUMBER})'
-_PLAIN_PAYLOAD = r"\A\{" + ",".join(f'"{key}":{_PLAIN_VALUE}' for key in JSON_KEYS) + r"\}\z"
+# How most devices write: the six keys in order, no spacing, and no escape or comma in a value.
+_TEXT = r'"([^",\\\x00-\x1f]*+)"'
+_TEXT_OR_NUMBER = f"(?:{_TEXT}|({_NUMBER}))"
+_PLAIN_PAYLOAD = (
+    rf'\A\{{"devId":{_TEXT},"sId":{_TEXT},"metric":{_TEXT},'
+    rf'"v":{_TEXT_OR_NUMBER},"unit":{_TEXT},"t":{_TEXT_OR_NUMBER}\}}\z'
+)
+_PLAIN_VALUES = "$1,$2,$3,$4$5,$6,$7$8"
 
 # A number after a key. A quote that follows a word character can only close a string.
 _BARE_NUMBER = rf'("(?<=\w")\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
@@ -37,31 +42,22 @@ class BadRecordError(ValueError):
 def decode_json(records: DataFrame) -> DataFrame:
     """Decode the ``payload`` column; reasons are ``bad_json``, ``bad_time`` and ``no_device``.
 
-    A payload in the plain layout is just cut at its commas, which halves the cost of decoding a
-    topic. Any other goes through the JSON parser. Either way, a bare number keeps its spelling.
+    One pattern reduces a payload in the plain layout to its values, which halves the cost of
+    decoding a topic. Any other goes through the JSON parser. A bare number keeps its spelling.
     """
-    payload = F.col("payload")
-    irregular = F.when(~payload.rlike(_PLAIN_PAYLOAD), payload)
-    parsed = records.withColumn("frame", _parsed_in_frame(irregular)).withColumn(
-        "pairs", F.when(F.isnull("frame"), F.split(payload, ","))
+    irregular = F.col("plain") == F.col("payload")
+    parsed = (
+        records.withColumn("plain", F.regexp_replace("payload", _PLAIN_PAYLOAD, _PLAIN_VALUES))
+        .withColumn("frame", _parsed_in_frame(F.when(irregular, F.col("payload"))))
+        .withColumn("parts", F.when(F.isnull("frame"), F.split("plain", ",")))
     )
     message, end_mark = F.get("frame.elements", 0), F.get("frame.elements", 1)[_END_KEY]
     one_object = F.isnull("frame.damaged") & message.isNotNull() & end_mark.isNotNull()
-    malformed = F.when(F.isnull("pairs") & ~one_object, "bad_json")
-    fields = [F.nvl(_plain_value(key), message[key]) for key in JSON_KEYS]
+    malformed = F.when(F.isnull("parts") & ~one_object, "bad_json")
+    fields = [F.nvl(F.get("parts", index), message[key]) for index, key in enumerate(JSON_KEYS)]
     return _with_message(parsed, records.columns, fields, malformed)
 
 
-def _plain_value(key: str) -> Column:
-    """The value of a key among the ``pairs`` of a plain payload, without its quotes."""
-    pair, lead = F.get("pairs", JSON_KEYS.index(key)), f'"{key}":'
-    if key == JSON_KEYS[0]:
-        lead = "{" + lead
-    if key == JSON_KEYS[-1]:
-        pair = F.substring_index(pair, "}", 1)
-    return F.replace(F.substr(pair, F.lit(len(lead) + 1)), F.lit('"'))
-
-
 def _parsed_in_frame(payload: Column) -> Column:
     """The payload parsed as the first of two array elements, the second being an end mark.
 
@@ -92,11 +88,11 @@ def _with_message(
     """The columns to keep, the message made of six texts, and the reason to reject it."""
     *texts, time = fields
     reason = F.coalesce(
-        malformed, F.when(F.isnull("time"), "bad_time").when(texts[0].isNull(), "no_device")
+        malformed, F.when(F.isnull("parsed_t"), "bad_time").when(texts[0].isNull(), "no_device")
     )
-    judged = parsed.withColumn("time", strict_long(time)).withColumn("reject_reason", reason)
+    judged = parsed.withColumn("parsed_t", strict_long(time)).withColumn("reject_reason", reason)
     usable = F.isnull("reject_reason")
-    values = zip(MESSAGE_FIELDS, (*texts, F.col("time")), strict=True)
+    values = zip(MESSAGE_FIELDS, (*texts, F.col("parsed_t")), strict=True)
     message = F.struct(*(F.when(usable, v).alias(name) for name, v in values), "reject_reason")
     # Filters do not pass a generator, so a filter on a field cannot repeat the parsing.
     return judged.select(*keep, F.inline(F.array(message)))

@@ -72,6 +72,7 @@ class ArrivalClock:
         slot_key, t, start_clock = [*self.keys, "slot"], F.col("t"), F.col("start_clock")
         if not few_slots:
             messages = messages.groupBy(*self.keys, "arrived_ms").agg(F.max(t).alias("t"))
+        # A step ends with each message that may move the clock, and with the end of the slot.
         last_ms = F.when(t > start_clock, self._ms_in_slot()).otherwise(self.slot_ms - 1)
         earlier = earlier_rows(Window.partitionBy(*slot_key).orderBy("last_ms"))
         return (

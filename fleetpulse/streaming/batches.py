@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import files, schemas
 from fleetpulse.runtime import SHUFFLE_PARTITIONS_SETTING
+from fleetpulse.settings import Settings
 from fleetpulse.sinks.parquet import replace_partitions
 
 
@@ -82,6 +83,17 @@ def start_stateful_batches(
         conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
 
 
+def pin_timing(spark: SparkSession, run: StreamRun, settings: Settings) -> None:
+    """Refuse to resume under other windows or another lateness bound than the state was kept by."""
+    windows, path = settings.windows, run.state_path("timing")
+    timing = f"windows of {windows.size_ms}/{windows.slide_ms} ms, bound {settings.lateness_ms} ms"
+    pinned = files.read_note(spark, path)
+    if not pinned:
+        files.write_note(spark, path, timing)
+    elif pinned != timing:
+        raise ValueError(f"{run.checkpoint} was started with {pinned}; use a new checkpoint")
+
+
 @dataclass(frozen=True)
 class CarryOver:
     """A table that one micro-batch leaves for the next, kept beside the checkpoint.

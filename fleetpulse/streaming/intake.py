@@ -34,6 +34,8 @@ class Intake:
         """Start a query that passes the usable messages of each micro-batch to ``handle``."""
 
         def take_in(records: DataFrame, batch: Batch) -> None:
+            # A batch is cached too briefly for compression to pay. The session is the stream's own.
+            records.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             with cached(self._decoded(records)) as decoded:
                 process = partial(handle, decode.accepted(decoded), batch)
                 if self.quarantine is None:

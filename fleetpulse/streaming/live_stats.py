@@ -108,7 +108,7 @@ def repair_stats(outputs: LiveOutputs, run: StreamRun, settings: Settings = DEFA
 
 def _open_windows(spark: SparkSession, run: StreamRun, settings: Settings) -> OpenWindows:
     counts = {"open_count": F.lit(True), "fail_count": F.col("failed")}
-    return OpenWindows(spark, run, settings.windows, counts)
+    return OpenWindows(spark, run, settings, counts)
 
 
 def _first_unfinished(clock: Clock, settings: Settings) -> int:

@@ -9,7 +9,7 @@ from fleetpulse.functions.times import shifted
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sinks.outputs import Output
-from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
+from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun, pin_timing
 from fleetpulse.streaming.clock import Clock, advancing_clock
 from fleetpulse.streaming.intake import Intake
 
@@ -27,8 +27,9 @@ def start_offline_alerts(
     and stretch of one window's length, within which no silence can be long enough for an alert.
     A burst leaves the state once the watermark has passed the silence that may follow it.
     """
-    silence_ms = settings.windows.size_ms
-    state = CarryOver(intake.records.sparkSession, run.state_path("bursts"), _BURST)
+    spark, silence_ms = intake.records.sparkSession, settings.windows.size_ms
+    pin_timing(spark, run, settings)
+    state = CarryOver(spark, run.state_path("bursts"), _BURST)
 
     def decided(clock: Clock) -> Column:
         return F.col("last_t") < clock.settled_t - settings.lateness_ms - silence_ms

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.columns import any_of
 from fleetpulse.operators import presence
 from fleetpulse.operators.watermark import first_open_window
-from fleetpulse.settings import Windows
-from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
+from fleetpulse.settings import Settings
+from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun, pin_timing
 
 
 class OpenWindows:
@@ -20,11 +20,12 @@ class OpenWindows:
     """
 
     def __init__(
-        self, spark: SparkSession, run: StreamRun, windows: Windows, counts: Mapping[str, Column]
+        self, spark: SparkSession, run: StreamRun, settings: Settings, counts: Mapping[str, Column]
     ) -> None:
+        pin_timing(spark, run, settings)
         layout = ", ".join(["dev_id string", "block bigint", *(f"{n} bigint" for n in counts)])
         self._state = CarryOver(spark, run.state_path("-".join(counts)), layout)
-        self._windows = windows
+        self._windows = settings.windows
         self._counts = counts
         self._masks = {name: name for name in counts}
 

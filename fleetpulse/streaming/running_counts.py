@@ -12,7 +12,7 @@ from fleetpulse.operators.pruning import not_yet_in
 from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings, Windows
 from fleetpulse.sinks.parquet import AppendTable, Partition
-from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun
+from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun, pin_timing
 from fleetpulse.streaming.intake import Intake
 
 _UPDATE = (
@@ -37,7 +37,9 @@ def start_running_counts(
     Windows never close. The :func:`update_log` itself says whom a window has counted, and a batch
     reads only the hours that it touches. Devices that arrive together are numbered by their id.
     """
-    held_back = CarryOver(intake.records.sparkSession, run.state_path("held_back"), _HEARTBEAT)
+    spark = intake.records.sparkSession
+    pin_timing(spark, run, settings)
+    held_back = CarryOver(spark, run.state_path("held_back"), _HEARTBEAT)
 
     def ready_to_number(messages: DataFrame, batch: Batch) -> DataFrame:
         earlier = held_back.left_by(batch.number - 1)

@@ -53,8 +53,8 @@ def start_two_branch_stats(
     has no partner in the fault branch, and is left out unless ``keep_fault_free`` is set.
     """
     spark, windows = intake.records.sparkSession, settings.windows
-    running = OpenWindows(spark, run, windows, {"open_count": F.lit(True)})
-    faulty = OpenWindows(spark, run, windows, {"fail_count": F.lit(True)})
+    running = OpenWindows(spark, run, settings, {"open_count": F.lit(True)})
+    faulty = OpenWindows(spark, run, settings, {"fail_count": F.lit(True)})
 
     def first_open(clock: Clock) -> int:
         return windows.first_ending_after(clock.settled_t - settings.lateness_ms + 1)

@@ -1,5 +1,6 @@
 """The rules of lateness on streams small enough to follow by hand."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetpulse.definitions import definition_of
 from fleetpulse.plans.lateness.queries import watermark_progress
+from fleetpulse.settings import Settings
 from fleetpulse.sinks.outputs import late_table, line_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
@@ -82,6 +84,22 @@ def test_a_clock_in_the_future_is_quarantined_and_makes_nobody_late(spark, feed)
     assert_rows(feed.quarantine.read(), [(*ahead, "clock_ahead")])
 
 
+def test_streams_leave_the_settings_of_their_session_alone(spark, feed, stats):
+    before = spark.conf.getAll
+    feed.send(payload("a", T0))
+    feed.intake().start(feed.run, lambda messages, _: messages.count()).awaitTermination()
+    other_run = replace(feed.run, checkpoint=feed.path("other"))
+    start_watermarked_stats(feed.records(), stats, other_run).awaitTermination()
+    assert spark.conf.getAll == before
+
+
+def test_a_checkpoint_cannot_be_resumed_with_another_lateness_bound(feed, stats):
+    feed.send(payload("a", T0))
+    start_live_stats(feed.intake(), LiveOutputs(stats), feed.run).awaitTermination()
+    with pytest.raises(ValueError, match="new checkpoint"):
+        start_live_stats(feed.intake(), LiveOutputs(stats), feed.run, Settings(lateness_ms=M))
+
+
 def test_without_a_quarantine_a_bad_record_stops_the_job_before_it_writes(feed, stats):
     feed.send(payload("a", T0), reading(T0 + 9 * M), "not a message")
     with pytest.raises(StreamingQueryException, match="bad_json"):
