@@ -53,6 +53,7 @@ _TOPIC = together(
         option("--topic", "a Kafka topic"),
     ),
     option("--kafka-servers", "the Kafka brokers", default="localhost:9092"),
+    option("--starting-offsets", "where a first start reads Kafka from", default="earliest"),
     number("--batch-size", "at most this many files, or Kafka records, per micro-batch"),
     switch("--whole-instants", "the source never splits an arrival millisecond between batches"),
     _CHECKPOINT,
@@ -213,7 +214,9 @@ def late_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.topic:
-        return kafka_stream(spark, args.kafka_servers, args.topic, args.batch_size)
+        return kafka_stream(
+            spark, args.kafka_servers, args.topic, args.batch_size, args.starting_offsets
+        )
     return folder_stream(spark, args.source, args.batch_size)
 
 

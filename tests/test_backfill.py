@@ -24,6 +24,7 @@ FAR_OFF = T0 + 100 * M
 @pytest.fixture
 def run(spark, tmp_path):
     uploads = tmp_path / "uploads"
+    # The cut line is made up for the tests.
     write_upload(uploads / "1.txt", line("a", T0 + 1), line("a", T0 + 2, "2"), "cut,short")
     write_upload(uploads / "2.txt", line("a", T0 + 2), line("b", T0 + 2), line("c", FAR_OFF))
     return BackfillRun(

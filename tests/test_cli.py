@@ -1,4 +1,4 @@
-"""The commands, run the way an operator would chain them."""
+"""The commands, run the way an operator would chain them. Damaged input is made up."""
 
 import shlex
 

@@ -1,4 +1,4 @@
-"""The rules of lateness on streams small enough to follow by hand."""
+"""The rules of lateness on streams small enough to follow by hand. Damaged input is made up."""
 
 from dataclasses import replace
 from functools import partial
