@@ -1,12 +1,26 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.jaccard import jaccard_classes
+from fleetpulse.llm.language_model import fit_language_model
 from fleetpulse.llm.mixing import cyclic_weights, plan_mix
+from fleetpulse.llm.quality import fit_quality
+from fleetpulse.llm.token_files import read_token_files, write_token_files
+from fleetpulse.llm.toxicity import fit_toxicity
 from fleetpulse.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from fleetpulse.runtime import WorkFolder
 from fleetpulse.sources.tables import path_of
 
+MIN_QUALITY = 0.5
+MIN_TOXICITY = 0.7
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -21,6 +35,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path_of(data_dir, name))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, a similarity of 0.8 or more."""
+    return jaccard_classes(table(spark, data_dir, "documents"))
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The plan of a mix half as large again as the corpus, with two epochs of a source at most."""
     return plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), budget=1.5, max_epochs=2)
@@ -36,3 +55,65 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by a rule, or else by the look of its URL."""
     return filter_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probably each document is toxic. A third of the labels is held out for evaluation."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(docs, model.score("text"), MIN_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each document in good lines. A third of the labels is held out."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(docs, model.score("text"), MIN_QUALITY)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each text under a model of the corpus, a tenth held out."""
+    docs, held_out = table(spark, data_dir, "documents"), _fold(10) == 0
+    model = fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus written as token files: where each document lies in them, and its checksum."""
+    return export_tokens(table(spark, data_dir, "documents"))
+
+
+def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files to a new work folder, and describe each document as it is read back."""
+    folder = WorkFolder(docs.sparkSession) / "tokens"
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(docs, folder, tokenizer_file, end_id=END_ID)
+    written = read_token_files(docs.sparkSession, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One kind of ``label`` by ``doc_id``, without the held-out third."""
+    labels = table(spark, data_dir, "labels").where(~_held_out_label())
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _held_out_label() -> Column:
+    return _fold(3) == 1
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", _held_out_label().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
