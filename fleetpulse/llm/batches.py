@@ -41,15 +41,17 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def text_shards(batches: Batches, shard_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """The :func:`text_slices`, gathered into lists of about ``shard_bytes``."""
-    shard, size = [], 0
+def text_shards(
+    batches: Batches, shard_bytes: int, shard_rows: int = 2**20
+) -> Iterator[list[pa.RecordBatch]]:
+    """The :func:`text_slices`, gathered into lists that end on reaching either size."""
+    shard, size, rows = [], 0, 0
     for batch in text_slices(batches):
         shard.append(batch)
-        size += batch.nbytes + _ROW_BYTES * len(batch)
-        if size >= shard_bytes:
+        size, rows = size + batch.nbytes, rows + len(batch)
+        if size >= shard_bytes or rows >= shard_rows:
             yield shard
-            shard, size = [], 0
+            shard, size, rows = [], 0, 0
     if shard:
         yield shard
 

@@ -5,10 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.decontamination import find_contamination
 from fleetpulse.llm.jaccard import jaccard_classes
 from fleetpulse.llm.language_model import fit_language_model
+from fleetpulse.llm.licenses import scan_licenses
 from fleetpulse.llm.mixing import cyclic_weights, plan_mix
 from fleetpulse.llm.quality import fit_quality
+from fleetpulse.llm.search import bm25_search
 from fleetpulse.llm.token_files import read_token_files, write_token_files
 from fleetpulse.llm.toxicity import fit_toxicity
 from fleetpulse.llm.urls import ALLOW, BLOCK, Rule, filter_urls
@@ -91,6 +94,24 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tokens(table(spark, data_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for the whole text of every twentieth document."""
+    docs = table(spark, data_dir, "documents")
+    asking = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return bm25_search(docs, asking, k=10)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain benchmark items: one row per document and item."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, with the place and wording of each notice."""
+    return scan_licenses(table(spark, data_dir, "documents"))
+
+
 def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files to a new work folder, and describe each document as it is read back."""
     folder = WorkFolder(docs.sparkSession) / "tokens"
