@@ -52,7 +52,8 @@ def decode_json(records: DataFrame) -> DataFrame:
         .withColumn("parts", F.when(F.isnull("frame"), F.split("plain", ",")))
     )
     message, end_mark = F.get("frame.elements", 0), F.get("frame.elements", 1)[_END_KEY]
-    one_object = F.isnull("frame.damaged") & message.isNotNull() & end_mark.isNotNull()
+    ends_there = end_mark.isNotNull() & (end_mark == _end_mark(F.col("payload")))
+    one_object = F.isnull("frame.damaged") & message.isNotNull() & ends_there
     malformed = F.when(F.isnull("parts") & ~one_object, "bad_json")
     fields = [F.nvl(F.get("parts", index), message[key]) for index, key in enumerate(JSON_KEYS)]
     return _with_message(parsed, records.columns, fields, malformed)
@@ -66,8 +67,13 @@ def _parsed_in_frame(payload: Column) -> Column:
     which are therefore quoted beforehand.
     """
     quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
-    framed = F.concat(F.lit('{"elements":['), quoted, F.lit(f',{{"{_END_KEY}":""}}]}}'))
-    return F.from_json(framed, _FRAME, _STRICT_JSON)
+    ending = F.lit(f',{{"{_END_KEY}":"'), _end_mark(payload), F.lit('"}]}')
+    return F.from_json(F.concat(F.lit('{"elements":['), quoted, *ending), _FRAME, _STRICT_JSON)
+
+
+def _end_mark(payload: Column) -> Column:
+    """A value that the payload cannot contain: its own digest."""
+    return F.sha2(payload, 256)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -65,14 +65,16 @@ class UploadFolder:
 class UploadBundles(UploadFolder):
     """Many small uploads in a few large text files, each line led by its file name and number.
 
-    A line ends with a record separator, as it may hold line breaks of its own.
+    A line ends with a record separator, as it may hold line breaks of its own. A record separator
+    within a line is followed by a dot.
     """
 
     line_end: str = "\x1e\n"
 
     def add(self, lines: DataFrame, lines_per_file: int = BUNDLE_LINES) -> None:
         """Write rows of ``file_name``, ``line_no`` and ``line`` into the folder."""
-        text = lines.select(F.concat_ws("\t", F.url_encode("file_name"), "line_no", "line"))
+        escaped = F.replace("line", F.lit("\x1e"), F.lit("\x1e."))
+        text = lines.select(F.concat_ws("\t", F.url_encode("file_name"), "line_no", escaped))
         writer = text.write.mode("append").option("maxRecordsPerFile", lines_per_file)
         writer.text(self.path, lineSep=self.line_end)
 
@@ -84,7 +86,7 @@ class UploadBundles(UploadFolder):
         return text.select(F.split("value", "\t", 3).alias("parts")).select(
             F.url_decode(F.get("parts", 0)).alias("file_name"),
             F.get("parts", 1).cast("bigint").alias("line_no"),
-            F.get("parts", 2).alias("line"),
+            F.replace(F.get("parts", 2), F.lit("\x1e."), F.lit("\x1e")).alias("line"),
         )
 
 

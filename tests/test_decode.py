@@ -105,3 +105,10 @@ def test_a_strict_run_names_the_bad_record(spark):
     decode.require_all_accepted(decode.decode_lines(lines.where("line_no = 1")))
     with pytest.raises(decode.BadRecordError, match="'line_no': 2.*too_few_fields"):
         decode.require_all_accepted(decode.decode_lines(lines))
+
+
+@pytest.mark.parametrize("mark", ["1", '""', "null"])
+def test_a_payload_cannot_forge_the_end_of_its_frame(spark, mark):
+    forged = f'{{"devId":"a","t":"1"}},{{"end_of_payload":{mark}}}]}} junk'
+    decoded = decode.decode_json(frame(spark, "payload string", [(forged,)]))
+    assert decoded.first().reject_reason == "bad_json"
