@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.runtime import broadcast_if_small, cores
+from fleetpulse.runtime import broadcast_if_small, shuffle_tasks
 
 
-def place_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def place_in_order(rows: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
     """Sort rows across tasks by a unique order, and add each row's ``part`` and ``position``.
 
     Positions are unique, follow the order, and are consecutive within a part. Spark draws the
     borders of the parts anew for every action, so store or cache the result to read it twice.
+    There are as many ``parts`` as shuffle partitions, unless the caller knows a better number.
     """
-    parts = max(cores(rows.sparkSession), 2)
+    parts = parts or shuffle_tasks(rows.sparkSession)
     ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return ordered.withColumns(
         {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}

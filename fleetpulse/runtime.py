@@ -1,9 +1,11 @@
 """Shared scratch space, lineage cuts and other help in running jobs on a cluster."""
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -15,6 +17,7 @@ from fleetpulse import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -23,6 +26,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MIN_SPLIT_BYTES = 4 * 2**20
 PARSE_TASK_BYTES = MIN_SPLIT_BYTES // 10
 
+_switch_lock, _switch_users, _switch_originals = Lock(), Counter(), {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
@@ -64,13 +69,35 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on, until the last thread has left such a block."""
+    switch = spark, setting
+    with _switch_lock:
+        if not _switch_users[switch]:
+            _switch_originals[switch] = spark.conf.get(setting, None)
+            spark.conf.set(setting, "true")
+        _switch_users[switch] += 1
+    try:
+        yield
+    finally:
+        with _switch_lock:
+            _switch_users[switch] -= 1
+            if not _switch_users[switch]:
+                del _switch_users[switch]
+                spark.conf.unset(setting)
+                if (original := _switch_originals.pop(switch)) is not None:
+                    spark.conf.set(setting, original)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost cache blocks are recomputed from the source.
 
-    Spark does not merge the small shuffle partitions of what it caches, so that is done here.
+    Spark is allowed to size the cached partitions by their bytes, which it does not do by default.
     """
-    rows = rows.coalesce(cores(rows.sparkSession)).persist()
+    with switched_on(rows.sparkSession, _ADAPTIVE_CACHE_SETTING):
+        rows = rows.persist()
     try:
         yield rows
     finally:
@@ -78,11 +105,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """The aggregate that measures rows of numbers and texts as Spark holds them in memory."""
+    """The aggregate that measures rows of numbers, arrays of numbers and texts in memory."""
     fixed = F.lit(8 * (len(rows.columns) + 1))
-    texts = (name for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return F.zeroifnull(F.sum(row_bytes))
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    arrays = [8 * F.array_size(name) + 16 for name, kind in rows.dtypes if kind.startswith("array")]
+    return F.zeroifnull(F.sum(sum(map(F.zeroifnull, texts + arrays), fixed)))
 
 
 def fits_broadcast(rows: DataFrame, size_bytes: int | None = None) -> bool:
@@ -108,10 +135,15 @@ def cores(spark: SparkSession) -> int:
     """How many tasks to plan for. A cluster that grows on demand may have few cores so far."""
     present = spark.sparkContext.defaultParallelism
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return max(present, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+        return max(present, shuffle_tasks(spark))
     return present
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a shuffle that Spark must not merge."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def spread_for_parsing(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     """Spread the rows read from a path by their keys, if its splits would leave most cores idle."""
     size = files.size_in_bytes(rows.sparkSession, path)
