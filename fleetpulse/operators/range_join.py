@@ -12,6 +12,8 @@ from fleetpulse.runtime import broadcast_if_small, total_bytes
 # Bins are a power of two wide, and 16 times wider from one level to the next.
 BITS_PER_LEVEL = 4
 
+INTERVAL_SALTS = 8
+
 
 def range_join(points: DataFrame, at: str, ranges: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each point with every range for which ``start <= at < end``.
@@ -43,19 +45,29 @@ def _bin(time: ColumnOrName) -> Column:
 
 
 def interval_join(
-    left: DataFrame, left_time: str, right: DataFrame, right_time: str, key: str, reach_ms: int
+    left: DataFrame,
+    left_time: str,
+    right: DataFrame,
+    right_time: str,
+    key: str,
+    reach_ms: int,
+    salts: int = INTERVAL_SALTS,
 ) -> DataFrame:
     """Pair the rows of one key whose times differ by at most ``reach_ms``.
 
-    The join is on key and time bin, so a busy key is spread over tasks and each row is compared
-    only with rows close to it in time.
+    The join is on key and time bin, so each row is compared only with rows close to it in time.
+    The right rows of a key and bin are dealt over ``salts`` tasks, and each left row goes to all of
+    them. The left side should therefore be the smaller one.
     """
     width = max(2 * reach_ms, 1)
     earliest, latest = shifted(left_time, -reach_ms), shifted(left_time, reach_ms)
     bins = F.sequence(floor_div(earliest, width), floor_div(latest, width))
+    salt = F.pmod(F.hash(*right.columns), F.lit(salts))
+    dealt = right.withColumns({"bin": floor_div(right_time, width), "salt": salt})
     return (
         left.withColumn("bin", F.explode(bins))
-        .join(right.withColumn("bin", floor_div(right_time, width)), [key, "bin"])
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .join(dealt, [key, "bin", "salt"])
         .where(F.col(right_time).between(earliest, latest))
-        .drop("bin")
+        .drop("bin", "salt")
     )

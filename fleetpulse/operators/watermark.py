@@ -91,20 +91,36 @@ class ArrivalClock:
             .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
         )
 
-    def stored_steps(self, messages: DataFrame) -> DataFrame:
-        """Run both passes over a table of messages, and keep the :meth:`steps`."""
+    def steps_of(self, messages: DataFrame) -> DataFrame:
+        """The :meth:`steps` of a table of messages, after running the first pass."""
         slots = materialize(self.slots(messages).drop("last_arrival_ms"))
-        return materialize(self.steps(messages, slots, fits_broadcast(slots)))
+        return self.steps(messages, slots, fits_broadcast(slots))
 
-    def with_clock(self, rows: DataFrame, steps: DataFrame) -> DataFrame:
-        """Add the ``clock`` to some of the messages from which the steps were derived."""
-        return (
-            rows.select("*", self.slot())
-            .join(steps, [*self.keys, "slot"])
-            .where(self._ms_in_slot().between(F.col("first_ms"), F.col("last_ms")))
-            .drop("slot", "first_ms", "last_ms")
+    def per_slot(self, steps: DataFrame) -> DataFrame:
+        """One row per ``slot``, with the ascending ``starts`` of its steps and their ``clocks``."""
+        ordered = F.sort_array(F.collect_list(F.struct("first_ms", "clock")))
+        return steps.groupBy(*self.keys, "slot").agg(
+            ordered["first_ms"].alias("starts"), ordered["clock"].alias("clocks")
         )
 
+    def stored_steps(self, messages: DataFrame) -> DataFrame:
+        """Run both passes over a table of messages, and keep the steps :meth:`per_slot`."""
+        return materialize(self.per_slot(self.steps_of(messages)))
+
+    def with_clock(self, rows: DataFrame, slot_steps: DataFrame) -> DataFrame:
+        """Add the ``clock`` to some of the messages from which the steps were derived.
+
+        Each message meets one row of steps :meth:`per_slot`, and finds its own by binary search.
+        """
+        placed = rows.select("*", self.slot(), self._ms_in_slot().alias("ms"), F.lit(0).alias("at"))
+        searched = placed.join(slot_steps, [*self.keys, "slot"])
+        for power in reversed(range((self.slot_ms - 1).bit_length())):
+            ahead = f"at + {2**power}"
+            step = F.expr(f"if(get(starts, {ahead}) <= ms, {ahead}, at)")
+            searched = searched.withColumn("at", step)
+        # Filters do not pass a generator, so a filter on the clock cannot repeat the search.
+        return searched.select(*rows.columns, F.expr("explode(array(clocks[at])) AS clock"))
+
     def _with_earlier_t(self, slots: DataFrame, few_slots: bool) -> DataFrame:
         """Add the greatest event time of all earlier slots."""
         if few_slots:

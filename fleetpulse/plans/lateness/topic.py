@@ -16,7 +16,7 @@ def late_by_slowest_partition(records: DataFrame, settings: Settings = DEFAULTS)
     """The heartbeats that miss all windows if the slowest partition's clock sets the watermark."""
     columns = ("topic_partition", "msg_offset", "dev_id", "t")
     decoded = materialize_as_table(decode_json(records).select(*columns, "metric", "arrived_ms"))
-    steps = broadcast_if_small(materialize(_slowest_steps(decoded)))
+    steps = broadcast_if_small(materialize(ArrivalClock().per_slot(_slowest_steps(decoded))))
     clocked = ArrivalClock().with_clock(decoded.where(is_heartbeat(settings)), steps)
     watermark = (F.col("clock") - settings.lateness_ms).alias("watermark")
     return clocked.select(*columns, watermark).where(missed_all_windows(settings.windows))
@@ -31,9 +31,8 @@ def _slowest_steps(decoded: DataFrame) -> DataFrame:
     that have fallen silent.
     """
     closing = decoded.select("topic_partition", F.lit(LONG_MAX).alias("arrived_ms")).distinct()
-    own_steps = ArrivalClock(keys=("topic_partition",)).stored_steps(
-        decoded.unionByName(closing, allowMissingColumns=True)
-    )
+    with_closing = decoded.unionByName(closing, allowMissingColumns=True)
+    own_steps = materialize(ArrivalClock(keys=("topic_partition",)).steps_of(with_closing))
     later_slots = with_running_totals(
         own_steps.groupBy("slot").agg(F.min("clock").alias("least")),
         "slot",

@@ -1,6 +1,7 @@
 """The per-message watermark, carried from one micro-batch to the next."""
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -15,6 +16,7 @@ from fleetpulse.runtime import broadcast_if_small, cached, fits_broadcast, total
 from fleetpulse.streaming.batches import Batch, StreamRun
 
 _ARRIVALS = ArrivalClock()
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,8 @@ def advancing_clock(messages: DataFrame, run: StreamRun, batch: Batch) -> Iterat
     if before.batch_number != batch.number - 1:
         raise RuntimeError(f"{run.checkpoint} has no clock for batch {batch.number - 1}")
 
+    if batch.number and (n := messages.where(F.col("arrived_ms") < before.last_arrival_ms).count()):
+        _LOG.warning("%s: %d messages came out of turn, and count as arriving now", batch.name, n)
     messages = _not_before(before, messages)
     with cached(_ARRIVALS.slots(messages)) as slots:
         slot_bytes, last_arrival_ms, latest_t = slots.select(
@@ -68,7 +72,8 @@ def advancing_clock(messages: DataFrame, run: StreamRun, batch: Batch) -> Iterat
             F.greatest(F.max("last_arrival_ms"), F.lit(before.last_arrival_ms)),
             F.greatest(F.max("latest_t"), F.lit(before.latest_t)),
         ).first()
-        with cached(_ARRIVALS.steps(messages, slots, fits_broadcast(slots, slot_bytes))) as steps:
+        all_steps = _ARRIVALS.steps(messages, slots, fits_broadcast(slots, slot_bytes))
+        with cached(_ARRIVALS.per_slot(all_steps)) as steps:
             step_bytes, settled_t = steps.select(
                 total_bytes(steps), _clock_at(last_arrival_ms, before)
             ).first()
@@ -84,11 +89,11 @@ def last_two_clocks(spark: SparkSession, run: StreamRun) -> list[Clock]:
 
 
 def _clock_at(arrived_ms: int, before: Clock) -> Column:
-    """The aggregate over a batch's steps that gives the clock at one of its arrivals."""
+    """The aggregate over a batch's steps that gives the clock at its last arrival."""
     slot, ms = divmod(arrived_ms, _ARRIVALS.slot_ms)
-    has_begun = (F.col("slot") < slot) | ((F.col("slot") == slot) & (F.col("first_ms") <= ms))
+    begun = F.size(F.filter("starts", lambda start: (F.col("slot") < slot) | (start <= ms)))
     inherited = before.latest_t if arrived_ms > before.last_arrival_ms else before.settled_t
-    return F.greatest(F.max(F.when(has_begun, F.col("clock"))), F.lit(inherited))
+    return F.greatest(F.max(F.get("clocks", begun - 1)), F.lit(inherited))
 
 
 def _not_before(clock: Clock, messages: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from fleetpulse.plans.fleet.counts import multi_window_stats
 from fleetpulse.settings import Settings, Windows
 from tests.support.compare import assert_rows
 from tests.support.rows import archive, frame, message
+from tests.support.session import configured
 
 HEARTBEAT = "dev_id string, t bigint, failed boolean"
 ARRIVAL = "arrived_ms bigint, t bigint"
@@ -273,3 +274,20 @@ def test_the_coarse_clock_closes_the_same_windows(spark, random, windows):
         with_coarse_clock(messages, messages, windows, bounds).select("arrived_ms", *first_open),
         [(at, *(windows_of(clock - b + 1, windows)[0] for b in bounds)) for at, _, clock in rows],
     )
+
+
+def test_each_message_meets_one_row_however_dense_the_arrivals(spark):
+    messages = spark.range(3_000).selectExpr("id AS arrived_ms", "id + 1 AS t")
+    steps = ArrivalClock().stored_steps(messages)
+    assert steps.count() == 3
+    assert ArrivalClock().with_clock(messages, steps).where("clock = arrived_ms").count() == 3_000
+
+
+def test_the_pairs_of_one_key_and_minute_come_from_several_tasks(spark):
+    left = spark.range(100).selectExpr("'shared' AS key", "id + 30000 AS x")
+    right = left.toDF("key", "y")
+    by_shuffle = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with configured(spark, by_shuffle):
+        pairs = interval_join(left, "x", right, "y", "key", 30_000)
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 * 100 and len(per_task) > 3
