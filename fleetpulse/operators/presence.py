@@ -21,15 +21,16 @@ from fleetpulse.settings import Windows
 BLOCK_WINDOWS = 60
 
 
-def window_spans(rows: DataFrame, windows: Windows) -> DataFrame:
+def window_spans(rows: DataFrame, windows: Windows, with_bounds: bool = True) -> DataFrame:
     """Add ``first_window`` and ``last_window``, the numbers of the windows that hold ``t``.
 
-    A time within one window of the 64-bit limits is left out, as its windows have no bounds.
+    The windows of a time close to the 64-bit limits have numbers, but their bounds would overflow.
+    Such a time is left out, unless the caller has no use for bounds and says so.
     """
-    has_windows = F.col("t").between(LONG_MIN + windows.size_ms, LONG_MAX - windows.size_ms)
-    return rows.where(has_windows).withColumns(
-        {"first_window": windows.first("t"), "last_window": windows.last("t")}
-    )
+    if with_bounds:
+        reach = windows.size_ms
+        rows = rows.where(F.col("t").between(LONG_MIN + reach, LONG_MAX - reach))
+    return rows.withColumns({"first_window": windows.first("t"), "last_window": windows.last("t")})
 
 
 def each_window(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -82,9 +83,9 @@ def merge_masks(
     return rows.groupBy(*keys, "block").agg(*unions)
 
 
-def device_presence(heartbeats: DataFrame, windows: Windows) -> DataFrame:
+def device_presence(heartbeats: DataFrame, windows: Windows, with_bounds: bool = True) -> DataFrame:
     """Per device and block, the masks ``open`` (a heartbeat) and ``fail`` (a fault)."""
-    return merge_masks(in_blocks(window_spans(heartbeats, windows)), on_and_faulty())
+    return merge_masks(in_blocks(window_spans(heartbeats, windows, with_bounds)), on_and_faulty())
 
 
 def presence_with_previous(heartbeats: DataFrame, windows: Windows) -> DataFrame:

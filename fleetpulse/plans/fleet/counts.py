@@ -14,7 +14,7 @@ from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import BLOCK_WINDOWS
 from fleetpulse.operators.running import earlier_rows
 from fleetpulse.operators.statistics import fleet_stats, with_rates
-from fleetpulse.runtime import cores
+from fleetpulse.runtime import shuffle_tasks
 from fleetpulse.settings import DEFAULTS, Settings, Windows
 from fleetpulse.sinks.stats_table import StatsTable
 
@@ -44,23 +44,23 @@ def multi_window_stats(
     Heartbeats are first reduced to the *slices* of time of which every shape's windows are made.
     """
     slice_ms = gcd(*(length for shape in shapes for length in (shape.size_ms, shape.slide_ms)))
-    longest = max(shapes, key=lambda shape: shape.size_ms)
-    beats = presence.window_spans(heartbeats(messages, settings), longest)
-    slices = presence.device_presence(beats, Windows(slice_ms, slice_ms))
+    beats = heartbeats(messages, settings)
+    slices = presence.device_presence(beats, Windows(slice_ms, slice_ms), with_bounds=False)
     # Moved by device while they are still compact, the masks need no shuffle once per shape.
-    slices = slices.repartition(cores(messages.sparkSession), "dev_id")
+    slices = slices.repartition(shuffle_tasks(messages.sparkSession), "dev_id")
 
     shape = ["size_ms", "slide_ms"]
     spans = presence.in_blocks(_spans_per_shape(slices, slice_ms, shapes))
     masks = presence.merge_masks(spans, presence.on_and_faulty(), keys=["dev_id", *shape])
     counts = presence.device_counts(masks, by=shape).select(
         *shape,
-        (F.col("window_no") * F.col("slide_ms")).alias("window_start"),
+        F.try_multiply("window_no", "slide_ms").alias("window_start"),
         "open_count",
         "fail_count",
         F.lit(settings.fleet_size).alias("device_amount"),
     )
-    return with_rates(counts, settings.whole_rates).drop("device_amount")
+    within_64_bits = counts.where("window_start IS NOT NULL")
+    return with_rates(within_64_bits, settings.whole_rates).drop("device_amount")
 
 
 def _spans_per_shape(slices: DataFrame, slice_ms: int, shapes: Sequence[Windows]) -> DataFrame:
@@ -82,15 +82,15 @@ def _spans_per_shape(slices: DataFrame, slice_ms: int, shapes: Sequence[Windows]
         .withColumn("chunk", F.col("mask").bitwiseAND(chunk_bits))
         .where("chunk != 0")
     )
-    first_ms = (block_start + lowest_bit(F.col("chunk"))) * slice_ms
-    last_ms = (block_start + highest_bit(F.col("chunk"))) * slice_ms
+    first, last = (block_start + bit(F.col("chunk")) for bit in (lowest_bit, highest_bit))
+    slide_slices = floor_div(slide, slice_ms)
     return chunks.select(
         "dev_id",
         size,
         slide,
         (F.col("kind") == "fail").alias("failed"),
-        (floor_div(first_ms - size, slide) + 1).alias("first_window"),
-        floor_div(last_ms, slide).alias("last_window"),
+        (floor_div(first - chunk_slices, slide_slices) + 1).alias("first_window"),
+        floor_div(last, slide_slices).alias("last_window"),
     )
 
 

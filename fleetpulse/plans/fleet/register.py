@@ -78,7 +78,7 @@ def fault_rates_by_model(
 ) -> DataFrame:
     """Per model and firmware, the share of its devices' time on that they spent faulty."""
     per_device = (
-        device_presence(heartbeats(messages, settings), settings.windows)
+        device_presence(heartbeats(messages, settings), settings.windows, with_bounds=False)
         .groupBy("dev_id")
         .agg(
             F.sum(F.bit_count("open")).alias("on_windows"),

@@ -100,7 +100,8 @@ def compare_bounds(
 
 
 def _spans(messages: DataFrame, settings: Settings) -> DataFrame:
-    return presence.window_spans(heartbeats(messages, settings), settings.windows)
+    beats = heartbeats(messages, settings)
+    return presence.window_spans(beats, settings.windows, with_bounds=False)
 
 
 def _judged(messages: DataFrame, settings: Settings, bounds_ms: Mapping[str, int]) -> DataFrame:

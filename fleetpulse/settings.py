@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from datetime import datetime, timezone, tzinfo
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import ColumnOrName, as_column
 from fleetpulse.functions.numbers import floor_div
-from fleetpulse.functions.times import CLOCK_TEXT, MINUTE_MS, SECOND_MS, shifted
+from fleetpulse.functions.times import CLOCK_TEXT, LONG_MIN, MINUTE_MS, SECOND_MS
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,12 @@ class Windows:
         return -(-self.size_ms // self.slide_ms)
 
     def first(self, time: ColumnOrName) -> Column:
-        """The number of the earliest window that holds a time."""
-        return floor_div(shifted(time, self.slide_ms - self.size_ms), self.slide_ms)
+        """The number of the earliest window that holds a non-null time."""
+        whole_slides, rest_ms = divmod(self.size_ms, self.slide_ms)
+        earlier = F.lit(whole_slides - 1)
+        if rest_ms:
+            earlier += (F.pmod(time, F.lit(self.slide_ms)) < rest_ms).cast("int")
+        return F.nvl(F.try_subtract(self.last(time), earlier), F.lit(LONG_MIN))
 
     def last(self, time: ColumnOrName) -> Column:
         """The number of the latest window that holds a time."""
