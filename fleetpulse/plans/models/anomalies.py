@@ -9,22 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
-from fleetpulse.functions.numbers import clipped
 from fleetpulse.functions.units import in_common_unit
 from fleetpulse.operators.messages import heartbeats, readings
 from fleetpulse.operators.timeline import gaps, packed_instants
 from fleetpulse.runtime import materialize
 from fleetpulse.settings import DEFAULTS, Settings
 
-# A model with fewer devices than this is measured against the whole fleet.
-MIN_PEERS = 5
 # A trait that rests on this many observations counts half; more make it count nearly in full.
 HALF_TRUST_OBSERVATIONS = 10
-MAX_DEVIATION = 25
+# Beyond about this size a deviation grows like its logarithm, so that no trait drowns the others.
+LINEAR_DEVIATIONS = 10
 # The smallest standard deviation assumed, as a share of the median (or of 1, if that is greater).
 MIN_RELATIVE_SPREAD = 0.01
-# Greater readings are garbage, and their squares would overflow.
-MAX_READING = 1e100
+# The squares of greater readings would overflow, so their share is a trait of its own.
+EXTREME_READING = 1e100
 
 
 def device_traits(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,8 +36,9 @@ def anomaly_scores(
     """Score every device that sent heartbeats or readings; a typical device scores about 1.
 
     ``anomaly_score`` is the root mean square of the device's deviations. ``top_trait`` and the
-    signed ``top_deviation`` say what stands out most. Model names are compared without regard to
-    case, and a device of unknown model is measured against the whole fleet.
+    signed ``top_deviation`` say what stands out most. A device is compared with the ``peer_count``
+    devices of its model, itself included, so a low score says little where they are few. Model
+    names are compared without regard to case, and the devices of unknown model form one group.
     """
     makes = devices.select("dev_id", "model", F.upper(F.trim("model")).alias("peers"))
     described = device_traits(messages, settings).join(makes, "dev_id", "left")
@@ -53,6 +52,7 @@ def anomaly_scores(
         .agg(
             F.coalesce(F.sqrt(F.avg(deviation * deviation)), F.lit(0.0)).alias("anomaly_score"),
             F.count(deviation).alias("traits"),
+            F.max("peer_count").alias("peer_count"),
             top["trait"].alias("top_trait"),
             top["deviation"].alias("top_deviation"),
         )
@@ -77,14 +77,21 @@ def _rhythm_traits(messages: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _sensor_traits(messages: DataFrame, settings: Settings) -> DataFrame:
-    """The usual level and the swing of each metric that comes with a unit."""
-    sensor = F.lower(F.trim("metric"))
-    measured = in_common_unit(F.col("value"), F.col("unit"))
-    traits = {"level": F.avg(measured), "swing": F.stddev(measured)}
+    """The usual level, the swing and the share of extreme readings of each metric.
+
+    Readings without a unit are kept apart from the others. Misspelt heartbeats are no readings.
+    """
+    metric, is_extreme = F.lower(F.trim("metric")), F.abs("value") >= EXTREME_READING
+    sensor = F.when(F.col("unit") != "", metric).otherwise(F.concat(metric, F.lit("_unitless")))
+    measured = F.when(~is_extreme, in_common_unit(F.col("value"), F.col("unit")))
+    traits = {
+        "level": F.avg(measured),
+        "swing": F.stddev(measured),
+        "extremes": F.avg(is_extreme.cast("int")),
+    }
     return (
         readings(messages, settings)
-        .where((F.col("unit") != "") & (F.abs("value") < MAX_READING))
-        .where(sensor != settings.heartbeat_metric.lower())
+        .where(metric != settings.heartbeat_metric.lower())
         .groupBy("dev_id", sensor.alias("sensor"))
         .agg(F.count("*").alias("observations"), *named(traits))
         .unpivot(["dev_id", "sensor", "observations"], list(traits), "trait", "value")
@@ -97,17 +104,16 @@ def _norms(traits: DataFrame) -> DataFrame:
     """Per trait and group of peers, the ``median`` and the robust standard deviation."""
     # From the 16th to the 84th percentile are two standard deviations of a normal trait.
     quantiles = F.percentile_approx("value", [0.16, 0.5, 0.84], 1000)
-    enough_peers = (F.col("peers") != "") & (F.count("value") >= MIN_PEERS)
-    of_peers = traits.groupBy("trait", "peers").agg(F.when(enough_peers, quantiles).alias("own"))
-    of_fleet = traits.groupBy("trait").agg(quantiles.alias("general"))
-    norm = F.coalesce("own", "general")
-    return of_peers.join(of_fleet, "trait").select(
-        "trait", "peers", norm[1].alias("median"), ((norm[2] - norm[0]) / 2).alias("spread")
+    norms = traits.groupBy("trait", "peers").agg(
+        quantiles[1].alias("median"), ((quantiles[2] - quantiles[0]) / 2).alias("spread")
     )
+    sizes = traits.groupBy("peers").agg(F.count_distinct("dev_id").alias("peer_count"))
+    return norms.join(sizes, "peers")
 
 
 def _deviation() -> Column:
     value, median, observations = F.col("value"), F.col("median"), F.col("observations")
     spread = F.greatest("spread", MIN_RELATIVE_SPREAD * F.greatest(F.abs(median), F.lit(1.0)))
     trust = observations / (observations + HALF_TRUST_OBSERVATIONS)
-    return F.when(value.isNotNull(), clipped((value - median) / spread, MAX_DEVIATION) * trust)
+    size = F.asinh(F.abs(value - median) / spread / LINEAR_DEVIATIONS) * LINEAR_DEVIATIONS
+    return F.signum(value - median) * size * trust

@@ -5,6 +5,8 @@ look only at that slot and earlier ones, chiefly at how far the sensors have ris
 device's own usual level. Its label is whether a fault follows in the next two slots.
 """
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -73,12 +75,17 @@ def _features(in_time: WindowSpec) -> dict[str, Column]:
 
 
 def score_period(
-    messages: DataFrame, devices: DataFrame, period: TimeRange, settings: Settings = DEFAULTS
+    messages: DataFrame,
+    devices: DataFrame,
+    period: TimeRange,
+    settings: Settings = DEFAULTS,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """The ``risk`` of each case in a period, by a logistic regression on the time before it.
 
     Only cases whose label was settled before the period are learned from. If they do not show both
-    outcomes there is nothing to fit, and every case gets their smoothed fault rate.
+    outcomes there is nothing to fit, and every case gets their smoothed fault rate. A fit that uses
+    up ``max_iterations`` ends with a warning.
     """
     label_span_ms = (1 + SLOTS_AHEAD) * SLOT_MS
     needed = messages.where(F.col("t") < period.end_ms + label_span_ms)
@@ -94,8 +101,10 @@ def score_period(
 
     positive, total = training.select(F.count_if("label"), F.count("*")).first()
     if 0 < positive < total:
-        regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+        regression = LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=1e-4)
         model = regression.fit(training.select("features", F.col("label").cast("double")))
+        if model.summary.totalIterations >= max_iterations:
+            warnings.warn(f"the fit has not converged in {max_iterations} iterations", stacklevel=2)
         scored = model.transform(scoring).withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = scoring.withColumn("risk", F.lit((positive + 1) / (total + 2)))

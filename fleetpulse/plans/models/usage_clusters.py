@@ -1,6 +1,7 @@
 """Daily usage patterns, such as day shift or night shift, found by k-means."""
 
 import json
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from fleetpulse.settings import CLOCK_MINUTES, DEFAULTS, Settings
 HOURS_PER_PART = 4
 PARTS = range(24 // HOURS_PER_PART)
 
-MAX_PASSES = 200
 # A squared distance below this is the rounding error of a mean, not a different profile.
 SAME_PROFILE = 1e-24
 
@@ -31,7 +31,7 @@ _MEAN_PROFILE = f"array({', '.join(f'avg(profile[{part}])' for part in PARTS)})"
 def usage_profiles(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per device its ``active_minutes``, and as ``profile`` their share in each part of the day."""
     # With one-minute windows, a block of the presence masks is a clock hour.
-    hours = device_presence(heartbeats(messages, settings), CLOCK_MINUTES)
+    hours = device_presence(heartbeats(messages, settings), CLOCK_MINUTES, with_bounds=False)
     minutes, part = F.bit_count("open"), floor_div(F.pmod("block", F.lit(24)), HOURS_PER_PART)
     shares = (F.sum(F.when(part == p, minutes).otherwise(0)) / F.sum(minutes) for p in PARTS)
     return hours.groupBy("dev_id").agg(
@@ -39,25 +39,31 @@ def usage_profiles(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, tolerance: float = 0.005) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, tolerance: float = 0.005, max_passes: int = 200
+) -> DataFrame:
     """Give each profile a ``cluster`` and its ``squared_distance`` from that cluster's mean.
 
     Lloyd's algorithm starts from the grouping by busiest part of the day. Unlike the random start
     of Spark's own k-means, that makes the result repeatable and never worse than this obvious
     grouping. Each pass is one aggregation that returns a row per cluster. The search ends when at
-    most ``tolerance`` of the devices would still change their cluster.
+    most ``tolerance`` of the devices would still change their cluster, or with a warning after
+    ``max_passes``.
     """
     profiles = materialize(profiles)
     busiest_part = F.array_position("profile", F.array_max("profile")).cast("int") - 1
     assigned = profiles.withColumn("cluster", F.least(busiest_part, F.lit(clusters - 1)))
     centres, _ = _means(assigned.withColumn("previous", F.col("cluster")))
-    for _ in range(MAX_PASSES if centres else 0):
+    for _ in range(max_passes if centres else 0):
         candidates = _with_empty_cluster_seeded(profiles, centres, clusters)
         proposal = _assigned_to(candidates, assigned.withColumnRenamed("cluster", "previous"))
         proposed_centres, moved = _means(proposal)
         if len(candidates) == len(centres) and moved <= tolerance:
             break
         assigned, centres = _assigned_to(candidates, profiles), proposed_centres
+    else:
+        if centres:
+            warnings.warn(f"the clusters have not settled after {max_passes} passes", stacklevel=2)
 
     own_distance = F.col("distances")[F.col("cluster")].alias("squared_distance")
     measured = _with_distances(centres, assigned)

@@ -49,3 +49,13 @@ def test_every_window_that_has_bounds_is_counted(results):
     for name in ("fleet_stats_batch", "stream_with_backfill", "backfill_files_stream"):
         counted = [(row.window_start, row.open_count) for row in results[name].result()]
         assert sorted(counted) == [(start, 2) for start in sorted(expected)]
+
+
+def test_results_without_window_bounds_count_every_heartbeat(results):
+    heartbeats = 2 * len(TIMES)
+    assert {row.heartbeats for row in results["lateness_bound_sweep"].result()} == {heartbeats}
+    assert results["model_fault_rates"].result()[0].on_windows == 3 * heartbeats
+    profiles = results["device_usage_clusters"].result()
+    assert sum(row.active_minutes for row in profiles) == heartbeats
+    late = {row.t: row.windows_missed for row in results["late_records_replay"].result()}
+    assert late[LONG_MIN] == 3

@@ -157,3 +157,26 @@ def test_every_sender_of_the_odd_fleet_gets_one_finite_anomaly_score(spark, odd_
 )
 def test_no_devices_give_no_rows(spark, no_fleet, query):
     assert query(spark, no_fleet).collect() == []
+
+
+def test_every_reading_counts_and_every_model_has_its_own_peers(spark):
+    def readings(dev_id, value, unit):
+        return [message(dev_id, T0 + n * M, value, "mode", unit=unit) for n in range(30)]
+
+    usual = [row for n in range(20) for row in readings(f"pump-{n}", "1", None)]
+    odd = {"pump-high": "900", "pump-higher": "9000", "pump-absurd": "9" * 200, "rare-1": "500"}
+    messages = usual + [row for dev_id, value in odd.items() for row in readings(dev_id, value, "")]
+    register = [(dev_id, None, dev_id[:4], None, None, None) for dev_id in {m[0] for m in messages}]
+    devices = frame(spark, schemas.REGISTERED_DEVICE, register)
+    scored = anomalies.anomaly_scores(archive(spark, messages), devices)
+    scores = scored.toPandas().set_index("dev_id")
+    assert scores.anomaly_score["pump-higher"] > scores.anomaly_score["pump-high"] > 3
+    assert scores.top_trait["pump-absurd"] == "mode_unitless_extremes"
+    assert (scores.peer_count["rare-1"], scores.anomaly_score["rare-1"]) == (1, 0)
+
+
+def test_clustering_says_when_it_runs_out_of_passes(spark):
+    profile = f"array({', '.join(f'rand({part})' for part in usage_clusters.PARTS)}) AS profile"
+    profiles = spark.range(300).selectExpr("id AS dev_id", "1 AS active_minutes", profile)
+    with pytest.warns(UserWarning, match="not settled"):
+        usage_clusters.cluster_profiles(profiles, max_passes=1)
