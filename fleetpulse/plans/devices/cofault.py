@@ -3,17 +3,20 @@
 An *onset* is a minute in which a device has a fault after a minute without one. Two devices of a
 site are *linked* if they share two onsets, and a group is a connected set of links.
 
-In a fleet-wide incident much of a site shares one onset, so the devices of a minute are never
-joined with each other. Three things keep the work down, and none of them loses a link:
+In a fleet-wide incident much of a site shares one onset, so the devices of a *crowded* minute are
+never joined with each other. Three things keep the work down, and none of them loses a link:
 
 * Devices with the same onsets have the same links, and only their *leader* looks them up.
-* A device with few onsets is filed under each two of them, where it meets only devices that it
-  really is linked to. The rare devices with many onsets are compared minute by minute instead.
+* A device is filed under each two of its onsets of which one is crowded, and there it meets only
+  devices that it really is linked to. Only sparse minutes are joined directly. Either way, what a
+  device costs beyond its true links is bounded by its own history, however large its site.
 * The devices filed together are held as bit masks, so links are united and counted a *tile* of
   63 devices at a time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.bits import explode_positions, lowest_bit, single_bit
@@ -26,29 +29,29 @@ from fleetpulse.operators.running import earlier_rows
 from fleetpulse.runtime import materialize
 from fleetpulse.settings import CLOCK_MINUTES, DEFAULTS, Settings
 
-# Up to this many onsets a device is filed under every two of them, at most 496 entries.
-FEW_ONSETS = 32
+# A minute is crowded if its devices, times this, outnumber the onsets that they have on average.
+CROWD_WEIGHT = 16.0
 TILE = 63
 
-_HISTORY = ["site", "has_many", "onsets"]
+_HISTORY = ["site", "crowded", "sparse"]
 
 
 def cofault_groups(
     messages: DataFrame,
     devices: DataFrame,
     settings: Settings = DEFAULTS,
-    few_onsets: int = FEW_ONSETS,
+    crowd_weight: float = CROWD_WEIGHT,
 ) -> DataFrame:
     """Each linked device with its number of ``links``, its ``group_id`` and the group's size.
 
-    A group is named by its smallest ``dev_id``. ``few_onsets`` affects the speed only.
+    A group is named by its smallest ``dev_id``. ``crowd_weight`` affects the speed only.
     """
-    histories = _onset_histories(faults(messages, settings), devices)
-    histories = histories.withColumn("has_many", F.size("onsets") > few_onsets)
+    histories = _onset_histories(faults(messages, settings), devices, crowd_weight)
     # Devices that are likely to be linked get neighbouring positions and so share their tiles.
     placed = materialize(place_in_order(histories, [*_HISTORY, "dev_id"]))
     leaders = placed.groupBy(*_HISTORY).agg(F.min("position").alias("leader"))
-    neighbours = materialize(_neighbour_masks(leaders, placed))
+    meetings = _meetings(leaders, placed).where("mask != 0").groupBy("leader", "tile")
+    neighbours = materialize(meetings.agg(F.bit_or("mask").alias("mask")))
 
     links = neighbours.groupBy("leader").agg((F.sum(F.bit_count("mask")) - 1).alias("links"))
     components = connected_components(_spanning_edges(neighbours))
@@ -64,58 +67,52 @@ def cofault_groups(
     return named.select("dev_id", "site", "group_id", "group_size", "links")
 
 
-def _onset_histories(fault_beats: DataFrame, devices: DataFrame) -> DataFrame:
-    """The sorted ``onsets`` of each sited device that has two or more; at most 720 a day."""
+def _onset_histories(fault_beats: DataFrame, devices: DataFrame, crowd_weight: float) -> DataFrame:
+    """The sorted ``crowded`` and ``sparse`` onsets that each device shares within its site."""
     minutes = presence_with_previous(fault_beats, CLOCK_MINUTES)
-    onsets = minutes.withColumn("onset", without("fail", "was_fail"))
-    return (
-        unpack_masks(onsets, ["onset"], keep=["dev_id"])
-        .groupBy("dev_id")
-        .agg(F.sort_array(F.collect_list("window_no")).alias("onsets"))
-        .where(F.size("onsets") >= 2)
+    masks = minutes.withColumn("onset", without("fail", "was_fail"))
+    onsets = materialize(
+        unpack_masks(masks, ["onset"], keep=["dev_id"])
         .join(devices.where("site IS NOT NULL").select("dev_id", "site"), "dev_id")
+        .withColumn("onsets", F.count("*").over(Window.partitionBy("dev_id")))
+    )
+    crowds = onsets.groupBy("site", "window_no").agg(
+        F.count("*").alias("devices"), F.avg("onsets").alias("mean_onsets")
+    )
+    is_crowded = F.col("devices") * crowd_weight > F.col("mean_onsets")
+    return (
+        onsets.join(crowds.where("devices > 1"), ["site", "window_no"])
+        .groupBy("dev_id", "site")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_crowded, F.col("window_no")))).alias("crowded"),
+            F.sort_array(F.collect_list(F.when(~is_crowded, F.col("window_no")))).alias("sparse"),
+        )
+        .where(F.size("crowded") + F.size("sparse") >= 2)
     )
 
 
-def _entries(by_pair: Column, among_all: Column, among_many: Column) -> Column:
-    """One row for each of a device's index entries; each kind has its own condition."""
-
-    def entry(kind: str, earlier: Column, later: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), earlier.alias("earlier"), later.alias("later"))
+def _meetings(leaders: DataFrame, placed: DataFrame) -> DataFrame:
+    """Whenever a ``leader`` meets a ``tile`` of positions, the ``mask`` of the links it shows."""
 
-    def with_later_ones(earlier: Column, index: Column) -> Column:
-        later_ones = F.slice("onsets", index + 2, F.size("onsets"))
-        return F.transform(later_ones, lambda later: entry("pair", earlier, later))
+    def under_pairs(devices: DataFrame) -> DataFrame:
+        onsets = F.concat("crowded", "sparse")
+        others = F.slice(onsets, F.col("index") + 2, F.size(onsets))
+        firsts = devices.select("*", F.posexplode("crowded").alias("index", "minute"))
+        return firsts.withColumn("other", F.explode(others))
 
-    kinds = (
-        (by_pair, F.flatten(F.transform("onsets", with_later_ones))),
-        (among_all, F.transform("onsets", lambda minute: entry("all", minute, minute))),
-        (among_many, F.transform("onsets", lambda minute: entry("many", minute, minute))),
-    )
-    return F.inline(F.concat(*(F.when(met, listed).otherwise(F.array()) for met, listed in kinds)))
+    def under_minutes(devices: DataFrame) -> DataFrame:
+        return devices.withColumn("minute", F.explode("sparse"))
 
+    def met(file_under: Callable[[DataFrame], DataFrame], *entry: str) -> DataFrame:
+        tiles = file_under(placed).groupBy(*entry, floor_div("position", TILE).alias("tile"))
+        index = tiles.agg(F.bit_or(single_bit(F.col("position") % TILE)).alias("mask"))
+        return file_under(leaders).select("leader", *entry).join(index, list(entry))
 
-def _neighbour_masks(leaders: DataFrame, placed: DataFrame) -> DataFrame:
-    """Per ``leader`` and ``tile`` of positions, the ``mask`` of its links and itself."""
-    entry, many = ["site", "kind", "earlier", "later"], F.col("has_many")
-    index = (
-        placed.select("site", "position", _entries(~many, among_all=F.lit(True), among_many=many))
-        .groupBy(*entry, floor_div("position", TILE).alias("tile"))
-        .agg(F.bit_or(single_bit(F.col("position") % TILE)).alias("filed"))
-    )
-    lookups = leaders.select("site", "leader", _entries(~many, among_all=many, among_many=~many))
-    filed = F.col("filed")
-    earlier = earlier_rows(Window.partitionBy("leader", "tile").orderBy("earlier"))
-    met_again = filed.bitwiseAND(F.bit_or(filed).over(earlier))
     # One meeting under a pair of onsets is a link; under single onsets it takes a second one.
-    linked = F.when(F.col("kind") == "pair", filed).otherwise(met_again)
-    return (
-        lookups.join(index, entry)
-        .withColumn("linked", linked)
-        .groupBy("leader", "tile")
-        .agg(F.bit_or("linked").alias("mask"))
-        .where("mask != 0")
-    )
+    earlier = earlier_rows(Window.partitionBy("leader", "tile").orderBy("minute"))
+    met_again = F.col("mask").bitwiseAND(F.bit_or("mask").over(earlier))
+    by_pair = met(under_pairs, "site", "minute", "other").select("leader", "tile", "mask")
+    return by_pair.union(met(under_minutes, "site", "minute").select("leader", "tile", met_again))
 
 
 def _spanning_edges(neighbours: DataFrame) -> DataFrame:

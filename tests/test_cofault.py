@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from fleetpulse import schemas
+from fleetpulse.plans.devices import cofault
 from fleetpulse.plans.devices.cofault import cofault_groups
 from tests.support.compare import assert_rows
 from tests.support.rows import M, archive, frame, message
@@ -32,8 +33,8 @@ def groups_by_hand(fault_minutes, sites):
         yield dev_id, sites[dev_id], min(group), len(group), len(linked)
 
 
-@pytest.mark.parametrize("few_onsets", [0, 3, 100])
-def test_groups_are_the_same_however_devices_are_filed(spark, few_onsets):
+@pytest.mark.parametrize("crowd_weight", [0, 0.3, 100])
+def test_groups_are_the_same_however_devices_are_filed(spark, crowd_weight):
     random = Random(4)
     ids = [f"dev-{n:03}" for n in range(900)]
     minutes = {d: set(random.sample(range(-70, 70), random.choice([1, 2, 3, 4, 7]))) for d in ids}
@@ -41,7 +42,7 @@ def test_groups_are_the_same_however_devices_are_filed(spark, few_onsets):
     sites = {dev_id: random.choice(["north"] * 8 + ["south", None]) for dev_id in ids[:-20]}
     expected = list(groups_by_hand(minutes, sites))
     assert len({group_id for _, _, group_id, _, _ in expected}) > 3
-    assert_rows(groups_of(spark, minutes, sites, few_onsets=few_onsets), expected)
+    assert_rows(groups_of(spark, minutes, sites, crowd_weight=crowd_weight), expected)
 
 
 def test_a_whole_site_can_fail_together_twice(spark):
@@ -49,3 +50,19 @@ def test_a_whole_site_can_fail_together_twice(spark):
     groups = groups_of(spark, dict.fromkeys(ids, (0, 10)), dict.fromkeys(ids, "north"))
     summary = groups.groupBy("group_id", "group_size", "links").count()
     assert_rows(summary, [(ids[0], len(ids), len(ids) - 1, len(ids))])
+
+
+def test_long_histories_cost_in_proportion_to_the_devices_and_their_links(spark, monkeypatch):
+    random, meetings, original = Random(5), [], cofault._meetings
+
+    def recording(*tables):
+        meetings.append(original(*tables))
+        return meetings[-1]
+
+    monkeypatch.setattr(cofault, "_meetings", recording)
+    beyond_links = []
+    for size in (300, 1_200):
+        minutes = {f"dev-{n}": random.sample(range(0, 4_000, 2), 20) for n in range(size)}
+        groups = groups_of(spark, minutes, dict.fromkeys(minutes, "north")).collect()
+        beyond_links.append(meetings[-1].count() - sum(row.links for row in groups))
+    assert beyond_links[1] < 5 * beyond_links[0]
