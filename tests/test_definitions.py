@@ -12,29 +12,27 @@ DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
 FLEETS = ["odd_fleet", "small_fleet", "no_fleet"]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=FLEETS)
 def comparisons(spark, request):
-    """The outcome of each selected comparison. Such small jobs run far sooner side by side."""
+    """The selected comparisons on one fleet. Such small jobs run far sooner side by side."""
+    data_dir = request.getfixturevalue(request.param)
 
-    def compare(query, data_dir):
+    def compare(query):
         assert_as_defined(query(spark, data_dir), query, data_dir)
 
     selected = [
-        (item.callspec.params["name"], item.callspec.params["fleet"])
+        item.callspec.params["name"]
         for item in request.session.items
         if item.function is test_query_matches_its_definition
+        and item.callspec.params["comparisons"] == request.param
     ]
     with ThreadPoolExecutor(6) as pool:
-        return {
-            (name, fleet): pool.submit(compare, QUERIES[name], request.getfixturevalue(fleet))
-            for name, fleet in selected
-        }
+        return {name: pool.submit(compare, QUERIES[name]) for name in selected}
 
 
-@pytest.mark.parametrize("fleet", FLEETS)
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(comparisons, name, fleet):
-    comparisons[name, fleet].result()
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_models_and_batch_dependent_results_lack_a_definition():
