@@ -18,22 +18,25 @@ from fleetpulse.cli.options import (
     existing,
     existing_stats,
     location,
+    number,
     quarantine_for_lines,
     switch,
     together,
 )
 from fleetpulse.functions.times import HOUR_MS
 from fleetpulse.operators.pruning import sent_during
-from fleetpulse.plans.backfill import additive, recount
+from fleetpulse.plans.backfill import additive, recount, standing
 from fleetpulse.plans.backfill.run import BackfillRun
 from fleetpulse.plans.fleet import sketches
 from fleetpulse.plans.fleet.counts import rebuild_stats
-from fleetpulse.plans.ingest.archive import UNEXPORTABLE, export_lines, merge_uploads
+from fleetpulse.plans.ingest.archive import export_lines, merge_uploads
 from fleetpulse.plans.ingest.loading import LOADED_MESSAGE, load_whole_files
 from fleetpulse.plans.store import upkeep
+from fleetpulse.sinks.compaction import ROWS_PER_FILE, compact, retired_folders
 from fleetpulse.sinks.outputs import archive_table
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
+from fleetpulse.sinks.text import UNEXPORTABLE
 from fleetpulse.sources.archive import read_archive
 from fleetpulse.sources.uploads import UploadFolder
 from fleetpulse.streaming.device_status import StatusTable
@@ -67,6 +70,19 @@ def backfill_add(spark: SparkSession, args: Namespace) -> None:
     additive.backfill_by_addition(_backfill_run(spark, args), unmatched)
 
 
+@BACKFILL.command("standing", _BACKFILL_RUN)
+def backfill_standing(spark: SparkSession, args: Namespace) -> None:
+    """Add the late devices to the stored windows, and to those the live job publishes later."""
+    standing.add_standing(_backfill_run(spark, args))
+
+
+@BACKFILL.command("unplaced", STATS, RUN_ID, location("--output", "takes the lines"))
+def backfill_unplaced(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the lines of a standing addition that no window holds by now."""
+    unplaced = AppendTable(spark, args.output, standing.LATE_LINE)
+    standing.set_unplaced_aside(existing_stats(spark, args), unplaced, args.run_id)
+
+
 @BACKFILL.command("recount", _BACKFILL_RUN, ARCHIVE)
 def backfill_recount(spark: SparkSession, args: Namespace) -> None:
     """Count the windows with late heartbeats afresh, from the archive and the files together."""
@@ -157,6 +173,17 @@ def files_export(spark: SparkSession, args: Namespace) -> None:
     export_lines(read_archive(spark, args.messages), args.output, quarantine, args.run_id)
 
 
+@FILES.command(
+    "compact", ARCHIVE, number("--rows-per-file", "the size to aim for", default=ROWS_PER_FILE)
+)
+def files_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the archive's small files, and print the folders that can then be removed."""
+    archive = archive_table(spark, existing(spark, args.archive))
+    compact(archive, "t", rows_per_file=args.rows_per_file)
+    for folder in retired_folders(archive):
+        print(folder)
+
+
 @DEVICES.command("status", location("--table", "written by 'stream status'"), RESULT, SETTINGS)
 def devices_status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show whether each device is on, faulty or off."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.cli.batch_jobs import BACKFILL, DEVICES, FILES, STORE
-from fleetpulse.cli.options import add_checked_values, option
+from fleetpulse.cli.options import add_checked_values, key_values
 from fleetpulse.cli.query_jobs import QUERY
 from fleetpulse.cli.stream_jobs import STREAM
 from fleetpulse.session import build_session
@@ -46,15 +46,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
             print("... and more; --result writes all rows")
 
 
-def setting(text: str) -> tuple[str, str]:
-    """A Spark setting written as ``KEY=VALUE``."""
-    key, value = text.split("=", 1)
-    return key, value
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fleetpulse", description="Device-fleet statistics on Spark.")
-    conf = option("--conf", "a Spark setting", type=setting, action="append", metavar="KEY=VALUE")
+    conf = key_values("--conf", "a Spark setting")
     groups = parser.add_subparsers(dest="group", required=True)
     for group in (STREAM, BACKFILL, STORE, FILES, DEVICES, QUERY):
         group_parser = groups.add_parser(group.name, help=group.summary, description=group.summary)

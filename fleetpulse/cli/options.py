@@ -66,6 +66,16 @@ def switch(flag: str, meaning: str) -> Option:
     return option(flag, meaning, action="store_true")
 
 
+def key_values(flag: str, meaning: str) -> Option:
+    """An argument that takes ``KEY=VALUE`` and may be repeated."""
+
+    def setting(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    return option(flag, meaning, type=setting, action="append", metavar="KEY=VALUE")
+
+
 def together(*options: Option) -> Option:
     """Several arguments as one."""
     return lambda parser: [add(parser) for add in options]

@@ -1,6 +1,8 @@
 """The commands that run streaming jobs."""
 
 from argparse import Namespace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,7 @@ from fleetpulse.cli.options import (
     UPLOADS,
     CommandGroup,
     existing,
+    key_values,
     location,
     number,
     one_of,
@@ -24,12 +27,13 @@ from fleetpulse.cli.options import (
 from fleetpulse.sinks.outputs import Output, archive_table, late_table, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
+from fleetpulse.sinks.text import UNEXPORTABLE
 from fleetpulse.sinks.topic import KafkaQueue
 from fleetpulse.sources.archive import read_archive
 from fleetpulse.sources.topic import folder_stream, kafka_stream
 from fleetpulse.sources.uploads import UploadFolder
 from fleetpulse.streaming import landing, watermarked
-from fleetpulse.streaming.batches import StreamRun
+from fleetpulse.streaming.batches import StreamRun, pin
 from fleetpulse.streaming.device_status import StatusTable, start_device_status
 from fleetpulse.streaming.fault_readings import (
     PAIR,
@@ -38,8 +42,10 @@ from fleetpulse.streaming.fault_readings import (
 )
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
+from fleetpulse.streaming.late_queue import LateLoop
 from fleetpulse.streaming.live_stats import LiveOutputs, repair_stats, start_live_stats
 from fleetpulse.streaming.offline_alerts import ALERT, start_offline_alerts
+from fleetpulse.streaming.replay import start_in_portions
 from fleetpulse.streaming.running_counts import start_running_counts, update_log
 from fleetpulse.streaming.two_branch import RATES, BranchOutputs, start_two_branch_stats
 
@@ -54,8 +60,13 @@ _TOPIC = together(
     ),
     option("--kafka-servers", "the Kafka brokers", default="localhost:9092"),
     option("--starting-offsets", "where a first start reads Kafka from", default="earliest"),
-    number("--batch-size", "at most this many files, or Kafka records, per micro-batch"),
-    switch("--whole-instants", "the source never splits an arrival millisecond between batches"),
+    key_values("--kafka-property", "a property of the Kafka clients, such as group.id"),
+    number("--batch-size", "cut a backlog by arrival time into batches of about so many records"),
+    one_of(
+        switch("--whole-instants", "the source never splits an arrival millisecond"),
+        switch("--unfinished", "a catch-up may end within an arrival millisecond: hold that back"),
+        required=False,
+    ),
     _CHECKPOINT,
     _PACE,
 )
@@ -66,6 +77,11 @@ _LATE = one_of(
     location("--late", "the table of heartbeats that missed all their windows", required=False),
     option("--late-topic", "a Kafka topic that takes them instead"),
 )
+_LATE_FAULTS = one_of(
+    location("--late-faults", "the table of late heartbeats that report a fault", required=False),
+    option("--late-faults-topic", "a Kafka topic that takes them instead"),
+)
+_DROPPED = location("--quarantine", "the table that takes unusable and late records")
 _MISSED = "the table of heartbeats that missed any window"
 _OUTPUT = location("--output", "the table to write")
 _READINGS = together(
@@ -88,12 +104,38 @@ def live_stats(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the devices on and faulty per window, and set late heartbeats aside."""
     outputs = LiveOutputs(
         stats=StatsTable(spark, args.stats),
-        late=_late_output(spark, args),
+        late=_late_output(spark, args, args.late, args.late_topic),
         missed=late_table(spark, args.missed) if args.missed else None,
         archive=archive_table(spark, args.archive) if args.archive else None,
         console=args.print,
     )
-    return start_live_stats(_intake(spark, args), outputs, _run(args), args.settings)
+    return _start_decoded(spark, args, start_live_stats, outputs, args.settings)
+
+
+@STREAM.command(
+    "round-trip",
+    _INTAKE,
+    STATS,
+    ARCHIVE,
+    location("--queue", "the folder for the late heartbeats, as text files"),
+    location("--fault-queue", "the folder for those of them that report a fault"),
+    location("--unqueueable", "the table of late heartbeats that a line cannot carry"),
+    SETTINGS,
+)
+def round_trip(spark: SparkSession, args: Namespace) -> None:
+    """Catch up with the topic, queue the late heartbeats, and recount their windows."""
+    if args.trigger_seconds is not None:
+        raise ValueError("a round trip catches up once; schedule it instead of giving it a pace")
+    loop = LateLoop(
+        stats=StatsTable(spark, args.stats),
+        archive=archive_table(spark, args.archive),
+        queue=args.queue,
+        fault_queue=args.fault_queue,
+        unqueueable=AppendTable(spark, args.unqueueable, UNEXPORTABLE),
+    )
+    live = _start_decoded(spark, args, start_live_stats, loop.live_outputs(), args.settings)
+    live.awaitTermination()
+    loop.recount_queued(args.settings)
 
 
 @STREAM.command("repair", _CHECKPOINT, STATS, location("--missed", _MISSED), ARCHIVE, SETTINGS)
@@ -110,8 +152,8 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 @STREAM.command("late", _INTAKE, _LATE, SETTINGS)
 def late_capture(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Only queue the heartbeats that arrive after all their windows have closed."""
-    outputs = LiveOutputs(late=_late_output(spark, args))
-    return start_live_stats(_intake(spark, args), outputs, _run(args), args.settings)
+    outputs = LiveOutputs(late=_late_output(spark, args, args.late, args.late_topic))
+    return _start_decoded(spark, args, start_live_stats, outputs, args.settings)
 
 
 @STREAM.command(
@@ -119,7 +161,7 @@ def late_capture(spark: SparkSession, args: Namespace) -> StreamingQuery:
     _INTAKE,
     _OUTPUT,
     _LATE,
-    location("--late-faults", "the table of late heartbeats that report a fault"),
+    _LATE_FAULTS,
     switch("--keep-fault-free", "also publish the windows without a faulty device"),
     SETTINGS,
 )
@@ -127,76 +169,78 @@ def two_branch(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count running and faulty devices apart, each with its own late output, and join the two."""
     outputs = BranchOutputs(
         rates=AppendTable(spark, args.output, RATES),
-        late_heartbeats=_late_output(spark, args),
-        late_faults=late_table(spark, args.late_faults),
-    )
-    return start_two_branch_stats(
-        _intake(spark, args), outputs, _run(args), args.settings, args.keep_fault_free
+        late_heartbeats=_late_output(spark, args, args.late, args.late_topic),
+        late_faults=_late_output(spark, args, args.late_faults, args.late_faults_topic),
     )
+    details = args.settings, args.keep_fault_free
+    return _start_decoded(spark, args, start_two_branch_stats, outputs, *details)
 
 
 @STREAM.command(
-    "watermarked", _TOPIC, STATS, switch("--joined", "count in two joined branches"), SETTINGS
+    "watermarked",
+    _TOPIC,
+    _DROPPED,
+    STATS,
+    switch("--joined", "count in two joined branches"),
+    SETTINGS,
 )
 def watermarked_stats(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Publish the statistics on Spark's own watermark, dropping what comes too late."""
+    """Publish the statistics on Spark's own watermark, setting late records aside."""
     counting = watermarked.joined_counts if args.joined else watermarked.chained_counts
-    return watermarked.start_watermarked_stats(
-        _records(spark, args), StatsTable(spark, args.stats), _run(args), args.settings, counting
-    )
+    details = args.settings, counting, payload_quarantine(spark, args.quarantine)
+    stats = StatsTable(spark, args.stats)
+    return _start(spark, args, watermarked.start_watermarked_stats, stats, *details)
 
 
 @STREAM.command("archive", _INTAKE, ARCHIVE)
 def archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Land every usable message in the archive, by event day."""
     table = archive_table(spark, args.archive)
-    return landing.start_archiving(_intake(spark, args), table, _run(args))
+    return _start_decoded(spark, args, landing.start_archiving, table)
 
 
 @STREAM.command("dedup", _INTAKE, _OUTPUT)
 def deduplicate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Land each distinct message once, however late its copies come."""
     table = landing.distinct_message_table(spark, args.output)
-    return landing.start_deduplication(_intake(spark, args), table, _run(args))
+    return _start_decoded(spark, args, landing.start_deduplication, table)
 
 
 @STREAM.command("running-counts", _INTAKE, _OUTPUT, SETTINGS)
 def running_counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Log each window's counts as they grow, one update per newly seen device."""
     log = update_log(spark, args.output)
-    return start_running_counts(_intake(spark, args), log, _run(args), args.settings)
+    return _start_decoded(spark, args, start_running_counts, log, args.settings)
 
 
 @STREAM.command("status", _TOPIC, _OUTPUT, SETTINGS)
 def device_status(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of each device's latest heartbeat and fault."""
     table = StatusTable(spark, args.output)
-    return start_device_status(_records(spark, args), table, _run(args), args.settings)
+    return _start(spark, args, start_device_status, table, args.settings)
 
 
 @STREAM.command("offline-alerts", _INTAKE, _OUTPUT, SETTINGS)
 def offline_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise an alert whenever a device has been silent for a window's length."""
     alerts = AppendTable(spark, args.output, ALERT)
-    return start_offline_alerts(_intake(spark, args), alerts, _run(args), args.settings)
+    return _start_decoded(spark, args, start_offline_alerts, alerts, args.settings)
 
 
 @STREAM.command("fault-readings", _INTAKE, _OUTPUT, _READINGS, SETTINGS)
 def fault_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pair each fault with the readings that its device took around it."""
     pairs = AppendTable(spark, args.output, PAIR)
-    return start_fault_reading_join(
-        _intake(spark, args), pairs, _run(args), args.settings, args.metric, args.reach_ms
-    )
+    details = args.settings, args.metric, args.reach_ms
+    return _start_decoded(spark, args, start_fault_reading_join, pairs, *details)
 
 
-@STREAM.command("watermarked-readings", _TOPIC, _OUTPUT, _READINGS, SETTINGS)
+@STREAM.command("watermarked-readings", _TOPIC, _DROPPED, _OUTPUT, _READINGS, SETTINGS)
 def watermarked_readings(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Pair faults and readings on Spark's own watermark, dropping what comes too late."""
+    """Pair faults and readings on Spark's own watermark, setting late records aside."""
     pairs = AppendTable(spark, args.output, PAIR)
-    return start_watermarked_fault_reading_join(
-        _records(spark, args), pairs, _run(args), args.settings, args.metric, args.reach_ms
-    )
+    details = args.settings, args.metric, args.reach_ms, payload_quarantine(spark, args.quarantine)
+    return _start(spark, args, start_watermarked_fault_reading_join, pairs, *details)
 
 
 @STREAM.command("late-files", UPLOADS, ARCHIVE, STATS, BAD_RECORDS, _CHECKPOINT, _PACE, SETTINGS)
@@ -204,7 +248,7 @@ def late_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Recount the windows concerned whenever another late file appears."""
     return start_file_backfill(
         UploadFolder(spark, args.uploads).line_stream(),
-        lambda: read_archive(spark, args.archive),
+        partial(read_archive, spark, args.archive),
         StatsTable(spark, args.stats),
         quarantine_for_lines(spark, args),
         StreamRun(args.checkpoint, args.trigger_seconds),
@@ -212,24 +256,42 @@ def late_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.topic:
-        return kafka_stream(
-            spark, args.kafka_servers, args.topic, args.batch_size, args.starting_offsets
-        )
-    return folder_stream(spark, args.source, args.batch_size)
+def _start(
+    spark: SparkSession, args: Namespace, job: Callable, outputs: object, *details: object
+) -> StreamingQuery:
+    """Start a job of the form ``job(records, outputs, run, *details)`` on the chosen source."""
 
+    def start(records: DataFrame, run: StreamRun) -> StreamingQuery:
+        return job(records, outputs, run, *details)
 
-def _intake(spark: SparkSession, args: Namespace) -> Intake:
+    if args.topic:
+        properties = dict(args.kafka_property or ())
+        source = kafka_stream(
+            spark, args.kafka_servers, args.topic, args.starting_offsets, properties
+        )
+    else:
+        source = folder_stream(spark, args.source)
+    is_finished = args.trigger_seconds is None and not args.unfinished
+    run = StreamRun(args.checkpoint, args.trigger_seconds, args.whole_instants or is_finished)
+    pin(spark, run, "batching", "a batch size" if args.batch_size else "no batch size")
+    if args.batch_size:
+        return start_in_portions(source, run, args.batch_size, start)
+    return start(source, run)
+
+
+def _start_decoded(
+    spark: SparkSession, args: Namespace, job: Callable, outputs: object, *details: object
+) -> StreamingQuery:
+    """Like :func:`_start`, for a job that takes an :class:`Intake` in place of the records."""
     quarantine = payload_quarantine(spark, args.quarantine) if args.quarantine else None
-    return Intake(_records(spark, args), quarantine, args.max_ahead_ms)
 
+    def decoding_job(records: DataFrame, *rest: object) -> StreamingQuery:
+        return job(Intake(records, quarantine, args.max_ahead_ms), *rest)
 
-def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.trigger_seconds, args.whole_instants)
+    return _start(spark, args, decoding_job, outputs, *details)
 
 
-def _late_output(spark: SparkSession, args: Namespace) -> Output:
-    if args.late_topic:
-        return KafkaQueue(args.kafka_servers, args.late_topic)
-    return late_table(spark, args.late)
+def _late_output(spark: SparkSession, args: Namespace, table: str, topic: str | None) -> Output:
+    if topic:
+        return KafkaQueue(args.kafka_servers, topic, dict(args.kafka_property or ()))
+    return late_table(spark, table)

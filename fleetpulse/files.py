@@ -1,9 +1,11 @@
 """Small file operations on whatever Hadoop-compatible file system a path names."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,28 @@ def is_flat_parquet(spark: SparkSession, path: str) -> bool:
     return system.isFile(location) or bool(system.globStatus(pattern))
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with a prefix; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step. If the target exists, the folder ends up inside it."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
@@ -54,17 +78,53 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def transient_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def transient_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Name a new folder below ``parent`` and remove it once the block has succeeded.
 
     After an error the folder stays, so that a later run can recover from its content.
     """
-    path = join(parent, uuid4().hex)
+    path = join(parent, prefix + uuid4().hex)
     yield path
     system, location = _locate(spark, path)
     system.delete(location, True)
 
 
+@contextmanager
+def claimed_folder(spark: SparkSession, path: str) -> Iterator[bool]:
+    """Try to be the one process that makes a folder, and say whether that worked.
+
+    A folder that was made here is removed at the end of the block, also after an error.
+    """
+    system, location = _locate(spark, path)
+    token, won = uuid4().hex, False
+    if not system.exists(location):
+        write_note(spark, join(f"{path}.{token}", token), "")
+        move(spark, f"{path}.{token}", path)
+        won = exists(spark, join(path, token))
+    try:
+        yield won
+    finally:
+        if won:
+            system.delete(location, True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Set the modification time of a file or folder to now."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, time.time_ns() // 10**6, -1)
+
+
+def touched_ms(spark: SparkSession, path: str) -> int | None:
+    """The modification time of a file or folder; None if it is not there."""
+    system, location = _locate(spark, path)
+    try:
+        return system.getFileStatus(location).getModificationTime()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+        return None
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

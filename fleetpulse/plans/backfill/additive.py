@@ -4,6 +4,8 @@ They need no archive, but count a device again if the stored row already include
 archive is at hand, the recount is exact.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,17 +64,19 @@ def backfill_by_addition(run: BackfillRun, unmatched: Output) -> DataFrame:
     Returns:
         The changed rows, with ``added_open`` and ``added_fail``.
     """
-    stored = run.stats.rows()
-    with (
-        cached(instant_verdicts(run.take_in_uploads(), run.settings)) as reports,
-        cached(_in_windows(increments(reports), _bounds(stored))) as matched,
-    ):
+    reports = instant_verdicts(run.take_in_uploads(), run.settings)
+
+    def raised_rows() -> DataFrame:
+        stored = run.stats.rows()
+        matched = caches.enter_context(cached(_in_windows(increments(reports), _bounds(stored))))
         unmatched.append(reports.join(matched, "t", "left_anti"), run.run_id)
         added = matched.groupBy("window_start").agg(
             F.sum("new_open").alias("added_open"), F.sum("new_fail").alias("added_fail")
         )
-        raised = _raised(stored.join(added, "window_start"), run.settings)
-        return run.stats.upsert_once(run.run_id, raised)
+        return _raised(stored.join(added, "window_start"), run.settings)
+
+    with ExitStack() as caches:
+        return run.stats.upsert_once(run.run_id, raised_rows)
 
 
 def backfill_period(run: BackfillRun, period: TimeRange) -> DataFrame:
@@ -81,8 +85,17 @@ def backfill_period(run: BackfillRun, period: TimeRange) -> DataFrame:
     Returns:
         The period's new rows, with ``added_open`` and ``added_fail``.
     """
-    raised = add_devices(run.stats.scan(period), run.take_in_uploads(), run.settings)
-    return run.stats.upsert_once(f"{run.run_id}_{period.start_ms}_{period.end_ms}", raised)
+    messages = run.take_in_uploads()
+    return run.stats.upsert_once(
+        f"{run.run_id}_{period.start_ms}_{period.end_ms}",
+        lambda: add_devices(run.stats.scan(period), messages, run.settings),
+    )
+
+
+def outside_windows(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages that fall in no stored window."""
+    placed = _in_windows(messages.select("t").distinct(), _bounds(stored))
+    return messages.join(placed, "t", "left_anti")
 
 
 def _bounds(stored: DataFrame) -> DataFrame:

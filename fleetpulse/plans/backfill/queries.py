@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.decode import accepted, decode_lines
 from fleetpulse.plans.backfill import additive, planning, recount
-from fleetpulse.plans.backfill.run import BackfillRun
-from fleetpulse.runtime import WorkFolder, concurrently
+from fleetpulse.plans.backfill.run import RUN_ID, BackfillRun, run_on_copy
+from fleetpulse.runtime import WorkFolder
 from fleetpulse.settings import TimeRange
 from fleetpulse.sinks.outputs import line_quarantine
 from fleetpulse.sinks.parquet import AppendTable
@@ -18,8 +18,6 @@ from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
 from fleetpulse.sources import tables
 from fleetpulse.sources.uploads import bundled
 
-RUN_ID = "backfill"
-
 
 def device_instant_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late files reduced to one fault verdict per device and instant."""
@@ -38,7 +36,7 @@ def backfill_increment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole statistics table after adding the late reports, with what each row gained."""
     work = WorkFolder(spark)
-    run = _run_on_copy(spark, data_dir, work)
+    run = run_on_copy(spark, data_dir, work)
     unmatched = AppendTable(spark, work / "unmatched", additive.REPORT)
     gains = additive.backfill_by_addition(run, unmatched).select("window_start", *additive.GAINS)
     return run.stats.rows().join(gains, "window_start", "left").fillna(0, additive.GAINS)
@@ -53,12 +51,12 @@ def backfill_range(
 ) -> DataFrame:
     """The stored windows between two clock times after adding the late devices to them."""
     period = TimeRange.parse(start, end)
-    return additive.backfill_period(_run_on_copy(spark, data_dir, WorkFolder(spark)), period)
+    return additive.backfill_period(run_on_copy(spark, data_dir, WorkFolder(spark)), period)
 
 
 def backfill_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole statistics table after recounting the windows with late heartbeats."""
-    run = _run_on_copy(spark, data_dir, WorkFolder(spark))
+    run = run_on_copy(spark, data_dir, WorkFolder(spark))
     recounted = recount.backfill_by_recount(run, tables.device_messages(spark, data_dir))
     return _with_recomputed_flag(run.stats, recounted)
 
@@ -121,15 +119,6 @@ def _snapshot(spark: SparkSession, data_dir: str) -> StatsTable:
     return StatsTable(spark, tables.path_of(data_dir, "window_stats"))
 
 
-def _run_on_copy(spark: SparkSession, data_dir: str, work: WorkFolder) -> BackfillRun:
-    uploads, stats = concurrently(
-        spark,
-        lambda: bundled(tables.late_lines(spark, data_dir), work / "uploads"),
-        lambda: loaded_stats_table(tables.window_stats(spark, data_dir), work / "stats"),
-    )
-    return BackfillRun(RUN_ID, uploads, stats, line_quarantine(spark, work / "quarantine"))
-
-
 def _with_recomputed_flag(stats: StatsTable, recounted: DataFrame) -> DataFrame:
     flags = recounted.select("window_start", F.lit(True).alias("recomputed"))
     return stats.rows().join(flags, "window_start", "left").fillna(False, ["recomputed"])

@@ -2,13 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.operators.decode import decode_lines
+from fleetpulse.runtime import WorkFolder, concurrently, materialize_as_table
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.outputs import Output, set_rejects_aside
-from fleetpulse.sinks.stats_table import StatsTable
-from fleetpulse.sources.uploads import UploadFolder
+from fleetpulse.sinks.outputs import Output, line_quarantine, set_rejects_aside
+from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
+from fleetpulse.sources import tables
+from fleetpulse.sources.uploads import UploadFolder, bundled
+
+RUN_ID = "backfill"
 
 
 @dataclass(frozen=True)
@@ -30,5 +35,18 @@ class BackfillRun:
     settings: Settings = DEFAULTS
 
     def take_in_uploads(self) -> DataFrame:
-        """Set the unusable lines aside and return the messages of the others."""
-        return set_rejects_aside(decode_lines(self.uploads.lines()), self.quarantine, self.run_id)
+        """Decode the lines once, set the unusable ones aside and return the others' messages."""
+        decoded = decode_lines(self.uploads.numbered_lines())
+        if_rejected = F.when(F.isnotnull("reject_reason"), F.col("line"))
+        stored = materialize_as_table(decoded.withColumn("line", if_rejected))
+        return set_rejects_aside(stored, self.quarantine, self.run_id)
+
+
+def run_on_copy(spark: SparkSession, data_dir: str, work: WorkFolder) -> BackfillRun:
+    """A run over a data folder's late lines and statistics, both copied to a work folder."""
+    uploads, stats = concurrently(
+        spark,
+        lambda: bundled(tables.late_lines(spark, data_dir), work / "uploads"),
+        lambda: loaded_stats_table(tables.window_stats(spark, data_dir), work / "stats"),
+    )
+    return BackfillRun(RUN_ID, uploads, stats, line_quarantine(spark, work / "quarantine"))

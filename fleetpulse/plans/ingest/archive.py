@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import HOUR_MS
 from fleetpulse.operators.decode import decode_lines
 from fleetpulse.operators.pruning import covered_periods, not_yet_in, sent_during
-from fleetpulse.runtime import cached, concurrently, materialize_as_table
+from fleetpulse.runtime import cached, materialize_as_table
 from fleetpulse.schemas import MESSAGE_FIELDS, MESSAGE_TEXT_FIELDS
 from fleetpulse.sinks.outputs import EVENT_DAY, Output, set_rejects_aside
-from fleetpulse.sinks.parquet import AppendTable, replace_partitions
-
-UNEXPORTABLE = f"{schemas.ARCHIVED_MESSAGE}, reject_reason string"
+from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.text import why_not_a_line, write_lines
 
 
 def merge_uploads(
@@ -59,24 +60,38 @@ def merge_uploads(
 def export_lines(messages: DataFrame, path: str, quarantine: Output, run_id: str) -> DataFrame:
     """Write messages as UTF-8 text files, replacing the folder of each event day that they cover.
 
-    Messages that the format cannot carry go to ``quarantine``, of the layout ``UNEXPORTABLE``.
+    A folder that holds lines of other days is refused, as they would pass for part of this export
+    and are not this run's to remove. Messages that the format cannot carry go to ``quarantine``, of
+    the layout ``UNEXPORTABLE``.
 
     Returns:
-        The ``day_start`` and ``line`` of each message written.
+        The ``day_start`` and ``line`` of each message, as read back from the files.
     """
-    reason = (
-        F.when(F.isnull("dev_id"), "no_device")
-        .when(F.isnull("t"), "no_time")
-        .when(~F.concat_ws("", *MESSAGE_TEXT_FIELDS).rlike(r"\A[^,\r\n]*+\z"), "separator_in_field")
-    )
-    judged = messages.withColumn("reject_reason", reason)
-    fields = (F.coalesce(F.col(field).cast("string"), F.lit("")) for field in MESSAGE_FIELDS)
-    lines = EVENT_DAY.add_to(judged.where("reject_reason IS NULL")).select(
-        EVENT_DAY.name, F.concat_ws(",", *fields).alias("line")
-    )
-    concurrently(
-        messages.sparkSession,
-        lambda: replace_partitions(lines, EVENT_DAY.name).text(path),
-        lambda: quarantine.append(judged.where("reject_reason IS NOT NULL"), run_id),
+    spark = messages.sparkSession
+    if earlier_days := EVENT_DAY.present(spark, path):
+        stale = earlier_days.difference(EVENT_DAY.sizes(messages.where(why_not_a_line().isNull())))
+        if stale:
+            folders = sorted(EVENT_DAY.folder(path, day) for day in stale)
+            raise FileExistsError(f"this export would not replace {', '.join(folders)}")
+    write_lines(messages, path, EVENT_DAY.value().alias(EVENT_DAY.name), quarantine, run_id)
+    written = spark.read.schema("line string, day_start bigint").text(path)
+    return written.select("day_start", "line")
+
+
+def land_by_arrival_hour(messages: DataFrame, archive: AppendTable) -> None:
+    """Append recorded messages to the archive as they would have landed in hourly batches."""
+    batch = F.concat(F.lit("hour-"), floor_div("arrived_ms", HOUR_MS).cast("string"))
+    archive.append(schemas.padded(messages, archive.layout), batch)
+
+
+def describe_days(archive: AppendTable) -> DataFrame:
+    """Per ``day_start``, what the archive holds and in how many ``files``."""
+    rows = archive.read_partitions(archive.partitions()).withColumn("file", F.input_file_name())
+    return rows.groupBy("day_start").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("dev_id").alias("devices"),
+        F.count_distinct("batch").alias("batches"),
+        F.min("t").alias("min_t"),
+        F.max("t").alias("max_t"),
+        F.count_distinct("file").alias("files"),
     )
-    return lines

@@ -1,11 +1,14 @@
 """The loading jobs and archive reports, run on a data folder. Output goes to a new work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.plans.ingest import archive, loading, quality
-from fleetpulse.runtime import WorkFolder
+from fleetpulse.runtime import WorkFolder, materialize
+from fleetpulse.sinks.compaction import compact
 from fleetpulse.sinks.outputs import archive_table, line_quarantine, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.text import UNEXPORTABLE
 from fleetpulse.sources import tables
 
 RUN_ID = "ingest"
@@ -45,11 +48,22 @@ def archive_merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as text files for the back-fills, and return the lines."""
     work = WorkFolder(spark)
-    quarantine = AppendTable(spark, work / "quarantine", archive.UNEXPORTABLE)
+    quarantine = AppendTable(spark, work / "quarantine", UNEXPORTABLE)
     messages = tables.device_messages(spark, data_dir)
     return archive.export_lines(messages, work / "lines", quarantine, RUN_ID)
 
 
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of an archive that landed in hourly batches, after compacting its small files."""
+    table = archive_table(spark, WorkFolder(spark) / "archive")
+    archive.land_by_arrival_hour(tables.device_messages(spark, data_dir), table)
+    before = materialize(archive.describe_days(table).select("day_start", "files"))
+    compact(table, "t")
+    after = archive.describe_days(table).withColumnRenamed("files", "files_after")
+    both = after.join(before.toDF("day", "files_before"), F.equal_null("day_start", "day"))
+    return both.select(*after.columns[:-1], "files_before", "files_after")
+
+
 def message_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's defects per arrival day and metric."""
     return quality.quality_profile(tables.device_messages(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import all_of
-from fleetpulse.runtime import concurrently, materialize
+from fleetpulse.runtime import materialize
 from fleetpulse.schemas import STATS_COLUMNS
 from fleetpulse.sinks.outputs import Output
 from fleetpulse.sinks.stats_table import StatsTable
@@ -27,17 +27,18 @@ def apply_updates(stats: StatsTable, updates: DataFrame) -> DataFrame:
     Returns:
         The rows stored, with ``action`` telling whether each was ``inserted`` or ``updated``.
     """
-    held = stats.read().select(
-        "window_start", F.col("write_seq").alias("held_seq"), F.lit("updated").alias("action")
-    )
-    changes = materialize(
-        newest_updates(updates)
-        .join(held, "window_start", "left")
-        .where("held_seq IS NULL OR write_seq > held_seq")
-        .drop("held_seq")
-        .fillna("inserted", ["action"])
-    )
-    stats.upsert(changes)
+    with stats.writing():
+        held = stats.read().select(
+            "window_start", F.col("write_seq").alias("held_seq"), F.lit("updated").alias("action")
+        )
+        changes = materialize(
+            newest_updates(updates)
+            .join(held, "window_start", "left")
+            .where("held_seq IS NULL OR write_seq > held_seq")
+            .drop("held_seq")
+            .fillna("inserted", ["action"])
+        )
+        stats.upsert(changes)
     return changes
 
 
@@ -63,10 +64,8 @@ def repair_rates(stats: StatsTable, invalid: Output, run_id: str) -> DataFrame:
     Returns:
         Every row as checked by :func:`check_rows`.
     """
-    checked = materialize(check_rows(stats.read()))
-    concurrently(
-        stats.spark,
-        lambda: stats.upsert(checked.where("status = 'repaired'")),
-        lambda: invalid.append(checked.where("status = 'invalid'"), run_id),
-    )
+    with stats.writing():
+        checked = materialize(check_rows(stats.read()))
+        stats.upsert(checked.where("status = 'repaired'"))
+    invalid.append(checked.where("status = 'invalid'"), run_id)
     return checked.select(*STATS_COLUMNS, "status")

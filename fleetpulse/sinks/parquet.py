@@ -6,8 +6,10 @@ They need a file system that renames a folder in one step, as streaming checkpoi
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from fleetpulse import files, schemas
 from fleetpulse.functions.times import floor_to
 from fleetpulse.runtime import cached
+from fleetpulse.sinks import lock
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+RETIRED_NOTE = "_retired"
 
 
 class Partition(NamedTuple):
@@ -44,18 +48,31 @@ class Partition(NamedTuple):
         """How many rows belong in each partition: one entry per folder, as in a file listing."""
         return dict(self.add_to(rows).groupBy(self.name).count().collect())
 
-    def folders(self, spark: SparkSession, table: str, values: Iterable[int | None]) -> list[str]:
-        """The folders that a table already has for the given partitions."""
-        names = (f"{self.name}={_NULL_PARTITION if value is None else value}" for value in values)
-        paths = (files.join(table, name) for name in names)
-        return [path for path in paths if files.exists(spark, path)]
+    def folder(self, table: str, value: int | None) -> str:
+        """Where a table keeps a partition."""
+        return files.join(table, f"{self.name}={_NULL_PARTITION if value is None else value}")
+
+    def present(self, spark: SparkSession, table: str) -> set[int | None]:
+        """The partitions for which a table has a folder."""
+        texts = (name.partition("=")[2] for name in files.names_in(spark, table, f"{self.name}="))
+        return {None if text == _NULL_PARTITION else int(text) for text in texts}
+
+
+class Contents(NamedTuple):
+    """The folders that hold a partition's rows, and the ``retired`` ones that no longer count."""
+
+    batches: list[str]
+    segments: list[str]
+    retired: list[str]
 
 
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by named batches; writing a batch again replaces its earlier attempt.
 
-    The folders are ``[<partition>=<value>/]batch=<name>/``.
+    The folders are ``[<partition>=<value>/]batch=<name>/``. A compaction adds *segments*, as
+    ``_compacted/<partition>=<value>/segment=<number>/``. The newest segment of a partition lists
+    the folders that have been retired in favour of segments.
     """
 
     spark: SparkSession
@@ -63,28 +80,98 @@ class AppendTable:
     layout: str
     partition: Partition | None = None
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Store rows as the batch of that name. Columns beyond the layout are left out."""
+    def append(self, rows: DataFrame, batch: str | Column) -> None:
+        """Store rows as the batch of that name, or as the batches that a column names.
+
+        Columns beyond the layout are left out, and so is what a segment holds of a batch already.
+        """
         require_partitioned(self.spark, self.path)
-        rows = rows.select(*schemas.column_names(self.layout))
-        rows = rows.withColumn("batch", F.lit(checked_name(batch)))
-        if self.partition is None:
-            replace_partitions(rows, "batch").parquet(self.path)
-        else:
-            rows = self.partition.add_to(rows)
+        name = F.lit(checked_name(batch)) if isinstance(batch, str) else batch
+        rows = rows.select(*schemas.column_names(self.layout), name.alias("batch"))
+        if self.partition is not None:
+            rows = self._not_yet_compacted(self.partition.add_to(rows))
             replace_partitions(rows, self.partition.name, "batch").parquet(self.path)
+        elif isinstance(batch, str) and files.exists(self.spark, self._batch_folder(batch)):
+            # Unlike a dynamic overwrite, this replaces the earlier attempt even by no rows.
+            rows.drop("batch").write.mode("overwrite").parquet(self._batch_folder(batch))
+        else:
+            replace_partitions(rows, "batch").parquet(self.path)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch, with the partition column if there is one."""
-        rows = _read_table(self.spark, self.path, self._stored_layout)
+        if self.is_compacted():
+            rows = self.read_partitions(self.partitions())
+        else:
+            rows = _read_table(self.spark, self.path, self._stored_layout)
         return (rows if batch is None else rows.where(F.col("batch") == batch)).drop("batch")
 
     def read_others(self, batch: str, partitions: Iterable[int | None]) -> DataFrame:
         """What other batches than ``batch`` hold in some partitions, which alone are listed."""
-        folders = self.partition.folders(self.spark, self.path, partitions)
-        rows = _read_folders(self.spark, self.path, folders, self._stored_layout)
+        rows = self.read_partitions(partitions)
         return rows.where(F.col("batch") != batch).drop("batch", self.partition.name)
 
+    def read_partitions(self, partitions: Iterable[int | None]) -> DataFrame:
+        """The rows of some partitions, with the partition column and their ``batch``."""
+        return self.read_contents({value: self.contents(value) for value in partitions})
+
+    def read_contents(self, contents: Mapping[int | None, Contents]) -> DataFrame:
+        """Like :meth:`read_partitions`, for folders that have been listed before."""
+        batches, segments = [], []
+        for value, own in contents.items():
+            batches += [self.folder(value, name) for name in own.batches]
+            segments += [self.folder(value, name) for name in own.segments]
+        rows = _read_folders(self.spark, self.path, batches, self._stored_layout)
+        if segments:
+            merged = _read_folders(self.spark, self.compacted_path, segments, self._stored_layout)
+            return rows.unionByName(merged.drop("segment"))
+        return rows
+
+    def partitions(self) -> set[int | None]:
+        """The partitions that hold rows."""
+        roots = self.path, self.compacted_path
+        return {value for root in roots for value in self.partition.present(self.spark, root)}
+
+    def contents(self, value: int | None) -> Contents:
+        """List one partition."""
+        batches, segments = (
+            files.names_in(self.spark, self.partition.folder(root, value), prefix)
+            for root, prefix in ((self.path, "batch="), (self.compacted_path, "segment="))
+        )
+        if not segments:
+            return Contents(batches, [], [])
+        note = files.join(self.folder(value, segments[-1]), RETIRED_NOTE)
+        retired = set(files.read_note(self.spark, note).split())
+        return Contents(*(sorted(set(some) - retired) for some in (batches, segments)), [*retired])
+
+    def folder(self, value: int | None, name: str) -> str:
+        """The path of a batch or segment folder in a partition."""
+        root = self.path if name.startswith("batch=") else self.compacted_path
+        return files.join(self.partition.folder(root, value), name)
+
+    def is_compacted(self) -> bool:
+        """Whether a compaction has ever begun."""
+        return files.exists(self.spark, self.compacted_path)
+
+    @property
+    def compacted_path(self) -> str:
+        """Where the segments lie. Plain Parquet readers pass over it."""
+        return files.join(self.path, "_compacted")
+
+    def _batch_folder(self, batch: str) -> str:
+        return files.join(self.path, f"batch={batch}")
+
+    def _not_yet_compacted(self, rows: DataFrame) -> DataFrame:
+        compacted = self.partition.present(self.spark, self.compacted_path)
+        if not compacted:
+            return rows
+        value, batch = F.col(self.partition.name), F.col("batch")
+        concerned = rows.where(value.isNull() | value.isin(*(compacted - {None})))
+        for own, names in concerned.groupBy(value).agg(F.collect_set(batch)).collect():
+            retired = {name.removeprefix("batch=") for name in self.contents(own).retired}
+            if repeated := retired.intersection(names):
+                rows = rows.where(~(value.eqNullSafe(own) & batch.isin(*repeated)))
+        return rows
+
     @property
     def _stored_layout(self) -> str:
         partition = f"{self.partition.name} bigint, " if self.partition else ""
@@ -97,7 +184,7 @@ class KeyedTable:
 
     Replacing a partition takes two steps, between which a stop would lose its rows. So the new
     content is staged first. Until it is in place, readers take those partitions from the staged
-    copy, and the next write finishes the change. A table has one writer at a time.
+    copy, and the next writer finishes the change before it reads. Writers take turns.
     """
 
     spark: SparkSession
@@ -109,54 +196,75 @@ class KeyedTable:
     def read(self, where: Column | None = None) -> DataFrame:
         """All rows, or those that meet a condition, which may name the partition column too."""
         rows = _read_table(self.spark, self.path, self._stored_layout)
-        staged = self._staged_change()
-        if staged is not None:
+        if pending := self._pending_change():
+            staged = self._staged_rows(pending)
             replaced = staged.select(self.partition.name).distinct()
             rows = rows.join(replaced, self.partition.name, "left_anti").unionByName(staged)
         return (rows if where is None else rows.where(where)).drop(self.partition.name)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with distinct keys, each replacing the whole stored row of its key.
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer for a block. Read within it whatever a change builds on."""
+        require_partitioned(self.spark, self.path)
+        with lock.exclusive(self.spark, self.meta_path("locks")):
+            self._finish_pending_change()
+            yield
+
+    def upsert(self, rows: DataFrame, receipts: Mapping[str, str] | None = None) -> None:
+        """Insert rows with distinct keys, each replacing the stored row of its key.
 
-        Columns that the rows lack become null.
+        Columns that the rows lack keep their stored values. ``receipts`` are notes by their
+        :meth:`meta_path`, which come to exist exactly if the change does.
         """
-        rows = schemas.padded(rows, self.layout)
-        if not files.exists(self.spark, self.path):
-            self._put_in_place(self.partition.gather(rows))
-            return
-        require_partitioned(self.spark, self.path)
-        self._finish_staged_change()
-        with cached(rows) as changes:
-            touched = self.partition.sizes(changes)
-            folders = self.partition.folders(self.spark, self.path, touched)
-            if folders:
+        given = [name for name in schemas.column_names(self.layout) if name in rows.columns]
+        with self.writing():
+            present = self.partition.present(self.spark, self.path)
+            if not present and not receipts:
+                self._put_in_place(self.partition.gather(schemas.padded(rows, self.layout)))
+                return
+            with cached(rows.select(*given)) as changes:
+                touched = self.partition.sizes(changes)
+                rewritten = present.intersection(touched)
+                folders = [self.partition.folder(self.path, value) for value in rewritten]
                 stored = _read_folders(self.spark, self.path, folders, self._stored_layout)
-                kept = stored.join(changes, self.key, "left_anti").drop(self.partition.name)
-                self._stage_and_replace(self.partition.gather(changes.unionByName(kept)))
-            elif touched:
-                self._put_in_place(self.partition.gather(changes))
+                content = self._merged(stored.drop(self.partition.name), changes)
+                if folders or receipts:
+                    self._stage_and_replace(content, receipts or {})
+                elif touched:
+                    self._put_in_place(content)
 
     def meta_path(self, *names: str) -> str:
         """A path in the table's folder that Parquet readers pass over."""
         return files.join(self.path, "_meta", *names)
 
-    def _stage_and_replace(self, content: DataFrame) -> None:
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        kept = stored.join(changes, self.key, "left_anti")
+        if lacking := [name for name in stored.columns if name not in changes.columns]:
+            changes = changes.join(stored.select(self.key, *lacking), self.key, "left")
+        return self.partition.gather(kept.unionByName(changes))
+
+    def _stage_and_replace(self, content: DataFrame, receipts: Mapping[str, str]) -> None:
         with files.transient_folder(self.spark, self.meta_path("staged")) as staged:
             content.write.parquet(staged)
-            files.write_note(self.spark, self.meta_path("pending"), staged.rpartition("/")[2])
-            self._finish_staged_change()
-
-    def _finish_staged_change(self) -> None:
-        staged = self._staged_change()
-        if staged is not None:
-            self._put_in_place(staged)
+            lock.require_held(self.spark, self.meta_path("locks"))
+            change = f"{staged.rpartition('/')[2]} {json.dumps(receipts)}"
+            files.write_note(self.spark, self.meta_path("pending"), change)
+            self._finish_pending_change()
+
+    def _finish_pending_change(self) -> None:
+        if pending := self._pending_change():
+            self._put_in_place(self._staged_rows(pending))
+            for name, text in json.loads(pending.partition(" ")[2] or "{}").items():
+                files.write_note(self.spark, self.meta_path(name), text)
             files.write_note(self.spark, self.meta_path("pending"), "")
 
-    def _staged_change(self) -> DataFrame | None:
-        name = files.read_note(self.spark, self.meta_path("pending"))
-        if not name:
-            return None
-        return self.spark.read.schema(self._stored_layout).parquet(self.meta_path("staged", name))
+    def _pending_change(self) -> str:
+        """The name of the staged folder and the receipts of a change that is not yet in place."""
+        return files.read_note(self.spark, self.meta_path("pending"))
+
+    def _staged_rows(self, pending: str) -> DataFrame:
+        folder = self.meta_path("staged", pending.partition(" ")[0])
+        return self.spark.read.schema(self._stored_layout).parquet(folder)
 
     def _put_in_place(self, content: DataFrame) -> None:
         ordered = content.sortWithinPartitions(self.partition.name, self.key)

@@ -1,5 +1,6 @@
 """The statistics table: one row per window, keyed by ``window_start``."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse import files, schemas
 from fleetpulse.functions.times import WEEK_MS
 from fleetpulse.settings import TimeRange
-from fleetpulse.sinks.parquet import KeyedTable, Partition, checked_name, require_partitioned
+from fleetpulse.sinks.parquet import KeyedTable, Partition, checked_name
 
 # Four weeks are about 40,000 rows: cheap to rewrite, and not a heap of tiny files.
 FOLDER_MS = 4 * WEEK_MS
@@ -17,7 +18,7 @@ FOLDER_MS = 4 * WEEK_MS
 class StatsTable(KeyedTable):
     """The statistics table at a path. A plain Parquet snapshot can be read through it too.
 
-    Two optional columns tell where a row came from: ``write_seq``, the update that supplied it,
+    Two optional columns tell where a row came from: ``write_seq``, the last update applied to it,
     and ``late_files``, the number of uploaded files that its recount took in.
     """
 
@@ -37,29 +38,25 @@ class StatsTable(KeyedTable):
         rows = self.read(in_those_folders & period.holds("window_start"))
         return rows.select(*schemas.STATS_COLUMNS)
 
-    def upsert_once(self, run_id: str, new_rows: DataFrame) -> DataFrame:
+    def upsert_once(self, run_id: str, derive: Callable[[], DataFrame]) -> DataFrame:
         """Apply a change that builds on the stored rows, such as an addition, exactly once.
 
-        The new rows are recorded under ``run_id`` before the table changes. A run that is started
-        again under the same id stores the recorded rows instead of deriving new ones, and does
-        nothing once they are stored.
+        ``derive`` reads the table and gives the new rows. No other writer comes between that and
+        the change, whose receipt is filed under ``run_id``. A run that is started again derives the
+        rows afresh if there is no receipt, and else changes nothing.
 
         Returns:
-            The recorded rows, with any extra columns that they were given.
+            The rows as that run stored them, with any extra columns that they were given.
         """
-        require_partitioned(self.spark, self.path)
-        run = self.meta_path("runs", checked_name(run_id))
-        recorded, stored = files.join(run, "recorded"), files.join(run, "stored")
-        attempt = files.read_note(self.spark, recorded)
-        if not attempt:
-            attempt = uuid4().hex
-            new_rows.write.parquet(files.join(run, attempt))
-            files.write_note(self.spark, recorded, attempt)
-        rows = self.spark.read.schema(new_rows.schema).parquet(files.join(run, attempt))
-        if not files.exists(self.spark, stored):
-            self.upsert(rows)
-            files.write_note(self.spark, stored, "")
-        return rows
+        run = f"runs/{checked_name(run_id)}"
+        with self.writing():
+            if attempt := files.read_note(self.spark, self.meta_path(run, "recorded")):
+                return self.spark.read.parquet(self.meta_path(run, attempt))
+            new_rows, attempt = derive(), uuid4().hex
+            new_rows.write.parquet(self.meta_path(run, attempt))
+            rows = self.spark.read.schema(new_rows.schema).parquet(self.meta_path(run, attempt))
+            self.upsert(rows, {f"{run}/recorded": attempt})
+            return rows
 
 
 def loaded_stats_table(snapshot: DataFrame, path: str) -> StatsTable:

@@ -1,11 +1,13 @@
 """Handing messages back to a Kafka topic, for example to queue the late ones for back-fill."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.schemas import JSON_KEYS, MESSAGE_FIELDS
+from fleetpulse.sources.topic import kafka_options
 
 
 def as_kafka_rows(messages: DataFrame) -> DataFrame:
@@ -24,9 +26,10 @@ class KafkaQueue:
 
     servers: str
     topic: str
+    properties: Mapping[str, str] | None = None
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Send messages, naming their batch in a record header."""
         header = F.struct(F.lit("batch").alias("key"), F.lit(batch.encode()).alias("value"))
         writer = as_kafka_rows(rows).withColumn("headers", F.array(header)).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
+        writer.options(topic=self.topic, **kafka_options(self.servers, self.properties)).save()

@@ -1,14 +1,37 @@
 """The archive of decoded messages, as the input of recounts and reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import schemas
+from fleetpulse.functions.times import DAY_MS
+from fleetpulse.settings import TimeRange
+from fleetpulse.sinks.outputs import archive_table
+from fleetpulse.sinks.parquet import AppendTable
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The messages at a path, in plain Parquet files or laid out by ``day_start``.
+def read_archive(
+    spark: SparkSession, path: str, periods: Sequence[TimeRange] | None = None
+) -> DataFrame:
+    """The messages at a path, in plain Parquet files or in an archive table.
 
-    A missing path is an error, since a recount from nothing would wipe out good counts.
+    With ``periods``, an archive table's other days are not even listed. A missing path is an error,
+    since a recount from nothing would wipe out good counts.
     """
-    layout = f"{schemas.ARCHIVED_MESSAGE}, day_start bigint"
-    return spark.read.schema(layout).parquet(path).select(*schemas.column_names(layout))
+    layout, table = f"{schemas.ARCHIVED_MESSAGE}, day_start bigint", archive_table(spark, path)
+    if not any(any(table.contents(day)) for day in table.partitions()):
+        rows = spark.read.schema(layout).parquet(path)
+    else:
+        rows = table.read() if periods is None else read_days(table, periods)
+    return rows.select(*schemas.column_names(layout))
+
+
+def read_days(table: AppendTable, periods: Sequence[TimeRange]) -> DataFrame:
+    """The rows that a table by event day holds for the days that touch some periods."""
+    days = (
+        day
+        for day in table.partitions()
+        if day is None or any(p.start_ms - DAY_MS < day < p.end_ms for p in periods)
+    )
+    return table.read_partitions(days).drop("batch")

@@ -17,6 +17,11 @@ def topic_messages(spark: SparkSession, data_dir: str) -> Recording:
     return Recording(spark, path_of(data_dir, "topic_messages"))
 
 
+def recorded_messages(spark: SparkSession, data_dir: str) -> Recording:
+    """The archive as a recording, to be streamed in the order in which it arrived."""
+    return Recording(spark, path_of(data_dir, "device_messages"), schemas.ARCHIVED_MESSAGE)
+
+
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the text files that wait for back-fill."""
     lines = _read(spark, data_dir, "late_lines", schemas.TEXT_LINE)

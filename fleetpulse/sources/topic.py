@@ -1,5 +1,6 @@
 """The message topic as records of ``topic_partition, msg_offset, arrived_ms, payload``."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +14,27 @@ def kafka_stream(
     spark: SparkSession,
     servers: str,
     topic: str,
-    records_per_batch: int | None = None,
     starting_offsets: str = "earliest",
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic. Spark's Kafka connector must be on the class path.
 
     ``starting_offsets`` applies to the first start only; later ones resume from the checkpoint.
     The topic should stamp records with the broker's time (``LogAppendTime``). A busy topic
-    partition is split over several tasks.
+    partition is split over several tasks. ``properties`` go to the consumer, such as ``group.id``.
     """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    if records_per_batch is not None:
-        reader = reader.option("maxOffsetsPerTrigger", records_per_batch)
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, properties))
     return from_kafka_rows(
         reader.load(subscribe=topic, startingOffsets=starting_offsets, minPartitions=cores(spark))
     )
 
 
+def kafka_options(servers: str, properties: Mapping[str, str] | None) -> dict[str, str]:
+    """The brokers and further client properties, named as Spark's connector expects them."""
+    client = {"bootstrap.servers": servers, **(properties or {})}
+    return {f"kafka.{name}": value for name, value in client.items()}
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into topic records."""
     return rows.select(
@@ -40,20 +45,18 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def folder_stream(spark: SparkSession, path: str, layout: str = schemas.TOPIC_RECORD) -> DataFrame:
     """Follow a folder in which Parquet files of topic records land in arrival order."""
-    reader = spark.readStream.schema(schemas.TOPIC_RECORD)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(layout).parquet(path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class Recording:
-    """Topic records kept in a Parquet file or folder, in any order."""
+    """Topic records, or other rows with an arrival time, kept in Parquet in any order."""
 
     spark: SparkSession
     path: str
+    layout: str = schemas.TOPIC_RECORD
 
     def size_in_bytes(self) -> int:
         """The size of its files."""
@@ -61,13 +64,15 @@ class Recording:
 
     def records(self) -> DataFrame:
         """All records, as a table."""
-        return self._spread(self.spark.read.schema(schemas.TOPIC_RECORD).parquet(self.path))
+        return self._spread(self.spark.read.schema(self.layout).parquet(self.path))
 
     def stream(self) -> DataFrame:
         """All records, as a stream that delivers them together."""
         parent, _, name = self.path.rstrip("/").rpartition("/")
         # A stream reads a single file only when it is named by a pattern.
-        return self._spread(folder_stream(self.spark, f"{parent or '.'}/{{{name}}}"))
+        return self._spread(folder_stream(self.spark, f"{parent or '.'}/{{{name}}}", self.layout))
 
     def _spread(self, records: DataFrame) -> DataFrame:
+        if "payload" not in records.columns:
+            return records
         return spread_for_parsing(records, self.path, "topic_partition", "msg_offset")

@@ -85,12 +85,16 @@ def start_stateful_batches(
 
 def pin_timing(spark: SparkSession, run: StreamRun, settings: Settings) -> None:
     """Refuse to resume under other windows or another lateness bound than the state was kept by."""
-    windows, path = settings.windows, run.state_path("timing")
-    timing = f"windows of {windows.size_ms}/{windows.slide_ms} ms, bound {settings.lateness_ms} ms"
-    pinned = files.read_note(spark, path)
+    windows = f"windows of {settings.windows.size_ms}/{settings.windows.slide_ms} ms"
+    pin(spark, run, "timing", f"{windows}, bound {settings.lateness_ms} ms")
+
+
+def pin(spark: SparkSession, run: StreamRun, name: str, choice: str) -> None:
+    """Note a choice at the first start, and refuse to resume with another."""
+    pinned = files.read_note(spark, run.state_path(name))
     if not pinned:
-        files.write_note(spark, path, timing)
-    elif pinned != timing:
+        files.write_note(spark, run.state_path(name), choice)
+    elif pinned != choice:
         raise ValueError(f"{run.checkpoint} was started with {pinned}; use a new checkpoint")
 
 

@@ -4,26 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse import files
+from fleetpulse import files, schemas
 from fleetpulse.operators.decode import decode_json
 from fleetpulse.operators.messages import has_fault_value, is_heartbeat
 from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.parquet import KeyedTable, Partition
+from fleetpulse.sinks.parquet import KeyedTable, Partition, replace_partitions
 from fleetpulse.streaming.batches import Batch, StreamRun, start_stateful_batches
 
 # Every running device changes within minutes, so more folders would not spare any rewriting.
 STATUS_FOLDERS = 4
+RECENT_BATCHES = 16
 
 
 class StatusTable(KeyedTable):
-    """Each device's latest heartbeat and fault times, and how far the stream has been read."""
+    """Each device's latest heartbeat and fault times, and how far the stream has been read.
+
+    A batch writes only the devices that it changed, into the next of a ring of folders. Once per
+    turn of the ring they are folded into the keyed rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         layout = "dev_id string, last_t bigint, last_fault_t bigint"
         bucket = Partition("bucket", lambda: F.pmod(F.hash("dev_id"), F.lit(STATUS_FOLDERS)))
         super().__init__(spark, path, layout, "dev_id", bucket)
 
+    def record(self, changed: DataFrame, batch_number: int) -> None:
+        """Store the devices that a batch changed. Call it for every batch, also an empty one."""
+        turn = batch_number % RECENT_BATCHES
+        if turn == 0 and files.exists(self.spark, self.meta_path("recent")):
+            with self.writing():
+                self.upsert(self.latest())
+        rows = schemas.padded(changed, self.layout).withColumn("turn", F.lit(turn))
+        replace_partitions(rows, "turn").parquet(self.meta_path("recent"))
+
+    def latest(self) -> DataFrame:
+        """Each device's ``last_t`` and ``last_fault_t``."""
+        rows, recent = self.read(), self.meta_path("recent")
+        if files.exists(self.spark, recent):
+            changes = self.spark.read.schema(self.layout).parquet(recent)
+            rows = rows.unionByName(changes.drop("turn"))
+        return rows.groupBy("dev_id").agg(*(F.max(t).alias(t) for t in ("last_t", "last_fault_t")))
+
     def now_ms(self) -> int | None:
         """The latest arrival time that the table has seen."""
         note = files.read_note(self.spark, self.meta_path("now"))
@@ -43,7 +65,7 @@ class StatusTable(KeyedTable):
         recent = (self.now_ms() or 0) - settings.windows.size_ms
         last_t, last_fault_t = F.col("last_t"), F.col("last_fault_t")
         status = F.when(last_fault_t >= recent, "faulty").when(last_t >= recent, "on")
-        return self.read().select(
+        return self.latest().select(
             "dev_id",
             last_t,
             last_fault_t.eqNullSafe(last_t).alias("last_failed"),
@@ -70,11 +92,11 @@ def start_device_status(
         )
     )
 
-    def handle(updates: DataFrame, _: Batch) -> None:
+    def handle(updates: DataFrame, batch: Batch) -> None:
         with cached(updates) as changed:
             arrived_ms = changed.select(F.max("arrived_ms")).first()[0]
+            table.record(changed.where("dev_id IS NOT NULL"), batch.number)
             if arrived_ms is not None:
-                table.upsert(changed.where("dev_id IS NOT NULL"))
                 table.advance_to(arrived_ms)
 
     return start_stateful_batches(latest, run, handle, "update")

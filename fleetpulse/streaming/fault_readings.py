@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import schemas
-from fleetpulse.functions.times import HOUR_MS, SECOND_MS, shifted
+from fleetpulse.functions.times import SECOND_MS
 from fleetpulse.operators.decode import accepted, decode_json
 from fleetpulse.operators.messages import has_fault_value, is_heartbeat
 from fleetpulse.operators.range_join import interval_join
 from fleetpulse.runtime import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sinks.outputs import EVENT_HOUR, Output
+from fleetpulse.sinks.outputs import Output
 from fleetpulse.sinks.parquet import AppendTable
-from fleetpulse.streaming.batches import Batch, StreamRun, start_stateful_batches
+from fleetpulse.streaming.batches import Batch, StreamRun
+from fleetpulse.streaming.history import by_event_hour, written_around
 from fleetpulse.streaming.intake import Intake
-from fleetpulse.streaming.watermarked import above_watermark, timed_messages
+from fleetpulse.streaming.watermarked import DropAccount, above_watermark, timed_messages
 
 PAIR = (
     "fault_partition bigint, fault_offset bigint, reading_partition bigint, reading_offset bigint, "
     "dev_id string, fault_t bigint, reading_t bigint, v string, unit string"
 )
 
-_FAULT_OR_READING = f"{schemas.TOPIC_POSITION}, {schemas.MESSAGE}, is_fault boolean"
+_FAULT_OR_READING = f"{schemas.TOPIC_POSITION}, {schemas.ARCHIVED_MESSAGE}, is_fault boolean"
 
 
 def start_fault_reading_join(
@@ -37,24 +38,22 @@ def start_fault_reading_join(
 
     A pair is written with the batch that completes it, however late that is. A watermarked join
     would lose such pairs and one without a watermark would never release its state, so both sides
-    are kept in a table by event hour, of which a batch reads only the hours around its messages.
+    are kept in a table by event hour, of which a batch reads only the times around its messages.
     """
-    spark = intake.records.sparkSession
-    history = AppendTable(spark, run.state_path("history"), _FAULT_OR_READING, EVENT_HOUR)
+    spark, hours = intake.records.sparkSession, by_event_hour("t", "arrived_ms")
+    history = AppendTable(spark, run.state_path("history"), _FAULT_OR_READING, hours)
     is_fault = is_heartbeat(settings) & has_fault_value(settings)
-    hourly_steps = (*range(-reach_ms, reach_ms, HOUR_MS), reach_ms)
-    times_in_reach = F.explode(F.array(*(shifted("t", step) for step in hourly_steps))).alias("t")
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         wanted = messages.where(is_fault | (F.col("metric") == metric))
-        new = wanted.withColumn("is_fault", is_fault).drop("arrived_ms")
-        old = history.read_others(batch.name, EVENT_HOUR.sizes(new.select(times_in_reach)))
+        new = wanted.withColumn("is_fault", is_fault)
+        old = written_around(history, batch, new, "t", reach_ms)
         of_new_faults = _paired(new, old.unionByName(new), reach_ms)
         of_old_faults = _paired(old, new, reach_ms)
         concurrently(
             spark,
             lambda: pairs.append(of_new_faults.unionByName(of_old_faults), batch.name),
-            lambda: history.append(EVENT_HOUR.gather(new), batch.name),
+            lambda: history.append(hours.gather(new), batch.name),
         )
 
     return intake.start(run, handle)
@@ -67,11 +66,12 @@ def start_watermarked_fault_reading_join(
     settings: Settings = DEFAULTS,
     metric: str = "temp",
     reach_ms: int = 30 * SECOND_MS,
+    quarantine: Output | None = None,
 ) -> StreamingQuery:
     """The same pairs by Spark's stream-stream join, which keeps only the last minute or so.
 
     In exchange, a message that is behind Spark's watermark when its batch starts finds no partner.
-    Unusable records are skipped.
+    It is quarantined as ``late``.
     """
     timed = timed_messages(accepted(decode_json(records)), settings)
     faults = above_watermark(timed, is_heartbeat(settings) & F.col("failed")).select(
@@ -86,9 +86,14 @@ def start_watermarked_fault_reading_join(
         (F.col("reading_ts") >= F.col("fault_ts") - reach)
         & (F.col("reading_ts") <= F.col("fault_ts") + reach)
     )
-    return start_stateful_batches(
-        joined, run, lambda rows, batch: pairs.append(rows, batch.name), "append"
-    )
+
+    def lateness(watermark_ms: int) -> Column:
+        is_wanted = is_heartbeat(settings) & has_fault_value(settings) | (F.col("metric") == metric)
+        return F.when(is_wanted & (F.col("t") <= watermark_ms), "late")
+
+    account = DropAccount(records, quarantine, lateness, settings)
+    found = joined.drop("fault_ts", "reading_ts")
+    return account.start(found, run, lambda rows, batch: pairs.append(rows, batch.name))
 
 
 def _paired(fault_side: DataFrame, reading_side: DataFrame, reach_ms: int) -> DataFrame:

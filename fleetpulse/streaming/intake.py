@@ -19,7 +19,7 @@ class Intake:
     """A stream of topic records, and what becomes of those that cannot be used.
 
     Attributes:
-        records: The stream.
+        records: The stream: topic records, or archived messages, which need no decoding.
         quarantine: Takes the unusable records with the reason. Without it, the job stops at the
             first batch that has one, before that batch writes anything.
         max_ahead_ms: A message dated further than this after its own arrival is unusable too.
@@ -49,7 +49,11 @@ class Intake:
         return start_batches(self.records, run, take_in)
 
     def _decoded(self, records: DataFrame) -> DataFrame:
-        decoded = decode.decode_json(records)
+        if "payload" in records.columns:
+            decoded = decode.decode_json(records)
+        else:
+            lacking = F.when(F.isnull("t"), "bad_time").when(F.isnull("dev_id"), "no_device")
+            decoded = records.withColumns({"payload": F.lit(""), "reject_reason": lacking})
         if self.max_ahead_ms is not None:
             is_ahead = F.col("t") > shifted("arrived_ms", self.max_ahead_ms)
             reason = F.when(is_ahead, "clock_ahead").otherwise(F.col("reject_reason"))

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import schemas
 from fleetpulse.operators.pruning import not_yet_in
-from fleetpulse.sinks.outputs import EVENT_HOUR
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.streaming.batches import Batch, StreamRun
+from fleetpulse.streaming.history import by_event_hour, written_around
 from fleetpulse.streaming.intake import Intake
 
 
@@ -19,7 +19,8 @@ def start_archiving(intake: Intake, archive: AppendTable, run: StreamRun) -> Str
 
 def distinct_message_table(spark: SparkSession, path: str) -> AppendTable:
     """Each distinct message with the time at which its first copy arrived, by event hour."""
-    return AppendTable(spark, path, f"{schemas.MESSAGE}, first_arrived_ms bigint", EVENT_HOUR)
+    layout = f"{schemas.MESSAGE}, first_arrived_ms bigint"
+    return AppendTable(spark, path, layout, by_event_hour("t", "first_arrived_ms"))
 
 
 def start_deduplication(intake: Intake, output: AppendTable, run: StreamRun) -> StreamingQuery:
@@ -27,16 +28,15 @@ def start_deduplication(intake: Intake, output: AppendTable, run: StreamRun) ->
 
     A copy may come after any length of time, so a state store would have to hold the whole
     history. The output holds it already, and as copies share their event time, a batch looks
-    only at the hours of its own messages.
+    only at the times of its own messages.
     """
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        hours = EVENT_HOUR.sizes(messages)
         firsts = messages.groupBy(*schemas.MESSAGE_FIELDS).agg(
             F.min("arrived_ms").alias("first_arrived_ms")
         )
-        seen = output.read_others(batch.name, hours)
-        new = not_yet_in(firsts, sum(hours.values()), seen, schemas.MESSAGE_FIELDS)
-        output.append(EVENT_HOUR.gather(new), batch.name)
+        seen = written_around(output, batch, messages, "t")
+        new = not_yet_in(firsts, messages.count(), seen, schemas.MESSAGE_FIELDS)
+        output.append(output.partition.gather(new), batch.name)
 
     return intake.start(run, handle)

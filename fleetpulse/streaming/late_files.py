@@ -1,6 +1,6 @@
 """The exact back-fill as a standing job that repairs windows whenever a late file appears."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse.operators import presence
 from fleetpulse.operators.decode import decode_lines
 from fleetpulse.operators.messages import heartbeats
-from fleetpulse.operators.pruning import falling_in
+from fleetpulse.operators.pruning import covered_periods, falling_in
 from fleetpulse.operators.statistics import as_stats_rows
 from fleetpulse.runtime import cached
-from fleetpulse.settings import DEFAULTS, Settings
+from fleetpulse.settings import DEFAULTS, Settings, TimeRange
 from fleetpulse.sinks.outputs import EVENT_DAY, Output, set_rejects_aside
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
+from fleetpulse.sources.archive import read_days
 from fleetpulse.streaming.batches import Batch, StreamRun, start_batches
 
 _UPLOADED_HEARTBEAT = "file_name string, dev_id string, t bigint, failed boolean"
@@ -22,7 +23,7 @@ _UPLOADED_HEARTBEAT = "file_name string, dev_id string, t bigint, failed boolean
 
 def start_file_backfill(
     lines: DataFrame,
-    read_archive: Callable[[], DataFrame],
+    read_archive: Callable[[Sequence[TimeRange]], DataFrame],
     stats: StatsTable,
     quarantine: Output | None,
     run: StreamRun,
@@ -32,18 +33,19 @@ def start_file_backfill(
 
     A window is always counted afresh from the archive and all uploads so far, so the order of the
     files and repeated uploads do not matter. ``late_files`` records how many files it took in.
-    ``read_archive`` is called for every batch, as the archive may grow meanwhile.
+    ``read_archive`` is called with the periods that each batch needs, as the archive may grow.
     """
-    spark = lines.sparkSession
+    spark, windows = lines.sparkSession, settings.windows
     uploaded = AppendTable(spark, run.state_path("uploaded"), _UPLOADED_HEARTBEAT, EVENT_DAY)
 
     def handle(batch_lines: DataFrame, batch: Batch) -> None:
         with cached(decode_lines(batch_lines)) as decoded:
             beats = heartbeats(set_rejects_aside(decoded, quarantine, batch.name), settings)
             uploaded.append(EVENT_DAY.gather(beats), batch.name)
-            archived = heartbeats(read_archive(), settings)
-            known = archived.unionByName(uploaded.read(), allowMissingColumns=True)
-            with cached(presence.windows_holding(beats, settings.windows)) as affected:
+            with cached(presence.windows_holding(beats, windows)) as affected:
+                periods = covered_periods(affected, windows.start(), windows.end() - 1)
+                archived = heartbeats(read_archive(periods), settings)
+                known = archived.unionByName(read_days(uploaded, periods), allowMissingColumns=True)
                 stats.upsert(_recounted(known, affected, settings))
 
     return start_batches(lines, run, handle)

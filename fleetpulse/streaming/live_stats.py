@@ -18,6 +18,7 @@ from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.presence import each_window
 from fleetpulse.operators.statistics import as_stats_rows, recount
 from fleetpulse.operators.watermark import first_open_window, missed_all_windows, missed_any_window
+from fleetpulse.plans.backfill import standing
 from fleetpulse.runtime import concurrently, materialize
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sinks.outputs import Output, print_rows
@@ -39,6 +40,7 @@ class LiveOutputs:
         missed: Takes the heartbeats that missed any window; :func:`repair_stats` needs it.
         archive: Takes every usable message; :func:`repair_stats` needs it.
         console: Print the finished windows.
+        late_faults: Takes those of the late heartbeats that report a fault.
     """
 
     stats: StatsTable | None = None
@@ -46,6 +48,7 @@ class LiveOutputs:
     missed: AppendTable | None = None
     archive: AppendTable | None = None
     console: bool = False
+    late_faults: Output | None = None
 
 
 def start_live_stats(
@@ -61,7 +64,7 @@ def start_live_stats(
         )
         finished = as_stats_rows(open_windows.add(beats, batch, finishing), settings)
         if finishing and outputs.stats:
-            outputs.stats.upsert(finished)
+            standing.publish(outputs.stats, finished, settings)
         if finishing and outputs.console:
             print_rows(finished.orderBy("window_start").toLocalIterator())
 
@@ -71,6 +74,7 @@ def start_live_stats(
             appends = (
                 (outputs.archive, messages),
                 (outputs.late, beats.where(missed_all_windows(windows))),
+                (outputs.late_faults, beats.where(missed_all_windows(windows) & F.col("failed"))),
                 (outputs.missed, beats.where(missed_any_window(windows))),
             )
             steps = [partial(table.append, rows, batch.name) for table, rows in appends if table]
@@ -100,7 +104,8 @@ def repair_stats(outputs: LiveOutputs, run: StreamRun, settings: Settings = DEFA
         clock.batch_number, _first_unfinished(clock, settings)
     )
     affected = materialize(short.select("window_no").union(unpublished).distinct())
-    outputs.stats.upsert(recount(heartbeats(outputs.archive.read(), settings), affected, settings))
+    recounted = recount(heartbeats(outputs.archive.read(), settings), affected, settings)
+    standing.publish(outputs.stats, recounted, settings)
     # Spark may repeat the last batch, which then publishes its windows short again. The earliest
     # of them closed at most one millisecond below the watermark at which that batch began.
     files.write_note(spark, progress, str(previous.settled_t - settings.lateness_ms - 1))

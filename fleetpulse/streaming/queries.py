@@ -5,16 +5,21 @@ the job has written by the end.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.runtime import WorkFolder
+from fleetpulse.functions.times import HOUR_MS
+from fleetpulse.plans.backfill import standing
+from fleetpulse.plans.backfill.run import run_on_copy
+from fleetpulse.runtime import WorkFolder, concurrently
 from fleetpulse.settings import DEFAULTS
 from fleetpulse.sinks.outputs import archive_table, late_table, line_quarantine, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
+from fleetpulse.sinks.text import UNEXPORTABLE
 from fleetpulse.sources import tables
 from fleetpulse.streaming import landing
 from fleetpulse.streaming.batches import StreamRun
@@ -26,15 +31,19 @@ from fleetpulse.streaming.fault_readings import (
 )
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
+from fleetpulse.streaming.late_queue import LateLoop
 from fleetpulse.streaming.live_stats import LiveOutputs, repair_stats, start_live_stats
 from fleetpulse.streaming.offline_alerts import ALERT, start_offline_alerts
-from fleetpulse.streaming.replay import replay_topic, replay_uploads
+from fleetpulse.streaming.replay import replay_topic, replay_uploads, running_on, sized_periods
 from fleetpulse.streaming.running_counts import start_running_counts, update_log
 from fleetpulse.streaming.two_branch import RATES, BranchOutputs, start_two_branch_stats
 from fleetpulse.streaming.watermarked import start_watermarked_stats
 
 Outputs = TypeVar("Outputs")
 
+# What Spark's own watermark drops depends on the batches, so these are intervals of arrival time.
+WATERMARKED_BATCH_MS = 3 * HOUR_MS
+
 
 def fleet_stats_stream(
     spark: SparkSession, data_dir: str, max_ahead_ms: int | None = None
@@ -71,6 +80,40 @@ def stream_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.stats.rows()
 
 
+def late_queue_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics after the live job has queued its late heartbeats and a recount took them."""
+    work = WorkFolder(spark)
+    loop = LateLoop(
+        stats=StatsTable(spark, work / "stats"),
+        archive=archive_table(spark, work / "archive"),
+        queue=work / "queue",
+        fault_queue=work / "fault_queue",
+        unqueueable=AppendTable(spark, work / "unqueueable", UNEXPORTABLE),
+    )
+    _replay(spark, data_dir, work, start_live_stats, loop.live_outputs())
+    queued = loop.recount_queued()
+    return loop.stats.rows().join(queued, "window_start", "left").fillna(0, ["queued_heartbeats"])
+
+
+def backfill_during_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statistics after the live job and a back-fill have written them side by side."""
+    work, recording = WorkFolder(spark), tables.recorded_messages(spark, data_dir)
+    backfill = run_on_copy(spark, data_dir, work)
+    unusable = AppendTable(spark, work / "unusable", UNEXPORTABLE)
+
+    def start(messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        return start_live_stats(Intake(messages, unusable), LiveOutputs(backfill.stats), run)
+
+    periods = sized_periods(recording, at_least=3)
+    with running_on(recording, work / "replay", start) as deliver:
+        for index, period in enumerate(periods):
+            meanwhile = [partial(standing.add_standing, backfill)] * (index == len(periods) // 2)
+            concurrently(spark, partial(deliver, period), *meanwhile)
+    unplaced = AppendTable(spark, work / "unplaced", standing.LATE_LINE)
+    standing.set_unplaced_aside(backfill.stats, unplaced, backfill.run_id)
+    return backfill.stats.rows()
+
+
 def two_branch_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates of the windows with a fault, from separate counts of running and faulty devices."""
     work = WorkFolder(spark)
@@ -126,7 +169,7 @@ def fault_reading_watermarked_stream(spark: SparkSession, data_dir: str) -> Data
     """Those pairs by Spark's stream-stream join, which forgets what is behind its watermark."""
     work = WorkFolder(spark)
     pairs = AppendTable(spark, work / "pairs", PAIR)
-    _replay_records(spark, data_dir, work, start_watermarked_fault_reading_join, pairs)
+    _replay_watermarked(spark, data_dir, work, start_watermarked_fault_reading_join, pairs)
     return pairs.read()
 
 
@@ -134,7 +177,11 @@ def device_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device is on, faulty or off at the end of the topic."""
     work = WorkFolder(spark)
     table = StatusTable(spark, work / "status")
-    _replay_records(spark, data_dir, work, start_device_status, table)
+    replay_topic(
+        tables.topic_messages(spark, data_dir),
+        work / "replay",
+        lambda records, run: start_device_status(records, table, run),
+    )
     return table.statuses()
 
 
@@ -142,7 +189,7 @@ def fleet_stats_watermarked_stream(spark: SparkSession, data_dir: str) -> DataFr
     """The statistics as published on Spark's own watermark, which moves once per micro-batch."""
     work = WorkFolder(spark)
     stats = StatsTable(spark, work / "stats")
-    _replay_records(spark, data_dir, work, start_watermarked_stats, stats)
+    _replay_watermarked(spark, data_dir, work, start_watermarked_stats, stats)
     return stats.rows()
 
 
@@ -155,7 +202,7 @@ def backfill_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.late_lines(spark, data_dir),
         work / "replay",
         lambda lines, run: start_file_backfill(
-            lines, lambda: tables.device_messages(spark, data_dir), stats, quarantine, run
+            lines, lambda _: tables.device_messages(spark, data_dir), stats, quarantine, run
         ),
     )
     return stats.rows("late_files")
@@ -178,13 +225,18 @@ def _replay(
     )
 
 
-def _replay_records(
+def _replay_watermarked(
     spark: SparkSession,
     data_dir: str,
     work: WorkFolder,
-    start: Callable[[DataFrame, Outputs, StreamRun], StreamingQuery],
+    start: Callable[..., StreamingQuery],
     outputs: Outputs,
 ) -> None:
-    """Replay the topic through a job that decodes the records in its own streaming plan."""
-    recording = tables.topic_messages(spark, data_dir)
-    replay_topic(recording, work / "replay", lambda records, run: start(records, outputs, run))
+    """Replay the topic through a job on Spark's own watermark, with a quarantine for its drops."""
+    quarantine = payload_quarantine(spark, work / "quarantine")
+    replay_topic(
+        tables.topic_messages(spark, data_dir),
+        work / "replay",
+        lambda records, run: start(records, outputs, run, quarantine=quarantine),
+        WATERMARKED_BATCH_MS,
+    )

@@ -1,10 +1,13 @@
-"""Feeding recorded input to a streaming job, to rebuild its tables or to try out its settings.
+"""Feeding a streaming job its input in portions that follow the order of arrival.
 
-A micro-batch is cached while it is processed, so a recording is delivered in portions whose size
-is tied to that of the cluster.
+A micro-batch is cached while it is processed, so a large recording or backlog has to be cut. A cap
+on the source would do that by files or offsets, and deliver topic partitions out of step. Here the
+cuts are arrival times, which changes nothing for a job that judges each message by its arrival.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import files
-from fleetpulse.functions.times import LONG_MAX, LONG_MIN
+from fleetpulse.functions.times import LONG_MAX, LONG_MIN, floor_to
 from fleetpulse.runtime import cores
 from fleetpulse.settings import TimeRange
 from fleetpulse.sources.topic import Recording, folder_stream
 from fleetpulse.sources.uploads import bundled
-from fleetpulse.streaming.batches import StreamRun
+from fleetpulse.streaming.batches import Batch, StreamRun, start_batches
 
 BATCH_BYTES_PER_CORE = 32 * 2**20
 TYPICAL_LINE_BYTES = 100
@@ -32,26 +35,89 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * cores(spark)
 
 
-def replay_topic(recording: Recording, folder: str, start: Start) -> StreamRun:
+def replay_topic(
+    recording: Recording, folder: str, start: Start, interval_ms: int | None = None
+) -> StreamRun:
     """Run a job over a recording in arrival order, keeping its state in a new ``folder``.
 
-    A recording that fits one batch is streamed where it lies. A larger one is copied to an inbox
-    period by period, and after each the job catches up from its checkpoint.
+    The batches are sized to the cluster. A job whose result depends on them must instead be given
+    ``interval_ms``: then each interval of arrival time is one batch, on any cluster.
     """
-    spark = recording.spark
-    run = _run_in(spark, folder)
-    portions = -(-recording.size_in_bytes() // batch_bytes(spark))
-    if portions <= 1:
+    if interval_ms is None:
+        periods = sized_periods(recording)
+    else:
+        starts = recording.records().select(floor_to("arrived_ms", interval_ms)).dropna().distinct()
+        periods = _between(sorted(first_ms for (first_ms,) in starts.collect())[1:])
+    run = _run_in(recording.spark, folder)
+    if len(periods) == 1:
         start(recording.stream(), run).awaitTermination()
-        return run
-    inbox, records = files.join(folder, "inbox"), recording.records()
-    for period in _arrival_periods(records, portions):
-        portion = records.where(period.holds("arrived_ms")).write.mode("append")
-        portion.option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(inbox)
-        start(folder_stream(spark, inbox), run).awaitTermination()
+    else:
+        with running_on(recording, folder, start) as deliver:
+            for period in periods:
+                deliver(period)
     return run
 
 
+def sized_periods(recording: Recording, at_least: int = 1) -> list[TimeRange]:
+    """Periods of arrival time that cover a recording, and each fit a batch."""
+    portions = max(-(-recording.size_in_bytes() // batch_bytes(recording.spark)), at_least)
+    return _between(_arrival_cuts(recording.records(), portions) if portions > 1 else [])
+
+
+@contextmanager
+def running_on(
+    recording: Recording, folder: str, start: Start
+) -> Iterator[Callable[[TimeRange], None]]:
+    """Keep a job running for a block, with a function that has it process a period's records."""
+    spark, records, inbox = recording.spark, recording.records(), files.join(folder, "inbox")
+    files.write_note(spark, files.join(inbox, "_open"), "")
+    run = replace(_run_in(spark, folder), trigger_seconds=0)
+    query = start(folder_stream(spark, inbox, recording.layout), run)
+
+    def deliver(period: TimeRange) -> None:
+        portion = files.join(inbox, str(period.start_ms))
+        _drop_off(records.where(period.holds("arrived_ms")), portion)
+        query.processAllAvailable()
+
+    try:
+        yield deliver
+    finally:
+        query.stop()
+
+
+def start_in_portions(
+    records: DataFrame, run: StreamRun, batch_records: int, start: Start
+) -> StreamingQuery:
+    """Run a job on a stream, with about ``batch_records`` records per micro-batch at most.
+
+    An outer query takes whatever the source has, and has the job catch up portion by portion.
+    """
+    spark, inbox = records.sparkSession, run.state_path("inbox")
+    plan_note, done_note = run.state_path("portion_plan"), run.state_path("portions_done")
+
+    def catch_up(name: str) -> None:
+        start(folder_stream(spark, inbox), run).awaitTermination()
+        files.write_note(spark, done_note, name)
+
+    def pass_on(backlog: DataFrame, batch: Batch) -> None:
+        with files.transient_folder(spark, run.state_path("backlog")) as spool:
+            backlog.sortWithinPartitions("arrived_ms").write.parquet(spool)
+            spooled = spark.read.schema(backlog.schema).parquet(spool)
+            planned, *cuts = map(int, (files.read_note(spark, plan_note) or "-1").split())
+            if planned != batch.number:
+                cuts = _arrival_cuts(spooled, -(-spooled.count() // batch_records))
+                files.write_note(spark, plan_note, " ".join(map(str, [batch.number, *cuts])))
+            for index, period in enumerate(_between(cuts)):
+                if (name := f"{batch.number:012}-{index:06}-") <= files.read_note(spark, done_note):
+                    continue
+                with files.transient_folder(spark, inbox, prefix=name) as portion:
+                    if not files.names_in(spark, inbox, prefix=name):
+                        _drop_off(spooled.where(period.holds("arrived_ms")), portion)
+                    catch_up(name)
+
+    return start_batches(records, replace(run, checkpoint=run.state_path("source")), pass_on)
+
+
 def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
     """Run a job over recorded uploads, keeping the files and its state in a new ``folder``."""
     spark = lines.sparkSession
@@ -62,10 +128,25 @@ def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
     return run
 
 
-def _arrival_periods(records: DataFrame, count: int) -> list[TimeRange]:
-    """Up to ``count`` periods that cover all time and hold about equally many records."""
-    shares = [index / count for index in range(1, count)]
-    cuts = records.select(F.percentile_approx("arrived_ms", shares)).first()[0] or []
+def _drop_off(records: DataFrame, folder: str) -> None:
+    """Make all files of a portion appear in an inbox at once, so that they form one batch."""
+    inbox, _, name = folder.rpartition("/")
+    draft = files.join(f"{inbox}-drafts", name)
+    records.write.option("parquet.block.size", INBOX_ROW_GROUP_BYTES).parquet(draft)
+    files.move(records.sparkSession, draft, folder)
+
+
+def _arrival_cuts(records: DataFrame, portions: int) -> list[int]:
+    """The arrival times that cut records into portions of about equal size."""
+    if portions <= 1:
+        return []
+    shares = [index / portions for index in range(1, portions)]
+    last_times = records.select(F.percentile_approx("arrived_ms", shares)).first()[0] or []
+    return [last_ms + 1 for last_ms in last_times]
+
+
+def _between(cuts: list[int]) -> list[TimeRange]:
+    """The periods that cover all time and meet at the cuts."""
     return [TimeRange(*bounds) for bounds in pairwise(sorted({LONG_MIN, *cuts, LONG_MAX + 1}))]
 
 

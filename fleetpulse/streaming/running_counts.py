@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.times import HOUR_MS, LONG_MIN
+from fleetpulse.functions.times import LONG_MIN
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.numbering import part_offsets, place_in_order, with_numbers
 from fleetpulse.operators.presence import each_window
 from fleetpulse.operators.pruning import not_yet_in
 from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings, Windows
-from fleetpulse.sinks.parquet import AppendTable, Partition
+from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.streaming.batches import Batch, CarryOver, StreamRun, pin_timing
+from fleetpulse.streaming.history import by_event_hour, written_around
 from fleetpulse.streaming.intake import Intake
 
 _UPDATE = (
@@ -21,12 +22,12 @@ _UPDATE = (
 )
 _HEARTBEAT = "dev_id string, t bigint, failed boolean, arrived_ms bigint"
 _COUNTER = ["window_start", "branch"]
-_WINDOW_HOUR = Partition.by_time("hour_start", "window_start", HOUR_MS)
+_SIGHTINGS_PER_TASK = 200_000
 
 
 def update_log(spark: SparkSession, path: str) -> AppendTable:
     """The log of updates, by the hour in which their window starts."""
-    return AppendTable(spark, path, _UPDATE, _WINDOW_HOUR)
+    return AppendTable(spark, path, _UPDATE, by_event_hour("window_start", "first_arrived_ms"))
 
 
 def start_running_counts(
@@ -35,7 +36,7 @@ def start_running_counts(
     """Number the devices of each window as they arrive, in the branches ``open`` and ``fail``.
 
     Windows never close. The :func:`update_log` itself says whom a window has counted, and a batch
-    reads only the hours that it touches. Devices that arrive together are numbered by their id.
+    reads only the windows it touches. Devices that arrive together are numbered by their id.
     """
     spark = intake.records.sparkSession
     pin_timing(spark, run, settings)
@@ -53,14 +54,15 @@ def start_running_counts(
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         sightings = _sightings(ready_to_number(messages, batch), settings.windows)
-        hours = _WINDOW_HOUR.sizes(sightings)
-        logged = log.read_others(batch.name, hours)
+        logged = written_around(log, batch, sightings, "window_start")
         firsts = sightings.groupBy(*_COUNTER, "dev_id").agg(
             F.min("arrived_ms").alias("first_arrived_ms")
         )
-        new = not_yet_in(firsts, sum(hours.values()), logged, [*_COUNTER, "dev_id"])
+        count = sightings.count()
+        new = not_yet_in(firsts, count, logged, [*_COUNTER, "dev_id"])
+        order, parts = [*_COUNTER, "first_arrived_ms", "dev_id"], count // _SIGHTINGS_PER_TASK + 1
         with (
-            cached(place_in_order(new, [*_COUNTER, "first_arrived_ms", "dev_id"])) as placed,
+            cached(place_in_order(new, order, parts)) as placed,
             cached(_continuing(part_offsets(placed, _COUNTER), logged)) as offsets,
         ):
             log.append(with_numbers(placed, offsets, _COUNTER, "running_count"), batch.name)

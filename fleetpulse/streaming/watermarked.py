@@ -2,21 +2,26 @@
 
 This is the lightest way to feed a dashboard: a single plan, with no pass to order the messages.
 In exchange lateness is judged once per micro-batch, so a window takes in more stragglers the
-larger the batches are, and what comes too late is dropped instead of kept for back-fill.
+larger the batches are. Spark drops what comes too late, so those records are written out beside it.
 """
 
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse import files
 from fleetpulse.operators.decode import accepted, decode_json
 from fleetpulse.operators.messages import is_heartbeat, with_fault_flag
 from fleetpulse.operators.statistics import as_stats_rows
+from fleetpulse.runtime import cached
 from fleetpulse.settings import DEFAULTS, Settings, TimeRange, Windows
+from fleetpulse.sinks.outputs import Output
 from fleetpulse.sinks.stats_table import StatsTable
-from fleetpulse.streaming.batches import StreamRun, start_stateful_batches
+from fleetpulse.streaming.batches import Batch, BatchHandler, StreamRun, start_stateful_batches
 
 _TIMESTAMP_RANGE = TimeRange.parse("0001-01-01 00:00:00", "9999-12-31 00:00:00")
 
@@ -32,7 +37,7 @@ def timed_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return (
         with_fault_flag(messages.where(_TIMESTAMP_RANGE.holds("t")), settings)
         .withColumn("ts", F.timestamp_millis("t"))
-        .withWatermark("ts", f"{max(settings.lateness_ms - 1, 0)} milliseconds")
+        .withWatermark("ts", f"{_delay_ms(settings)} milliseconds")
     )
 
 
@@ -70,12 +75,75 @@ def start_watermarked_stats(
     run: StreamRun,
     settings: Settings = DEFAULTS,
     counting: Counting = chained_counts,
+    quarantine: Output | None = None,
 ) -> StreamingQuery:
-    """Store each window's row when Spark's watermark passes it. Unusable records are skipped."""
+    """Store each window's row when Spark's watermark passes it.
+
+    A heartbeat is quarantined as ``late`` if it misses all its windows, else as ``partly_late``.
+    """
+    windows = settings.windows
     counts = counting(timed_messages(accepted(decode_json(records)), settings), settings)
-    window_no = settings.windows.last(F.unix_millis("window.start")).alias("window_no")
+    window_no = windows.last(F.unix_millis("window.start")).alias("window_no")
     rows = as_stats_rows(counts.select(window_no, "open_count", "fail_count"), settings)
-    return start_stateful_batches(rows, run, lambda closed, _: stats.upsert(closed), "append")
+
+    def lateness(watermark_ms: int) -> Column:
+        first_open = windows.first_ending_after(watermark_ms)
+        reason = F.when(windows.last("t") < first_open, "late").otherwise("partly_late")
+        return F.when(is_heartbeat(settings) & (windows.first("t") < first_open), reason)
+
+    account = DropAccount(records, quarantine, lateness, settings)
+    return account.start(rows, run, lambda closed, _: stats.upsert(closed))
+
+
+@dataclass(frozen=True)
+class DropAccount:
+    """Quarantines every record that a plan on :func:`timed_messages` does not use in full.
+
+    The records ride along in the plan's own query, so they come in the same batches. Spark judges a
+    batch by the watermark from before the previous batch, which starts at 0.
+
+    Attributes:
+        records: The plan's input.
+        quarantine: Takes the records with the reason: that of the decoder, ``time_out_of_range``
+            for a time that no timestamp holds, or that of ``lateness``. If None, they are skipped.
+        lateness: Gives, for a watermark, the reason why a message is too late, or null.
+    """
+
+    records: DataFrame
+    quarantine: Output | None
+    lateness: Callable[[int], Column]
+    settings: Settings
+
+    def start(self, results: DataFrame, run: StreamRun, handle: BatchHandler) -> StreamingQuery:
+        """Start a query that passes the appended results of each batch to ``handle``."""
+        if self.quarantine is None:
+            return start_stateful_batches(results, run, handle, "append")
+
+        def handle_both(rows: DataFrame, batch: Batch) -> None:
+            with cached(rows) as both:
+                self._set_aside(both.where("record IS NOT NULL").select("record.*"), run, batch)
+                handle(both.where("result IS NOT NULL").select("result.*"), batch)
+
+        side_by_side = results.select(F.struct("*").alias("result")).unionByName(
+            self.records.select(F.struct("*").alias("record")), allowMissingColumns=True
+        )
+        return start_stateful_batches(side_by_side, run, handle_both, "append")
+
+    def _set_aside(self, records: DataFrame, run: StreamRun, batch: Batch) -> None:
+        spark, decoded = records.sparkSession, decode_json(records)
+        in_range = _TIMESTAMP_RANGE.holds("t")
+        previous, own = (run.state_path(f"watermarks-{(batch.number + n) % 2}") for n in (1, 0))
+        judging, closing = json.loads(files.read_note(spark, previous) or "[0, 0]")
+        by_time = F.when(in_range, self.lateness(judging)).otherwise("time_out_of_range")
+        judged = decoded.withColumn("reject_reason", F.coalesce("reject_reason", by_time))
+        self.quarantine.append(judged.where("reject_reason IS NOT NULL"), batch.name)
+        latest_t = decoded.where(in_range).agg(F.zeroifnull(F.max("t"))).first()[0]
+        following = [closing, max(closing, latest_t - _delay_ms(self.settings))]
+        files.write_note(spark, own, json.dumps(following))
+
+
+def _delay_ms(settings: Settings) -> int:
+    return max(settings.lateness_ms - 1, 0)
 
 
 def _sliding(windows: Windows) -> Column:

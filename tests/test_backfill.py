@@ -6,9 +6,9 @@ import pytest
 
 from fleetpulse import schemas
 from fleetpulse.operators.decode import BadRecordError
-from fleetpulse.plans.backfill import additive, queries, recount
+from fleetpulse.plans.backfill import additive, queries, recount, standing
 from fleetpulse.plans.backfill.run import BackfillRun
-from fleetpulse.settings import TimeRange
+from fleetpulse.settings import DEFAULTS, TimeRange
 from fleetpulse.sinks.outputs import line_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable, loaded_stats_table
@@ -41,8 +41,8 @@ def test_a_range_backfill_adds_each_device_once_and_only_in_its_range(run):
         additive.backfill_period(run, period)
     additive.backfill_period(run, period)
     assert_rows(run.stats.rows(), [STORED[0], stats_row(T0, 22, 3), STORED[2]])
-    quarantined = run.quarantine.read().select("line", "reject_reason")
-    assert_rows(quarantined, [("cut,short", "too_few_fields")])
+    quarantined = run.quarantine.read().select("line_no", "line", "reject_reason")
+    assert_rows(quarantined, [(3, "cut,short", "too_few_fields")])
 
 
 def test_an_additive_backfill_adds_reports_once_and_sets_the_homeless_aside(spark, run, tmp_path):
@@ -54,6 +54,25 @@ def test_an_additive_backfill_adds_reports_once_and_sets_the_homeless_aside(spar
     assert_rows(unmatched.read(), [("c", FAR_OFF, False)])
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_a_standing_addition_also_reaches_windows_published_later(spark, run, tmp_path, after):
+    def publish(*rows):
+        standing.publish(run.stats, frame(spark, schemas.STATS, rows), DEFAULTS)
+
+    with stopping_at(StatsTable, "upsert", after):
+        standing.add_standing(run)
+    publish(stats_row(T0, 50, 5))
+    standing.add_standing(run)
+    for _ in range(2):
+        publish(stats_row(T0 - 2 * M, 1, 0))
+    raised = [stats_row(T0 - 2 * M, 3, 1), stats_row(T0 - M, 12, 2), stats_row(T0, 52, 6)]
+    assert_rows(run.stats.rows(), [*raised, STORED[2]])
+
+    unplaced = AppendTable(spark, str(tmp_path / "unplaced"), standing.LATE_LINE)
+    standing.set_unplaced_aside(run.stats, unplaced, run.run_id)
+    assert_rows(unplaced.read().select("line_no", "dev_id"), [(3, "c")])
+
+
 def test_a_recount_unites_archive_and_uploads_and_can_be_repeated(spark, run):
     archived = archive(spark, [message("a", T0), message("z", T0 + 3 * M - 1, "2")])
     inserted = [stats_row(T0 - 2 * M, 2, 1), *(stats_row(FAR_OFF - n * M, 1, 0) for n in range(3))]

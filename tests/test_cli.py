@@ -6,13 +6,26 @@ import pytest
 
 from fleetpulse import schemas
 from fleetpulse.cli.main import main, parse, run
+from fleetpulse.sinks.outputs import late_table
 from fleetpulse.sinks.stats_table import StatsTable
-from tests.support.compare import assert_rows
+from fleetpulse.streaming import queries
+from tests.support.compare import assert_as_defined, assert_rows
 from tests.support.feed import Feed
-from tests.support.rows import T0, M, line, message, payload, stats_row, write_rows, write_upload
+from tests.support.rows import (
+    T0,
+    M,
+    line,
+    message,
+    payload,
+    stats_row,
+    write_data_folder,
+    write_rows,
+    write_upload,
+)
+from tests.support.stops import stopping_at
 
 RANGE = "--start '2025-03-04 02:00:00' --end '2025-03-04 02:01:00'"
-TOPIC = "--source @inbox --checkpoint @checkpoint --whole-instants"
+TOPIC = "--source @inbox --checkpoint @checkpoint"
 
 
 @pytest.fixture
@@ -87,19 +100,68 @@ def test_the_late_table_comes_back_as_files_or_by_a_repair(fleetpulse, counts_at
     assert counts_at_t0() == (2, 1)
 
 
+@pytest.mark.parametrize("cap", ["", "--batch-size 1"])
+def test_a_catch_up_is_complete_and_ignores_the_batch_size(spark, fleetpulse, tmp_path, cap):
+    ahead = [(0, 1, 1, payload("a", T0)), (0, 2, 3, payload("a", T0 + 10 * M))]
+    behind = [(1, 1, 2, payload("on time", T0))]
+    for name, records in {"0": ahead, "1": behind}.items():
+        write_rows(tmp_path / "inbox" / name, schemas.TOPIC_RECORD, records)
+    data_dir = write_data_folder(tmp_path / "data", topic_messages=ahead + behind)
+
+    live = f"stream stats {TOPIC} --stats @stats --late @late --fail-fast {cap}"
+    with stopping_at(StatsTable, "upsert"):
+        fleetpulse(live)
+    fleetpulse(live)
+    stats = StatsTable(spark, str(tmp_path / "stats")).rows()
+    assert_rows(stats, [stats_row(T0 - back * M, 2, 0) for back in range(3)])
+    assert late_table(spark, str(tmp_path / "late")).read().isEmpty()
+
+    counts = "stream running-counts --source @inbox --checkpoint @counts --output @log"
+    fleetpulse(f"{counts} --fail-fast {cap}")
+    log = spark.read.parquet(str(tmp_path / "log")).drop("hour_start", "batch")
+    assert_as_defined(log, queries.running_window_counts_stream, data_dir)
+
+
+def test_a_round_trip_through_the_late_queue_can_be_stopped_anywhere(
+    spark, fleetpulse, counts_at_t0, tmp_path
+):
+    late = [payload("late", T0), payload("faulty", T0, "2"), payload("with,comma", T0)]
+    Feed(spark, tmp_path).send(payload("a", T0), payload("a", T0 + 9 * M), *late)
+    queues = "--queue @queue --fault-queue @faults --unqueueable @unfit"
+    command = f"stream round-trip {TOPIC} --stats @stats --archive @archive {queues} --fail-fast"
+    for step in ("upsert", "writing"):
+        with stopping_at(StatsTable, step, after=True):
+            fleetpulse(command)
+        fleetpulse(command)
+        assert counts_at_t0() == (4, 1)
+    queue, faults = (spark.read.text(str(tmp_path / name)) for name in ("queue", "faults"))
+    assert_rows(queue.select("value"), [(line("late", T0),), (line("faulty", T0, "2"),)])
+    assert_rows(faults.select("value"), [(line("faulty", T0, "2"),)])
+    assert_rows(spark.read.parquet(str(tmp_path / "unfit")).select("dev_id"), [("with,comma",)])
+
+
+@pytest.mark.usefixtures("topic")
+def test_a_compacted_archive_serves_a_rebuild(fleetpulse, counts_at_t0, capsys):
+    fleetpulse(f"stream archive {TOPIC} --archive @archive --quarantine @bad")
+    fleetpulse("files compact --archive @archive")
+    assert "/batch=" in capsys.readouterr().out
+    fleetpulse("stats rebuild --archive @archive --stats @stats")
+    assert counts_at_t0() == (2, 1)
+
+
 @pytest.mark.usefixtures("topic")
 @pytest.mark.parametrize(
     ("command", "rows"),
     [
         ("late --late @out --quarantine @bad", 1),
         ("two-branch --output @out --late @a --late-faults @b --quarantine @bad", 3),
-        ("watermarked --stats @out", 3),
+        ("watermarked --stats @out --quarantine @bad", 3),
         ("archive --archive @out --quarantine @bad", 4),
         ("dedup --output @out --quarantine @bad", 4),
         ("running-counts --output @out --quarantine @bad", 9),
         ("offline-alerts --output @out --quarantine @bad", 1),
         ("fault-readings --output @out --quarantine @bad", 1),
-        ("watermarked-readings --output @out", 1),
+        ("watermarked-readings --output @out --quarantine @bad", 1),
     ],
 )
 def test_the_other_topic_jobs(spark, fleetpulse, tmp_path, command, rows):

@@ -5,9 +5,10 @@ import pytest
 from fleetpulse import schemas
 from fleetpulse.operators.decode import BadRecordError, accepted, decode_lines
 from fleetpulse.plans.ingest import loading
-from fleetpulse.plans.ingest.archive import UNEXPORTABLE, export_lines, merge_uploads
+from fleetpulse.plans.ingest.archive import export_lines, merge_uploads
 from fleetpulse.sinks.outputs import archive_table, line_quarantine, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
+from fleetpulse.sinks.text import UNEXPORTABLE
 from fleetpulse.sources.uploads import UploadFolder
 from tests.support.compare import assert_rows
 from tests.support.rows import T0, archive, frame, line, message, payload
@@ -67,3 +68,16 @@ def test_exported_files_read_back_and_are_replaced_by_a_rerun(spark, tmp_path):
     assert len(list(folder.glob("day_start=*"))) == 2
     reasons = quarantine.read().select("reject_reason")
     assert_rows(reasons, [("no_device",), ("no_time",), ("separator_in_field",)])
+
+
+def test_a_rerun_leaves_nothing_of_an_earlier_export_or_else_is_refused(spark, tmp_path):
+    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), UNEXPORTABLE)
+
+    def export(*messages):
+        return export_lines(archive(spark, messages), str(tmp_path / "lines"), quarantine, "run")
+
+    export(message("a", 1), message("b", 2), message(None, 3))
+    assert_rows(export(message("c", 4)), [(0, line("c", 4))])
+    assert quarantine.read().isEmpty()
+    with pytest.raises(FileExistsError, match="day_start=0"):
+        export(message("d", T0))

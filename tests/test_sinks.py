@@ -1,10 +1,13 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse import schemas
 from fleetpulse.operators.decode import accepted, decode_json
+from fleetpulse.runtime import concurrently
 from fleetpulse.settings import TimeRange
-from fleetpulse.sinks import parquet
+from fleetpulse.sinks import lock, parquet
 from fleetpulse.sinks.outputs import EVENT_DAY
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import FOLDER_MS, StatsTable, loaded_stats_table
@@ -21,6 +24,11 @@ def stats(spark, tmp_path):
     return loaded_stats_table(frame(spark, schemas.STATS, STORED), str(tmp_path / "stats"))
 
 
+def add(stats, run_id, devices):
+    raised = F.col("open_count") + devices
+    stats.upsert_once(run_id, lambda: stats.rows().withColumn("open_count", raised))
+
+
 def test_a_repeated_batch_replaces_only_itself(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), "t bigint", EVENT_DAY)
     assert table.read().isEmpty()
@@ -64,9 +72,7 @@ def test_a_stop_while_replacing_a_folder_loses_no_row(spark, stats, tmp_path):
 
 @pytest.mark.parametrize("after", [False, True])
 def test_an_addition_is_applied_once_wherever_it_stops(stats, after):
-    def add_one():
-        stats.upsert_once("run", stats.rows().withColumn("open_count", F.col("open_count") + 1))
-
+    add_one = partial(add, stats, "run", 1)
     with stopping_at(StatsTable, "upsert", after):
         add_one()
     add_one()
@@ -74,6 +80,30 @@ def test_an_addition_is_applied_once_wherever_it_stops(stats, after):
     assert_rows(stats.rows().select("open_count"), [(2,), (6,), (7,)])
 
 
+@pytest.mark.parametrize("stop", [(StatsTable, "upsert"), (parquet, "replace_partitions")])
+def test_a_resumed_addition_keeps_what_another_run_added_meanwhile(stats, stop):
+    with stopping_at(*stop):
+        add(stats, "first", 1)
+    add(stats, "second", 2)
+    add(stats, "first", 1)
+    assert_rows(stats.rows().select("open_count"), [(4,), (8,), (9,)])
+
+
+def test_writers_at_the_same_time_take_turns(spark, stats):
+    concurrently(spark, *(partial(add, stats, f"run-{n}", n) for n in (10, 20, 40)))
+    assert_rows(stats.rows().select("open_count"), [(71,), (75,), (76,)])
+
+
+def test_the_lock_of_a_silent_writer_passes_on_and_fences_it_out(spark, stats, monkeypatch):
+    with stats.writing():
+        monkeypatch.setattr(lock.files, "touch", lambda *_: None)
+        monkeypatch.setattr(lock, "LEASE_SECONDS", 0.3)
+        concurrently(spark, partial(add, stats, "successor", 1))
+        with pytest.raises(lock.LostLockError):
+            add(stats, "silent", 100)
+    assert_rows(stats.rows().select("open_count"), [(2,), (6,), (7,)])
+
+
 def test_a_scan_includes_its_start_but_not_its_end(stats):
     assert_rows(stats.scan(TimeRange(-M, T0 + M)), STORED[:2])
     assert_rows(stats.scan(TimeRange(T0 + 1, T0 + M + 1)), STORED[2:])

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse import schemas
 from fleetpulse.sources.archive import read_archive
-from fleetpulse.sources.topic import from_kafka_rows
+from fleetpulse.sources.topic import from_kafka_rows, kafka_options
 from fleetpulse.sources.uploads import UploadFolder, bundled
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, write_upload
@@ -23,6 +23,11 @@ def test_kafka_rows_become_topic_records(spark):
     assert_rows(records, [(3, 2**40, 1234, "机组")])
 
 
+def test_client_properties_reach_the_kafka_connector():
+    options = kafka_options("broker:9092", {"group.id": "fleet"})
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "kafka.group.id": "fleet"}
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     write_upload(tmp_path / "deep" / "big.txt", *range(1, 501))
     write_upload(tmp_path / "small.txt", "first\r", "")
@@ -37,6 +42,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_bundles_give_back_every_line_with_its_position(spark, tmp_path):
     uploads = {"a/b\t%+ 机\n": ["", "two\nlines", "x\r", "\ta\tb"], "": ["\ufeffmarked"]}
+    uploads["separators"] = ["a\x1e\nb", "\x1e", "\x1e.", "\x1e\x1e\n"]
     recorded = [(name, n, text) for name in uploads for n, text in enumerate(uploads[name], 1)]
     bundles = bundled(frame(spark, schemas.TEXT_LINE, recorded), str(tmp_path / "uploads"))
     assert_rows(bundles.numbered_lines(), recorded)

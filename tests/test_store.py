@@ -33,3 +33,11 @@ def test_repaired_rates_are_stored_and_a_second_run_finds_none(spark, stats, tmp
         assert_rows(checked.select("status"), [("ok",), (middle,), ("invalid",)])
     assert_rows(stats.rows(), [SOUND, stats_row(T0 + M, 10, 5), UNSOUND])
     assert_rows(invalid.read(), [UNSOUND])
+
+
+def test_a_redelivered_update_does_not_undo_a_later_backfill(spark, stats):
+    update = frame(spark, schemas.STATS_UPDATE, [(7, *stats_row(T0, 20, 1))])
+    upkeep.apply_updates(stats, update)
+    stats.upsert(frame(spark, schemas.STATS, [stats_row(T0, 22, 1)]))
+    upkeep.apply_updates(stats, update)
+    assert_rows(stats.rows("write_seq").where(f"window_start = {T0}"), [(*stats_row(T0, 22, 1), 7)])

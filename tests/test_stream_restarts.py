@@ -14,7 +14,7 @@ from fleetpulse.sinks.outputs import archive_table, late_table
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.sources import tables
-from fleetpulse.streaming import batches, intake, landing, queries, replay
+from fleetpulse.streaming import batches, device_status, intake, landing, queries, replay
 from fleetpulse.streaming.device_status import StatusTable, start_device_status
 from fleetpulse.streaming.fault_readings import PAIR, start_fault_reading_join
 from fleetpulse.streaming.live_stats import LiveOutputs, repair_stats, start_live_stats
@@ -147,7 +147,8 @@ def test_appending_jobs(spark, feed, records, data_dir, start, output_at, query)
     assert_as_defined(output.read().drop("hour_start"), query, data_dir)
 
 
-def test_device_status_whatever_the_reading_order(spark, feed, records, data_dir):
+def test_device_status_whatever_the_reading_order(spark, feed, records, data_dir, monkeypatch):
+    monkeypatch.setattr(device_status, "RECENT_BATCHES", 2)
     table = StatusTable(spark, feed.path("status"))
     run_in_parts(feed, records[::-1], lambda: start_device_status(feed.records(), table, feed.run))
     assert_as_defined(table.statuses(), queries.device_status_stream, data_dir)

@@ -1,19 +1,23 @@
 """The rules of lateness on streams small enough to follow by hand. Damaged input is made up."""
 
+from collections import defaultdict
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetpulse.definitions import definition_of
-from fleetpulse.plans.lateness.queries import watermark_progress
+from fleetpulse.operators.decode import accepted, decode_json
+from fleetpulse.runtime import concurrently
 from fleetpulse.settings import Settings
-from fleetpulse.sinks.outputs import late_table, line_quarantine
+from fleetpulse.sinks.outputs import late_table, line_quarantine, payload_quarantine
 from fleetpulse.sinks.parquet import AppendTable
 from fleetpulse.sinks.stats_table import StatsTable
+from fleetpulse.sources import tables
 from fleetpulse.sources.uploads import UploadFolder
-from fleetpulse.streaming import queries
+from fleetpulse.streaming import queries, replay
 from fleetpulse.streaming.fault_readings import PAIR, start_watermarked_fault_reading_join
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
@@ -149,16 +153,53 @@ def test_sparks_own_interval_join_pairs_across_batches_and_then_forgets(spark, f
     assert query.lastProgress.stateOperators[0].numRowsTotal == 0
 
 
-def test_within_one_batch_nothing_is_late_for_sparks_own_watermark(spark, small_fleet):
-    pairs = queries.fault_reading_watermarked_stream(spark, small_fleet)
-    exact = run_sql(small_fleet, definition_of(queries.fault_reading_join_stream))
-    assert_rows(pairs, [row.values() for row in exact if min(row["fault_t"], row["reading_t"]) > 0])
-
-    published = queries.fleet_stats_watermarked_stream(spark, small_fleet)
-    complete = run_sql(small_fleet, definition_of(queries.stream_with_backfill))
-    progress = run_sql(small_fleet, definition_of(watermark_progress))
-    watermark = max(row["watermark"] for row in progress)
-    assert_rows(published, [r.values() for r in complete if 0 < r["window_end"] <= watermark + 1])
+@pytest.mark.parametrize("batch_bytes", [2**10, 2**40])
+def test_what_sparks_own_watermark_drops_is_all_in_the_quarantine(
+    spark, odd_fleet, tmp_path, monkeypatch, batch_bytes
+):
+    monkeypatch.setattr(replay, "batch_bytes", lambda _: batch_bytes)
+    recording = tables.topic_messages(spark, odd_fleet)
+    first_ms, last_ms = recording.records().selectExpr("min(arrived_ms)", "max(arrived_ms)").first()
+    interval_ms = (last_ms - first_ms) // 2
+
+    def replayed(start, output):
+        quarantine = payload_quarantine(spark, f"{output.path}-dropped")
+
+        def job(records, run):
+            return start(records, output, run, quarantine=quarantine)
+
+        replay.replay_topic(recording, f"{output.path}-replay", job, interval_ms)
+        portions = len(list(Path(f"{output.path}-replay/inbox").glob("*[0-9]")))
+        intervals = recording.records().selectExpr(f"arrived_ms div {interval_ms}").distinct()
+        assert portions == intervals.count()
+        return {row[:2]: row.reject_reason for row in quarantine.read().collect()}
+
+    pairs = AppendTable(spark, str(tmp_path / "pairs"), PAIR)
+    stats = StatsTable(spark, str(tmp_path / "stats"))
+    unpaired, uncounted = concurrently(
+        spark,
+        partial(replayed, start_watermarked_fault_reading_join, pairs),
+        partial(replayed, start_watermarked_stats, stats),
+    )
+    all_pairs = run_sql(odd_fleet, definition_of(queries.fault_reading_join_stream))
+    exact = [tuple(row.values()) for row in all_pairs]
+    assert_rows(pairs.read(), [row for row in exact if not {row[:2], row[2:4]} & unpaired.keys()])
+
+    messages = accepted(decode_json(recording.records())).collect()
+    devices, reasons = defaultdict(set), {}
+    for beat in (row for row in messages if row.metric == "alive"):
+        batch_start = beat.arrived_ms // interval_ms * interval_ms
+        watermark = max([0, *(row.t - 9_999 for row in messages if row.arrived_ms < batch_start)])
+        ends = [end for n in (1, 2, 3) if (end := (beat.t // M + n) * M) > watermark]
+        for end in ends:
+            devices[end].add(beat.dev_id)
+        if len(ends) < 3:
+            reasons[beat[:2]] = "partly_late" if ends else "late"
+    closed = [end for end in devices if end <= max(row.t for row in messages) - 9_999]
+    counted = stats.rows().select("window_end", "open_count")
+    assert_rows(counted, [(end, len(devices[end])) for end in closed])
+    assert reasons and reasons.items() <= uncounted.items()
+    assert len(uncounted) - len(reasons) == recording.records().count() - len(messages)
 
 
 def test_late_files_are_counted_as_they_appear(spark, feed, stats, tmp_path):
