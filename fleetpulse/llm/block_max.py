@@ -115,7 +115,8 @@ class BlockMaxIndex:
             some = slice(first, first + _QUERIES_AT_ONCE)
             offsets = queries.offsets[first:][: _QUERIES_AT_ONCE + 1]
             own = slice(offsets[0], offsets[-1])
-            batch = Queries(lists[own], queries.weights[own], offsets - own.start, queries.floors[some])
+            weights, floors = queries.weights[own], queries.floors[some]
+            batch = Queries(lists[own], weights, offsets - own.start, floors)
             self._traverse(batch, scores[some], ids[some])
         return scores, ids
 
@@ -188,7 +189,11 @@ def leading_terms(counted: TermCounts) -> np.ndarray:
 
 
 def _merged(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's best results, once the entrants of ``rows`` have joined them."""
     count, k = scores.shape

@@ -1,6 +1,6 @@
 """Forward-backward inference in linear-chain conditional random fields with two labels.
 
-With labels -1 and 1, a labelling scores ``sum(evidence[i] * y[i] + coupling * y[i] * y[i + 1]) / 2``.
+With labels -1 and 1, a chain scores ``sum(evidence[i] * y[i] + coupling * y[i] * y[i + 1]) / 2``.
 Messages are log-odds, so no chain is too long, and many chains advance in step.
 """
 
@@ -19,7 +19,7 @@ class Marginals(NamedTuple):
 
 
 class Chains:
-    """Several chains laid end to end: chain ``i`` has the positions ``offsets[i]:offsets[i + 1]``."""
+    """Several chains end to end: chain ``i`` has the positions ``offsets[i]:offsets[i + 1]``."""
 
     def __init__(self, offsets: np.ndarray) -> None:
         lengths = np.diff(offsets)

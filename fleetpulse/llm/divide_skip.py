@@ -68,7 +68,9 @@ class ShardIndex:
         self._lengths = np.where(self._inverted, self._size - self._coverage, self._coverage)
         self._starts = offsets_of(self._lengths)
 
-    def search(self, query: np.ndarray, threshold: int, below: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, threshold: int, below: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The sets numbered under ``below`` with at least ``threshold`` of the query's tokens.
 
         Returns their numbers and how many tokens each one shares. The threshold must be positive.

@@ -68,12 +68,13 @@ class LanguageModel:
             tokens = tokenize(batch["text"])
             places = common_words.find(tokens.words)
             rare = np.flatnonzero(places < 0)
+            rare_words = tokens.words[rare].view(np.int64)
             return {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(tokens.offsets),
                 "common": segment_sums(log_counts[places], tokens.offsets),
                 "gain": segment_sums(network.gains(tokens), tokens.offsets),
-                "rare": list_array(tokens.words[rare].view("i8"), rare.searchsorted(tokens.offsets)),
+                "rare": list_array(rare_words, rare.searchsorted(tokens.offsets)),
             }
 
         def by_counts(unseen_words: int) -> Column:
@@ -85,7 +86,8 @@ class LanguageModel:
             scored = map_slices(texts_by_id(docs), score, layout)
             rows = store(scored.withColumn("row", F.monotonically_increasing_id()))
             rare = rows.select("row", F.explode("rare").alias("word"))
-            rest = rare.join(self.counts, "word", "left").groupBy("row").agg(
+            counted = rare.join(self.counts, "word", "left")
+            rest = counted.groupBy("row").agg(
                 F.sum(F.log10(F.zeroifnull("count") + smoothing)).alias("rest"),
                 F.count_if(F.col("count").isNull()).alias("unknown"),
             )

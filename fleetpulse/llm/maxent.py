@@ -144,4 +144,5 @@ def history_features(tokens: Tokens) -> np.ndarray:
     of the third word back, each alone.
     """
     last, skipped = tokens.before(tokens.words), tokens.before(tokens.before(tokens.stems))
-    return mix(np.stack([last, last + tokens.before(last) * GOLDEN, skipped, tokens.before(skipped)]))
+    last_two = last + tokens.before(last) * GOLDEN
+    return mix(np.stack([last, last_two, skipped, tokens.before(skipped)]))

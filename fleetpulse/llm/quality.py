@@ -52,8 +52,8 @@ class QualityModel(NamedTuple):
 
         def label(texts: pa.Array) -> pa.Array:
             lines = describe_lines(texts)
-            labels = pa.StructArray.from_arrays([lines.numbers, self._good(lines)], ["line", "good"])
-            return list_array(labels, lines.offsets)
+            labels = pa.record_batch({"line": lines.numbers, "good": self._good(lines)})
+            return list_array(labels.to_struct_array(), lines.offsets)
 
         return text_function(label, "array<struct<line: long, good: double>>")(text)
 

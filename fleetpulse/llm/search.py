@@ -101,7 +101,8 @@ def _weighted_queries(queries: DataFrame, terms: DataFrame, documents: int) -> D
         }
 
     layout = "query_id long, topic long, term long, repeats int"
-    asked = map_slices(queries.groupBy("query_id").agg(F.min("text").alias("text")), postings, layout)
+    distinct = queries.groupBy("query_id").agg(F.min("text").alias("text"))
+    asked = map_slices(distinct, postings, layout)
     weight = F.col("repeats") * F.log1p((documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
     entries = F.sort_array(F.collect_list(F.struct("term", weight.alias("weight"))))
     grouped = asked.join(terms, "term").groupBy("query_id", "topic")

@@ -29,7 +29,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """All runs of ``width`` lower-cased words. A shorter text is one run; one without words, none."""
+    """All runs of ``width`` lower-cased words. A shorter text is one run, a blank one none."""
     words = lower_words(texts)
     counts = np.diff(words.offsets)
     starts = offsets_of(counts + width - 1)

@@ -1,14 +1,14 @@
 """Intermediate tables in the shared folder, where they outlive the loss of an executor."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import files
-from fleetpulse.runtime import WorkFolder, broadcast_if_small, shared_folder
+from fleetpulse.runtime import WorkFolder, broadcast_if_small, shared_folder, switched_on
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,15 +31,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, files.join(folder, uuid4().hex))
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action as it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return switched_on(spark, _SHUFFLE_CLEANUP_SETTING)
 
 
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -59,13 +53,6 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, so that it means to a task what it means to Spark."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.makeQualified(location).toString()
-
-
 def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = listed.select("doc_id").toDF("listed_id")
     return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["listed_id"], how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse import files
 from fleetpulse.llm.batches import Batches, slice_bounds, text_shards, texts_by_id
-from fleetpulse.llm.storage import file_system, qualified, scratch_tables, stored
+from fleetpulse.llm.storage import file_system, scratch_tables, stored
 from fleetpulse.llm.token_shard import TokenShard, shard_bytes
 from fleetpulse.llm.tokenizing import Encoder
 from fleetpulse.operators.running import sum_of, with_running_totals
@@ -54,7 +54,7 @@ def write_token_files(
     spark, texts = docs.sparkSession, texts_by_id(docs)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    definition, target = Path(tokenizer_file).read_text("utf-8"), qualified(spark, folder)
+    definition, target = Path(tokenizer_file).read_text("utf-8"), files.qualified(spark, folder)
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, first_place = None, TaskContext.get().partitionId() * _FILES_PER_TASK

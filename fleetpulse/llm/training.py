@@ -1,5 +1,6 @@
 """What the document classifiers share: labelled examples, a bounded sample and an optimiser."""
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from fleetpulse.llm.batches import texts_by_id
 from fleetpulse.runtime import broadcast_if_small
 
 _REMEMBERED_STEPS = 8
+_LOG = logging.getLogger(__name__)
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -67,6 +69,7 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int) -> np.ndar
         if step @ (change := next_gradient - gradient) > 0:
             history.append((step, change))
         point, value, gradient = point + step, next_value, next_gradient
+    _LOG.warning("the fit used up its %d steps; the loss is still falling at %g", max_steps, value)
     return point
 
 

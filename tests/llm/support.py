@@ -55,9 +55,9 @@ class Prose:
 
 def frame(spark, rows, layout=DOCUMENT, partitions=2):
     """Rows as a DataFrame with few partitions."""
-    rows, schema = list(rows), spark.createDataFrame([], layout).limit(0).toArrow().schema
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(partitions)
+    schema = spark.createDataFrame([], layout).limit(0).toArrow().schema
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema)).coalesce(partitions)
 
 
 def with_clashing_columns(rows):

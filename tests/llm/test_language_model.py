@@ -45,7 +45,8 @@ def test_the_history_helps_on_held_out_text(spark, model):
 
 def test_word_order_and_skipped_words_count(spark, model):
     texts = ["salt and pepper, bread and butter", "salt and butter bread and pepper,"]
-    usual, again, swapped = sorted(model.score(frame(spark, [(0, texts[0]), *enumerate(texts)])).collect())
+    docs = frame(spark, [(0, texts[0]), *enumerate(texts)])
+    usual, again, swapped = sorted(model.score(docs).collect())
     assert usual == again
     assert usual.base_score == pytest.approx(swapped.base_score)
     assert usual.score > swapped.score + 1
