@@ -6,14 +6,13 @@
    query to the shards of the sets with which it shares one of its rarest shingles.
 4. Each shard answers its queries by DivideSkip, and returns link counts and a spanning forest.
 
-No step loses a link, and no step lists the pairs of a group of similar documents.
+No step loses a link, and no step lists the pairs of a group of similar documents. Counting the links
+of such a group still takes comparing them all. If only the classes are wanted, the shards of a
+group are first connected along a tree, and then only sets of different classes meet.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import list_array, owners
 from fleetpulse.llm.batches import map_slices, texts_by_id
-from fleetpulse.llm.divide_skip import ShardIndex
+from fleetpulse.llm.shard_links import LINKS, find_links
 from fleetpulse.llm.shingles import shingle_sets
 from fleetpulse.llm.storage import Store, scratch_tables, stored, with_ids, without_ids
 from fleetpulse.operators.components import connected_components
@@ -31,11 +30,14 @@ from fleetpulse.operators.components import connected_components
 # that a set may have of them. That lower bound settles most sets for a part of the shuffle.
 _SCREENED_MULTIPLE = Fraction(3, 2)
 
-_RESULT_ROWS = 10_000
-
 
 def jaccard_classes(
-    docs: DataFrame, *, threshold: float = 0.8, width: int = 5, shard_shingles: int = 100_000
+    docs: DataFrame,
+    *,
+    threshold: float = 0.8,
+    width: int = 5,
+    count_links: bool = True,
+    shard_shingles: int = 100_000,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -46,6 +48,8 @@ def jaccard_classes(
 
     Args:
         docs: ``doc_id`` and ``text``.
+        count_links: Whether to return ``n_links``. The classes are the same without, and the work
+            on a large group of near copies is then linear in its size.
         shard_shingles: The size of an index shard. It bounds memory and does not change the result.
 
     Returns:
@@ -60,14 +64,22 @@ def jaccard_classes(
         sets = store(_distinct_sets(members, _own_shingles(texts, width, ratio)))
         hopeful = sets.where(F.col("n_shingles") - F.col("own") >= _min_overlap(ratio))
         contents = store(_contents(texts, hopeful.where("n_shingles > 0"), width))
-        visits = _visits(store(_prefixes(contents, ratio)), shard_shingles, store)
-        found = store(_search_shards(contents, visits, ratio))
-        return stored(_classes(members, sets, found))
+        placed = _placed(store(_prefixes(contents, ratio)), shard_shingles, store)
+        search = partial(_search_shards, contents, ratio)
+        if count_links:
+            return stored(_classes(members, sets, store(search(placed, _all_visits(placed)))))
+
+        to_parents = placed.select("set_id", "parent").where("parent != own_shard")
+        forest = store(_components(store(search(placed, to_parents))))
+        across = store(_visits_across(placed, forest))
+        visited = placed.join(across, F.col("own_shard") == F.col("shard"), "left_semi")
+        found = store(search(visited, across)).union(forest.withColumn("links", F.lit(0)))
+        return stored(_classes(members, sets, found).drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep one row, that of the smallest id, from each class of :func:`jaccard_classes`."""
-    classes = jaccard_classes(docs, **settings)
+    classes = jaccard_classes(docs, count_links=False, **settings)
     named = docs.where(F.col("doc_id").isNotNull())
     kept = without_ids(named, classes.where("doc_id != component_id"))
     repeated = stored(named.groupBy("doc_id").count().where("count > 1"))
@@ -141,99 +153,69 @@ def _prefixes(contents: DataFrame, ratio: Fraction) -> DataFrame:
     return ranked.where(F.col("rank") >= _min_overlap(ratio)).drop("rank", "count")
 
 
-def _visits(prefixes: DataFrame, shard_shingles: int, store: Store) -> DataFrame:
-    """Which ``shard`` each set is sent to, and whether it is ``indexed`` there or only asks.
+def _placed(prefixes: DataFrame, shard_shingles: int, store: Store) -> DataFrame:
+    """Each set with its ``prefix``, the ``own_shard`` that indexes it, and that one's ``parent``.
 
-    A set's home is the smallest set that shares a prefix shingle with it, and a crowded home is
-    split into several shards. Of two sets in different shards, the one in the later shard asks.
+    A set's home is the smallest set that shares a prefix shingle with it. A crowded home is split
+    into several shards, which form a binary tree.
     """
     smallest = prefixes.groupBy("shingle").agg(F.min("set_id").alias("home"))
     by_set = prefixes.join(smallest, "shingle").groupBy("set_id", "n_shingles")
-    homes = store(by_set.agg(F.min("home").alias("home"), F.collect_list("shingle").alias("prefix")))
+    prefix = F.collect_list("shingle").alias("prefix")
+    homes = store(by_set.agg(F.min("home").alias("home"), prefix))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / shard_shingles).alias("parts"))
-    own_shard = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("own_shard")
-    placed = store(homes.join(parts, "home").select("set_id", own_shard, "prefix"))
+    part = F.pmod(F.xxhash64("set_id"), "parts")
+    own_shard, parent = F.xxhash64("home", part), F.xxhash64("home", F.shiftright(part, 1))
+    shards = own_shard.alias("own_shard"), parent.alias("parent")
+    return store(homes.join(parts, "home").select("set_id", "prefix", *shards))
+
 
+def _all_visits(placed: DataFrame) -> DataFrame:
+    """Each other ``shard`` that a set must ask. Of two sets, the one in the later shard asks."""
     entries = placed.select("set_id", "own_shard", F.explode("prefix").alias("shingle"))
     directory = entries.select("shingle", F.col("own_shard").alias("shard")).distinct()
-    visits = entries.join(directory, "shingle").where("shard <= own_shard")
-    return visits.select("set_id", "shard", F.expr("shard = own_shard AS indexed")).distinct()
-
-
-def _search_shards(contents: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
-    """Per shard and linked ``set_id``: the documents it ``links`` with, and a ``peer`` to join."""
-    arrivals = contents.join(visits, "set_id").repartition("shard")
-    ordered = arrivals.sortWithinPartitions("shard", F.desc("indexed"))
-    return ordered.mapInArrow(partial(_search, ratio=ratio), "set_id long, peer long, links long")
-
-
-class _Shard:
-    """The sets indexed in one shard, and the links found to them so far."""
-
-    def __init__(self, members: list[tuple], ratio: Fraction) -> None:
-        ids, copies, shingles = zip(*members, strict=True)
-        self._ids, self._copies, self._ratio = np.array(ids), np.array(copies), ratio
-        self._sizes = np.array([len(some) for some in shingles])
-        self._index = ShardIndex(np.concatenate(shingles), np.append(0, self._sizes.cumsum()))
-        self._roots, self._links = self._ids.copy(), np.zeros(len(ids), np.int64)
-        for number, (_, copies, query) in enumerate(members):
-            linked = self._link(query, copies, below=number)
-            self._links[number] += self._copies[linked].sum()
-            self._unite(np.append(linked, number))
-
-    def answer(self, set_id: int, copies: int, query: np.ndarray) -> list[tuple]:
-        """The result row of a set from another shard, if it has links here."""
-        linked = self._link(query, copies, below=len(self._ids))
-        return [(set_id, self._unite(linked), self._copies[linked].sum())] if len(linked) else []
-
-    def rows(self) -> list[tuple]:
-        """The result rows of the indexed sets that have links."""
-        columns = (column[self._links > 0] for column in (self._ids, self._roots, self._links))
-        return list(zip(*columns, strict=True))
-
-    def _link(self, query: np.ndarray, copies: int, below: int) -> np.ndarray:
-        top, bottom = self._ratio.as_integer_ratio()
-        found, overlaps = self._index.search(query, -(-len(query) * top // bottom), below)
-        linked = found[bottom * overlaps >= top * (len(query) + self._sizes[found] - overlaps)]
-        self._links[linked] += copies
-        return linked
-
-    def _unite(self, numbers: np.ndarray) -> int:
-        roots = self._roots[numbers]
-        smallest = roots.min()
-        if roots.max() > smallest:
-            self._roots[np.isin(self._roots, roots[roots > smallest])] = smallest
-        return smallest
-
-
-def _search(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    """Index the members of each shard in turn, and stream its visitors past them."""
-
-    def arrivals() -> Iterator[tuple]:
-        for batch in batches:
-            columns = batch.select(["shard", "indexed", "set_id", "copies"]).to_pydict().values()
-            yield from zip(*columns, batch["shingles"].to_numpy(zero_copy_only=False), strict=True)
-
-    def results() -> Iterator[tuple]:
-        for _, rows in groupby(arrivals(), itemgetter(0)):
-            for indexed, sets in groupby(rows, itemgetter(1)):
-                if indexed:
-                    shard = _Shard([row[2:] for row in sets], ratio)
-                else:
-                    for row in sets:
-                        yield from shard.answer(*row[2:])
-            yield from shard.rows()
-
-    found = results()
-    while rows := list(islice(found, _RESULT_ROWS)):
-        yield pa.record_batch(list(np.array(rows, np.int64).T), ["set_id", "peer", "links"])
+    visits = entries.join(directory, "shingle").where("shard < own_shard")
+    return visits.select("set_id", "shard").distinct()
+
+
+def _visits_across(placed: DataFrame, forest: DataFrame) -> DataFrame:
+    """The visits that could still join two classes. Of two sets, that of the smaller class asks."""
+    component = F.coalesce("component", "set_id")
+    classed = placed.join(forest, "set_id", "left").withColumn("component", component)
+    entries = classed.join(classed.groupBy("component").count(), "component").select(
+        "set_id",
+        "own_shard",
+        F.struct("count", "component").alias("standing"),
+        F.explode("prefix").alias("shingle"),
+    )
+    directory = entries.drop("set_id").toDF("shard", "other", "shingle").distinct()
+    return (
+        entries.join(directory.drop("shard").distinct(), "shingle")
+        .where("standing < other")
+        .join(directory, ["shingle", "other"])
+        .where("shard != own_shard")
+        .select("set_id", "shard")
+        .distinct()
+    )
+
+
+def _search_shards(
+    contents: DataFrame, ratio: Fraction, placed: DataFrame, visits: DataFrame
+) -> DataFrame:
+    """The ``LINKS`` among the sets placed in each shard, and between them and its visitors."""
+    members = placed.selectExpr("set_id", "own_shard AS shard", "true AS indexed")
+    arrivals = contents.join(members.union(visits.withColumn("indexed", F.lit(False))), "set_id")
+    ordered = arrivals.repartition("shard").sortWithinPartitions("shard", F.desc("indexed"))
+    return ordered.mapInArrow(partial(find_links, ratio=ratio), LINKS)
+
+
+def _components(found: DataFrame) -> DataFrame:
+    edges = found.select(F.col("set_id").alias("node"), "peer")
+    return connected_components(edges).withColumnRenamed("node", "set_id")
 
 
 def _classes(members: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    components = connected_components(found.select(F.col("set_id").alias("node"), "peer"))
-    facts = found.select("set_id", "links").unionByName(
-        components.withColumnRenamed("node", "set_id"), allowMissingColumns=True
-    )
+    facts = found.drop("peer").unionByName(_components(found), allowMissingColumns=True)
     linked = facts.groupBy("set_id").agg(
         F.sum("links").alias("links"), F.min("component").alias("component")
     )

@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         ``doc_id``, the number of ids before the document as ``start``, its ``n_tokens``, and its
         ``ids`` as little-endian unsigned 32-bit integers.
     """
-    source = qualified(spark, folder)
+    source = files.qualified(spark, folder)
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         system, path = file_system(source)

@@ -1,12 +1,6 @@
 import pytest
 
 
-@pytest.fixture(scope="session")
-def small_corpus(small_fleet):
-    """A data folder with two hundred documents."""
-    return small_fleet
-
-
 @pytest.fixture(scope="session")
 def medium_corpus(medium_fleet):
     """A data folder with a thousand documents, enough to learn from."""

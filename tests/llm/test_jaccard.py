@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetpulse.llm import jaccard
 from fleetpulse.llm.arrays import offsets_of
 from fleetpulse.llm.divide_skip import ShardIndex, merge_skip
 from fleetpulse.llm.jaccard import drop_near_duplicates, jaccard_classes
@@ -84,6 +85,26 @@ def test_classes_and_link_counts_equal_brute_force(spark, options):
     assert_rows(jaccard_classes(docs, **options), brute_force(rows, **rule))
 
 
+def test_the_classes_are_the_same_without_counting_links(spark):
+    classes = jaccard_classes(frame(spark, corpus()), count_links=False, shard_shingles=300)
+    assert_rows(classes, [row[:3] for row in brute_force(corpus())])
+
+
+def test_without_counting_links_a_near_copy_visits_few_of_its_groups_shards(spark, monkeypatch):
+    prose, visits, search = Prose(3), [], jaccard._search_shards
+    base = prose.text(150)
+
+    def counting(*arguments):
+        visits.append(arguments[-1].count())
+        return search(*arguments)
+
+    monkeypatch.setattr(jaccard, "_search_shards", counting)
+    docs = frame(spark, enumerate(prose.edited(base, 1) for _ in range(3_000)))
+    classes = jaccard_classes(docs, count_links=False, shard_shingles=3_000)
+    assert_rows(classes.groupBy("component_id").count(), [(0, 3_000)])
+    assert sum(visits) < 2 * 3_000
+
+
 def test_one_row_of_each_class_is_kept(spark):
     text = Prose(2).text(200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (7, None), (8, None), (None, "a")]
