@@ -6,7 +6,7 @@
    query to the shards of the sets with which it shares one of its rarest shingles.
 4. Each shard answers its queries by DivideSkip, and returns link counts and a spanning forest.
 
-No step loses a link, and no step lists the pairs of a group of similar documents. Counting the links
+No step loses a link, and none lists the pairs of a group of similar documents. Counting the links
 of such a group still takes comparing them all. If only the classes are wanted, the shards of a
 group are first connected along a tree, and then only sets of different classes meet.
 """
