@@ -42,7 +42,7 @@ class Intake:
                     decode.require_all_accepted(decoded)
                     process()
                 else:
-                    rejects = decode.rejected(decoded)
+                    rejects = decoded.where("reject_reason IS NOT NULL")
                     set_aside = partial(self.quarantine.append, rejects, batch.name)
                     concurrently(records.sparkSession, process, set_aside)
 
@@ -50,12 +50,12 @@ class Intake:
 
     def _decoded(self, records: DataFrame) -> DataFrame:
         if "payload" in records.columns:
-            decoded = decode.decode_json(records)
+            decoded = decode.without_usable_payloads(decode.decode_json(records))
         else:
             lacking = F.when(F.isnull("t"), "bad_time").when(F.isnull("dev_id"), "no_device")
-            decoded = records.withColumns({"payload": F.lit(""), "reject_reason": lacking})
+            decoded = records.withColumn("reject_reason", lacking)
         if self.max_ahead_ms is not None:
             is_ahead = F.col("t") > shifted("arrived_ms", self.max_ahead_ms)
             reason = F.when(is_ahead, "clock_ahead").otherwise(F.col("reject_reason"))
             decoded = decoded.withColumn("reject_reason", reason)
-        return decode.without_usable_payloads(decoded)
+        return decoded
