@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import ColumnOrName
+from fleetpulse.operators.groups import with_group_totals
 from fleetpulse.runtime import materialize
 
 
@@ -53,4 +54,4 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_peer(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min("peer").alias("smallest")), "node")
+    return with_group_totals(links, "node", F.min("peer").alias("smallest"))

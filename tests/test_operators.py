@@ -12,6 +12,7 @@ from fleetpulse import runtime
 from fleetpulse.functions.times import LONG_MAX, LONG_MIN
 from fleetpulse.operators import numbering, presence, pruning, timeline
 from fleetpulse.operators.components import connected_components
+from fleetpulse.operators.groups import with_group_totals
 from fleetpulse.operators.quantiles import exact_quantiles
 from fleetpulse.operators.range_join import interval_join, range_join
 from fleetpulse.operators.running import max_of, sum_of, with_running_totals
@@ -291,3 +292,18 @@ def test_the_pairs_of_one_key_and_minute_come_from_several_tasks(spark):
         pairs = interval_join(left, "x", right, "y", "key", 30_000)
         per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 100 * 100 and len(per_task) > 3
+
+
+def test_a_group_with_a_third_of_the_rows_gets_its_totals_in_several_tasks(spark):
+    ids = spark.range(0, 90_000, 1, 8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, small_tasks):
+        totalled = with_group_totals(rows, "key", F.count("*").alias("size"))
+        tasks = totalled.groupBy(F.spark_partition_id()).agg(F.max("size"), F.max("x")).collect()
+    assert sum(size == 30_000 for _, size, _ in tasks) > 2
