@@ -25,6 +25,7 @@ from fleetpulse.llm.shard_links import LINKS, find_links
 from fleetpulse.llm.shingles import shingle_sets
 from fleetpulse.llm.storage import Store, scratch_tables, stored, with_ids, without_ids
 from fleetpulse.operators.components import connected_components
+from fleetpulse.operators.groups import with_group_totals
 
 # Shingles of their own are counted in this part of the hash range only, as a multiple of the share
 # that a set may have of them. That lower bound settles most sets for a part of the shuffle.
@@ -147,9 +148,9 @@ def _prefixes(contents: DataFrame, ratio: Fraction) -> DataFrame:
     the shared ones after dropping the T - 1 commonest.
     """
     postings = contents.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").count().where("count > 1")
+    shared = with_group_totals(postings, "shingle", F.count("*").alias("count")).where("count > 1")
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = postings.join(shared, "shingle").withColumn("rank", F.rank().over(commonest_first))
+    ranked = shared.withColumn("rank", F.rank().over(commonest_first))
     return ranked.where(F.col("rank") >= _min_overlap(ratio)).drop("rank", "count")
 
 
@@ -159,15 +160,15 @@ def _placed(prefixes: DataFrame, shard_shingles: int, store: Store) -> DataFrame
     A set's home is the smallest set that shares a prefix shingle with it. A crowded home is split
     into several shards, which form a binary tree.
     """
-    smallest = prefixes.groupBy("shingle").agg(F.min("set_id").alias("home"))
-    by_set = prefixes.join(smallest, "shingle").groupBy("set_id", "n_shingles")
+    offered = with_group_totals(prefixes, "shingle", F.min("set_id").alias("home"))
+    by_set = offered.groupBy("set_id", "n_shingles")
     prefix = F.collect_list("shingle").alias("prefix")
     homes = store(by_set.agg(F.min("home").alias("home"), prefix))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / shard_shingles).alias("parts"))
+    parts = F.ceil(F.sum("n_shingles") / shard_shingles).alias("parts")
     part = F.pmod(F.xxhash64("set_id"), "parts")
     own_shard, parent = F.xxhash64("home", part), F.xxhash64("home", F.shiftright(part, 1))
     shards = own_shard.alias("own_shard"), parent.alias("parent")
-    return store(homes.join(parts, "home").select("set_id", "prefix", *shards))
+    return store(with_group_totals(homes, "home", parts).select("set_id", "prefix", *shards))
 
 
 def _all_visits(placed: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def _visits_across(placed: DataFrame, forest: DataFrame) -> DataFrame:
     """The visits that could still join two classes. Of two sets, that of the smaller class asks."""
     component = F.coalesce("component", "set_id")
     classed = placed.join(forest, "set_id", "left").withColumn("component", component)
-    entries = classed.join(classed.groupBy("component").count(), "component").select(
+    entries = with_group_totals(classed, "component", F.count("*").alias("count")).select(
         "set_id",
         "own_shard",
         F.struct("count", "component").alias("standing"),
