@@ -31,6 +31,8 @@ def add_standing(run: BackfillRun) -> None:
     No window is inserted, and a row without late devices is not touched.
     """
     stats, folder = run.stats, f"{_FOLDER}/{checked_name(run.run_id)}"
+    if _committed(stats, run.run_id):
+        return
     # The files are taken in before the table is locked, so the live job waits only for the change.
     attempt, messages = uuid4().hex, run.take_in_uploads().withColumn("run_id", F.lit(run.run_id))
     messages.sortWithinPartitions("t").write.parquet(stats.meta_path(folder, attempt))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import any_of
 from fleetpulse.functions.times import DAY_MS, HOUR_MS, difference, floor_to, shifted
-from fleetpulse.operators.pruning import SCAN_PERIODS
+from fleetpulse.operators.pruning import SCAN_PERIODS, covered_periods
 from fleetpulse.sinks.compaction import compact
 from fleetpulse.sinks.parquet import AppendTable, Partition
 from fleetpulse.streaming.batches import Batch
@@ -46,7 +46,11 @@ def written_around(
     spans = ((some[0][0], max(last for _, last in some)) for some in groups)
     nearby = any_of(F.col(time).between(*span) for span in spans)
     timely = table.read_others(batch.name, stretches).where(nearby)
-    return timely.unionByName(table.read_others(batch.name, strays))
+    if not strays:
+        return timely
+    periods = covered_periods(rows, shifted(time, -reach_ms), shifted(time, reach_ms))
+    in_periods = any_of(period.holds(time) for period in periods)
+    return timely.unionByName(table.read_others(batch.name, strays).where(in_periods))
 
 
 def _stretches(rows: DataFrame, time: str, reach_ms: int, hours: set[int]) -> dict[int, tuple]:

@@ -96,7 +96,7 @@ def start_in_portions(
     plan_note, done_note = run.state_path("portion_plan"), run.state_path("portions_done")
 
     def catch_up(name: str) -> None:
-        start(folder_stream(spark, inbox), run).awaitTermination()
+        start(folder_stream(spark, inbox), replace(run, trigger_seconds=None)).awaitTermination()
         files.write_note(spark, done_note, name)
 
     def pass_on(backlog: DataFrame, batch: Batch) -> None:

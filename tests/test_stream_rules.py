@@ -79,6 +79,33 @@ def test_records_of_one_instant_do_not_see_each_other_across_batches(spark, tmp_
     assert_rows(outputs.late.read().select("dev_id"), [("later",)])
 
 
+def test_a_running_job_takes_each_backlog_in_arrival_order(feed):
+    portions = []
+
+    def start(records, run):
+        return Intake(records, None).start(
+            run, lambda rows, _: portions.append(sorted(row.arrived_ms for row in rows.collect()))
+        )
+
+    def deliver(*arrivals):
+        feed.deliver([(0, at, at, payload("a", T0)) for at in arrivals])
+
+    deliver(1, 4)
+    deliver(2, 3)
+    query = replay.start_in_portions(feed.records(), replace(feed.run, trigger_seconds=1), 2, start)
+    query.processAllAvailable()
+    query.stop()
+    assert portions == [[1, 2], [3, 4]]
+
+
+def test_a_record_that_comes_out_of_turn_is_reported(spark, feed, caplog):
+    outputs = LiveOutputs(late=late_table(spark, feed.path("late")))
+    for arrived_ms in (5, 4):
+        feed.deliver([(0, arrived_ms, arrived_ms, payload("a", T0))])
+        start_live_stats(feed.intake(), outputs, feed.run).awaitTermination()
+    assert "1 messages came out of turn" in caplog.text
+
+
 def test_a_clock_in_the_future_is_quarantined_and_makes_nobody_late(spark, feed):
     outputs = LiveOutputs(late=late_table(spark, feed.path("late")))
     ahead = (0, 1, T0, reading(T0 + 60 * M))
