@@ -63,8 +63,8 @@ def inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(vocabulary.size + 1, np.int64)
         for batch in text_slices(batches):
-            terms = np.sort(vocabulary.passages(batch["text"]).terms)
-            counts += np.bincount(terms[np.diff(terms, prepend=0) > 0], minlength=len(counts))
+            terms = _without_repeats(vocabulary.passages(batch["text"]).terms)
+            counts += np.bincount(terms.ravel(), minlength=len(counts))
             counts[-1] += len(terms)
         return counts
 
@@ -73,9 +73,9 @@ def inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def embed(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    """Per row of terms, the sum of their vectors."""
+    """Per row of terms, the sum of the vectors of its distinct terms."""
     vectors = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
-    for column in terms.T:
+    for column in _without_repeats(terms).T:
         vectors += term_vectors.take(column, axis=0)
     return vectors
 
@@ -106,14 +106,20 @@ def right_singular_vectors(
     return (basis @ rotation[:, leading]).astype(np.float32)
 
 
+def _without_repeats(terms: np.ndarray) -> np.ndarray:
+    """The term frequency is 0 or 1, so that a word said again and again drowns no other."""
+    ordered = np.sort(terms)
+    return ordered * (np.diff(ordered, prepend=0) > 0)
+
+
 def _gram_product(
     vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, batches: Batches
 ) -> np.ndarray:
     term_vectors, product = idf[:, None] * basis, np.zeros(basis.shape[::-1], np.float32)
     for batch in text_slices(batches):
         terms, offsets = vocabulary.passages(batch["text"])
-        repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-        squared_lengths = (idf[terms] ** 2 * repeats).sum(axis=1).clip(min=1e-12)
+        terms = _without_repeats(terms)
+        squared_lengths = (idf[terms] ** 2).sum(axis=1).clip(min=1e-12)
         scale = batch["weight"].to_numpy()[owners(offsets)] / squared_lengths
         rows, known = np.nonzero(terms)[0], terms[terms > 0]
         for total, coordinates in zip(product, embed(terms, term_vectors).T, strict=True):
