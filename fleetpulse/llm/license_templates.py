@@ -117,7 +117,7 @@ EQUIVALENT_WORDS = {
 }
 
 # Words that deny a notice, and words that make it another licence's.
-DENIALS = frozenset({"not", "no", "never", "longer"})
+DENIALS = frozenset({"not", "never", "longer"})
 DECISIVE_WORDS = DENIALS | {
     *("mit", "apache", "bsd", "isc", "mozilla", "gnu", "lesser", "affero", "gpl", "lgpl", "agpl"),
     *("cc", "nc", "sa", "nd", "attribution", "noncommercial", "sharealike", "noderivatives"),

@@ -28,7 +28,8 @@ from fleetpulse.llm.license_templates import (
 )
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_COMPRESSION_LEVEL = 9
+# A negative level leaves literals uncoded. Their code tables vary by more than a notice saves.
+_COMPRESSION_LEVEL = -1
 _REMEMBERED_BLOCKS = 10_000
 
 _NOTICES = (

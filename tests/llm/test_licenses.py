@@ -18,6 +18,13 @@ def test_every_template_is_told_from_its_relatives_amid_other_text():
         assert (notice.start, notice.end) == (len(before), len(before + template.text.rstrip(".")))
 
 
+def test_a_short_notice_stands_out_whatever_surrounds_it():
+    prose, finder = Prose(4), NoticeFinder()
+    for number in range(800):
+        text = f"{prose.lines(number % 7)}\nAll rights reserved.\n{prose.lines(number % 5)}"
+        assert len(finder.find(text)) == 1
+
+
 def test_layout_is_ignored_and_differences_in_wording_are_reported():
     text = "# RELEASED UNDER THE\n# Apache Software Licence, v2.0\n"
     [notice] = NoticeFinder().find(text)
