@@ -44,12 +44,10 @@ class UploadFolder:
         numbered = with_numbers(placed, offsets, ["file_name"], "line_no")
         return numbered.select("file_name", "line_no", "line")
 
-    def line_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+    def line_stream(self) -> DataFrame:
         """Like :meth:`lines`, picking files up as they appear."""
         # An upload keeps the time stamp that its device gave it, however old that is.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return self._labelled(self._open(reader))
 
     def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -71,11 +69,11 @@ class UploadBundles(UploadFolder):
 
     line_end: str = "\x1e\n"
 
-    def add(self, lines: DataFrame, lines_per_file: int = BUNDLE_LINES) -> None:
+    def add(self, lines: DataFrame) -> None:
         """Write rows of ``file_name``, ``line_no`` and ``line`` into the folder."""
         escaped = F.replace("line", F.lit("\x1e"), F.lit("\x1e."))
         text = lines.select(F.concat_ws("\t", F.url_encode("file_name"), "line_no", escaped))
-        writer = text.write.mode("append").option("maxRecordsPerFile", lines_per_file)
+        writer = text.write.mode("append").option("maxRecordsPerFile", BUNDLE_LINES)
         writer.text(self.path, lineSep=self.line_end)
 
     def numbered_lines(self) -> DataFrame:
@@ -90,8 +88,8 @@ class UploadBundles(UploadFolder):
         )
 
 
-def bundled(lines: DataFrame, path: str, lines_per_file: int = BUNDLE_LINES) -> UploadBundles:
+def bundled(lines: DataFrame, path: str) -> UploadBundles:
     """Recorded lines, written out as text files again."""
     bundles = UploadBundles(lines.sparkSession, path)
-    bundles.add(lines, lines_per_file)
+    bundles.add(lines)
     return bundles

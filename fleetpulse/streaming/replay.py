@@ -16,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse import files
 from fleetpulse.functions.times import LONG_MAX, LONG_MIN, floor_to
-from fleetpulse.runtime import cores
+from fleetpulse.runtime import cores, total_bytes
 from fleetpulse.settings import TimeRange
 from fleetpulse.sources.topic import Recording, folder_stream
-from fleetpulse.sources.uploads import bundled
+from fleetpulse.sources.uploads import UploadBundles
 from fleetpulse.streaming.batches import Batch, StreamRun, start_batches
 
 BATCH_BYTES_PER_CORE = 32 * 2**20
-TYPICAL_LINE_BYTES = 100
 # A period lies in few splits of the recording. Small row groups let all cores share its decoding.
 INBOX_ROW_GROUP_BYTES = 2 * 2**20
 
@@ -119,12 +118,16 @@ def start_in_portions(
 
 
 def replay_uploads(lines: DataFrame, folder: str, start: Start) -> StreamRun:
-    """Run a job over recorded uploads, keeping the files and its state in a new ``folder``."""
+    """Run a job over recorded uploads, keeping the files and its state in a new ``folder``.
+
+    All lines of an upload come in the same batch.
+    """
     spark = lines.sparkSession
-    run = _run_in(spark, folder)
-    lines_per_core = max(batch_bytes(spark) // cores(spark) // TYPICAL_LINE_BYTES, 1)
-    inbox = bundled(lines, files.join(folder, "inbox"), lines_per_file=lines_per_core)
-    start(inbox.line_stream(batch_bytes(spark)), run).awaitTermination()
+    run, inbox = _run_in(spark, folder), UploadBundles(spark, files.join(folder, "inbox"))
+    portions = lines.select(total_bytes(lines)).first()[0] // batch_bytes(spark) + 1
+    for portion in range(portions):
+        inbox.add(lines.where(F.pmod(F.xxhash64("file_name"), F.lit(portions)) == portion))
+        start(inbox.line_stream(), run).awaitTermination()
     return run
 
 
