@@ -28,11 +28,15 @@ def window_spans(rows: DataFrame, windows: Windows, with_bounds: bool = True) ->
     Such a time is left out, unless the caller has no use for bounds and says so.
     """
     if with_bounds:
-        reach = windows.size_ms
-        rows = rows.where(F.col("t").between(LONG_MIN + reach, LONG_MAX - reach))
+        rows = rows.where(has_bounds(windows))
     return rows.withColumns({"first_window": windows.first("t"), "last_window": windows.last("t")})
 
 
+def has_bounds(windows: Windows) -> Column:
+    """Whether the windows that hold a row's ``t`` start and end within 64 bits."""
+    return F.col("t").between(LONG_MIN + windows.size_ms, LONG_MAX - windows.size_ms)
+
+
 def each_window(rows: DataFrame, windows: Windows) -> DataFrame:
     """Repeat each row for every ``window_no`` that holds its ``t``."""
     numbers = F.sequence("first_window", "last_window")

@@ -39,6 +39,7 @@ def late_heartbeats(messages: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def loss_per_window(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each window's complete counts beside those of the heartbeats that came in time for it."""
     judged = _judged(messages, settings, {"first_open": settings.lateness_ms})
+    judged = judged.where(presence.has_bounds(settings.windows))
     bits, failed, on_time = F.col("bits"), F.col("failed"), _bits_on_time("first_open")
     counted = {
         "open_count": bits,
