@@ -50,12 +50,13 @@ class Intake:
 
     def _decoded(self, records: DataFrame) -> DataFrame:
         if "payload" in records.columns:
-            decoded = decode.without_usable_payloads(decode.decode_json(records))
-        else:
-            lacking = F.when(F.isnull("t"), "bad_time").when(F.isnull("dev_id"), "no_device")
-            decoded = records.withColumn("reject_reason", lacking)
-        if self.max_ahead_ms is not None:
-            is_ahead = F.col("t") > shifted("arrived_ms", self.max_ahead_ms)
-            reason = F.when(is_ahead, "clock_ahead").otherwise(F.col("reject_reason"))
-            decoded = decoded.withColumn("reject_reason", reason)
-        return decoded
+            return decode.without_usable_payloads(self._guarded(decode.decode_json(records)))
+        lacking = F.when(F.isnull("t"), "bad_time").when(F.isnull("dev_id"), "no_device")
+        return self._guarded(records.withColumn("reject_reason", lacking))
+
+    def _guarded(self, decoded: DataFrame) -> DataFrame:
+        if self.max_ahead_ms is None:
+            return decoded
+        is_ahead = F.col("t") > shifted("arrived_ms", self.max_ahead_ms)
+        reason = F.when(is_ahead, "clock_ahead").otherwise(F.col("reject_reason"))
+        return decoded.withColumn("reject_reason", reason)

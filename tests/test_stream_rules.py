@@ -236,7 +236,8 @@ def test_late_files_are_counted_as_they_appear(spark, feed, stats, tmp_path):
 
     def catch_up():
         lines = UploadFolder(spark, str(folder)).line_stream()
-        start_file_backfill(lines, lambda: archived, stats, quarantine, feed.run).awaitTermination()
+        query = start_file_backfill(lines, lambda _: archived, stats, quarantine, feed.run)
+        query.awaitTermination()
 
     def assert_counts(*counts):
         stored = stats.read().select("open_count", "fail_count", "late_files")
