@@ -180,7 +180,10 @@ def _all_visits(placed: DataFrame) -> DataFrame:
 
 
 def _visits_across(placed: DataFrame, forest: DataFrame) -> DataFrame:
-    """The visits that could still join two classes. Of two sets, that of the smaller class asks."""
+    """The visits that could still join two classes. Of two sets, that of the smaller class asks.
+
+    The largest class under a shingle is taken out before the join, so its size costs nothing.
+    """
     component = F.coalesce("component", "set_id")
     classed = placed.join(forest, "set_id", "left").withColumn("component", component)
     entries = with_group_totals(classed, "component", F.count("*").alias("count")).select(
@@ -189,12 +192,13 @@ def _visits_across(placed: DataFrame, forest: DataFrame) -> DataFrame:
         F.struct("count", "component").alias("standing"),
         F.explode("prefix").alias("shingle"),
     )
-    directory = entries.drop("set_id").toDF("shard", "other", "shingle").distinct()
+    by_shard = entries.groupBy("shingle", F.col("own_shard").alias("shard"))
+    directory = by_shard.agg(F.max("standing").alias("top_in_shard"))
+    asking = with_group_totals(entries, "shingle", F.max("standing").alias("top"))
     return (
-        entries.join(directory.drop("shard").distinct(), "shingle")
-        .where("standing < other")
-        .join(directory, ["shingle", "other"])
-        .where("shard != own_shard")
+        asking.where("standing < top")
+        .join(directory, "shingle")
+        .where("standing < top_in_shard AND shard != own_shard")
         .select("set_id", "shard")
         .distinct()
     )
