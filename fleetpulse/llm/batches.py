@@ -56,6 +56,22 @@ def text_shards(
         yield shard
 
 
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow``, after which the worker gives back the memory that the function has freed.
+
+    Spark reuses its workers, which would otherwise hold on to the peak of every task before.
+    """
+
+    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
@@ -64,7 +80,7 @@ def map_slices(
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(function(batch)) for batch in text_slices(batches))
 
-    return rows.mapInArrow(apply, schema)
+    return map_partitions(rows, apply, schema)
 
 
 def text_function(
@@ -102,7 +118,7 @@ def sum_over_partitions(
         total = sum(np.frombuffer(block["cells"], block["kind"]) for block in blocks)
         return pa.table(_block_row(blocks[0]["parent"], blocks[0]["block"], total))
 
-    sums, parts = rows.mapInArrow(cut, schema), rows.rdd.getNumPartitions()
+    sums, parts = map_partitions(rows, cut, schema), rows.rdd.getNumPartitions()
     while parts > 1:
         families = sums.withColumn("parent", F.expr(f"part div {_SUM_FAN_IN}"))
         sums = families.groupBy("parent", "block").applyInArrow(add, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import owners
-from fleetpulse.llm.batches import Batches, map_slices, text_shards, texts_by_id
+from fleetpulse.llm.batches import Batches, map_partitions, map_slices, text_shards, texts_by_id
 from fleetpulse.llm.block_max import BlockMaxIndex, Bm25, Queries, leading_terms, term_counts
 from fleetpulse.llm.storage import file_system, scratch_tables, stored
 from fleetpulse.runtime import cores
@@ -59,15 +59,17 @@ def bm25_search(
         raise ValueError("k must be positive")
     spark, texts = docs.sparkSession, texts_by_id(docs)
     with scratch_tables(spark) as store:
-        counted = texts.mapInArrow(_count_terms, "term long, df long, uses long").groupBy("term")
-        terms = store(counted.agg(F.sum("df").alias("df"), F.sum("uses").alias("uses")))
+        counted = map_partitions(texts, _count_terms, "term long, df long, uses long")
+        totals = F.sum("df").alias("df"), F.sum("uses").alias("uses")
+        terms = store(counted.groupBy("term").agg(*totals))
         documents, words = texts.count(), terms.agg(F.sum("uses")).first()[0]
         bm25 = Bm25(k1, b, words / documents if words else 1.0)
         weighted = store(_weighted_queries(texts_by_id(queries, "query_id"), terms, documents))
 
         def search(shards: DataFrame, asking: DataFrame) -> DataFrame:
             query_files = [unquote(uri) for uri in asking.inputFiles()]
-            return shards.mapInArrow(partial(_search, query_files, bm25, k, shard_bytes), _HITS)
+            answer = partial(_search, query_files, bm25, k, shard_bytes)
+            return map_partitions(shards, answer, _HITS)
 
         is_pilot = F.pmod(F.xxhash64("doc_id"), _PILOT_FOLDS) == 0
         tasks = max(cores(spark), texts.rdd.getNumPartitions() // _PILOT_FOLDS)

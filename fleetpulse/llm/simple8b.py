@@ -4,7 +4,7 @@ The code is from Anh and Moffat, "Index Compression Using 64-Bit Words" (2010).
 a word select how many values share its other 60. One selector is an escape here: it carries the top
 bits of a value too large for 60, whose other bits fill the next word.
 
-Values are coded in blocks that no word straddles. All blocks are therefore packed in step, and any
+Values are coded in blocks that no word straddles. Many blocks are therefore packed in step, and any
 block can be decoded from its offset alone.
 """
 
@@ -15,6 +15,7 @@ import numpy as np
 from fleetpulse.llm.arrays import offsets_of
 
 BLOCK_VALUES = 1024
+_VALUES_AT_ONCE = 512 * BLOCK_VALUES
 
 # Per selector, the values in a word and the bits of each. 0 is a run of zeros, 1 the escape.
 _COUNTS = np.array([240, 0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -39,6 +40,12 @@ class Packed(NamedTuple):
 
 def pack(values: np.ndarray) -> Packed:
     """Code unsigned integers greedily: each word takes as many values as fit."""
+    cuts = range(_VALUES_AT_ONCE, len(values), _VALUES_AT_ONCE)
+    words, offsets = zip(*map(_pack_blocks, np.split(values, cuts)), strict=True)
+    return Packed(np.concatenate(words), offsets_of(np.concatenate([*map(np.diff, offsets)])))
+
+
+def _pack_blocks(values: np.ndarray) -> Packed:
     best = _best_selectors(values)
     starts = _word_starts(best)
     selectors = best[starts]

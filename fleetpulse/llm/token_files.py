@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import files
-from fleetpulse.llm.batches import Batches, slice_bounds, text_shards, texts_by_id
+from fleetpulse.llm.batches import Batches, map_partitions, slice_bounds, text_shards, texts_by_id
 from fleetpulse.llm.storage import file_system, scratch_tables, stored
 from fleetpulse.llm.token_shard import TokenShard, shard_bytes
 from fleetpulse.llm.tokenizing import Encoder
@@ -80,7 +80,7 @@ def write_token_files(
     tasks = max(cores(spark), int(1.25 * text_bytes / file_text_bytes))
     ordered = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
     with scratch_tables(spark) as store:
-        written = store(ordered.mapInArrow(write, _FILES))
+        written = store(map_partitions(ordered, write, _FILES))
         manifest = with_running_totals(
             written, "place", 1024 * _FILES_PER_TASK, {"start": sum_of("tokens")}, inclusive=False
         )
@@ -106,7 +106,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.parquet(files.join(folder, "manifest")).select("file", "start")
     file_per_task = manifest.repartition(max(manifest.count(), 1))
-    return file_per_task.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return map_partitions(file_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _publish(folder: str, name: str, content: bytes) -> None:

@@ -20,7 +20,7 @@ from fleetpulse.llm.arrays import (
     offsets_of,
     segment_sums,
 )
-from fleetpulse.llm.batches import Batches, map_slices, text_function, text_shards
+from fleetpulse.llm.batches import Batches, map_partitions, map_slices, text_function, text_shards
 from fleetpulse.llm.storage import short_lived_shuffles
 from fleetpulse.llm.training import SampleBound, bounded_sample, labelled_texts, minimize, sigmoid
 from fleetpulse.llm.words import TextBytes
@@ -149,7 +149,7 @@ def _count_documents(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _log_count_ratios(labelled: DataFrame) -> DataFrame:
     """Per ``gram`` its log-count ``ratio``, and the ``evidence`` that it is tied to the label."""
     sizes = {0: 0, 1: 0} | dict(labelled.groupBy("label").count().collect())
-    partial = labelled.mapInArrow(_count_documents, "label int, gram long, documents long")
+    partial = map_partitions(labelled, _count_documents, "label int, gram long, documents long")
     having = {k: F.sum(F.when(F.col("label") == k, F.col("documents")).otherwise(0)) for k in sizes}
     lacking = {label: sizes[label] - having[label] for label in sizes}
 

@@ -50,6 +50,11 @@ def test_no_word_straddles_two_blocks():
     assert packed.block_offsets.tolist() == [0, 342, 684, 685]
 
 
+def test_a_range_is_read_from_the_middle_of_a_million_values():
+    values = np.random.default_rng(0).zipf(1.2, 1_200_000).astype(np.uint64)
+    assert (pack(values).read(500_000, 1_100_000) == values[500_000:1_100_000]).all()
+
+
 def test_a_damaged_file_is_refused():
     content = shard_bytes(np.array([4]), np.array([3]), np.array([7, 8, 9], np.uint32))
     assert TokenShard(content).token_ids(0, 1).tolist() == [7, 8, 9]
