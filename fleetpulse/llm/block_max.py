@@ -2,12 +2,12 @@
 
 The method is from Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (SIGIR
 2011), with blocks aligned by document as in Dimopoulos, Nepomnyachiy and Suel (WSDM 2013). The
-blocks are visited in order, and each query keeps a threshold: its k-th best score so far. A
-document is a pivot if the upper bound of its score reaches that threshold. A block without a pivot
-is skipped, and the threshold rises after each block that is scored.
+blocks are visited in order, and each query keeps a threshold: its k-th best score so far. A block
+is skipped unless its maxima, which are exact for the short lists, add up to that threshold. Within
+the other blocks a document is a pivot if its own upper bound reaches it. Only where there are
+pivots are exact scores computed, and they raise the threshold for the blocks that follow.
 
-The bound is the document's exact score from the short lists plus the block maxima of the long ones.
-The pivot test and the scoring are done for a whole block and many queries at once, not per cursor.
+Each of these steps is done for a whole block and many queries at once, not cursor by cursor.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,12 @@ SCORE_DECIMALS = 6
 _LONG_SHARE = 1 / 32
 _MAX_LONG_LISTS = 1024
 _QUERIES_AT_ONCE = 256
-_ACCUMULATED_QUERIES = 8
+# Picking the live queries out costs more than it saves unless they are fewer than this share.
+_GATHERED_SHARE = 0.6
+# More than the rounding error of a single-precision sum over all long lists.
+_PADDING = 1.001
+
+_POSTING = np.dtype([("document", np.int64), ("impact", np.float64)])
 
 
 class TermCounts(NamedTuple):
@@ -70,11 +75,22 @@ class Queries(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """The postings that the long ``lists`` have in a range of documents, a row per list."""
+    """The postings that the long ``lists`` have in a range of documents, a row per document.
+
+    ``rounded`` is the transposed table in single precision, which is enough for a bound.
+    """
 
     documents: slice
     lists: np.ndarray
     impacts: np.ndarray
+    rounded: np.ndarray
+
+    def bounds(self, padded_weights: np.ndarray, live: np.ndarray) -> np.ndarray:
+        """Per live query and document, a little more than the long lists can give."""
+        asking = padded_weights[self.lists]
+        if len(live) < _GATHERED_SHARE * asking.shape[1]:
+            return asking.take(live, axis=1, mode="clip").T @ self.rounded
+        return (asking.T @ self.rounded)[live]
 
 
 class BlockMaxIndex:
@@ -97,12 +113,13 @@ class BlockMaxIndex:
         del parts
         self._doc_ids = np.concatenate([batch["doc_id"] for batch in batches])[order]
         self._terms, self._lengths = Positions(terms), np.append(np.bincount(lists), 0)
-        self._starts = offsets_of(self._lengths)
-        by_list = np.argsort(lists)
-        self._documents = np.argsort(order).astype(np.int32).repeat(sizes)[by_list]
-        self._impacts = impacts[by_list]
+        by_list, postings = np.argsort(lists), np.empty(len(lists), _POSTING)
+        postings["document"] = np.argsort(order).repeat(sizes)[by_list]
+        postings["impact"] = impacts[by_list]
         del lists, impacts, by_list
+        self._postings, self._starts = postings, offsets_of(self._lengths)
         self._block_long_lists()
+        self._accumulators = np.empty((_QUERIES_AT_ONCE, len(self._doc_ids)))
 
     def top_k(self, queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query a row of ``k`` scores and one of ids, best first, and ties by ascending id.
@@ -123,63 +140,75 @@ class BlockMaxIndex:
     def _block_long_lists(self) -> None:
         longest = np.argsort(-self._lengths, kind="stable")[:_MAX_LONG_LISTS]
         long = longest[self._lengths[longest] > _LONG_SHARE * len(self._doc_ids)]
-        postings = ranges(self._starts[long], self._lengths[long])
-        table = np.zeros((len(long), len(self._doc_ids)))
+        postings = self._postings[ranges(self._starts[long], self._lengths[long])]
         rows = np.arange(len(long)).repeat(self._lengths[long])
-        table[rows, self._documents[postings]] = self._impacts[postings]
-
-        firsts = range(0, len(self._doc_ids), BLOCK_DOCUMENTS)
-        self._maxima, self._blocks = np.maximum.reduceat(table, firsts, axis=1), []
-        for first, maxima in zip(firsts, self._maxima.T, strict=True):
-            documents, lists = slice(first, first + BLOCK_DOCUMENTS), np.flatnonzero(maxima)
-            self._blocks.append(_Block(documents, lists, table[lists, documents]))
+        blocks = -(-len(self._doc_ids) // BLOCK_DOCUMENTS)
+        block_of = postings["document"] // BLOCK_DOCUMENTS
+        ends = np.bincount(block_of, minlength=blocks).cumsum()
+
+        self._maxima, self._blocks = np.empty((len(long), blocks)), []
+        for number, own in enumerate(np.split(np.argsort(block_of), ends[:-1])):
+            documents = slice(number * BLOCK_DOCUMENTS, (number + 1) * BLOCK_DOCUMENTS)
+            table = np.zeros((len(self._doc_ids[documents]), len(long)))
+            table[postings["document"][own] - documents.start, rows[own]] = postings["impact"][own]
+            self._maxima[:, number] = table.max(axis=0)
+            lists = np.flatnonzero(self._maxima[:, number])
+            impacts = table.take(lists, axis=1)
+            rounded = impacts.T.astype(np.float32, order="C")
+            self._blocks.append(_Block(documents, lists, impacts, rounded))
         self._long_row = np.full(len(self._lengths), len(long))
         self._long_row[long], self._lengths[long] = np.arange(len(long)), 0
 
     def _traverse(self, queries: Queries, scores: np.ndarray, ids: np.ndarray) -> None:
         """Fill the results of some queries, whose ``terms`` are numbers of lists."""
-        long_weights = np.zeros((len(self._maxima) + 1, len(scores)))
-        long_weights[self._long_row[queries.terms], owners(queries.offsets)] = queries.weights
-        is_asked = long_weights.any(axis=1)
+        weights = np.zeros((len(scores), len(self._maxima) + 1))
+        weights[owners(queries.offsets), self._long_row[queries.terms]] = queries.weights
+        padded_weights = (weights.T * _PADDING).astype(np.float32, order="C")
         partial, best_partial = self._short_scores(queries)
-        bounds = long_weights[:-1].T @ self._maxima + best_partial
-        step = 10.0**-SCORE_DECIMALS
+        block_bounds = weights[:, :-1] @ self._maxima + best_partial
+        k, step = scores.shape[1], 10.0**-SCORE_DECIMALS
         thresholds = np.maximum(queries.floors, step)
-        for block, bound in zip(self._blocks, bounds.T, strict=True):
+        for block, bound in zip(self._blocks, block_bounds.T, strict=True):
             live = np.flatnonzero(bound > thresholds - step)
             self.blocks_scored += len(live)
             self.blocks_skipped += len(bound) - len(live)
             if not len(live):
                 continue
-            asked = np.flatnonzero(is_asked[block.lists])
-            weights = long_weights[block.lists[asked]]
-            weights = weights if len(live) == len(bound) else weights.take(live, axis=1)
-            exact = weights.T @ block.impacts[asked]
-            exact += partial[live, block.documents]
-            improved = exact.max(axis=1).round(SCORE_DECIMALS) >= thresholds[live]
-            if improved.any():
-                live, exact = live[improved], exact[improved].round(SCORE_DECIMALS)
-                rows, columns = np.nonzero(exact >= thresholds[live, None])
-                entrants = exact[rows, columns], self._doc_ids[block.documents][columns]
-                scores[live], ids[live] = _merged(scores[live], ids[live], rows, *entrants)
-                thresholds[live] = np.maximum(thresholds[live], scores[live, -1])
+            known = partial[live, block.documents]
+            pivots = known + block.bounds(padded_weights, live) > thresholds[live, None] - step
+            rows, columns = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
+            if not len(rows):
+                continue
+            live, doc_ids = live[rows], self._doc_ids[block.documents][columns]
+            exact = weights[live].take(block.lists, axis=1, mode="clip") @ block.impacts[columns].T
+            exact = (exact + known[rows][:, columns]).round(SCORE_DECIMALS)
+            if len(doc_ids) > k:
+                thresholds[live] = np.maximum(thresholds[live], np.partition(exact, -k)[:, -k])
+            rows, columns = np.nonzero(exact >= thresholds[live, None])
+            entrants = rows, exact[rows, columns], doc_ids[columns]
+            scores[live], ids[live] = _merged(scores[live], ids[live], *entrants)
+            thresholds[live] = np.maximum(thresholds[live], scores[live, -1])
 
     def _short_scores(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
         """Per query, what the short lists give each document, and the most they give in a block."""
-        size, count = len(self._doc_ids), len(queries.floors)
-        partial, best = np.empty((count, size)), np.empty((count, len(self._blocks)))
-        lengths, starts = self._lengths[queries.terms], self._starts[queries.terms]
-        origins = owners(queries.offsets) % _ACCUMULATED_QUERIES * size
-        firsts = np.arange(0, size, BLOCK_DOCUMENTS)
-        for first in range(0, count, _ACCUMULATED_QUERIES):
-            stop = min(first + _ACCUMULATED_QUERIES, count)
-            own = slice(queries.offsets[first], queries.offsets[stop])
-            postings = ranges(starts[own], lengths[own])
-            cells = origins[own].repeat(lengths[own]) + self._documents.take(postings)
-            gains = queries.weights[own].repeat(lengths[own]) * self._impacts.take(postings)
-            partial[first:stop] = np.bincount(cells, gains, (stop - first) * size).reshape(-1, size)
-            best[first:stop] = np.maximum.reduceat(partial[first:stop], firsts, axis=1)
-        return partial, best
+        partial = self._accumulators[: len(queries.floors)]
+        short = np.flatnonzero(self._lengths[queries.terms])
+        lists, weights = queries.terms[short], queries.weights[short]
+        lengths, offsets = self._lengths[lists], short.searchsorted(queries.offsets)
+        # How far each list lies in the index from its place among all the postings of its query.
+        places = offsets_of(lengths)
+        shifts = self._starts[lists] - places[:-1] + places[offsets[:-1]].repeat(np.diff(offsets))
+        counting = np.arange(np.diff(places[offsets]).max())
+        for row, own in zip(partial, map(slice, offsets[:-1], offsets[1:]), strict=True):
+            positions = shifts[own].repeat(lengths[own])
+            positions += counting[: len(positions)]
+            postings = self._postings.take(positions, mode="clip")
+            gains = weights[own].repeat(lengths[own])
+            gains *= postings["impact"]
+            row.fill(0)
+            np.add.at(row, postings["document"], gains)
+        firsts = np.arange(0, len(self._doc_ids), BLOCK_DOCUMENTS)
+        return partial, np.maximum.reduceat(partial, firsts, axis=1)
 
 
 def leading_terms(counted: TermCounts) -> np.ndarray:
