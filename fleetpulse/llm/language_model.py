@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.arrays import Positions, list_array, segment_sums
 from fleetpulse.llm.batches import (
     Batches,
+    map_partitions,
     map_slices,
     sum_over_partitions,
     text_shards,
@@ -32,6 +33,7 @@ from fleetpulse.llm.storage import scratch_tables, short_lived_shuffles, stored
 from fleetpulse.runtime import cores
 
 _COUNTING_BYTES = 16 * 2**20
+_TOKENS_PER_GRADIENT = 4_000_000
 _MAX_WEIGHT = 8.0
 
 
@@ -118,22 +120,27 @@ def fit_language_model(
         updates: The number of gradient steps in the one pass over the texts.
         penalty: The precision of the Gaussian prior on the weights, which damps rare features.
     """
+    if updates < 1 or smoothing <= 0 or penalty <= 0:
+        raise ValueError("updates, smoothing and penalty must be positive")
     spark, texts = docs.sparkSession, texts_by_id(docs)
-    partial_counts = texts.mapInArrow(_count_words, "word long, unit long, count long")
+    partial_counts = map_partitions(texts, _count_words, "word long, unit long, count long")
     counts = stored(partial_counts.groupBy("word", "unit").agg(F.sum("count").alias("count")))
     own_words, unit_tokens, unit_words = _units(counts)
     masses = unit_tokens + smoothing * unit_words
     masses[:SHARED_UNITS] += smoothing
     network = Network(own_words, masses / masses.sum())
 
-    # A task reads several splits, so that it has a full split's work to show for its gradient.
-    tasks = max(cores(spark), texts.rdd.getNumPartitions() // max(updates, 1))
+    # Every task sends a whole gradient, so it should have a full split's work to show for it. A
+    # small corpus is spread over more cores only as far as each gets enough tokens.
+    worthwhile = int(unit_tokens.sum()) // (updates * _TOKENS_PER_GRADIENT) + 1
+    tasks = max(min(cores(spark), worthwhile), texts.rdd.getNumPartitions() // updates)
     curvature = np.full(WEIGHTS_SHAPE, penalty, np.float32)
     for update in range(updates):
         batch = texts.where(F.pmod(F.xxhash64("doc_id"), updates) == update).coalesce(tasks)
         with short_lived_shuffles(spark):
             count = partial(_count_features, network)
-            observed, expected = sum_over_partitions(batch, count, (2, *WEIGHTS_SHAPE))
+            totals = sum_over_partitions(batch, count, (2, *WEIGHTS_SHAPE)).astype(np.float32)
+        observed, expected = totals
         # The features of a token move together, so each may take only its share of a full step.
         seen = np.maximum(observed, expected)
         network.weights += (observed - expected) / (curvature + FEATURES_PER_TOKEN / 2 * seen)
