@@ -56,6 +56,12 @@ def text_shards(
         yield shard
 
 
+def release_memory() -> None:
+    """Give the memory that Arrow and numpy have freed back to the system."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -66,8 +72,7 @@ def map_partitions(
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -98,7 +103,10 @@ def text_function(
 
 
 def sum_over_partitions(
-    rows: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    partial: Callable[[Batches], np.ndarray],
+    shape: tuple[int, ...],
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """Add up an array of fixed shape that each partition computes from its rows.
 
@@ -123,7 +131,7 @@ def sum_over_partitions(
         families = sums.withColumn("parent", F.expr(f"part div {_SUM_FAN_IN}"))
         sums = families.groupBy("parent", "block").applyInArrow(add, schema)
         parts = -(-parts // _SUM_FAN_IN)
-    total = np.zeros(shape)
+    total = np.zeros(shape, dtype)
     for row in sums.collect():
         cells = np.frombuffer(row.cells, row.kind)
         total.reshape(-1)[row.block : row.block + len(cells)] += cells

@@ -16,6 +16,7 @@ from fleetpulse.llm.batches import (
     Batches,
     map_partitions,
     map_slices,
+    release_memory,
     sum_over_partitions,
     text_shards,
     text_slices,
@@ -137,18 +138,24 @@ def fit_language_model(
     curvature = np.full(WEIGHTS_SHAPE, penalty, np.float32)
     for update in range(updates):
         batch = texts.where(F.pmod(F.xxhash64("doc_id"), updates) == update).coalesce(tasks)
-        with short_lived_shuffles(spark):
-            count = partial(_count_features, network)
-            totals = sum_over_partitions(batch, count, (2, *WEIGHTS_SHAPE)).astype(np.float32)
-        observed, expected = totals
-        # The features of a token move together, so each may take only its share of a full step.
-        seen = np.maximum(observed, expected)
-        network.weights += (observed - expected) / (curvature + FEATURES_PER_TOKEN / 2 * seen)
-        network.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=network.weights)
-        curvature += seen / 2
+        _take_step(network, curvature, batch)
+        release_memory()
     return LanguageModel(network, counts, int(unit_tokens.sum()), int(unit_words.sum()), smoothing)
 
 
+def _take_step(network: Network, curvature: np.ndarray, batch: DataFrame) -> None:
+    """Move the weights along a batch's gradient, and add to the curvature that they have seen."""
+    with short_lived_shuffles(batch.sparkSession):
+        count = partial(_count_features, network)
+        observed, expected = sum_over_partitions(batch, count, (2, *WEIGHTS_SHAPE), np.float32)
+    for row in np.ndindex(WEIGHTS_SHAPE[:-1]):
+        # The features of a token move together, so each may take only its share of a full step.
+        seen = np.maximum(observed[row], expected[row])
+        step = (observed[row] - expected[row]) / (curvature[row] + FEATURES_PER_TOKEN / 2 * seen)
+        network.weights[row] = (network.weights[row] + step).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+        curvature[row] += seen / 2
+
+
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard in text_shards(batches, _COUNTING_BYTES):
         words, units = [], []
