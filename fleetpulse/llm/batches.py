@@ -103,15 +103,17 @@ def text_function(
 
 
 def sum_over_partitions(
-    rows: DataFrame,
-    partial: Callable[[Batches], np.ndarray],
-    shape: tuple[int, ...],
-    dtype: type = np.float64,
+    rows: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array of fixed shape that each partition computes from its rows.
+    """Add up an array of fixed shape that each partition computes, and collect only the sum."""
+    return from_blocks(block_sums(rows, partial).collect(), shape)
 
-    The arrays are cut into blocks and added in a tree of shuffles, in a fixed order. No task holds
-    more than a few blocks, and only the final sum is collected.
+
+def block_sums(rows: DataFrame, partial: Callable[[Batches], np.ndarray]) -> DataFrame:
+    """The sum of the arrays that the partitions compute from their rows, for :func:`from_blocks`.
+
+    The arrays are cut into blocks and added in a tree of shuffles, in a fixed order, so no task
+    holds more than a few blocks.
     """
     schema = "part long, block long, cells binary, kind string"
 
@@ -131,10 +133,15 @@ def sum_over_partitions(
         families = sums.withColumn("parent", F.expr(f"part div {_SUM_FAN_IN}"))
         sums = families.groupBy("parent", "block").applyInArrow(add, schema)
         parts = -(-parts // _SUM_FAN_IN)
+    return sums
+
+
+def from_blocks(blocks: Iterable, shape: tuple[int, ...], dtype: type = np.float64) -> np.ndarray:
+    """The array that the rows of :func:`block_sums` stand for."""
     total = np.zeros(shape, dtype)
-    for row in sums.collect():
-        cells = np.frombuffer(row.cells, row.kind)
-        total.reshape(-1)[row.block : row.block + len(cells)] += cells
+    for row in blocks:
+        cells = np.frombuffer(row["cells"], row["kind"])
+        total.reshape(-1)[row["block"] :][: len(cells)] += cells
     return total
 
 

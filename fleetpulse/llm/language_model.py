@@ -1,23 +1,24 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring texts with it."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import Positions, list_array, segment_sums
 from fleetpulse.llm.batches import (
     Batches,
+    block_sums,
+    from_blocks,
     map_partitions,
-    map_slices,
     release_memory,
-    sum_over_partitions,
     text_shards,
     text_slices,
     texts_by_id,
@@ -30,7 +31,7 @@ from fleetpulse.llm.maxent import (
     Network,
     tokenize,
 )
-from fleetpulse.llm.storage import scratch_tables, short_lived_shuffles, stored
+from fleetpulse.llm.storage import file_batches, scratch_tables, shared_array, stored, table_files
 from fleetpulse.runtime import cores
 
 _COUNTING_BYTES = 16 * 2**20
@@ -62,31 +63,21 @@ class LanguageModel:
             ``doc_id``, ``n_tokens``, the ``n_known`` of them that training saw, and the text's
             log10 probability: ``base_score`` by smoothed word counts alone, ``score`` by the model.
         """
-        network, smoothing = self.network, self.smoothing
+        spark, smoothing = docs.sparkSession, self.smoothing
         common = _commonest(self.counts, broadcast_words).select("word", "count").toArrow()
-        common_words = Positions(common["word"].to_numpy().view(np.uint64))
-        log_counts = np.append(np.log10(common["count"].to_numpy() + smoothing), 0)
-
-        def score(batch: pa.RecordBatch) -> dict:
-            tokens = tokenize(batch["text"])
-            places = common_words.find(tokens.words)
-            rare = np.flatnonzero(places < 0)
-            rare_words = tokens.words[rare].view(np.int64)
-            return {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(tokens.offsets),
-                "common": segment_sums(log_counts[places], tokens.offsets),
-                "gain": segment_sums(network.gains(tokens), tokens.offsets),
-                "rare": list_array(rare_words, rare.searchsorted(tokens.offsets)),
-            }
 
         def by_counts(unseen_words: int) -> Column:
             log_total = math.log10(self.tokens + smoothing * (self.distinct + unseen_words))
             return F.col("common") + F.zeroifnull("rest") - F.col("n_tokens") * log_total
 
         layout = "doc_id long, n_tokens long, common double, gain double, rare array<long>"
-        with scratch_tables(docs.sparkSession) as store:
-            scored = map_slices(texts_by_id(docs), score, layout)
+        with (
+            scratch_tables(spark) as store,
+            _shared_network(spark, self.network) as fetch_network,
+            shared_array(spark, np.array(common.columns)) as fetch_counts,
+        ):
+            score = partial(_score_texts, fetch_network, fetch_counts, smoothing)
+            scored = map_partitions(texts_by_id(docs), score, layout)
             rows = store(scored.withColumn("row", F.monotonically_increasing_id()))
             rare = rows.select("row", F.explode("rare").alias("word"))
             counted = rare.join(self.counts, "word", "left")
@@ -143,11 +134,47 @@ def fit_language_model(
     return LanguageModel(network, counts, int(unit_tokens.sum()), int(unit_words.sum()), smoothing)
 
 
+@contextmanager
+def _shared_network(spark: SparkSession, network: Network) -> Iterator[Callable[[], Network]]:
+    """A function by which tasks get the network. Its weights go through the shared folder."""
+    units = network.with_weights(None)
+    with shared_array(spark, network.weights) as fetch_weights:
+        yield lambda: units.with_weights(fetch_weights())
+
+
+def _score_texts(
+    fetch_network: Callable[[], Network],
+    fetch_counts: Callable[[], np.ndarray],
+    smoothing: float,
+    batches: Batches,
+) -> Iterator[pa.RecordBatch]:
+    """Per text: the log counts of ``common`` words, the model's ``gain`` and its ``rare`` words."""
+    network, (words, counts) = fetch_network(), fetch_counts()
+    common_words = Positions(words.view(np.uint64))
+    log_counts = np.append(np.log10(counts + smoothing), 0)
+    for batch in text_slices(batches):
+        tokens = tokenize(batch["text"])
+        places = common_words.find(tokens.words)
+        rare = np.flatnonzero(places < 0)
+        rare_words = tokens.words[rare].view(np.int64)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(tokens.offsets),
+                "common": segment_sums(log_counts[places], tokens.offsets),
+                "gain": segment_sums(network.gains(tokens), tokens.offsets),
+                "rare": list_array(rare_words, rare.searchsorted(tokens.offsets)),
+            }
+        )
+
+
 def _take_step(network: Network, curvature: np.ndarray, batch: DataFrame) -> None:
     """Move the weights along a batch's gradient, and add to the curvature that they have seen."""
-    with short_lived_shuffles(batch.sparkSession):
-        count = partial(_count_features, network)
-        observed, expected = sum_over_partitions(batch, count, (2, *WEIGHTS_SHAPE), np.float32)
+    spark = batch.sparkSession
+    with scratch_tables(spark) as store, _shared_network(spark, network) as fetch_network:
+        sums = store(block_sums(batch, partial(_count_features, fetch_network)))
+        blocks = (row for some in file_batches(table_files(sums), 1) for row in some.to_pylist())
+        observed, expected = from_blocks(blocks, (2, *WEIGHTS_SHAPE), np.float32)
     for row in np.ndindex(WEIGHTS_SHAPE[:-1]):
         # The features of a token move together, so each may take only its share of a full step.
         seen = np.maximum(observed[row], expected[row])
@@ -168,8 +195,8 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct, "unit": unit, "count": np.bincount(numbers)})
 
 
-def _count_features(network: Network, batches: Batches) -> np.ndarray:
-    counts = np.zeros((2, *WEIGHTS_SHAPE))
+def _count_features(fetch_network: Callable[[], Network], batches: Batches) -> np.ndarray:
+    network, counts = fetch_network(), np.zeros((2, *WEIGHTS_SHAPE))
     for batch in text_slices(batches):
         network.add_counts(tokenize(batch["text"]), *counts)
     return counts.astype(np.float32)

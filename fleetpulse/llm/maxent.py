@@ -8,6 +8,7 @@ so the model is normalised over a vocabulary of any size while its weights are o
 """
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -91,6 +92,12 @@ class Network:
         self._unit_logits = np.log(shares / shares.sum(axis=1)[:, None]).T.astype(np.float32)
         self._log_shares = np.log10(shares).ravel()
 
+    def with_weights(self, weights: np.ndarray | None) -> "Network":
+        """A network over the same units with other weights, or none."""
+        network = copy(self)
+        network.weights = weights
+        return network
+
     def gains(self, tokens: Tokens) -> np.ndarray:
         """Per token, its log10 probability less its log10 probability in the unigram model."""
         places = self._places_of(tokens)

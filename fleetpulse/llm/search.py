@@ -7,18 +7,16 @@ the shards' scores can be compared as they are.
 
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import owners
 from fleetpulse.llm.batches import Batches, map_partitions, map_slices, text_shards, texts_by_id
 from fleetpulse.llm.block_max import BlockMaxIndex, Bm25, Queries, leading_terms, term_counts
-from fleetpulse.llm.storage import file_system, scratch_tables, stored
+from fleetpulse.llm.storage import file_batches, scratch_tables, stored, table_files
 from fleetpulse.runtime import cores
 
 _HITS = "query_id long, doc_id long, score double"
@@ -67,8 +65,7 @@ def bm25_search(
         weighted = store(_weighted_queries(texts_by_id(queries, "query_id"), terms, documents))
 
         def search(shards: DataFrame, asking: DataFrame) -> DataFrame:
-            query_files = [unquote(uri) for uri in asking.inputFiles()]
-            answer = partial(_search, query_files, bm25, k, shard_bytes)
+            answer = partial(_search, table_files(asking), bm25, k, shard_bytes)
             return map_partitions(shards, answer, _HITS)
 
         is_pilot = F.pmod(F.xxhash64("doc_id"), _PILOT_FOLDS) == 0
@@ -126,12 +123,10 @@ def _search(
 
 
 def _query_blocks(query_files: list[str]) -> Iterator[tuple[np.ndarray, Queries]]:
-    for system, path in map(file_system, query_files):
-        with system.open_input_file(path) as source:
-            for block in pq.ParquetFile(source).iter_batches(_QUERY_BLOCK, use_threads=False):
-                terms, weights = block["terms"], block["weights"]
-                columns = terms.values, weights.values, terms.offsets, block["floor"]
-                yield block["query_id"].to_numpy(), Queries(*map(np.asarray, columns))
+    for block in file_batches(query_files, _QUERY_BLOCK):
+        terms, weights = block["terms"], block["weights"]
+        columns = terms.values, weights.values, terms.offsets, block["floor"]
+        yield block["query_id"].to_numpy(), Queries(*map(np.asarray, columns))
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +58,40 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def table_files(table: DataFrame) -> list[str]:
+    """The files of a stored table, for :func:`file_batches`."""
+    return [unquote(uri) for uri in table.inputFiles()]
+
+
+def file_batches(paths: list[str], rows: int) -> Iterator[pa.RecordBatch]:
+    """Stream Parquet files straight from the shared folder, so many rows at a time."""
+    for system, path in map(file_system, paths):
+        with system.open_input_file(path) as source:
+            yield from pq.ParquetFile(source).iter_batches(rows, use_threads=False)
+
+
+@contextmanager
+def shared_array(spark: SparkSession, array: np.ndarray) -> Iterator[Callable[[], np.ndarray]]:
+    """A function by which tasks fetch an array from the shared folder, until the end of the block.
+
+    An array in a closure would be copied with every plan that holds it, and served to all executors
+    by the coordinating process.
+    """
+    with files.transient_folder(spark, shared_folder(spark)) as folder:
+        uri = files.qualified(spark, folder)
+        system, path = file_system(uri)
+        system.create_dir(path)
+        with system.open_output_stream(f"{path}/cells") as stream:
+            stream.write(array.tobytes())
+        yield partial(_fetch_array, f"{uri}/cells", array.dtype, array.shape)
+
+
+def _fetch_array(uri: str, dtype: np.dtype, shape: tuple[int, ...]) -> np.ndarray:
+    system, path = file_system(uri)
+    with system.open_input_stream(path) as stream:
+        return np.frombuffer(stream.read(), dtype).reshape(shape)
+
+
 def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = listed.select("doc_id").toDF("listed_id")
     return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["listed_id"], how)
