@@ -38,6 +38,8 @@ def test_query_matches_its_definition(comparisons, name):
 def test_only_estimates_models_and_batch_dependent_results_lack_a_definition():
     assert set(QUERIES) - set(DEFINED) == {
         "active_devices_summary_rollup",
+        # Its file counts depend on the partitioning; test_compaction.py compares the other columns.
+        "archive_compaction",
         "arrival_delay_quantiles",
         "device_anomaly_scores",
         "device_usage_clusters",
