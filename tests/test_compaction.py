@@ -6,6 +6,7 @@ import pytest
 
 from fleetpulse import files, schemas
 from fleetpulse.functions.times import DAY_MS, HOUR_MS
+from fleetpulse.plans import ingest
 from fleetpulse.plans.ingest.queries import archive_compaction
 from fleetpulse.sinks import compaction, lock
 from fleetpulse.sinks.compaction import CompactionError, compact, retired_folders
@@ -20,10 +21,7 @@ from tests.support.stops import stopping_at
 
 BATCHES = {"a": [1, 1, DAY_MS, None], "b": [2, DAY_MS, -1], "c": [3, 2 * DAY_MS]}
 
-ARCHIVE_DAYS = """
-    SELECT t - (t % 86400000 + 86400000) % 86400000, count(*), count(DISTINCT dev_id),
-        count(DISTINCT floor(arrived_ms / 3600000)), min(t), max(t)
-    FROM device_messages GROUP BY 1"""
+ARCHIVE_DAYS = Path(ingest.__file__).with_name("archive_days.sql").read_text(encoding="utf-8")
 
 
 def land(table, name):
