@@ -3,23 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.operators.messages import readings
-from fleetpulse.operators.presence import each_window
+from fleetpulse.operators.presence import each_window, window_spans
+from fleetpulse.runtime import cores
 from fleetpulse.schemas import MESSAGE_FIELDS
 from fleetpulse.settings import DEFAULTS, Settings
 
+_SENSOR = "dev_id", "s_id", "metric", "unit"
+# A task is planned for so many pairs of a message and one of its windows.
+_TASK_PAIRS = 1_500_000
+# A stretch of windows is so many window lengths long, so few readings belong to two stretches.
+_STRETCH_LENGTHS = 20
+
 
 def window_summaries(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count, extremes and mean per sensor, unit and window. A re-sent reading counts once."""
+    """Count, extremes and mean per sensor, unit and window. A re-sent reading counts once.
+
+    There are about as many groups as readings, so combining before a shuffle would only fill
+    memory. The readings are shuffled once, by sensor and stretch of windows, to a number of tasks
+    that grows with the messages. A busy sensor is thereby spread over its stretches.
+    """
     windows = settings.windows
-    distinct = readings(messages, settings).select(*MESSAGE_FIELDS, "value").distinct()
+    tasks = max(cores(messages.sparkSession), -(-messages.count() * windows.overlap // _TASK_PAIRS))
+    first, last, own = (
+        floor_div(number, _STRETCH_LENGTHS * windows.overlap)
+        for number in ("first_window", "last_window", "window_no")
+    )
+    distinct = (
+        window_spans(readings(messages, settings), windows)
+        .select(*MESSAGE_FIELDS, "value", F.explode(F.sequence(first, last)).alias("stretch"))
+        .repartition(tasks, *_SENSOR, "stretch")
+        .distinct()
+    )
     return (
         each_window(distinct, windows)
-        .groupBy("dev_id", "s_id", "metric", "unit", windows.start().alias("window_start"))
+        .where(own == F.col("stretch"))
+        .groupBy(*_SENSOR, "stretch", windows.start().alias("window_start"))
         .agg(
             F.count("*").alias("readings"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
         )
+        .drop("stretch")
     )
