@@ -45,20 +45,30 @@ def text_shards(
     batches: Batches, shard_bytes: int, shard_rows: int = 2**20
 ) -> Iterator[list[pa.RecordBatch]]:
     """The :func:`text_slices`, gathered into lists that end on reaching either size."""
-    shard, size, rows = [], 0, 0
-    for batch in text_slices(batches):
-        shard.append(batch)
-        size, rows = size + batch.nbytes, rows + len(batch)
-        if size >= shard_bytes or rows >= shard_rows:
-            yield shard
-            shard, size, rows = [], 0, 0
-    if shard:
-        yield shard
+    return map(list, streamed_shards(batches, shard_bytes, shard_rows))
+
+
+def streamed_shards(
+    batches: Batches, shard_bytes: int, shard_rows: int = 2**20
+) -> Iterator[Batches]:
+    """Like :func:`text_shards` without holding a shard. Read each to its end before the next."""
+    slices = text_slices(batches)
+
+    def shard(batch: pa.RecordBatch | None) -> Iterator[pa.RecordBatch]:
+        size = rows = 0
+        while batch is not None:
+            yield batch
+            size, rows = size + batch.nbytes, rows + len(batch)
+            batch = next(slices, None) if size < shard_bytes and rows < shard_rows else None
+
+    return map(shard, slices)
 
 
 def release_memory() -> None:
     """Give the memory that Arrow and numpy have freed back to the system."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+    # Whichever pool is asked, Arrow releases the one in use. The last is the one in use before.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
         pool.release_unused()
 
 
@@ -97,6 +107,7 @@ def text_function(
         for texts in columns:
             for rows in _text_bounds(texts):
                 yield function(texts[rows])
+        release_memory()
 
     udf = F.arrow_udf(apply, result_type)
     return lambda text: udf(F.coalesce(text, F.lit("")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import list_array, owners
-from fleetpulse.llm.batches import map_slices, texts_by_id
+from fleetpulse.llm.batches import map_partitions, map_slices, texts_by_id
 from fleetpulse.llm.shard_links import LINKS, find_links
 from fleetpulse.llm.shingles import shingle_sets
 from fleetpulse.llm.storage import Store, scratch_tables, stored, with_ids, without_ids
@@ -211,7 +211,7 @@ def _search_shards(
     members = placed.selectExpr("set_id", "own_shard AS shard", "true AS indexed")
     arrivals = contents.join(members.union(visits.withColumn("indexed", F.lit(False))), "set_id")
     ordered = arrivals.repartition("shard").sortWithinPartitions("shard", F.desc("indexed"))
-    return ordered.mapInArrow(partial(find_links, ratio=ratio), LINKS)
+    return map_partitions(ordered, partial(find_links, ratio=ratio), LINKS)
 
 
 def _components(found: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from fleetpulse import files
 from fleetpulse.runtime import WorkFolder, broadcast_if_small, shared_folder, switched_on
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +26,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new table, by default in the shared folder, and read them from there."""
     spark = rows.sparkSession
     path = path or WorkFolder(spark) / "rows"
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -32,7 +34,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`stored`, whose tables last until the end of the block."""
-    with files.transient_folder(spark, shared_folder(spark)) as folder:
+    with files.transient_folder(spark, shared_folder(spark)) as folder, small_batches(spark):
         yield lambda rows: stored(rows, files.join(folder, uuid4().hex))
 
 
@@ -41,6 +43,14 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return switched_on(spark, _SHUFFLE_CLEANUP_SETTING)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand texts to Python a few megabytes at a time, not 10,000 rows at a time.
+
+    The executor and its worker each hold several copies of a batch, all outside the Java heap.
+    """
+    return switched_on(spark, _BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in a stored table. Few ids spare the texts a shuffle."""
     return _by_id(docs, chosen, "left_semi")

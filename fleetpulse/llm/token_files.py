@@ -4,7 +4,7 @@ A folder holds the files, in the format of :mod:`fleetpulse.llm.token_shard`, an
 table that lists them. The manifest is committed last, so a folder that has one is complete.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,15 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse import files
-from fleetpulse.llm.batches import Batches, map_partitions, slice_bounds, text_shards, texts_by_id
+from fleetpulse.llm.batches import (
+    Batches,
+    map_partitions,
+    release_memory,
+    slice_bounds,
+    streamed_shards,
+    text_shards,
+    texts_by_id,
+)
 from fleetpulse.llm.storage import file_system, scratch_tables, stored
-from fleetpulse.llm.token_shard import TokenShard, shard_bytes
+from fleetpulse.llm.token_shard import ShardBuilder, TokenShard
 from fleetpulse.llm.tokenizing import Encoder
 from fleetpulse.operators.running import sum_of, with_running_totals
 from fleetpulse.runtime import cores
 
 _FILES = "file string, place long, first_doc_id long, last_doc_id long, documents long, tokens long"
 _FILES_PER_TASK = 2**20
+_ENCODED_BYTES = 2**21
 _DECODED_TOKENS = 2**18
 
 
@@ -45,7 +54,7 @@ def write_token_files(
         docs: ``doc_id`` and ``text``.
         folder: A path that all executors reach. It must not exist yet.
         tokenizer_file: A ``tokenizers`` JSON file. Only this machine needs to have it.
-        file_text_bytes: About how much text goes into a file, and into a task's memory.
+        file_text_bytes: About how much text goes into a file. A task holds only its packed ids.
 
     Returns:
         The manifest: per ``file``, its ``first_doc_id`` and ``last_doc_id``, its numbers of
@@ -58,22 +67,22 @@ def write_token_files(
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, first_place = None, TaskContext.get().partitionId() * _FILES_PER_TASK
-        for place, shard in enumerate(text_shards(batches, file_text_bytes), first_place):
+        for place, shard in enumerate(streamed_shards(batches, file_text_bytes), first_place):
             encoder = encoder or Encoder(definition)
-            doc_ids = np.concatenate([batch["doc_id"] for batch in shard])
-            token_ids, lengths = encoder.encode([batch["text"] for batch in shard], end_id)
-            name = f"tokens-{place:012x}.s8b"
-            _publish(target, name, shard_bytes(doc_ids, lengths, token_ids))
+            release_memory()
+            built, name = _encoded(shard, encoder, end_id), f"tokens-{place:012x}.s8b"
+            _publish(target, name, built.content())
             yield pa.record_batch(
                 {
                     "file": [name],
                     "place": [place],
-                    "first_doc_id": doc_ids[:1],
-                    "last_doc_id": doc_ids[-1:],
-                    "documents": [len(doc_ids)],
-                    "tokens": [len(token_ids)],
+                    "first_doc_id": built.doc_ids[:1],
+                    "last_doc_id": built.doc_ids[-1:],
+                    "documents": [len(built.doc_ids)],
+                    "tokens": [built.tokens],
                 }
             )
+            del built
 
     # Tasks are sized a little below a file, as their ranges come out uneven.
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -109,12 +118,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_partitions(file_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _publish(folder: str, name: str, content: bytes) -> None:
+def _encoded(shard: Batches, encoder: Encoder, end_id: int) -> ShardBuilder:
+    builder = ShardBuilder()
+    for some in text_shards(shard, _ENCODED_BYTES):
+        token_ids, lengths = encoder.encode([batch["text"] for batch in some], end_id)
+        builder.add(np.concatenate([batch["doc_id"] for batch in some]), lengths, token_ids)
+    return builder
+
+
+def _publish(folder: str, name: str, content: Iterable[bytes]) -> None:
     system, path = file_system(folder)
     draft = f"{path}/.{name}.{TaskContext.get().taskAttemptId()}"
     system.create_dir(path)
     with system.open_output_stream(draft) as stream:
-        stream.write(content)
+        stream.writelines(content)
     system.move(draft, f"{path}/{name}")
 
 

@@ -7,25 +7,57 @@ that precedes it.
 """
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 from fleetpulse.llm.arrays import offsets_of
-from fleetpulse.llm.simple8b import Packed, pack, unpack
+from fleetpulse.llm.simple8b import BLOCK_VALUES, Packed, pack, unpack
 
 _MARK = b"S8BTOK01"
 _WORD = np.dtype("<u8")
 
 
+class ShardBuilder:
+    """A file in the making. Token ids are packed as they come, and are held only in that form."""
+
+    def __init__(self) -> None:
+        self.doc_ids, self.tokens = np.zeros(0, np.int64), 0
+        self._lengths, self._blocks, self._rest = np.zeros(0, np.uint64), [], np.zeros(0, np.uint32)
+
+    def add(self, doc_ids: np.ndarray, lengths: np.ndarray, token_ids: np.ndarray) -> None:
+        """Append documents, whose unsigned token ids follow each other in ``token_ids``."""
+        self.doc_ids = np.append(self.doc_ids, doc_ids.astype(np.int64))
+        self._lengths = np.append(self._lengths, lengths.astype(np.uint64))
+        self.tokens += len(token_ids)
+        waiting = np.append(self._rest, token_ids)
+        whole = len(waiting) - len(waiting) % BLOCK_VALUES
+        self._blocks.append(pack(waiting[:whole]))
+        self._rest = waiting[whole:].copy()
+
+    def content(self) -> Iterator[bytes]:
+        """The file, piece by piece."""
+        checksum = 0
+        for piece in self._body():
+            checksum = zlib.crc32(piece, checksum)
+            yield piece
+        yield checksum.to_bytes(_WORD.itemsize, "little")
+
+    def _body(self) -> Iterator[bytes]:
+        yield _MARK
+        gaps = np.diff(self.doc_ids.view(np.uint64), prepend=np.uint64(0))
+        for section in ([pack(gaps)], [pack(self._lengths)], [*self._blocks, pack(self._rest)]):
+            words, offsets = zip(*section, strict=True)
+            block_offsets = offsets_of(np.concatenate([*map(np.diff, offsets)]))
+            for part in ([len(block_offsets), block_offsets[-1]], block_offsets, *words):
+                yield np.asarray(part).astype(_WORD, copy=False).tobytes()
+
+
 def shard_bytes(doc_ids: np.ndarray, lengths: np.ndarray, token_ids: np.ndarray) -> bytes:
     """The file of some documents, whose unsigned token ids follow each other in ``token_ids``."""
-    gaps = np.diff(doc_ids.astype(np.int64).view(np.uint64), prepend=np.uint64(0))
-    content = bytearray(_MARK)
-    for values in (gaps, lengths.astype(np.uint64), token_ids):
-        words, block_offsets = pack(values)
-        for part in ([len(block_offsets), len(words)], block_offsets, words):
-            content += np.asarray(part).astype(_WORD, copy=False).data
-    return bytes(content + zlib.crc32(content).to_bytes(_WORD.itemsize, "little"))
+    builder = ShardBuilder()
+    builder.add(doc_ids, lengths, token_ids)
+    return b"".join(builder.content())
 
 
 class TokenShard:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.arrays import offsets_of, ranges
@@ -13,6 +14,7 @@ from fleetpulse.llm.batches import slice_bounds
 from fleetpulse.llm.words import utf8_buffer
 
 _CALL_BYTES = 2**16
+_REMEMBERED_BYTES = 24 * 2**20
 
 _OTHER, _SPACE, _LINE_FEED, _SIGN, _STOP, _ALPHANUMERIC = range(6)
 
@@ -31,24 +33,27 @@ class Encoder:
 
     A byte-level tokenizer splits a text by a fixed pattern and encodes the parts separately. Texts
     are therefore cut where that pattern is sure to split them, and equal pieces share one call.
-    Any other tokenizer gets the texts uncut.
+    Any other tokenizer gets the texts uncut. Pieces and their ids are remembered up to a fixed
+    size, so a corpus can be encoded in small portions.
     """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._may_cut = _splits_by_pattern(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_by_pattern(json.loads(definition))
+        self._forget()
 
     def encode(self, columns: Sequence[pa.Array], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         cut = [self._pieces(texts.cast(pa.string())) for texts in columns]
         coded = pa.chunked_array([pieces for pieces, _ in cut]).dictionary_encode()
-        known = self._encode_distinct(coded.chunk(0).dictionary)
-        known_ids, known_offsets = known.values.to_numpy(), known.offsets.to_numpy()
-        known_lengths, ids, lengths = np.diff(known_offsets), [], []
+        rows = self._remember(coded.chunk(0).dictionary)
+        known_ids, offsets = self._known_ids.values.to_numpy(), self._known_ids.offsets.to_numpy()
+        known_offsets, known_lengths = offsets[rows], offsets[rows + 1] - offsets[rows]
+        ids, lengths = [], []
         for chunk, (_, first_pieces) in zip(coded.chunks, cut, strict=True):
             pieces = chunk.indices.to_numpy()
             counts = known_lengths[pieces]
@@ -58,6 +63,23 @@ class Encoder:
             lengths.append(np.diff(bounds) + 1)
         return np.concatenate(ids), np.concatenate(lengths)
 
+    def _forget(self) -> None:
+        self._known_pieces = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _remember(self, pieces: pa.StringArray) -> np.ndarray:
+        """Encode those of some distinct pieces that are new; return the row of each one's ids."""
+        if self._known_pieces.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(self._known_pieces, pieces).fill_null(-1).to_numpy()
+        rows, seen = np.full(len(pieces), -1), np.flatnonzero(places >= 0)
+        rows[places[seen]] = seen
+        if len(new := np.flatnonzero(rows < 0)):
+            rows[new], unknown = len(places) + np.arange(len(new)), pieces.take(new)
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_distinct(unknown)])
+            self._known_pieces = pa.concat_arrays([self._known_pieces, unknown])
+        return rows
+
     def _pieces(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """The pieces of some texts followed by an empty one, and where each text's pieces start."""
         data, offsets = utf8_buffer(texts)

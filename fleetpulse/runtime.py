@@ -70,13 +70,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a setting of the session on, until the last thread has left such a block."""
+def switched_on(spark: SparkSession, setting: str, value: str = "true") -> Iterator[None]:
+    """Put a setting of the session in force, until the last thread has left such a block."""
     switch = spark, setting
     with _switch_lock:
         if not _switch_users[switch]:
             _switch_originals[switch] = spark.conf.get(setting, None)
-            spark.conf.set(setting, "true")
+            spark.conf.set(setting, value)
         _switch_users[switch] += 1
     try:
         yield

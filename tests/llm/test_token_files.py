@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fleetpulse.llm import tokenizing
 from fleetpulse.llm.simple8b import BLOCK_VALUES, pack, unpack
 from fleetpulse.llm.token_files import read_token_files, write_token_files
-from fleetpulse.llm.token_shard import TokenShard, shard_bytes
+from fleetpulse.llm.token_shard import ShardBuilder, TokenShard, shard_bytes
 from fleetpulse.llm.tokenizing import Encoder
 from tests.llm.support import ODD_TEXTS, Prose, frame, with_clashing_columns
 
@@ -72,6 +73,24 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(encoders, texts):
     assert [some.tolist() for some in np.split(ids, lengths.cumsum()[:-1])] == expected
 
 
+def test_a_file_built_in_portions_equals_one_built_at_once():
+    random, builder = np.random.default_rng(0), ShardBuilder()
+    doc_ids, lengths = np.arange(-3, 3), np.array([1, BLOCK_VALUES - 1, 5_000, 7, 1_024, 300])
+    documents = [random.integers(50_000, size=length, dtype=np.uint32) for length in lengths]
+    for row, token_ids in enumerate(documents):
+        builder.add(doc_ids[[row]], lengths[[row]], token_ids)
+    assert b"".join(builder.content()) == shard_bytes(doc_ids, lengths, np.concatenate(documents))
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 5_000, 2**20])
+def test_ids_do_not_depend_on_what_is_remembered(encoders, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
+    (encoder, tokenizer), prose = encoders, Prose(2)
+    for text in [*(prose.lines(10) for _ in range(8)), "", ""]:
+        ids, _ = encoder.encode([pa.array([text])], end_id=2)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_files_give_back_every_document_in_the_order_of_the_ids(spark, tmp_path):
     prose, folder = Prose(1), str(tmp_path / "token files")
     texts = [*ODD_TEXTS, *(prose.lines(60) for _ in range(60)), f"{prose.lines(50)}\n" * 300]
