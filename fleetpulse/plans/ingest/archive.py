@@ -74,6 +74,8 @@ def export_lines(messages: DataFrame, path: str, quarantine: Output, run_id: str
             folders = sorted(EVENT_DAY.folder(path, day) for day in stale)
             raise FileExistsError(f"this export would not replace {', '.join(folders)}")
     write_lines(messages, path, EVENT_DAY.value().alias(EVENT_DAY.name), quarantine, run_id)
+    if not EVENT_DAY.present(spark, path):
+        return spark.createDataFrame([], "day_start bigint, line string")
     written = spark.read.schema("line string, day_start bigint").text(path)
     return written.select("day_start", "line")
 
