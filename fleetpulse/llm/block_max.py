@@ -24,17 +24,15 @@ from fleetpulse.llm.words import ALPHANUMERIC, TextBytes, split_words
 BLOCK_DOCUMENTS = 128
 SCORE_DECIMALS = 6
 
-# A list is long if it holds this share of the shard, and is among the longest few.
-_LONG_SHARE = 1 / 32
-_MAX_LONG_LISTS = 1024
+_MAX_LONG_LISTS = 4096
+# Adding up one posting takes about as long as so many cells of a matrix product.
+_POSTING_COST = 130
 _QUERIES_AT_ONCE = 256
 # Picking the live queries out costs more than it saves unless they are fewer than this share.
 _GATHERED_SHARE = 0.6
 # More than the rounding error of a single-precision sum over all long lists.
 _PADDING = 1.001
 
-_POSTING = np.dtype([("document", np.int64), ("impact", np.float64)])
-
 
 class TermCounts(NamedTuple):
     """Text ``i`` has ``lengths[i]`` words, and the distinct terms ``offsets[i]:offsets[i + 1]``."""
@@ -77,7 +75,7 @@ class Queries(NamedTuple):
 class _Block(NamedTuple):
     """The postings that the long ``lists`` have in a range of documents, a row per document.
 
-    ``rounded`` is the transposed table in single precision, which is enough for a bound.
+    ``rounded`` is the same table in single precision, which is enough for a bound.
     """
 
     documents: slice
@@ -86,11 +84,13 @@ class _Block(NamedTuple):
     rounded: np.ndarray
 
     def bounds(self, padded_weights: np.ndarray, live: np.ndarray) -> np.ndarray:
-        """Per live query and document, a little more than the long lists can give."""
-        asking = padded_weights[self.lists]
+        """Per document and live query, a little more than the long lists can give."""
+        asking = padded_weights.take(self.lists, axis=0, mode="clip")
+        if len(live) == asking.shape[1]:
+            return self.rounded @ asking
         if len(live) < _GATHERED_SHARE * asking.shape[1]:
-            return asking.take(live, axis=1, mode="clip").T @ self.rounded
-        return (asking.T @ self.rounded)[live]
+            return self.rounded @ asking.take(live, axis=1, mode="clip")
+        return (self.rounded @ asking).take(live, axis=1, mode="clip")
 
 
 class BlockMaxIndex:
@@ -107,18 +107,23 @@ class BlockMaxIndex:
         impacts = np.concatenate(
             [bm25.impacts(part.counts, part.lengths[owners(part.offsets)]) for part in parts]
         )
-        # Similar documents side by side make the block maxima tight.
-        order = np.lexsort([lengths, np.concatenate([leading_terms(part) for part in parts])])
+        # Similar documents side by side make the block maxima tight. Long ones share the most
+        # terms with a query, so they come first and raise its threshold early.
+        order = np.lexsort([-lengths, np.concatenate([leading_terms(part) for part in parts])])
         lists, terms = pd.factorize(np.concatenate([part.terms for part in parts]))
         del parts
         self._doc_ids = np.concatenate([batch["doc_id"] for batch in batches])[order]
-        self._terms, self._lengths = Positions(terms), np.append(np.bincount(lists), 0)
-        by_list, postings = np.argsort(lists), np.empty(len(lists), _POSTING)
-        postings["document"] = np.argsort(order).repeat(sizes)[by_list]
-        postings["impact"] = impacts[by_list]
-        del lists, impacts, by_list
-        self._postings, self._starts = postings, offsets_of(self._lengths)
-        self._block_long_lists()
+        self._terms = Positions(terms)
+        is_short = self._block_long_lists(lists, impacts, offsets_of(sizes)[order], sizes[order])
+        lists, impacts = lists[is_short], impacts[is_short]
+        self._lengths = np.bincount(lists, minlength=len(terms) + 1)
+        # A posting is one word: the document, and above it the impact as a multiple of a unit.
+        self._document_bits = len(order).bit_length()
+        self._unit = 2.0 ** (int(impacts.max(initial=0)).bit_length() + self._document_bits - 62)
+        postings = np.rint(impacts / self._unit).astype(np.int64) << self._document_bits
+        postings |= np.argsort(order).repeat(sizes)[is_short]
+        del impacts
+        self._postings, self._starts = postings[np.argsort(lists)], offsets_of(self._lengths)
         self._accumulators = np.empty((_QUERIES_AT_ONCE, len(self._doc_ids)))
 
     def top_k(self, queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,45 +142,64 @@ class BlockMaxIndex:
             self._traverse(batch, scores[some], ids[some])
         return scores, ids
 
-    def _block_long_lists(self) -> None:
-        longest = np.argsort(-self._lengths, kind="stable")[:_MAX_LONG_LISTS]
-        long = longest[self._lengths[longest] > _LONG_SHARE * len(self._doc_ids)]
-        postings = self._postings[ranges(self._starts[long], self._lengths[long])]
-        rows = np.arange(len(long)).repeat(self._lengths[long])
-        blocks = -(-len(self._doc_ids) // BLOCK_DOCUMENTS)
-        block_of = postings["document"] // BLOCK_DOCUMENTS
-        ends = np.bincount(block_of, minlength=blocks).cumsum()
-
-        self._maxima, self._blocks = np.empty((len(long), blocks)), []
-        for number, own in enumerate(np.split(np.argsort(block_of), ends[:-1])):
-            documents = slice(number * BLOCK_DOCUMENTS, (number + 1) * BLOCK_DOCUMENTS)
-            table = np.zeros((len(self._doc_ids[documents]), len(long)))
-            table[postings["document"][own] - documents.start, rows[own]] = postings["impact"][own]
-            self._maxima[:, number] = table.max(axis=0)
-            lists = np.flatnonzero(self._maxima[:, number])
-            impacts = table.take(lists, axis=1)
-            rounded = impacts.T.astype(np.float32, order="C")
-            self._blocks.append(_Block(documents, lists, impacts, rounded))
-        self._long_row = np.full(len(self._lengths), len(long))
-        self._long_row[long], self._lengths[long] = np.arange(len(long)), 0
+    def _block_long_lists(
+        self, lists: np.ndarray, impacts: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Give each block a table of the lists that are long in it; return which postings remain.
+
+        A list is long in a block if a column there, which every query pays for, costs less than
+        its postings cost the queries that have the term. Queries are taken to have it as often as
+        the documents of the blocks in which it occurs.
+        """
+        firsts = range(0, len(sizes), BLOCK_DOCUMENTS)
+        spans = [slice(first, first + BLOCK_DOCUMENTS) for first in firsts]
+        lengths = np.bincount(lists, minlength=len(self._terms) + 1)
+        longest = np.argsort(-lengths[:-1], kind="stable")[:_MAX_LONG_LISTS]
+        row_of = np.full(len(lengths), len(longest))
+        row_of[longest] = np.arange(len(longest))
+        in_blocks = (row_of[lists[ranges(starts[span], sizes[span])]] for span in spans)
+        counts = np.array([np.bincount(rows, minlength=len(longest) + 1) for rows in in_blocks])
+        shares = counts[:, :-1] / BLOCK_DOCUMENTS
+        asked = shares.sum(axis=0) / np.count_nonzero(shares, axis=0)
+        is_long = shares * asked * _POSTING_COST > 1
+        long, is_long = longest[is_long.any(axis=0)], is_long[:, is_long.any(axis=0)]
+
+        self._long_row = np.full(len(lengths), len(long), np.int16)
+        self._long_row[long] = np.arange(len(long))
+        self._maxima, self._blocks = np.zeros((len(spans), len(long) + 1), np.float32), []
+        is_short = np.ones(len(lists), bool)
+        for span, chosen, maxima in zip(spans, is_long, self._maxima, strict=True):
+            own, rows = ranges(starts[span], sizes[span]), np.flatnonzero(chosen)
+            tabled = np.append(chosen, False)[self._long_row[lists[own]]]
+            documents, own = owners(offsets_of(sizes[span]))[tabled], own[tabled]
+            table = np.zeros((len(sizes[span]), len(rows)))
+            table[documents, chosen.cumsum()[self._long_row[lists[own]]] - 1] = impacts[own]
+            maxima[rows], is_short[own] = table.max(axis=0), False
+            self._blocks.append(_Block(span, rows, table, table.astype(np.float32)))
+        return is_short
 
     def _traverse(self, queries: Queries, scores: np.ndarray, ids: np.ndarray) -> None:
         """Fill the results of some queries, whose ``terms`` are numbers of lists."""
-        weights = np.zeros((len(scores), len(self._maxima) + 1))
-        weights[owners(queries.offsets), self._long_row[queries.terms]] = queries.weights
-        padded_weights = (weights.T * _PADDING).astype(np.float32, order="C")
+        asker, long_row = owners(queries.offsets), self._long_row[queries.terms]
+        weights = np.zeros((len(scores), self._maxima.shape[1]))
+        weights[asker, long_row] = queries.weights
+        padded_weights = np.zeros(weights.shape[::-1], np.float32)
+        padded_weights[long_row, asker] = queries.weights * _PADDING
         partial, best_partial = self._short_scores(queries)
-        block_bounds = weights[:, :-1] @ self._maxima + best_partial
+        block_bounds = self._maxima @ padded_weights + best_partial.T
         k, step = scores.shape[1], 10.0**-SCORE_DECIMALS
         thresholds = np.maximum(queries.floors, step)
-        for block, bound in zip(self._blocks, block_bounds.T, strict=True):
+        for block, bound, most in zip(self._blocks, block_bounds, best_partial.T, strict=True):
             live = np.flatnonzero(bound > thresholds - step)
             self.blocks_scored += len(live)
             self.blocks_skipped += len(bound) - len(live)
             if not len(live):
                 continue
+            bounds = block.bounds(padded_weights, live)
+            close = np.flatnonzero(bounds.max(axis=0) + most[live] > thresholds[live] - step)
+            live = live[close]
             known = partial[live, block.documents]
-            pivots = known + block.bounds(padded_weights, live) > thresholds[live, None] - step
+            pivots = known + bounds.T[close] > thresholds[live, None] - step
             rows, columns = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
             if not len(rows):
                 continue
@@ -193,7 +217,7 @@ class BlockMaxIndex:
         """Per query, what the short lists give each document, and the most they give in a block."""
         partial = self._accumulators[: len(queries.floors)]
         short = np.flatnonzero(self._lengths[queries.terms])
-        lists, weights = queries.terms[short], queries.weights[short]
+        lists, weights = queries.terms[short], queries.weights[short] * self._unit
         lengths, offsets = self._lengths[lists], short.searchsorted(queries.offsets)
         # How far each list lies in the index from its place among all the postings of its query.
         places = offsets_of(lengths)
@@ -203,10 +227,12 @@ class BlockMaxIndex:
             positions = shifts[own].repeat(lengths[own])
             positions += counting[: len(positions)]
             postings = self._postings.take(positions, mode="clip")
+            documents = np.bitwise_and(postings, (1 << self._document_bits) - 1, out=positions)
+            postings >>= self._document_bits
             gains = weights[own].repeat(lengths[own])
-            gains *= postings["impact"]
+            gains *= postings
             row.fill(0)
-            np.add.at(row, postings["document"], gains)
+            np.add.at(row, documents, gains)
         firsts = np.arange(0, len(self._doc_ids), BLOCK_DOCUMENTS)
         return partial, np.maximum.reduceat(partial, firsts, axis=1)
 

@@ -28,16 +28,15 @@ from fleetpulse.llm.latent import (
     unit_length,
 )
 from fleetpulse.llm.storage import scratch_tables, short_lived_shuffles, stored, without_ids
-from fleetpulse.llm.training import SampleBound, bounded_sample
 from fleetpulse.runtime import cores
 
-DEFAULT_SAMPLE = SampleBound(rows=1_000, text_bytes=2 * 2**20)
-
 _MATCH = "doc_id long, item_id long, word_start long, lcs long, item_words long, answered long"
 _CLOSING_WORDS = 3
 # The rest of an item if that is short enough, or else its next 4,000 characters up to a word's end.
 _ITEM_PIECE = r"(?s).{1,6000}\z|.{4000}\S{0,100}"
 _WINDOWS_AT_ONCE = 2048
+# Each task of the SVD sends off a whole basis, and needs enough text to be worth that.
+_SVD_TASK_BYTES = 48 * 2**20
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,6 @@ def find_contamination(
     answer_column: str | None = None,
     rule: MatchRule = DEFAULT_RULE,
     rank: int = 256,
-    sample: SampleBound = DEFAULT_SAMPLE,
     block_bytes: int = 2**17,
 ) -> DataFrame:
     """The benchmark items that each document contains.
@@ -92,10 +90,9 @@ def find_contamination(
         docs: ``doc_id`` and ``text``.
         benchmark: ``item_id`` and ``text``.
         answer_column: The items' answers. An item without one is answered by its closing words.
-        rank: The dimension of the latent space.
-        sample: The bound on the documents whose passages join the items' in the SVD, with the same
-            total weight. The IDF comes from all documents, and all are searched.
-        block_bytes: How much item text is indexed at once. Each block takes two passes over the
+        rank: The dimension of the latent space. It is fitted on every passage of every document,
+            and on the items' passages, which have the same total weight.
+        block_bytes: How much item text is indexed at once. Each block takes four passes over the
             corpus, and no pass shuffles it.
 
     Returns:
@@ -105,13 +102,15 @@ def find_contamination(
     spark, texts = docs.sparkSession, texts_by_id(docs)
     with scratch_tables(spark) as store, short_lived_shuffles(spark):
         items = store(_in_blocks(benchmark, answer_column, block_bytes))
-        background = store(bounded_sample(texts, sample).repartition(cores(spark)))
+        corpus_bytes = _text_bytes(texts)
+        tasks = max(cores(spark), corpus_bytes // _SVD_TASK_BYTES)
+        corpus = _weighted(texts, corpus_bytes).coalesce(tasks)
         found = spark.createDataFrame([], _MATCH).limit(0)
         for (block,) in items.select("block").distinct().collect():
             some = items.where(F.col("block") == block)
             index = _ItemIndex(some.toArrow().sort_by("text"), rule)
             idf = inverse_frequencies(texts, index.vocabulary)
-            passages = _weighted(some).union(_weighted(background)).coalesce(cores(spark))
+            passages = corpus.union(_weighted(some, _text_bytes(some)).coalesce(1))
             axes = right_singular_vectors(passages, index.vocabulary, idf, rank)
             index.embed_with(idf, axes)
             found = found.union(store(map_slices(texts, index.matches, _MATCH)))
@@ -139,10 +138,13 @@ def _in_blocks(benchmark: DataFrame, answer_column: str | None, block_bytes: int
     return pieces.join(pieces.groupBy(key).agg(block.alias("block")), key)
 
 
-def _weighted(texts: DataFrame) -> DataFrame:
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
+def _weighted(texts: DataFrame, text_bytes: int) -> DataFrame:
     """The texts with a ``weight`` that gives every table the same total."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    return texts.select("text", F.lit(1 / (size or 1)).alias("weight"))
+    return texts.select("text", F.lit(1 / (text_bytes or 1)).alias("weight"))
 
 
 class _ItemIndex:

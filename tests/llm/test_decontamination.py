@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetpulse.llm import decontamination
 from fleetpulse.llm.alignment import lcs_length, short_lcs_lengths
 from fleetpulse.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from fleetpulse.llm.latent import (
@@ -60,6 +61,35 @@ def test_the_randomised_svd_comes_close_to_the_exact_one(spark):
     assert np.sum((matrix @ axes) ** 2) > 0.9 * np.sum(np.linalg.svdvals(matrix)[:40] ** 2)
 
 
+def test_a_large_vocabulary_gives_the_exact_axes_of_few_weighted_passages(spark):
+    texts = [Prose(seed).text(16) for seed in range(30)]
+    weights = np.arange(1.0, 31)
+    rows = frame(spark, zip(texts, weights, strict=True), "text string, weight double")
+    others = " ".join(f"w{number}" for number in range(3_000))
+    vocabulary = Vocabulary(np.unique(plain_words(pa.array([*texts, others])).hashes))
+    idf = inverse_frequencies(rows, vocabulary)
+    matrix = unit_length(embed(vocabulary.passages(pa.array(texts)).terms, np.diag(idf)))
+    matrix = matrix * np.sqrt(weights)[:, None]
+    lengths = np.linalg.norm(matrix @ right_singular_vectors(rows, vocabulary, idf, 30), axis=0)
+    np.testing.assert_allclose(lengths, np.linalg.svdvals(matrix), 1e-3)
+
+
+def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch):
+    fitted = []
+
+    def recording(texts, *others):
+        fitted.extend(row.text for row in texts.collect())
+        return right_singular_vectors(texts, *others)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", recording)
+    prose = Prose(6)
+    item = prose.text(30)
+    texts = [item, *(prose.text(5) for _ in range(1_500)), "lengthy " * 300_000]
+    found = find_contamination(frame(spark, enumerate(texts)), frame(spark, [(1, item)], ITEM))
+    assert pairs(found) == [(0, 1)]
+    assert len(fitted) == len(texts) + 1 and set(fitted) == set(texts)
+
+
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 6_000, "rank": 64}], ids=str)
 def test_quoted_and_reworded_items_are_found_and_nothing_else(spark, options):
     items, docs = planted()

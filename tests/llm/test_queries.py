@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fleetpulse.llm import queries
+from fleetpulse.llm import decontamination, queries
 from fleetpulse.llm.__main__ import main
 from fleetpulse.llm.storage import stored
 from tests.llm.support import ODD_TEXTS, Prose, frame, with_clashing_columns
@@ -116,6 +116,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_rows(docs, expected)
 
 
+def test_the_pipeline_learns_its_latent_space_from_every_document(spark, tmp_path, monkeypatch):
+    fitted, fit = [], decontamination.right_singular_vectors
+
+    def recording(texts, *others):
+        fitted.append(texts.count())
+        return fit(texts, *others)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", recording)
+    prose = Prose(2)
+    item = prose.text(30)
+    docs = frame(spark, enumerate([item, *(prose.text(5) for _ in range(1_499))]))
+    stage = dict(corpus_pipeline.STAGES)["decontamination"]
+    kept = stage(spark, docs, write_tables(spark, tmp_path, benchmark=[(1, item)]))
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(1, 1_500)])
+    assert fitted == [1_500 + 1]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetpulse.llm import block_max
 from fleetpulse.llm.block_max import BlockMaxIndex, Bm25, Queries, term_counts
 from fleetpulse.llm.search import bm25_search
 from tests.llm.support import ODD_TEXTS, Prose, frame, terms_of, with_clashing_columns
@@ -60,6 +61,22 @@ def test_blocks_that_cannot_reach_the_threshold_are_skipped():
     assert (primed == best).all() and index.blocks_scored < 2 * scored_alone
 
 
+def test_few_documents_are_ranked_before_the_threshold_is_high(monkeypatch):
+    prose, entrants, merged = Prose(1), [], block_max._merged
+
+    def counting(scores, ids, rows, *new):
+        entrants.append(len(rows))
+        return merged(scores, ids, rows, *new)
+
+    monkeypatch.setattr(block_max, "_merged", counting)
+    texts = [f"{'the ' * (9 + number // 10)}{prose.text(number // 5)}" for number in range(3_000)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    terms, _, offsets, _ = term_counts(pa.array([prose.text(400) for _ in range(20)]))
+    asking = Queries(terms, np.ones(len(terms)), offsets, np.zeros(20))
+    scores, _ = BlockMaxIndex([batch], Bm25(1.2, 0.75, 450)).top_k(asking, k=5)
+    assert scores.all() and sum(entrants) < 4 * scores.size
+
+
 @pytest.mark.parametrize(
     ("docs", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None), (2, "")], [(1, "a")])]
 )
