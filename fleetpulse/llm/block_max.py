@@ -121,9 +121,12 @@ class BlockMaxIndex:
         self._document_bits = len(order).bit_length()
         self._unit = 2.0 ** (int(impacts.max(initial=0)).bit_length() + self._document_bits - 62)
         postings = np.rint(impacts / self._unit).astype(np.int64) << self._document_bits
-        postings |= np.argsort(order).repeat(sizes)[is_short]
-        del impacts
-        self._postings, self._starts = postings[np.argsort(lists)], offsets_of(self._lengths)
+        documents = np.argsort(order).repeat(sizes)[is_short]
+        postings |= documents
+        # A list in the order of its documents sweeps the accumulators instead of jumping about.
+        by_list = np.argsort(lists << self._document_bits | documents)
+        del lists, impacts, documents
+        self._postings, self._starts = postings[by_list], offsets_of(self._lengths)
         self._accumulators = np.empty((_QUERIES_AT_ONCE, len(self._doc_ids)))
 
     def top_k(self, queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +226,9 @@ class BlockMaxIndex:
         places = offsets_of(lengths)
         shifts = self._starts[lists] - places[:-1] + places[offsets[:-1]].repeat(np.diff(offsets))
         counting = np.arange(np.diff(places[offsets]).max())
-        for row, own in zip(partial, map(slice, offsets[:-1], offsets[1:]), strict=True):
+        firsts = np.arange(0, len(self._doc_ids), BLOCK_DOCUMENTS)
+        best = np.empty((len(partial), len(firsts)))
+        for row, most, own in zip(partial, best, map(slice, offsets, offsets[1:]), strict=True):
             positions = shifts[own].repeat(lengths[own])
             positions += counting[: len(positions)]
             postings = self._postings.take(positions, mode="clip")
@@ -233,8 +238,8 @@ class BlockMaxIndex:
             gains *= postings
             row.fill(0)
             np.add.at(row, documents, gains)
-        firsts = np.arange(0, len(self._doc_ids), BLOCK_DOCUMENTS)
-        return partial, np.maximum.reduceat(partial, firsts, axis=1)
+            np.maximum.reduceat(row, firsts, out=most)
+        return partial, best
 
 
 def leading_terms(counted: TermCounts) -> np.ndarray:
