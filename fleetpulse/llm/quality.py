@@ -6,6 +6,8 @@ of the document labels under that mean. Its gradient is a difference of marginal
 perturbed evidence (Domke, "Implicit Differentiation by Perturbation", NIPS 2010).
 """
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,21 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from fleetpulse.llm.arrays import list_array, offsets_of, owners, segment_sums
-from fleetpulse.llm.batches import map_slices, text_function
+from fleetpulse.llm.batches import Batches, map_partitions, map_slices, text_function
 from fleetpulse.llm.chain_crf import Chains
 from fleetpulse.llm.line_features import OWN_FEATURES, Lines, describe_lines
-from fleetpulse.llm.training import (
-    Objective,
-    SampleBound,
-    bounded_sample,
-    labelled_texts,
-    minimize,
-)
-
-DEFAULT_SAMPLE = SampleBound(rows=4_000, text_bytes=8 * 2**20)
+from fleetpulse.llm.storage import scratch_tables
+from fleetpulse.llm.training import Objective, labelled_texts, minimize
+from fleetpulse.runtime import cores, total_bytes
 
 _PERTURBATION = 1e-3
 _LABEL_NOISE = 1e-3
+# Every pass of the fit starts its tasks anew, so each needs enough lines to be worth that.
+_FIT_TASK_BYTES = 64 * 2**20
 
 
 class QualityModel(NamedTuple):
@@ -63,35 +61,27 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    penalty: float = 0.02,
-    max_steps: int = 60,
-    sample: SampleBound = DEFAULT_SAMPLE,
+    docs: DataFrame, labels: DataFrame, *, penalty: float = 0.02, max_steps: int = 60
 ) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is good).
 
     Null and contradicting labels and texts without words teach nothing, and a repeated document
     counts each time. Without any example, every text that has words scores 0.5.
 
+    The fit covers every labelled document. Their lines are measured once and stored; for each point
+    that the optimiser tries, the executors sum the loss and its gradient over all of them.
+
     Args:
         penalty: The strength of the L2 penalty on the weights.
         max_steps: The budget of optimiser steps.
-        sample: The bound on the documents to fit on, and so on the memory that fitting takes.
     """
-    layout = "doc_id long, label int, lengths array<long>, features array<float>"
-    described = map_slices(bounded_sample(labelled_texts(docs, labels), sample), _describe, layout)
-    examples = described.where("size(lengths) > 0").toArrow().sort_by("doc_id")
-    lengths = pc.list_flatten(examples["lengths"]).to_numpy()
-    lines = Lines(
-        features=pc.list_flatten(examples["features"]).to_numpy().reshape(-1, OWN_FEATURES),
-        lengths=lengths,
-        numbers=np.zeros_like(lengths),
-        offsets=offsets_of(pc.list_value_length(examples["lengths"]).to_numpy()),
-    )
-    objective = label_loss(lines, examples["label"].to_numpy(), penalty)
-    fitted = minimize(objective, np.zeros(3 * OWN_FEATURES + 1), max_steps)
+    spark, layout = docs.sparkSession, "label int, lengths array<long>, features array<float>"
+    with scratch_tables(spark) as store:
+        described = map_slices(labelled_texts(docs, labels), _describe, layout)
+        examples = store(described.where("size(lengths) > 0"))
+        size = examples.select(total_bytes(examples)).first()[0]
+        examples = examples.coalesce(max(cores(spark), size // _FIT_TASK_BYTES))
+        fitted = minimize(_total_loss(examples, penalty), np.zeros(3 * OWN_FEATURES + 1), max_steps)
     return QualityModel(fitted[:-1], float(fitted[-1]))
 
 
@@ -116,10 +106,35 @@ def label_loss(lines: Lines, labels: np.ndarray, penalty: float) -> Objective:
     return objective
 
 
+def _total_loss(examples: DataFrame, penalty: float) -> Objective:
+    """The :func:`label_loss` of a table of described documents. A task returns only its sums."""
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        layout = "loss double, gradient array<double>"
+        parts = map_partitions(examples, partial(_partition_loss, point), layout).collect()
+        loss = sum(part.loss for part in parts) + penalty * point @ point / 2
+        return loss, sum(np.array(part.gradient) for part in parts) + penalty * point
+
+    return objective
+
+
+def _partition_loss(point: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 + len(point))
+    for batch in batches:
+        lengths = pc.list_flatten(batch["lengths"]).to_numpy()
+        lines = Lines(
+            features=pc.list_flatten(batch["features"]).to_numpy().reshape(-1, OWN_FEATURES),
+            lengths=lengths,
+            numbers=np.zeros_like(lengths),
+            offsets=offsets_of(pc.list_value_length(batch["lengths"]).to_numpy()),
+        )
+        total += np.append(*label_loss(lines, batch["label"].to_numpy(), penalty=0)(point))
+    yield pa.record_batch({"loss": total[:1], "gradient": [total[1:]]})
+
+
 def _describe(batch: pa.RecordBatch) -> dict:
     lines = describe_lines(batch["text"])
     return {
-        "doc_id": batch["doc_id"],
         "label": batch["label"],
         "lengths": list_array(lines.lengths, lines.offsets),
         "features": list_array(lines.features.ravel(), lines.offsets * OWN_FEATURES),

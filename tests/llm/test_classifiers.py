@@ -8,7 +8,7 @@ from fleetpulse.llm.chain_crf import Chains
 from fleetpulse.llm.line_features import OWN_FEATURES, describe_lines
 from fleetpulse.llm.quality import fit_quality, label_loss
 from fleetpulse.llm.toxicity import character_grams, fit_toxicity
-from fleetpulse.llm.training import SampleBound, bounded_sample, labelled_texts
+from fleetpulse.llm.training import SampleBound, bounded_sample, labelled_texts, minimize
 from tests.llm.support import ODD_TEXTS, Prose, frame, with_clashing_columns
 
 LABEL = "doc_id long, label int"
@@ -83,6 +83,16 @@ def test_quality_is_recognised_in_held_out_texts_and_their_lines(spark):
     assert lines[0].good > 0.5 > lines[-1].good
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_quality_is_fitted_on_every_labelled_document(spark, partitions):
+    texts, labels = zip(*good_and_bad(5, 4_500), strict=True)
+    docs = frame(spark, enumerate(texts)).repartition(partitions)
+    model = fit_quality(docs, frame(spark, enumerate(labels), LABEL), penalty=0.5, max_steps=4)
+    objective = label_loss(describe_lines(pa.array(texts)), np.array(labels), penalty=0.5)
+    expected = minimize(objective, np.zeros(3 * OWN_FEATURES + 1), max_steps=4)
+    np.testing.assert_allclose([*model.weights, model.coupling], expected, atol=1e-8)
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     offsets, coupling = np.array([0, 0, 1, 6, 6, 9]), 1.3
     evidence = np.random.default_rng(0).normal(0, 2, 9)

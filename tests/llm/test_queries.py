@@ -133,6 +133,16 @@ def test_the_pipeline_learns_its_latent_space_from_every_document(spark, tmp_pat
     assert fitted == [1_500 + 1]
 
 
+def test_the_pipeline_learns_quality_from_a_very_long_document_too(spark, tmp_path):
+    prose = Prose(3)
+    # Junk made up for the test. Only the long one, of over 9 MB, has a label.
+    junk = " | ".join(prose.words(100))
+    texts = [*(prose.lines(12) for _ in range(10)), junk * (9 * 2**20 // len(junk) + 1), junk]
+    data_dir = write_tables(spark, tmp_path, labels=[(i, int(i < 10)) for i in range(11)])
+    kept = dict(corpus_pipeline.STAGES)["quality"](spark, frame(spark, enumerate(texts)), data_dir)
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(10)])
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()
 
