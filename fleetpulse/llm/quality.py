@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from fleetpulse.llm.arrays import list_array, offsets_of, owners, segment_sums
+from fleetpulse.llm.arrays import list_array, offsets_of, segment_sums
 from fleetpulse.llm.batches import Batches, map_partitions, map_slices, text_function
 from fleetpulse.llm.chain_crf import Chains
 from fleetpulse.llm.line_features import OWN_FEATURES, Lines, describe_lines
@@ -27,6 +27,9 @@ _PERTURBATION = 1e-3
 _LABEL_NOISE = 1e-3
 # Every pass of the fit starts its tasks anew, so each needs enough lines to be worth that.
 _FIT_TASK_BYTES = 64 * 2**20
+# A document's loss and gradient are rounded to this unit, so that they add up alike in any order.
+# The optimiser would magnify rounding errors that depend on the partitioning.
+_UNIT = 2.0**-34
 
 
 class QualityModel(NamedTuple):
@@ -69,7 +72,8 @@ def fit_quality(
     counts each time. Without any example, every text that has words scores 0.5.
 
     The fit covers every labelled document. Their lines are measured once and stored; for each point
-    that the optimiser tries, the executors sum the loss and its gradient over all of them.
+    that the optimiser tries, the executors sum the loss and its gradient over all of them. The
+    model is the same however the documents are ordered or partitioned.
 
     Args:
         penalty: The strength of the L2 penalty on the weights.
@@ -87,39 +91,47 @@ def fit_quality(
 
 def label_loss(lines: Lines, labels: np.ndarray, penalty: float) -> Objective:
     """The penalised cross-entropy of the labels, as a function of the weights and the coupling."""
-    features, chains = lines.in_context().astype(np.float64), Chains(lines.offsets)
-    shares, text_of_line = lines.shares(), owners(lines.offsets)
+    features = lines.in_context().T.astype(np.float64, order="C")
+    shares, chains = lines.shares(), Chains(lines.offsets)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        evidence, nudge = features @ point[:-1], _PERTURBATION * shares
+        # Unlike a matrix product, this rounds a line alike wherever it stands among the others.
+        evidence, nudge = sum(map(np.multiply, features, point[:-1])), _PERTURBATION * shares
         above, below = (chains.marginals(evidence + step, point[-1]) for step in (nudge, -nudge))
         quality = segment_sums((above.positive + below.positive) / 2 * shares, lines.offsets)
         likelihood = np.where(labels, quality, 1 - quality) + _LABEL_NOISE
-        slope = (np.where(labels, -1, 1) / likelihood)[text_of_line] / (2 * _PERTURBATION)
-        gradient = np.append(
-            (slope * (above.positive - below.positive)) @ features,
-            slope @ (above.agreeing - below.agreeing),
-        )
-        loss = -np.log(likelihood / (1 + _LABEL_NOISE)).sum() + penalty * point @ point / 2
-        return loss, gradient + penalty * point
+        slope = np.where(labels, -1, 1) / likelihood / (2 * _PERTURBATION)
+
+        def derivative(change: np.ndarray) -> float:
+            return _rounded_sum(slope * segment_sums(change, lines.offsets))
+
+        positive, agreeing = above.positive - below.positive, above.agreeing - below.agreeing
+        gradient = np.append([derivative(row * positive) for row in features], derivative(agreeing))
+        loss = _rounded_sum(-np.log(likelihood / (1 + _LABEL_NOISE)))
+        return loss + penalty * point @ point / 2, gradient + penalty * point
 
     return objective
 
 
+def _rounded_sum(values: np.ndarray) -> float:
+    return np.rint(values / _UNIT).sum() * _UNIT
+
+
 def _total_loss(examples: DataFrame, penalty: float) -> Objective:
     """The :func:`label_loss` of a table of described documents. A task returns only its sums."""
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        layout = "loss double, gradient array<double>"
-        parts = map_partitions(examples, partial(_partition_loss, point), layout).collect()
-        loss = sum(part.loss for part in parts) + penalty * point @ point / 2
-        return loss, sum(np.array(part.gradient) for part in parts) + penalty * point
+        parts = map_partitions(examples, partial(_partition_loss, point), "units array<long>")
+        units = np.array([part.units for part in parts.collect()], object)
+        total = units.reshape(-1, 1 + len(point)).sum(axis=0).astype(np.float64) * _UNIT
+        return total[0] + penalty * point @ point / 2, total[1:] + penalty * point
 
     return objective
 
 
 def _partition_loss(point: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 + len(point))
+    """The loss and then its gradient, without the penalty, in whole numbers of ``_UNIT``."""
+    units = np.zeros(1 + len(point), np.int64)
     for batch in batches:
         lengths = pc.list_flatten(batch["lengths"]).to_numpy()
         lines = Lines(
@@ -128,8 +140,9 @@ def _partition_loss(point: np.ndarray, batches: Batches) -> Iterator[pa.RecordBa
             numbers=np.zeros_like(lengths),
             offsets=offsets_of(pc.list_value_length(batch["lengths"]).to_numpy()),
         )
-        total += np.append(*label_loss(lines, batch["label"].to_numpy(), penalty=0)(point))
-    yield pa.record_batch({"loss": total[:1], "gradient": [total[1:]]})
+        sums = np.append(*label_loss(lines, batch["label"].to_numpy(), penalty=0)(point))
+        units += (sums / _UNIT).astype(np.int64)
+    yield pa.record_batch({"units": [units]})
 
 
 def _describe(batch: pa.RecordBatch) -> dict:

@@ -93,6 +93,14 @@ def test_quality_is_fitted_on_every_labelled_document(spark, partitions):
     np.testing.assert_allclose([*model.weights, model.coupling], expected, atol=1e-8)
 
 
+def test_the_quality_model_does_not_depend_on_order_or_partitioning(spark):
+    texts, labels = zip(*good_and_bad(6, 200), strict=True)
+    rows, labels = list(enumerate(texts)), frame(spark, enumerate(labels), LABEL)
+    layouts = frame(spark, rows, partitions=1), frame(spark, rows[::-1]).repartition(5)
+    first, second = (fit_quality(docs, labels, max_steps=6) for docs in layouts)
+    assert [*first.weights, first.coupling] == [*second.weights, second.coupling]
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     offsets, coupling = np.array([0, 0, 1, 6, 6, 9]), 1.3
     evidence = np.random.default_rng(0).normal(0, 2, 9)
