backfill_during_stream: stop reading the same rows twice

Symptom: The live job read part of each micro-batch from its files twice and made a spare pass over it, and the search for unplaced late lines scanned them twice.
Evidence: On 8.5 million messages the query read 33,294,363 rows in 124 stages. 2.4 million were second reads, as the quarantine write and the clock raced to fill one cache; the unplaced search shuffled every late line and was the largest task.
Fix: Drop the repeated passes. The quarantine write fills the cache before the job reads it, out-of-turn messages are counted in the clock's first pass, and unplaced lines come from an anti range join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 929 s, shuffle 0.46 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 29.34 -> 19.49 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 229 -> 117 MB; at 6 GB of input CPU 4772 -> 3674 s, shuffle 2.55 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 176.60 -> 116.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 673 -> 570 MB; with hot keys, at 1 GB of input CPU 859 -> 983 s, shuffle 0.47 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 19.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 229 -> 117 MB.

@@ -15,14 +15,17 @@ BITS_PER_LEVEL = 4
 INTERVAL_SALTS = 8
 
 
-def range_join(points: DataFrame, at: str, ranges: DataFrame, start: str, end: str) -> DataFrame:
+def range_join(
+    points: DataFrame, at: str, ranges: DataFrame, start: str, end: str, anti: bool = False
+) -> DataFrame:
     """Pair each point with every range for which ``start <= at < end``.
 
     Each range is filed under the bins it covers, at the widest level whose bins are no longer
     than itself, and each point looks up its own bin at every level in use. A pair meets in exactly
     one bin, and a range of fifty years costs no more than a range of an hour.
 
-    ``ranges`` is measured first, to find the levels and to decide on a broadcast.
+    ``ranges`` is measured first, to find the levels and to decide on a broadcast. With ``anti``,
+    the result is the points that are in no range.
     """
     length_bits = highest_bit(difference(end, start))
     filed = (
@@ -30,12 +33,20 @@ def range_join(points: DataFrame, at: str, ranges: DataFrame, start: str, end: s
         .withColumn("level", length_bits - length_bits % BITS_PER_LEVEL)
         .withColumn("bin", F.explode(F.sequence(_bin(start), _bin(F.col(end) - 1))))
     )
-    levels, size_bytes = filed.select(F.collect_set("level"), total_bytes(filed)).first()
+    level_bytes = dict(filed.groupBy("level").agg(total_bytes(filed)).collect())
+    within = (F.col(at) >= F.col(start)) & (F.col(at) < F.col(end))
+    if anti:
+        # The fullest level goes first, as it is likely to leave few points for the others.
+        for level in sorted(level_bytes, key=level_bytes.get, reverse=True):
+            own = broadcast_if_small(filed.where(F.col("level") == level), level_bytes[level])
+            same_bin = F.shiftright(at, level) == F.col("bin")
+            points = points.join(own, same_bin & within, "left_anti")
+        return points
     return (
-        points.withColumn("level", F.explode(F.lit(sorted(levels) or [0])))
+        points.withColumn("level", F.explode(F.lit(sorted(level_bytes) or [0])))
         .withColumn("bin", _bin(at))
-        .join(broadcast_if_small(filed, size_bytes), ["level", "bin"])
-        .where((F.col(at) >= F.col(start)) & (F.col(at) < F.col(end)))
+        .join(broadcast_if_small(filed, sum(level_bytes.values())), ["level", "bin"])
+        .where(within)
         .drop("level", "bin")
     )
 

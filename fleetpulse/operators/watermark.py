@@ -57,10 +57,10 @@ class ArrivalClock:
         """The slot in which a row arrived."""
         return floor_div("arrived_ms", self.slot_ms).alias("slot")
 
-    def slots(self, messages: DataFrame) -> DataFrame:
-        """Per ``slot``, the ``latest_t`` and the ``last_arrival_ms`` among its messages."""
+    def slots(self, messages: DataFrame, *totals: Column) -> DataFrame:
+        """Per ``slot``, its messages' ``latest_t`` and ``last_arrival_ms``, and any ``totals``."""
         return messages.groupBy(*self.keys, self.slot()).agg(
-            F.max("t").alias("latest_t"), F.max("arrived_ms").alias("last_arrival_ms")
+            F.max("t").alias("latest_t"), F.max("arrived_ms").alias("last_arrival_ms"), *totals
         )
 
     def steps(self, messages: DataFrame, slots: DataFrame, few_slots: bool) -> DataFrame:

@@ -94,16 +94,15 @@ def backfill_period(run: BackfillRun, period: TimeRange) -> DataFrame:
 
 def outside_windows(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The messages that fall in no stored window."""
-    placed = _in_windows(messages.select("t").distinct(), _bounds(stored))
-    return messages.join(placed, "t", "left_anti")
+    return _in_windows(messages, _bounds(stored), anti=True)
 
 
 def _bounds(stored: DataFrame) -> DataFrame:
     return stored.select("window_start", "window_end")
 
 
-def _in_windows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return range_join(rows, "t", stored, "window_start", "window_end")
+def _in_windows(rows: DataFrame, stored: DataFrame, anti: bool = False) -> DataFrame:
+    return range_join(rows, "t", stored, "window_start", "window_end", anti)
 
 
 def _raised(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -63,15 +63,20 @@ def advancing_clock(messages: DataFrame, run: StreamRun, batch: Batch) -> Iterat
     if before.batch_number != batch.number - 1:
         raise RuntimeError(f"{run.checkpoint} has no clock for batch {batch.number - 1}")
 
-    if batch.number and (n := messages.where(F.col("arrived_ms") < before.last_arrival_ms).count()):
-        _LOG.warning("%s: %d messages came out of turn, and count as arriving now", batch.name, n)
-    messages = _not_before(before, messages)
-    with cached(_ARRIVALS.slots(messages)) as slots:
-        slot_bytes, last_arrival_ms, latest_t = slots.select(
+    out_of_turn = F.col("arrived_ms") < before.last_arrival_ms
+    messages = _not_before(before, messages.withColumn("out_of_turn", out_of_turn))
+    with cached(_ARRIVALS.slots(messages, F.count_if("out_of_turn").alias("moved"))) as counted:
+        slots = counted.drop("moved")
+        slot_bytes, last_arrival_ms, latest_t, moved = counted.select(
             total_bytes(slots),
             F.greatest(F.max("last_arrival_ms"), F.lit(before.last_arrival_ms)),
             F.greatest(F.max("latest_t"), F.lit(before.latest_t)),
+            F.sum("moved"),
         ).first()
+        if moved:
+            _LOG.warning(
+                "%s: %d messages came out of turn, and count as arriving now", batch.name, moved
+            )
         all_steps = _ARRIVALS.steps(messages, slots, fits_broadcast(slots, slot_bytes))
         with cached(_ARRIVALS.per_slot(all_steps)) as steps:
             step_bytes, settled_t = steps.select(

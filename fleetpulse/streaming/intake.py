@@ -1,7 +1,6 @@
 """The first step of a job on the topic: decode each batch once, and deal with bad records."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.times import shifted
 from fleetpulse.operators import decode
-from fleetpulse.runtime import cached, concurrently
+from fleetpulse.runtime import cached
 from fleetpulse.sinks.outputs import Output
 from fleetpulse.streaming.batches import Batch, BatchHandler, StreamRun, start_batches
 
@@ -37,14 +36,13 @@ class Intake:
             # A batch is cached too briefly for compression to pay. The session is the stream's own.
             records.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             with cached(self._decoded(records)) as decoded:
-                process = partial(handle, decode.accepted(decoded), batch)
+                # The search for rejects fills the cache. A job that ran beside it would find the
+                # cache empty, and read and decode the same files on other executors.
                 if self.quarantine is None:
                     decode.require_all_accepted(decoded)
-                    process()
                 else:
-                    rejects = decoded.where("reject_reason IS NOT NULL")
-                    set_aside = partial(self.quarantine.append, rejects, batch.name)
-                    concurrently(records.sparkSession, process, set_aside)
+                    self.quarantine.append(decoded.where("reject_reason IS NOT NULL"), batch.name)
+                handle(decode.accepted(decoded), batch)
 
         return start_batches(self.records, run, take_in)
 

@@ -200,6 +200,23 @@ def test_range_join_equals_comparing_every_pair(spark, random):
     assert_rows(joined, pairs)
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("n_ranges", [0, 25])
+def test_an_anti_range_join_keeps_every_point_in_no_range(spark, random, n_ranges):
+    starts = random.sample(range(-900, 900), n_ranges)
+    ranges = [(s, s + random.choice([-1, 0, 1, 15, 16, 17, 256])) for s in starts]
+    if ranges:
+        ranges += [ranges[0], (None, 5), (5, None), (LONG_MIN, -(10**12)), (LONG_MAX - 1, LONG_MAX)]
+    points = [(at,) for at in (None, LONG_MIN, LONG_MAX, *range(-920, 920))] * 2
+
+    def is_held(at):
+        return any(None not in (at, a, b) and a <= at < b for a, b in ranges)
+
+    range_table = frame(spark, "a bigint, b bigint", ranges)
+    left = range_join(frame(spark, "at bigint", points), "at", range_table, "a", "b", anti=True)
+    assert_rows(left, [(at,) for (at,) in points if not is_held(at)])
+
+
 @pytest.mark.parametrize("reach", [0, 6])
 def test_interval_join_includes_both_ends(spark, random, reach):
     left, right = (

@@ -11,11 +11,12 @@ from fleetpulse.catalog import QUERIES
 from fleetpulse.functions.times import DAY_MS
 from fleetpulse.operators.messages import heartbeats
 from fleetpulse.operators.statistics import recount
+from fleetpulse.plans.backfill.additive import outside_windows
 from fleetpulse.settings import TimeRange
 from fleetpulse.sinks.outputs import archive_table
 from fleetpulse.sinks.stats_table import loaded_stats_table
 from tests.support.compare import assert_as_defined, assert_rows
-from tests.support.rows import T0, M, archive, frame, message, stats_row
+from tests.support.rows import T0, M, archive, frame, message, stats_row, write_rows
 from tests.support.session import configured
 
 
@@ -53,6 +54,16 @@ def test_a_range_scan_reaches_the_folders_and_the_files(spark, tmp_path):
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(window_start,{T0}\)", plan)
 
 
+def test_unplaced_messages_are_found_in_one_scan_without_a_shuffle(spark, tmp_path):
+    unplaced = [message("a", T0 + 3 * M), message("a", T0 + 3 * M), message(None, None)]
+    path = write_rows(tmp_path / "late", schemas.ARCHIVED_MESSAGE, [message("a", T0), *unplaced])
+    stored = frame(spark, schemas.STATS, [stats_row(T0, 1, 0)])
+    outside = outside_windows(spark.read.parquet(path), stored)
+    plan = plan_of(outside)
+    assert plan.count("ReadSchema") == 1 and not shuffles(plan)
+    assert_rows(outside, unplaced)
+
+
 def test_a_recount_opens_only_the_days_it_needs(spark, tmp_path):
     table = archive_table(spark, str(tmp_path / "archive"))
     messages = archive(spark, [message("a", 0), message("b", DAY_MS + 9 * M), message("c", T0)])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetpulse.definitions import definition_of
 from fleetpulse.operators.decode import accepted, decode_json
@@ -18,6 +19,8 @@ from fleetpulse.sinks.stats_table import StatsTable
 from fleetpulse.sources import tables
 from fleetpulse.sources.uploads import UploadFolder
 from fleetpulse.streaming import queries, replay
+from fleetpulse.streaming.batches import Batch
+from fleetpulse.streaming.clock import advancing_clock
 from fleetpulse.streaming.fault_readings import PAIR, start_watermarked_fault_reading_join
 from fleetpulse.streaming.intake import Intake
 from fleetpulse.streaming.late_files import start_file_backfill
@@ -106,6 +109,34 @@ def test_a_record_that_comes_out_of_turn_is_reported(spark, feed, caplog):
     assert "1 messages came out of turn" in caplog.text
 
 
+def test_looking_for_records_out_of_turn_takes_no_pass_of_its_own(spark, feed, caplog):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    reads_per_batch = []
+    for number, arrivals in enumerate([(5, 6, 7), (3, 3, 7)]):
+        messages = archive(spark, [message("a", T0, arrived_ms=at) for at in arrivals])
+        reads.value = 0
+        with advancing_clock(messages.where(counted()), feed.run, Batch(number, f"b{number}")):
+            reads_per_batch.append(reads.value)
+    assert reads_per_batch == [6, 6]
+    assert "b1: 2 messages came out of turn" in caplog.text and "b0:" not in caplog.text
+
+
+def test_a_batch_is_cached_whole_before_the_job_reads_it(spark, feed):
+    def whole_caches():
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in stored if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    def handle(messages, batch):
+        found.append((len(whole_caches() - earlier), messages.count()))
+
+    earlier, found = whole_caches(), []
+    feed.send(payload("a", T0), payload("a", T0), payload(None, T0), None)
+    feed.intake().start(feed.run, handle).awaitTermination()
+    assert found == [(1, 2)]
+    assert_rows(feed.quarantine.read().select("reject_reason"), [("no_device",), ("bad_json",)])
+
+
 def test_a_clock_in_the_future_is_quarantined_and_makes_nobody_late(spark, feed):
     outputs = LiveOutputs(late=late_table(spark, feed.path("late")))
     ahead = (0, 1, T0, reading(T0 + 60 * M))
