archive_compaction: land many batches without sorting them

Symptom: Loading many batches into an archive at once spilled to disk when the input splits were large.
Evidence: The partitioned write sorted each task's whole split by day and batch, only to group its rows by folder. That held 168 MB in a task at 8.5 million messages, and spilled on a copy four times as large.
Fix: Such a load keeps up to 64 files open per task and writes each row straight to its folder. A task that meets more folders sorts only its remaining rows.
Effect: at 1 GB of input CPU 1682 -> 1540 s, shuffle 2.66 -> 2.66 GB, spill 1.89 -> 0.00 GB, read 6.28 -> 6.26 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 1007 -> 872 MB; at 6 GB of input CPU 8066 -> 7664 s, shuffle 16.15 -> 16.14 GB, spill 14.56 -> 0.70 GB, read 42.15 -> 42.09 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1532 -> 1384 s, shuffle 2.58 -> 2.58 GB, spill 1.70 -> 0.00 GB, read 6.27 -> 6.26 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 1007 -> 906 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse import files, schemas
 from fleetpulse.functions.times import floor_to
-from fleetpulse.runtime import cached
+from fleetpulse.runtime import cached, switched_on
 from fleetpulse.sinks import lock
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 RETIRED_NOTE = "_retired"
+# An open file takes a few MB besides its compressed rows.
+OPEN_FILES_PER_TASK = 64
 
 
 class Partition(NamedTuple):
@@ -90,7 +92,9 @@ class AppendTable:
         rows = rows.select(*schemas.column_names(self.layout), name.alias("batch"))
         if self.partition is not None:
             rows = self._not_yet_compacted(self.partition.add_to(rows))
-            replace_partitions(rows, self.partition.name, "batch").parquet(self.path)
+            # One batch is sized to fit the cluster, but a load of many can be of any size.
+            with nullcontext() if isinstance(batch, str) else _writing_unsorted(self.spark):
+                replace_partitions(rows, self.partition.name, "batch").parquet(self.path)
         elif isinstance(batch, str) and files.exists(self.spark, self._batch_folder(batch)):
             # Unlike a dynamic overwrite, this replaces the earlier attempt even by no rows.
             rows.drop("batch").write.mode("overwrite").parquet(self._batch_folder(batch))
@@ -294,6 +298,20 @@ def checked_name(name: str) -> str:
     return name
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have tasks write each row straight to its folder's file, instead of sorting all by folder.
+
+    A task that meets more folders than it may have files open sorts only its remaining rows.
+    """
+    # A planned write drops its sort in advance, and one in another thread could outlast the block.
+    with (
+        switched_on(spark, "spark.sql.optimizer.plannedWrite.enabled", "false"),
+        switched_on(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)),
+    ):
+        yield
+
+
 def _read_table(spark: SparkSession, table: str, layout: str) -> DataFrame:
     if not files.exists(spark, table):
         return schemas.empty(spark, layout)

@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse import files, schemas
 from fleetpulse.functions.times import DAY_MS, HOUR_MS
 from fleetpulse.plans import ingest
 from fleetpulse.plans.ingest.queries import archive_compaction
-from fleetpulse.sinks import compaction, lock
+from fleetpulse.sinks import compaction, lock, parquet
 from fleetpulse.sinks.compaction import CompactionError, compact, retired_folders
 from fleetpulse.sinks.outputs import EVENT_DAY
 from fleetpulse.sinks.parquet import AppendTable
@@ -90,6 +91,32 @@ def test_an_hourly_archive_ends_with_one_file_per_day(spark, request, fleet):
     assert_rows(days.drop("files_before", "files_after"), expected)
 
 
+def test_a_load_of_many_batches_writes_its_rows_as_they_come(spark, tmp_path):
+    @F.udf("string")
+    def files_begun(t):
+        # The padding keeps this function from running far ahead of the writer.
+        return str(t == 2_999 and any(tmp_path.rglob("part-*"))).ljust(10_000)
+
+    loaded = AppendTable(spark, str(tmp_path / "loaded"), "t bigint, begun string", EVENT_DAY)
+    rows = spark.range(3_000, numPartitions=1).toDF("t").withColumn("begun", files_begun("t"))
+    loaded.append(rows, F.concat(F.lit("b"), F.col("t") % 3))
+    assert_rows(loaded.read().where("trim(begun) = 'True'").select("t"), [(2_999,)])
+
+
+@pytest.mark.parametrize("open_files", [2, 64])
+def test_a_load_keeps_every_row_and_makes_a_file_per_folder(
+    spark, tmp_path, monkeypatch, open_files
+):
+    monkeypatch.setattr(parquet, "OPEN_FILES_PER_TASK", open_files)
+    loaded = AppendTable(spark, str(tmp_path / "loaded"), "t bigint", EVENT_DAY)
+    mixed = [(t, name) for t in (1, None, DAY_MS, -1, 2) for name in ("a", None, "b")] * 2
+    settings = spark.conf.getAll
+    loaded.append(frame(spark, "t bigint, name string", mixed).coalesce(1), F.col("name"))
+    assert spark.conf.getAll == settings
+    assert_rows(loaded.read_partitions(loaded.partitions()).select("t", "batch"), mixed)
+    assert len(loaded.read().inputFiles()) == 4 * 3
+
+
 def test_a_late_batch_reads_no_more_files_than_an_early_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(history, "COMPACT_FOLDERS", 3)
     seen = AppendTable(spark, str(tmp_path / "seen"), "t bigint", history.by_event_hour("t", "t"))
