message_quality_profile: keep a task's memory flat as the archive grows

Symptom: The profile spilled to disk on large archives, as its tasks grew with the input splits.
Evidence: Repeats and conflicts each grouped a whole split before a shuffle of their own, which saved next to nothing: 8,451,252 messages became 8,317,156 and 8,165,542 rows, at 151 and 101 MB a task.
Fix: Shuffle the messages once, by device and half hour, to a number of tasks that follows their count, and find repeats and conflicts in one sort. A count of hash buckets singles out floods, which are still combined first and spread by all their fields.
Effect: at 1 GB of input CPU 1132 -> 664 s, shuffle 5.28 -> 2.19 GB, spill 2.42 -> 0.00 GB, read 1.44 -> 1.24 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 805 -> 202 MB; at 6 GB of input CPU 5056 -> 3097 s, shuffle 34.08 -> 14.01 GB, spill 13.83 -> 0.00 GB, read 8.67 -> 11.91 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1064 -> 755 s, shuffle 5.03 -> 2.15 GB, spill 1.92 -> 0.00 GB, read 1.43 -> 1.96 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1074 -> 235 MB.

@@ -4,57 +4,123 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import all_of, named
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import DAY_MS, HOUR_MS, floor_to, shifted
 from fleetpulse.operators.messages import attributable
-from fleetpulse.runtime import broadcast_if_small, materialize
+from fleetpulse.runtime import broadcast_if_small, cores, materialize, materialize_as_table
+from fleetpulse.schemas import MESSAGE_FIELDS
 
 DEVICE_BUCKETS = 1024
 
+# A device's messages of one span of time are compared in the same task.
+SPAN_MS = HOUR_MS // 2
+SPAN_BUCKETS = 8192
+# A task is planned to sort so many messages, which take about 100 MB.
+TASK_MESSAGES = 500_000
+
 _GROUP = ("day_start", "metric")
+_INSTANT = ("t", "dev_id", *_GROUP, "span")
 
 
 def quality_profile(messages: DataFrame, far_off_ms: int = DAY_MS) -> DataFrame:
     """Per arrival day and metric: missing fields, repeats, contradictions and impossible times."""
-    dated = messages.withColumn("day_start", floor_to("arrived_ms", DAY_MS))
     earliest, latest = shifted("arrived_ms", -far_off_ms), shifted("arrived_ms", far_off_ms)
-    distinct = dated.groupBy("t", "dev_id", *_GROUP, "v", "s_id", "unit").agg(
-        F.count("*").alias("copies"),
-        F.count_if(~F.col("t").between(earliest, latest)).alias("far_off"),
+    dated = messages.select(
+        *MESSAGE_FIELDS,
+        floor_to("arrived_ms", DAY_MS).alias("day_start"),
+        F.when(~F.col("t").between(earliest, latest), 1).otherwise(0).alias("far_off"),
     )
+    per_device = materialize_as_table(_per_device(dated))
 
-    def copies_without(field: str) -> Column:
-        return F.sum(F.when(F.isnull(field), F.col("copies")).otherwise(0))
+    def messages_without(field: str) -> Column:
+        return F.sum(F.when(F.isnull(field), F.col("messages")).otherwise(0))
 
     counts = {
-        "messages": F.sum("copies"),
+        "messages": F.sum("messages"),
         "devices": F.count_distinct("dev_id"),
-        "null_device": copies_without("dev_id"),
-        "null_time": copies_without("t"),
-        "null_value": copies_without("v"),
-        "repeats": F.sum("copies") - F.count("*"),
+        "null_device": messages_without("dev_id"),
+        "null_time": messages_without("t"),
+        "null_value": F.sum("null_value"),
+        "repeats": F.sum("repeats"),
     }
-    totals = distinct.groupBy(*_GROUP).agg(
+    totals = per_device.groupBy(*_GROUP).agg(
         *named(counts),
         F.sum("far_off").alias("far_off"),
-        F.max(F.length("v")).alias("longest_value"),
+        F.max("longest_value").alias("longest_value"),
     )
     same_group = all_of(F.equal_null(key, f"conflict_{key}") for key in _GROUP)
     return (
-        totals.join(_conflicts(dated), same_group, "left")
+        totals.join(_conflicts(per_device), same_group, "left")
         .fillna(0, ["conflicts"])
         .select(*_GROUP, *counts, "conflicts", "far_off", "longest_value")
     )
 
 
-def _conflicts(dated: DataFrame) -> DataFrame:
+def _conflicts(per_device: DataFrame) -> DataFrame:
     """Per group, at how many instants a device reported different values."""
     return (
-        attributable(dated)
-        .groupBy("t", "dev_id", *_GROUP)
-        .agg((F.min("v") < F.max("v")).alias("differ"))
-        .where("differ")
+        attributable(per_device)
         .groupBy(*(F.col(key).alias(f"conflict_{key}") for key in _GROUP))
-        .agg(F.count("*").alias("conflicts"))
+        .agg(F.sum("differing").alias("conflicts"))
+    )
+
+
+def _per_device(dated: DataFrame) -> DataFrame:
+    """The counts per group and device. Messages without a time get their own row, of null ``t``."""
+    ordinary, crowded = _dealt_out(dated.withColumn("span", floor_div("t", SPAN_MS)))
+    counted = _per_message(ordinary).unionByName(_per_instant(crowded))
+    return counted.groupBy(*_GROUP, "dev_id", F.isnull("t").alias("untimed")).agg(
+        F.max("t").alias("t"),
+        *(F.sum(name).alias(name) for name in ("messages", "repeats", "null_value", "far_off")),
+        F.count_if("differ").alias("differing"),
+        F.max("longest_value").alias("longest_value"),
+    )
+
+
+def _dealt_out(dated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary messages, shuffled by device and ``span``, and the crowded ones as they lie.
+
+    Nearly all messages are distinct, so combining them before a shuffle would only fill memory.
+    The exception is a device and span that would take up much of a task. A count of hash buckets
+    finds such messages, which Spark is left to combine first and to spread by all their fields.
+    """
+    bucket = F.pmod(F.xxhash64("dev_id", "span"), F.lit(SPAN_BUCKETS))
+    sizes = dict(dated.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = max(TASK_MESSAGES // 2, 2 * total // SPAN_BUCKETS)
+    is_crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    tasks = max(cores(dated.sparkSession), -(-total // TASK_MESSAGES))
+    return dated.where(~is_crowded).repartition(tasks, "dev_id", "span"), dated.where(is_crowded)
+
+
+def _per_message(ordinary: DataFrame) -> DataFrame:
+    """What each message adds to the counts, from one sort that puts it beside its repeats."""
+    instant = Window.partitionBy(*_INSTANT).orderBy(F.asc_nulls_last("v"), "s_id", "unit")
+    first, previous = F.first("v").over(instant), F.lag("v").over(instant)
+    return ordinary.select(
+        *_INSTANT,
+        F.lit(1).alias("messages"),
+        (F.row_number().over(instant) > F.rank().over(instant)).cast("int").alias("repeats"),
+        F.isnull("v").cast("int").alias("null_value"),
+        "far_off",
+        # Only the first change of value counts, so that an instant has one conflict at most.
+        ((previous == first) & (previous != F.col("v"))).alias("differ"),
+        F.length("v").alias("longest_value"),
+    )
+
+
+def _per_instant(crowded: DataFrame) -> DataFrame:
+    """Like :func:`_per_message`, by grouping, which never brings a whole instant into one task."""
+    distinct = crowded.groupBy(*_INSTANT, "v", "s_id", "unit").agg(
+        F.count("*").alias("copies"), F.sum("far_off").alias("far_off")
+    )
+    return distinct.groupBy(*_INSTANT).agg(
+        F.sum("copies").alias("messages"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.sum(F.when(F.isnull("v"), F.col("copies")).otherwise(0)).alias("null_value"),
+        F.sum("far_off").alias("far_off"),
+        (F.min("v") < F.max("v")).alias("differ"),
+        F.max(F.length("v")).alias("longest_value"),
     )
 
 
